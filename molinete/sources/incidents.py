@@ -1,0 +1,25 @@
+"""Incident logs: rows that someone should look at, however many there are."""
+
+import logging
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from molinete.sources.json_files import write_json_lines
+
+log = logging.getLogger(__name__)
+
+ECHOED_LINES = 20
+
+
+def log_incidents(rows: DataFrame, folder: str) -> int:
+    """Write one JSON line per row to the folder, log a summary of them and return their number."""
+    seen = Observation()
+    write_json_lines(rows.observe(seen, F.count("*").alias("rows")), folder)
+    count = seen.get["rows"]
+    if count:
+        log.warning("%d incidents are listed in %s", count, folder)
+    if count and log.isEnabledFor(logging.INFO):
+        for line in rows.sparkSession.read.text(folder).head(ECHOED_LINES):
+            log.info("Incident: %s", line.value)
+    return count
