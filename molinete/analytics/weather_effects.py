@@ -75,6 +75,9 @@ def weather_demand_correlation(
         return F.min(name) < F.max(name)
 
     defined = (F.count("*") >= _MIN_CORRELATION_DAYS) & varies("trips") & varies("value")
+    # Spark's own corr raises on a constant column, even in a branch that is not taken.
+    spread = F.stddev_pop("trips") * F.stddev_pop("value")
+    pearson = F.try_divide(F.covar_pop("trips", "value"), spread)
     return (
         _working_days(ridership, weather, holidays)
         .select(*PLACE, "trips", F.posexplode(F.array(*MEASURES)).alias("index", "value"))
@@ -82,7 +85,7 @@ def weather_demand_correlation(
         .groupBy(*PLACE, F.get(F.lit(MEASURES), F.col("index")).alias("measure"))
         .agg(
             F.count("*").cast("int").alias("n_days"),
-            F.when(defined, F.corr("trips", "value")).alias("correlation"),
+            F.when(defined, pearson).alias("correlation"),
         )
     )
 

@@ -102,6 +102,7 @@ def python_rule(normalize: Callable[[str], str | None]) -> NameRule:
 
     @F.pandas_udf("string")
     def apply(names: pd.Series) -> pd.Series:
-        return names.map({name: normalize(name) for name in names.dropna().unique()})
+        normalized = {name: normalize(name) for name in names.dropna().unique()}
+        return names.map(normalized).astype(object)
 
     return apply

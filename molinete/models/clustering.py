@@ -38,9 +38,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 0) -> DataFram
     profiles, n_routes = materialize_with(profiles, F.count("*"))
     if not n_routes:
         return profiles.withColumn("cluster", F.lit(0))
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    learnt = [centre.tolist() for centre in KMeans(k=k, seed=seed).fit(vectors).clusterCenters()]
-    candidates = [learnt, _band_centres(profiles, n_routes, k)]
+    candidates = [_k_means_centres(profiles, k, seed), _band_centres(profiles, n_routes, k)]
     costs = profiles.agg(*(F.sum(F.array_min(_distances(each))) for each in candidates)).first()
     centres = sorted(candidates[costs.index(min(costs))], key=lambda centre: sum(centre[-2:]))
     distances = _distances(centres)
@@ -62,6 +60,15 @@ def _distances(centres: Centres) -> Column:
     return F.transform(F.lit([list(centre) for centre in centres]), squared_distance)
 
 
+def _k_means_centres(profiles: DataFrame, k: int, seed: int) -> Centres:
+    few = profiles.select("profile").distinct().head(k + 1)
+    if len(few) <= k:
+        return [row.profile for row in few]
+    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    model = KMeans(k=k, initSteps=k, seed=seed).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _band_centres(profiles: DataFrame, n_routes: int, k: int) -> Centres:
     """The mean profiles of k bands of weekend share, as equal in size as possible."""
     ordered = profiles.withColumn("value", F.col("weekend_share"))

@@ -77,6 +77,7 @@ def similar_names(
     # Spark sizes both sides by the names alone, and would broadcast their many signatures.
     pairs = probes.join(index.hint("shuffle_hash"), ["signature", *within])
     if others is None:
+        # A probing name is never the shorter one, and names of equal length meet from both sides.
         longer = F.length("municipio") > F.length("other")
         pairs = pairs.where(longer | (F.col("municipio") > F.col("other")))
     distance = F.levenshtein("municipio", "other", MAX_EDITS)

@@ -70,8 +70,8 @@ def failed_requests(places: DataFrame, answers: DataFrame) -> DataFrame:
 
 def clean_weather(stored: DataFrame) -> DataFrame:
     """Stored weather with `fecha` as a date and NaN as null. Every row stays."""
-    measures = {measure: nan_to_null(F.col(measure)) for measure in MEASURES}
-    return stored.withColumns({"fecha": parse_date(F.col("fecha")), **measures})
+    numbers = {name: nan_to_null(F.col(name)) for name in [*POINT, *MEASURES]}
+    return stored.withColumns({"fecha": parse_date(F.col("fecha")), **numbers})
 
 
 def daily_weather(weather: DataFrame) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from molinete.operators.enrichment import enrich_from_daily
 from molinete.operators.revisions import apply_updates, clean_updates, undated_updates, unrevised
 from molinete.operators.weather import overlay_weather
-from molinete.schemas import DAILY_WEATHER, REVISED_ENRICHED, REVISED_RIDERSHIP, TEXT, struct
+from molinete.schemas import (
+    DAILY_WEATHER,
+    REVISED_ENRICHED,
+    REVISED_RIDERSHIP,
+    RIDERSHIP_UPDATES,
+    TEXT,
+    struct,
+)
 from molinete.sources.monthly import MonthlyTable
 
 
@@ -24,7 +31,7 @@ class RidershipTable:
         self._table.create(unrevised(raw))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply update messages. Those without a date are set aside in `undated_updates`."""
+        """Apply update messages. Those without a date are set aside."""
         undated_updates(updates).write.mode("append").parquet(self._undated)
         self._table.merge(clean_updates(updates), apply_updates)
 
@@ -32,6 +39,10 @@ class RidershipTable:
         """The current rows. `update_id` is null for those that are still as published."""
         return self._table.read().drop("received_at")
 
+    def undated(self) -> DataFrame:
+        """The messages that the merges so far have set aside, each once."""
+        return self._table.spark.read.schema(RIDERSHIP_UPDATES).parquet(self._undated).distinct()
+
 
 class EnrichedTable:
     """Enriched ridership that takes corrections by enriching only the corrected counts."""

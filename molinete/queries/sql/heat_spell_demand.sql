@@ -16,3 +16,4 @@ SELECT provincia, municipio, min(fecha) AS start_date, max(fecha) AS end_date,
        coalesce(sum(week_before), 0)::BIGINT AS trips_week_before
 FROM hot LEFT JOIN paired USING (provincia, municipio, fecha)
 GROUP BY provincia, municipio, run
+HAVING count(*) >= 3

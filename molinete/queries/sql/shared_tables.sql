@@ -170,7 +170,8 @@ year_readings AS (
     SELECT * FROM answered WHERE start_date = '2024-01-01' AND end_date = '2024-12-31'
 ),
 stored AS (
-    SELECT provincia, municipio, lat, lon, d.day AS fecha,
+    SELECT provincia, municipio, d.day AS fecha,
+           if(isnan(lat), NULL, lat) AS lat, if(isnan(lon), NULL, lon) AS lon,
            if(isnan(tmax), NULL, tmax) AS tmax, if(isnan(tmin), NULL, tmin) AS tmin,
            if(isnan(precip), NULL, precip) AS precip, if(isnan(viento), NULL, viento) AS viento,
            p.folded AS prov, m.folded AS muni, p.spanish AS prov_spanish, m.spanish AS muni_spanish,

@@ -18,15 +18,16 @@ log = logging.getLogger(__name__)
 # length keeps the next read parallel.
 ROWS_PER_FILE = 125_000
 
+# There is no second escape character. Left unset it would be NUL, so a non-character is named.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": "\ufffe"}
 _WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
+    **_DIALECT,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 # A fixed line separator keeps carriage returns in fields. With a non-character as the null token,
 # a quoted empty field stays empty text while an unquoted one is null.
 _READ_BACK_OPTIONS = {**_READ_OPTIONS, "lineSep": "\n", "nullValue": "\uffff"}

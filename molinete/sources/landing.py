@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.functions.responses import is_good_array
-from molinete.schemas import HOLIDAY_RECORD, LONG, RIDERSHIP_RAW, TEXT, struct
+from molinete.schemas import HOLIDAY_RECORD, LONG, RIDERSHIP_RAW
 from molinete.sources import files
 from molinete.sources.csv_files import read_csv_by_name, write_csv
 from molinete.sources.json_files import read_json_arrays
 
 log = logging.getLogger(__name__)
 
-_DELIVERY = struct(value=TEXT, file_id=LONG)
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def land_once(spark: SparkSession, folder: str, write: Callable[[], None]) -> bool:
@@ -78,15 +78,17 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_id` and whole `csv_text` of every landed delivery."""
-    return _as_deliveries(spark.read.schema(_DELIVERY).text(folder, wholetext=True))
+    return _as_deliveries(spark.read.text(folder, **_WHOLE_FILES))
 
 
 def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """`read_deliveries` as a stream that picks up files as they are landed."""
-    reader = spark.readStream.schema(_DELIVERY).option("maxFilesPerTrigger", files_per_batch)
-    return _as_deliveries(reader.text(folder, wholetext=True))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _as_deliveries(reader.text(folder, **_WHOLE_FILES))
 
 
 def _as_deliveries(texts: DataFrame) -> DataFrame:
+    file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast(LONG)
     # The text writer ends every value with a line feed of its own.
-    return texts.select("file_id", F.regexp_replace("value", r"\n\z", "").alias("csv_text"))
+    text = F.regexp_replace("value", r"\n\z", "")
+    return texts.select(file_id.alias("file_id"), text.alias("csv_text"))

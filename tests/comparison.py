@@ -19,8 +19,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         for name in INPUT_TABLES:
             path = Path(table_path(data_dir, name))
             parquet = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{parquet}'")
-        return connection.execute(statement).to_arrow_table()
+            scan = f"read_parquet('{parquet}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {scan}")
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_frame(data_dir: str, statement: str):
