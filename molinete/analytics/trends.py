@@ -66,8 +66,8 @@ def monthly_growth(ridership: DataFrame) -> DataFrame:
     )
     league = ["provincia", "month"]
     entrants = months.withColumn("value", -F.col("trips"))
-    ranks = rank_values(entrants.groupBy(*league, "value").agg(F.count("*").alias("weight")), league)
-    return entrants.join(ranks, [*league, "value"]).select(
+    ties = entrants.groupBy(*league, "value").agg(F.count("*").alias("weight"))
+    return entrants.join(rank_values(ties, league), [*league, "value"]).select(
         *months.columns, (F.col("below") + 1).cast("int").alias("province_rank")
     )
 

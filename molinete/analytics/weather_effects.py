@@ -19,9 +19,8 @@ DROP_RATIO = 0.5
 _MIN_CORRELATION_DAYS = 3
 
 
-def _working_days(ridership: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    days = place_days_with_weather(ridership, weather).where(~is_weekend("fecha"))
-    return days.join(holidays, "fecha", "left_anti")
+def _working_days(days: DataFrame, holidays: DataFrame) -> DataFrame:
+    return days.where(~is_weekend("fecha")).join(holidays, "fecha", "left_anti")
 
 
 def demand_by_weather_band(
@@ -36,7 +35,7 @@ def demand_by_weather_band(
         .when(precip.isNotNull(), "heavy")
     )
     return (
-        flag_holidays(place_days_with_weather(ridership, weather), holidays)
+        flag_holidays(place_days_with_weather(ridership, weather, ["tmax", "precip"]), holidays)
         .withColumns({"temp_band": temp_band.try_cast("int"), "rain_band": rain_band})
         .groupBy("provincia", "is_feriado", "temp_band", "rain_band")
         .agg(F.count("*").alias("place_days"), F.sum("trips").alias("trips"))
@@ -48,7 +47,7 @@ def rain_effect(ridership: DataFrame, weather: DataFrame, holidays: DataFrame) -
     """Each place's trips on wet working days against what dry ones of the same months suggest."""
     wet = F.col("precip") >= WET_MM
     return (
-        _working_days(ridership, weather, holidays)
+        _working_days(place_days_with_weather(ridership, weather, ["precip"]), holidays)
         .groupBy(*PLACE, month_of("fecha"))
         .agg(
             F.count_if(wet).alias("wet_days"),
@@ -79,7 +78,7 @@ def weather_demand_correlation(
     spread = F.stddev_pop("trips") * F.stddev_pop("value")
     pearson = F.try_divide(F.covar_pop("trips", "value"), spread)
     return (
-        _working_days(ridership, weather, holidays)
+        _working_days(place_days_with_weather(ridership, weather), holidays)
         .select(*PLACE, "trips", F.posexplode(F.array(*MEASURES)).alias("index", "value"))
         .dropna(subset="value")
         .groupBy(*PLACE, F.get(F.lit(MEASURES), F.col("index")).alias("measure"))
@@ -100,8 +99,8 @@ def mark_unusual_days(days: DataFrame) -> DataFrame:
 
 def peaks_and_drops(ridership: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each place's unusually high and low days, with their weather and holiday flag."""
-    unusual = mark_unusual_days(place_days_with_weather(ridership, weather)).dropna(subset="kind")
-    return flag_holidays(unusual, holidays).select(
+    days = place_days_with_weather(ridership, weather, ["tmax", "precip"])
+    return flag_holidays(mark_unusual_days(days).dropna(subset="kind"), holidays).select(
         *PLACE_DAY, "kind", "trips", "usual", "tmax", "precip", "is_feriado"
     )
 
@@ -113,7 +112,7 @@ def heat_spell_demand(
     week_before = Window.partitionBy(*PLACE).orderBy(F.unix_date("fecha")).rangeBetween(-7, -7)
     paired = F.isnotnull("trips") & F.isnotnull("earlier")
     hot_days = (
-        place_days_and_weather(ridership, weather)
+        place_days_and_weather(ridership, weather, ["tmax"])
         .withColumn("earlier", F.max("trips").over(week_before))
         .where(F.col("tmax") >= min_tmax)
     )

@@ -2,76 +2,112 @@
 
 A route's trips on a day are modelled as the route's level times the day's index. Levels and
 indexes are scaled in turn to match the observed totals (iterative proportional fitting).
+
+The fit needs only each route's total and days, and each day's total. The ridership is reduced to
+these once. The passes then work on one row per route and one per province, whose arrays have one
+entry per day of the year.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molinete.operators.day_sets import day_sets
+from molinete.operators.joins import BROADCAST_BYTES, join_in_lanes, spread
 from molinete.operators.places import normalize_places
 from molinete.operators.totals import province_days
 from molinete.schemas import ROUTE
-from molinete.sources.scratch import materialize
-
+from molinete.sources.scratch import materialize, materialize_with
 
-def like_for_like_index(ridership: DataFrame, year: int, passes: int = 10) -> DataFrame:
-    """Per folded province and date: the reporting `routes` and a `demand_index` averaging 1.
 
-    The fit needs only each route's total and days, and each day's total. The ridership is reduced
-    to these once, and the passes work on one row per route and one vector per province.
-    """
-    in_year = F.col("fecha").between(date(year, 1, 1), date(year, 12, 31))
-    cells = ridership.where(in_year & (F.col("cantidad") > 0)).dropna(subset=["provincia", *ROUTE])
-    schedules = materialize(_schedules(cells))
-    day_totals = materialize(province_days(cells))
+def like_for_like_index(
+    ridership: DataFrame, year: int, passes: int = 10, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Per folded province and date: the reporting `routes` and a `demand_index` averaging 1."""
+    first, last = date(year, 1, 1), date(year, 12, 31)
+    n_days = (last - first).days + 1
+    cells = ridership.where(F.col("fecha").between(first, last) & (F.col("cantidad") > 0))
+    cells = cells.dropna(subset=["provincia", *ROUTE])
+    routes = materialize(_routes(cells, first, n_days))
+    row_bytes = F.octet_length("provincia") + 2 * 8 * n_days
+    provinces, size = materialize_with(_day_totals(cells, first, n_days), F.sum(row_bytes))
 
-    indexes = day_totals.withColumn("index", F.lit(1.0))
+    provinces = provinces.withColumn("indexes", F.array_repeat(F.lit(1.0), n_days))
     for _ in range(passes):
-        indexes = _rescale(schedules, day_totals, materialize(_year_vectors(indexes)))
-    mean_index = F.avg("index").over(Window.partitionBy("provincia"))
-    return indexes.select(
-        "provincia", "fecha", "routes", (F.col("index") / mean_index).alias("demand_index")
+        current = provinces.select("provincia", "totals", "indexes")
+        if (size or 0) <= broadcast_bytes:
+            provinces = _rescale(routes.join(F.broadcast(current), "provincia"))
+        else:
+            provinces = materialize(_rescale(join_in_lanes(routes, current, ["provincia"])))
+
+    days, index = F.arrays_zip("routes", "indexes"), F.col("day.indexes")
+    return (
+        provinces.select("provincia", F.posexplode(days).alias("offset", "day"))
+        .where(F.col("day.routes") > 0)
+        .select(
+            "provincia",
+            F.date_add(F.lit(first), "offset").alias("fecha"),
+            F.col("day.routes").cast("bigint").alias("routes"),
+            (index / F.avg(index).over(Window.partitionBy("provincia"))).alias("demand_index"),
+        )
     )
 
 
-def _schedules(cells: DataFrame) -> DataFrame:
-    """One row per route and province, with its `days` and their total `cantidad`."""
-    keys = ["provincia", *ROUTE]
-    spelled = day_sets(cells, keys, ["cantidad"])
+def _routes(cells: DataFrame, first: date, n_days: int) -> DataFrame:
+    """Per route and province: its total `cantidad`, and 1 or 0 for whether it `ran` each day."""
+    keys, offset = ["provincia", *ROUTE], F.col("offset")
+    # The days are gathered as bits, 64 to a word, so that each route is shuffled as one short row.
+    words = [f"word_{number}" for number in range(math.ceil(n_days / 64))]
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset % 64)
+    bits = {word: F.when(_word_of(offset) == n, bit).otherwise(0) for n, word in enumerate(words)}
+    gathered = [F.sum("cantidad").alias("cantidad"), *(F.bit_or(w).alias(w) for w in words)]
+    marked = cells.withColumn("offset", F.datediff("fecha", F.lit(first))).withColumns(bits)
+    folded = spread(normalize_places(marked.groupBy(*keys).agg(*gathered)), *keys)
+    ran = F.transform(_offsets(n_days), lambda n: F.getbit(F.col("words")[_word_of(n)], n % 64))
     return (
-        normalize_places(spelled)
-        .groupBy(*keys)
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
-            F.sum("cantidad").alias("cantidad"),
-        )
-        .drop(*ROUTE)
+        folded.groupBy(*keys)
+        .agg(*gathered)
+        .withColumn("words", F.array(*words))
+        .select("provincia", "cantidad", ran.cast("array<double>").alias("ran"))
     )
 
 
-def _year_vectors(indexes: DataFrame) -> DataFrame:
-    """Each province's indexes as one array, to be looked up by the day of the year."""
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofyear("fecha"), "index")))
-    vector = F.transform(
-        F.sequence(F.lit(1), F.lit(366)), lambda day: F.try_element_at("by_day", day)
+def _word_of(offset: Column) -> Column:
+    return F.shiftright(offset, 6)
+
+
+def _day_totals(cells: DataFrame, first: date, n_days: int) -> DataFrame:
+    entry = F.struct(F.datediff("fecha", F.lit(first)), "trips")
+    totals = F.transform(_offsets(n_days), lambda offset: F.try_element_at("by_offset", offset))
+    return (
+        province_days(cells)
+        .groupBy("provincia")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_offset"))
+        .select("provincia", totals.alias("totals"))
     )
-    provinces = indexes.groupBy("provincia").agg(by_day.alias("by_day"))
-    return provinces.select("provincia", vector.alias("vector"))
 
 
-def _rescale(schedules: DataFrame, day_totals: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One pass: the routes' levels from the current indexes, then new indexes from the levels."""
-    exposure = F.aggregate(
-        "days", F.lit(0.0), lambda total, day: total + F.element_at("vector", F.dayofyear(day))
+def _offsets(n_days: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(n_days - 1))
+
+
+def _rescale(routes: DataFrame) -> DataFrame:
+    """One pass: the routes' levels from their province's indexes, then new indexes from those."""
+    indexes_met = F.zip_with("ran", "indexes", lambda ran, index: ran * index)
+    level = F.col("cantidad") / F.aggregate(indexes_met, F.lit(0.0), lambda total, x: total + x)
+    per_day = Summarizer.metrics("sum", "numNonZeros").summary(F.col("vector"), F.col("level"))
+    indexes = F.zip_with(
+        "totals",
+        vector_to_array(F.col("per_day.sum")),
+        lambda total, levels: F.zeroifnull(F.try_divide(total, levels)),
     )
     return (
-        schedules.join(vectors, "provincia")
-        .withColumn("level", F.col("cantidad") / exposure)
-        .select("provincia", "level", F.explode("days").alias("fecha"))
-        .groupBy("provincia", "fecha")
-        .agg(F.count("*").alias("routes"), F.sum("level").alias("levels"))
-        .join(day_totals, ["provincia", "fecha"])
-        .withColumn("index", F.col("trips") / F.col("levels"))
+        routes.withColumns({"vector": array_to_vector(F.col("ran")), "level": level})
+        .groupBy("provincia")
+        .agg(F.first("totals").alias("totals"), per_day.alias("per_day"))
+        .withColumns({"indexes": indexes, "routes": vector_to_array(F.col("per_day.numNonZeros"))})
+        .drop("per_day")
     )

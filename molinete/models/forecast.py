@@ -5,11 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molinete.functions.dates import iso_weekday, month_of
+from molinete.functions.dates import month_of
 from molinete.functions.numbers import ratio
 from molinete.models.profiles import expected_trips, fit_profiles
 from molinete.operators.holidays import flag_holidays
-from molinete.operators.totals import route_days
+from molinete.operators.totals import route_days, weekly_trips
 from molinete.schemas import ROUTE
 
 RECENT_DAYS = 28
@@ -31,17 +31,20 @@ def forecast_route_demand(
     The route's profile is scaled by the median factor by which those weeks ran above it. `low` and
     `high` use the factor's quantiles instead, to hold about `coverage` of the true values.
     """
-    history = flag_holidays(route_days(ridership.where(F.col("fecha") <= last_day)), holidays)
-    is_recent = F.col("fecha") > last_day - timedelta(RECENT_DAYS)
-    recent_days = F.collect_list(F.when(is_recent, F.struct("fecha", "trips", "is_feriado")))
+    history = ridership.where(F.col("fecha") <= last_day)
+    recent = history.where(F.col("fecha") > last_day - timedelta(RECENT_DAYS))
+    profiles = fit_profiles(flag_holidays(route_days(history), holidays), ROUTE)
+
     tail = (1 - coverage) / 2
     factor = ratio(F.greatest("trips", F.lit(0)), expected_trips())
     factors = F.coalesce(F.percentile(factor, [tail, 0.5, 1 - tail]), F.lit([1.0, 1.0, 1.0]))
+    profile = [F.first(name).alias(name) for name in ("usual", "sine", "cosine")]
+    # Both sides are partitioned by route already, so neither the join nor the grouping shuffles.
     running = (
-        fit_profiles(history.repartition(*ROUTE), ROUTE, recent_days.alias("recent"))
-        .select(*ROUTE, "profile", F.inline("recent"))
+        flag_holidays(route_days(recent), holidays)
+        .join(profiles.hint("merge"), ROUTE)
         .groupBy(*ROUTE)
-        .agg(F.first("profile").alias("profile"), factors.alias("factors"))
+        .agg(*profile, factors.alias("factors"))
     )
     ahead = [last_day + timedelta(days) for days in range(1, horizon_days + 1)]
     future = flag_holidays(running.withColumn("fecha", F.explode(F.lit(ahead))), holidays)
@@ -60,15 +63,22 @@ def forecast_backtest(ridership: DataFrame) -> DataFrame:
 
     Only days with a count on the same weekday in each of the four weeks before are scored.
     """
-    weekly = Window.partitionBy(*ROUTE, iso_weekday("fecha")).orderBy("fecha")
-    earlier = [F.lag("trips", weeks).over(weekly) for weeks in range(1, _BACKTEST_WEEKS + 1)]
-    span = F.datediff("fecha", F.lag("fecha", _BACKTEST_WEEKS).over(weekly))
-    methods = {"last_week": earlier[0].cast("double"), "four_weeks": sum(earlier) / len(earlier)}
+    weeks = Window.partitionBy(*ROUTE).orderBy("monday")
+    back = {f"back_{n}": F.lag("trips", n).over(weeks) for n in range(1, _BACKTEST_WEEKS + 1)}
+    span = F.datediff("monday", F.lag("monday", _BACKTEST_WEEKS).over(weeks))
+    methods = {
+        "last_week": F.col("back_1").cast("double"),
+        "four_weeks": sum(map(F.col, back)) / _BACKTEST_WEEKS,
+    }
     error = F.abs(F.col("predicted") - F.col("trips"))
     return (
-        route_days(ridership)
-        .withColumns({"span": span, "month": month_of("fecha"), **methods})
+        weekly_trips(ridership, ROUTE)
+        .select(*ROUTE, "monday", "days.fecha", "days.trips")
+        .withColumns({"span": span, **back})
         .where(F.col("span") == 7 * _BACKTEST_WEEKS)
+        .select(F.inline(F.arrays_zip("fecha", "trips", *back)))
+        .dropna()
+        .withColumns({"month": month_of("fecha"), **methods})
         .unpivot(["month", "trips"], list(methods), "method", "predicted")
         .groupBy("method", "month")
         .agg(

@@ -13,45 +13,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.analytics.weather_effects import HEAVY_RAIN_MM, WET_MM
-from molinete.functions.dates import SUNDAY, WEEKDAYS, iso_weekday
-from molinete.functions.numbers import clamp
-from molinete.models.profiles import expected_trips, fit_profiles, log_factor, usual_trips
+from molinete.functions.dates import SUNDAY, iso_weekday
+from molinete.functions.numbers import clamp, ratio
+from molinete.models.profiles import expected_trips, fit_profiles
 from molinete.operators.holidays import flag_holidays
 from molinete.operators.totals import daily_trips
-from molinete.operators.weather import daily_weather
 from molinete.schemas import PLACE, PLACE_DAY, ROUTE
 from molinete.sources.scratch import materialize
 
 SERIES = [*ROUTE, *PLACE]
 MIN_TRAINING_DAYS = 28
 
+# A count that is doubled, tenfold or zero by mistake pulls on the fit only as hard as this factor.
+_MAX_FACTOR = 1.5
 _HOT_C = 30
 _COLD_C = 5
 _WINDY_KMH = 30
 _RIDGE = 1e-4
 
 
-def series_days(ridership: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The model's input: trips, weather measures and is_feriado per series and day."""
-    days = daily_trips(ridership, SERIES).join(daily_weather(weather), PLACE_DAY, "left")
-    return flag_holidays(days, holidays)
-
-
-def _features() -> list[Column]:
-    """Terms that are all 0 on a dry, mild working day, and where the weather is unknown."""
-    holiday, precip = F.col("is_feriado"), F.col("precip")
-    above_sunday = F.log1p(usual_trips(iso_weekday("fecha"))) - F.log1p(usual_trips(SUNDAY))
-    terms = [
-        holiday,
-        holiday * above_sunday,
-        precip >= WET_MM,
-        precip >= HEAVY_RAIN_MM,
-        F.log1p(clamp(precip, 0, 500)),
-        clamp(F.col("tmax") - _HOT_C, 0, 30),
-        clamp(_COLD_C - F.col("tmin"), 0, 30),
-        clamp(F.col("viento") - _WINDY_KMH, 0, 100),
-    ]
-    return [F.zeroifnull(term.cast("double")) for term in terms]
+def series_days(ridership: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The days that the model learns from or scores: trips and is_feriado per series and date."""
+    return flag_holidays(daily_trips(ridership, SERIES), holidays)
 
 
 @dataclass(frozen=True)
@@ -62,28 +45,30 @@ class DemandModel:
     regression: LinearRegressionModel
 
     @classmethod
-    def fit(cls, days: DataFrame, min_days: int = MIN_TRAINING_DAYS) -> Self:
+    def fit(
+        cls, days: DataFrame, daily_weather: DataFrame, min_days: int = MIN_TRAINING_DAYS
+    ) -> Self:
         """Learn from `series_days`. Series with fewer than `min_days` are left out."""
-        weekday_means = [
-            F.coalesce(F.avg(F.when(iso_weekday("fecha") == day, F.col("trips"))), F.avg("trips"))
-            for day in WEEKDAYS
-        ]
-        extras = F.count("*").alias("n_days"), F.array(*weekday_means).alias("weekday_means")
-        profiles = materialize(
-            fit_profiles(days, SERIES, *extras).where(F.col("n_days") >= min_days)
-        )
-        features = _features()
-        examples = days.join(profiles, SERIES).select(
-            log_factor(F.col("trips"), expected_trips()).alias("label"),
-            F.array(*features).alias("terms"),
+        profiles = materialize(fit_profiles(days, SERIES).where(F.col("n_days") >= min_days))
+        factor = clamp(ratio(F.col("trips"), expected_trips()), 1 / _MAX_FACTOR, _MAX_FACTOR)
+        # All series of a place meet the same weather, so they form one weighted example a day.
+        examples = (
+            _with_profiles(days, profiles)
+            .withColumn("label", F.log(factor))
+            .groupBy(*PLACE_DAY, "is_feriado")
+            .agg(
+                F.count("label").alias("weight"),
+                F.avg("label").alias("label"),
+                F.avg("above_sunday").alias("above_sunday"),
+            )
+            .where(F.col("weight") > 0)
+            .join(daily_weather, PLACE_DAY, "left")
         )
         # One unremarkable day makes the fit well defined even if no series qualifies.
-        anchor = days.sparkSession.range(1, numPartitions=1).select(
-            F.lit(0.0), F.lit([0.0] * len(features))
-        )
-        training = examples.dropna(subset="label").union(anchor)
-        training = training.select("label", array_to_vector(F.col("terms")).alias("features"))
-        return cls(profiles, LinearRegression(solver="normal", regParam=_RIDGE).fit(training))
+        anchor = days.sparkSession.sql("SELECT 1L AS weight, 0D AS label")
+        training = materialize(examples.unionByName(anchor, allowMissingColumns=True))
+        estimator = LinearRegression(weightCol="weight", solver="normal", regParam=_RIDGE)
+        return cls(profiles, estimator.fit(training.withColumn("features", _features())))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -96,16 +81,13 @@ class DemandModel:
         self.profiles.write.mode("overwrite").parquet(f"{folder}/profiles")
         self.regression.write().overwrite().save(f"{folder}/regression")
 
-    def predict(self, days: DataFrame) -> DataFrame:
+    def predict(self, days: DataFrame, daily_weather: DataFrame) -> DataFrame:
         """The days of known series with `predicted` trips and the weekday-mean `baseline`.
 
-        Only the series, date, weather and holiday flag of a day are used, never its trips.
+        Only the series, date and holiday flag of a day are used, never its trips.
         """
-        known = days.join(self.profiles, SERIES)
-        scored = self.regression.transform(
-            known.withColumn("features", array_to_vector(F.array(*_features())))
-        )
-        return scored.select(
+        known = _with_profiles(days, self.profiles).join(daily_weather, PLACE_DAY, "left")
+        return self.regression.transform(known.withColumn("features", _features())).select(
             *days.columns,
             (expected_trips() * F.exp("prediction")).alias("predicted"),
             F.element_at("weekday_means", iso_weekday("fecha")).alias("baseline"),
@@ -116,3 +98,24 @@ def absolute_errors() -> Column:
     """An aggregate over predictions: the summed absolute error of `predicted` and `baseline`."""
     names = ["predicted", "baseline"]
     return F.struct(*(F.sum(F.abs(F.col(name) - F.col("trips"))).alias(name) for name in names))
+
+
+def _with_profiles(days: DataFrame, profiles: DataFrame) -> DataFrame:
+    own, sunday = (F.log1p(F.element_at("usual", day)) for day in (iso_weekday("fecha"), SUNDAY))
+    return days.join(profiles, SERIES).withColumn("above_sunday", own - sunday)
+
+
+def _features() -> Column:
+    """Terms that are all 0 on a dry, mild working day, and where the weather is unknown."""
+    holiday, precip = F.col("is_feriado"), F.col("precip")
+    terms = [
+        holiday,
+        holiday * F.col("above_sunday"),
+        precip >= WET_MM,
+        precip >= HEAVY_RAIN_MM,
+        F.log1p(clamp(precip, 0, 500)),
+        clamp(F.col("tmax") - _HOT_C, 0, 30),
+        clamp(_COLD_C - F.col("tmin"), 0, 30),
+        clamp(F.col("viento") - _WINDY_KMH, 0, 100),
+    ]
+    return array_to_vector(F.array(*(F.zeroifnull(term.cast("double")) for term in terms)))

@@ -1,16 +1,12 @@
-"""A robust picture of each demand series: its usual week and its swing over the year."""
+"""A picture of each demand series: its usual week and its swing over the year."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.functions.dates import SUNDAY, WEEKDAYS, iso_weekday
-from molinete.functions.numbers import clamp, ratio
-
-# Counts that are doubled, tenfold or zero by mistake pull on a fit only as hard as this factor.
-MAX_FACTOR = 2.0
 
 _DAYS_PER_YEAR = 365.25
 # Shrinks the yearly swing of series that cover too little of the year to show one.
@@ -19,60 +15,64 @@ _SEASON_PENALTY = 3.0
 
 def season_terms() -> dict[str, Column]:
     """The `sine` and `cosine` of the position of `fecha` in the year."""
-    angle = F.dayofyear("fecha") * (2 * math.pi / _DAYS_PER_YEAR)
+    angle = F.unix_date("fecha") * (2 * math.pi / _DAYS_PER_YEAR)
     return {"sine": F.sin(angle), "cosine": F.cos(angle)}
 
 
-def log_factor(trips: Column, expected: Column) -> Column:
-    """The logarithm of trips over their expectation, limited by `MAX_FACTOR`."""
-    return F.log(clamp(ratio(trips, expected), 1 / MAX_FACTOR, MAX_FACTOR))
-
+def fit_profiles(days: DataFrame, series: Sequence[str]) -> DataFrame:
+    """One profile per series, from one row of fecha, trips and is_feriado per day.
 
-def fit_profiles(days: DataFrame, series: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One `profile` per series, from one row of fecha, trips and is_feriado per day.
-
-    It holds the median trips of each weekday outside holidays, and a yearly sine wave fitted to
-    the departures from them. Further `aggregates` are computed in the same pass.
+    The logarithm of the trips on ordinary days with passengers is fitted by one level per weekday
+    and a yearly sine wave; on that scale a doubled or tenfold count has little pull. A profile has
+    `n_days`, the wave's `sine` and `cosine`, and per weekday the fitted `usual` trips and the plain
+    `weekday_means`. A weekday that mostly carries nobody is usually 0.
     """
-    ordinary_trips = F.when(F.col("is_feriado") == 0, F.col("trips"))
-    weekday = iso_weekday("fecha")
-    described = (
-        days.withColumn("usual", F.median(ordinary_trips).over(Window.partitionBy(*series, weekday)))
-        .withColumn("departure", log_factor(ordinary_trips, F.col("usual")))
-        .withColumns(
-            {name: F.when(F.isnotnull("departure"), term) for name, term in season_terms().items()}
+    ordinary = F.col("is_feriado") == 0
+    sine, cosine = season_terms().values()
+    terms = {"s": sine, "c": cosine, "y": F.log("trips")}
+    products = ["ss", "sc", "cc", "sy", "cy"]
+    fitted = ordinary & (F.col("trips") > 0)
+
+    def scatter(one: str, other: str) -> Column:
+        return F.zeroifnull(F.sum(F.col(one) * F.col(other)) - F.sum(one) * F.avg(other))
+
+    weekdays = (
+        days.withColumns({name: F.when(fitted, term) for name, term in terms.items()})
+        .groupBy(*series, iso_weekday("fecha").alias("weekday"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg("trips").alias("mean"),
+            (2 * F.count("y") < F.count_if(ordinary)).alias("idle"),
+            *(F.avg(name).alias(name) for name in terms),
+            *(scatter(*pair).alias(pair) for pair in products),
         )
     )
 
-    def usual_on(day: int) -> Column:
-        median = F.coalesce(F.max(F.when(weekday == day, F.col("usual"))), F.avg("trips"))
-        return F.greatest(median, F.lit(0.0))
-
-    def scatter(one: str, other: str) -> Column:
-        return F.covar_pop(one, other) * F.count("departure")
-
-    ss, cc = (scatter(term, term) + _SEASON_PENALTY for term in ("sine", "cosine"))
-    sd, cd = (scatter(term, "departure") for term in ("sine", "cosine"))
-    sc = scatter("sine", "cosine")
-    sine = (sd * cc - cd * sc) / (ss * cc - sc * sc)
-    cosine = (cd * ss - sd * sc) / (ss * cc - sc * sc)
-    offset = F.avg("departure") - sine * F.avg("sine") - cosine * F.avg("cosine")
-    profile = F.struct(
-        F.array(*map(usual_on, WEEKDAYS)).alias("week"),
-        F.zeroifnull(offset).alias("offset"),
-        F.zeroifnull(sine).alias("sine"),
-        F.zeroifnull(cosine).alias("cosine"),
+    ss, sc, cc, sy, cy = map(F.sum, products)
+    ss, cc = ss + _SEASON_PENALTY, cc + _SEASON_PENALTY
+    entry = F.struct("weekday", F.struct("mean", "idle", *terms))
+    waves = weekdays.groupBy(*series).agg(
+        F.sum("n_days").alias("n_days"),
+        ((sy * cc - cy * sc) / (ss * cc - sc * sc)).alias("sine"),
+        ((cy * ss - sy * sc) / (ss * cc - sc * sc)).alias("cosine"),
+        (F.sum(F.col("mean") * F.col("n_days")) / F.sum("n_days")).alias("mean"),
+        F.map_from_entries(F.collect_list(entry)).alias("week"),
     )
-    return described.groupBy(*series).agg(profile.alias("profile"), *aggregates)
 
+    def usual(day: Column) -> Column:
+        level = F.exp(day["y"] - F.col("sine") * day["s"] - F.col("cosine") * day["c"])
+        return F.when(day["idle"], 0.0).otherwise(F.coalesce(level, F.greatest("mean", F.lit(0.0))))
 
-def usual_trips(weekday: Column | int) -> Column:
-    """The median trips that `profile` has for a weekday."""
-    return F.element_at("profile.week", weekday)
+    week = F.transform(F.lit(list(WEEKDAYS)), lambda weekday: F.try_element_at("week", weekday))
+    per_weekday = {
+        "usual": F.transform(week, usual),
+        "weekday_means": F.transform(week, lambda day: F.coalesce(day["mean"], "mean")),
+    }
+    return waves.withColumns(per_weekday).drop("mean", "week")
 
 
 def expected_trips() -> Column:
-    """What `profile` expects on `fecha`, taking a day with `is_feriado` for a Sunday."""
+    """What a day's profile expects on its `fecha`, taking a day with `is_feriado` for a Sunday."""
     kind_of_day = F.when(F.col("is_feriado") == 1, SUNDAY).otherwise(iso_weekday("fecha"))
-    swing = sum(F.col(f"profile.{name}") * term for name, term in season_terms().items())
-    return usual_trips(kind_of_day) * F.exp(F.col("profile.offset") + swing)
+    swing = sum(F.col(name) * term for name, term in season_terms().items())
+    return F.element_at("usual", kind_of_day) * F.exp(swing)

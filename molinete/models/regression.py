@@ -28,7 +28,8 @@ def weather_demand_regression(
     ridership: DataFrame, weather: DataFrame, holidays: DataFrame, min_days: int = 60
 ) -> DataFrame:
     """Least-squares coefficients of `TERMS` in trips per day, for places that allow the fit."""
-    days = flag_holidays(place_days_with_weather(ridership, weather), holidays).withColumns(
+    days = place_days_with_weather(ridership, weather, ["tmax", "precip", "viento"])
+    days = flag_holidays(days, holidays).withColumns(
         {"weekend": is_weekend("fecha").cast("int"), "feriado": F.col("is_feriado")}
     )
     fits = least_squares(days.dropna(subset=TERMS), PLACE, "trips", TERMS)
@@ -74,7 +75,8 @@ def attribute_demand_changes(
 
 def _explanatory_days(ridership: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """Place-days with their `departure` and the terms of `CAUSES`, each 0 on an average day."""
-    days = mark_unusual_days(place_days_with_weather(ridership, weather)).where(F.col("usual") > 0)
+    days = place_days_with_weather(ridership, weather, ["tmax", "precip"])
+    days = mark_unusual_days(days).where(F.col("usual") > 0)
     holiday, weekend = F.col("is_feriado"), is_weekend("fecha").cast("int")
     described = flag_holidays(days, holidays).withColumns(
         {

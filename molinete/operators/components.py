@@ -33,7 +33,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("target"))
         for end in ends
     ]
-    offers = links.select(F.explode(F.array(*ends)).alias("source"), F.least(*ranked).alias("offer"))
+    offers = links.select(F.explode(F.array(*ends)), F.least(*ranked)).toDF("source", "offer")
     return offers.groupBy("source").agg(F.min("offer")["target"].alias("target"))
 
 

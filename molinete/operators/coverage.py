@@ -3,7 +3,7 @@
 Both sides are counted per place and day before they meet, so no joined row is ever produced.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -15,21 +15,31 @@ from molinete.functions.numbers import sum_or_zero
 from molinete.functions.responses import is_good
 from molinete.functions.text import NameRule
 from molinete.operators.runs import day_runs
-from molinete.operators.totals import sum_by_folded
+from molinete.operators.totals import days_of, per_week
 from molinete.operators.weather import array_length, daily_arrays
 from molinete.schemas import MEASURES, METRICS, PLACE, PLACE_DAY, REQUEST
 
 
-def _tally(ridership: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per folded place and date of the ridership: n_rows, trips, weather_rows and n_measures."""
-    demand = sum_by_folded(ridership, PLACE_DAY, n_rows=F.count("*"), trips=sum_or_zero("cantidad"))
-    values = {measure: F.count(measure) for measure in MEASURES}
-    supply = sum_by_folded(weather, PLACE_DAY, weather_rows=F.count("*"), **values)
-    n_measures = sum((F.col(measure) > 0).cast("int") for measure in MEASURES)
-    supply = supply.select(*PLACE_DAY, "weather_rows", n_measures.alias("n_measures"))
-    # Both sides are already partitioned by the join key.
-    joined = demand.join(supply.hint("merge"), PLACE_DAY, "left")
-    return joined.fillna(0, ["weather_rows", "n_measures"])
+def _sides(ridership: DataFrame, weather: DataFrame) -> list[DataFrame]:
+    """Both sides ready for `per_week`. Weather with a null key is left out, as it never matches."""
+    return [
+        ridership.withColumns({"n_rows": F.lit(1), "trips": F.zeroifnull("cantidad")}),
+        weather.dropna(subset=PLACE_DAY).withColumn("weather_rows", F.lit(1)),
+    ]
+
+
+def tally(
+    ridership: DataFrame,
+    weather: DataFrame,
+    counts: Sequence[str] = (),
+    measures: Sequence[str] = (),
+) -> DataFrame:
+    """Each folded place and date of the ridership, nulls included, with its `n_rows`.
+
+    `counts` may add its `trips` and `weather_rows`, and `measures` their largest values.
+    """
+    days = days_of(per_week(_sides(ridership, weather), PLACE, ["n_rows", *counts], measures))
+    return days.dropna(subset="n_rows").fillna(0, list(counts))
 
 
 def match_counts(
@@ -37,30 +47,26 @@ def match_counts(
 ) -> DataFrame:
     """Per name rule: the `matches` an inner join would give, and the ridership `rows_matched`."""
 
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.dropna(subset=PLACE_DAY).groupBy(*PLACE_DAY).agg(F.count("*").alias(name))
-
     def keys(label: str, rule: NameRule) -> Column:
         names = (rule(F.col(name)).alias(name) for name in PLACE)
         return F.struct(F.lit(label).alias("normalizer"), *names)
 
+    def under_each_rule(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("keys", F.array(*(keys(*rule) for rule in rules.items())))
+        return keyed.drop(*PLACE).select(F.inline("keys"), "*").drop("keys")
+
     def totals(label: str) -> Column:
-        rides = F.when(F.col("normalizer") == label, F.col("rides"))
+        rows = F.when(F.col("normalizer") == label, F.col("n_rows"))
         return F.struct(
             F.lit(label).alias("normalizer"),
-            sum_or_zero(rides * F.col("readings")).alias("matches"),
-            sum_or_zero(rides).alias("rows_matched"),
+            sum_or_zero(rows * F.col("weather_rows")).alias("matches"),
+            sum_or_zero(rows).alias("rows_matched"),
         )
 
-    sides = counted(ridership, "rides").unionByName(
-        counted(weather, "readings"), allowMissingColumns=True
-    )
+    counts = ["n_rows", "weather_rows"]
     return (
-        sides.withColumn("keys", F.array(*(keys(*rule) for rule in rules.items())))
-        .select(F.inline("keys"), "fecha", "rides", "readings")
-        .groupBy("normalizer", *PLACE_DAY)
-        .agg(F.sum("rides").alias("rides"), F.sum("readings").alias("readings"))
-        .where(F.isnotnull("readings") & F.isnotnull("provincia") & F.isnotnull("municipio"))
+        days_of(per_week(_sides(ridership, weather), PLACE, counts, rekey=under_each_rule))
+        .dropna(subset=counts)
         .agg(F.array(*map(totals, rules)).alias("totals"))
         .select(F.inline("totals"))
     )
@@ -69,9 +75,10 @@ def match_counts(
 def join_fanout(ridership: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """The places and dates whose rows the enrichment would multiply, and by how much."""
     per_date = holidays.groupBy("fecha").agg(F.count("*").alias("holiday_rows"))
-    tally = _tally(ridership.dropna(subset=PLACE_DAY), weather).join(per_date, "fecha", "left")
+    days = tally(ridership, weather, ["trips", "weather_rows"]).dropna(subset=PLACE_DAY)
     surplus = F.greatest("weather_rows", F.lit(1)) * F.greatest("holiday_rows", F.lit(1)) - 1
-    return tally.where(surplus > 0).select(
+    multiplied = days.join(per_date, "fecha", "left").where(surplus > 0)
+    return multiplied.select(
         *PLACE_DAY,
         F.col("n_rows").alias("ridership_rows"),
         "weather_rows",
@@ -83,9 +90,9 @@ def join_fanout(ridership: DataFrame, weather: DataFrame, holidays: DataFrame) -
 
 def weather_coverage(ridership: DataFrame, weather: DataFrame) -> DataFrame:
     """Per folded province and month: the rows and trips in all, matched, and with a measure."""
-    matched, measured = F.col("weather_rows") > 0, F.col("n_measures") > 0
+    matched, measured = F.col("weather_rows") > 0, F.coalesce(*MEASURES).isNotNull()
     return (
-        _tally(ridership, weather)
+        tally(ridership, weather, ["trips", "weather_rows"], MEASURES)
         .groupBy("provincia", month_of("fecha").alias("month"))
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -99,8 +106,8 @@ def weather_coverage(ridership: DataFrame, weather: DataFrame) -> DataFrame:
 
 def backfill_ranges(ridership: DataFrame, weather: DataFrame) -> DataFrame:
     """The runs of days on which a folded place has ridership but lacks some measure."""
-    tally = _tally(ridership.dropna(subset=PLACE_DAY), weather)
-    return day_runs(tally.where(F.col("n_measures") < len(MEASURES)), PLACE)
+    days = tally(ridership, weather, measures=MEASURES).dropna(subset=PLACE_DAY)
+    return day_runs(days.where(reduce(or_, map(F.isnull, MEASURES))), PLACE)
 
 
 def request_outcomes(responses: DataFrame) -> DataFrame:

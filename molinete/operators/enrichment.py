@@ -8,32 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.functions.text import NameRule, as_written, fold
-from molinete.operators.joins import BROADCAST_BYTES, is_small, join_in_lanes, suffix_collisions
+from molinete.operators.joins import (
+    BROADCAST_BYTES,
+    is_small,
+    join_in_lanes,
+    spread,
+    suffix_collisions,
+)
 from molinete.operators.places import spelled_places, with_place_keys
 from molinete.schemas import MEASURES, PLACE, PLACE_DAY, PLACE_KEY
 
 
 def attach_weather(ridership: DataFrame, weather: DataFrame, rule: NameRule = fold) -> DataFrame:
     """Add the measures of each row's date and place, and whether it `has_weather`."""
-    keys = ["fecha", *PLACE_KEY]
+    keys = ["fecha", *(PLACE if rule is as_written else PLACE_KEY)]
     keyed = with_place_keys(weather, rule).select(*keys, *MEASURES, F.lit(True).alias("found"))
     joined = with_place_keys(ridership, rule).join(keyed, keys, "left")
     return joined.select(*ridership.columns, *MEASURES, F.isnotnull("found").alias("has_weather"))
 
 
 def attach_daily_weather(ridership: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add measures from weather whose names are already folded, as `daily_weather` gives it.
+    """Add measures from weather whose names are already folded, as `daily_weather` gives it."""
+    joined = with_place_keys(ridership).join(_as_keys(daily), ["fecha", *PLACE_KEY], "left")
+    return joined.select(*ridership.columns, *MEASURES)
+
 
-    The weather is respelled the way the ridership spells it, so that only the distinct places
-    are folded and not every row. A stream cannot be listed beforehand and is folded row by row.
+def respell_weather(daily: DataFrame, ridership: DataFrame) -> DataFrame:
+    """Folded daily weather under every spelling that the ridership uses.
+
+    Joined `as_written`, it spares a large table the folding of every row.
     """
-    keyed = daily.select(*PLACE_DAY, *MEASURES).withColumnsRenamed(dict(zip(PLACE, PLACE_KEY)))
-    if ridership.isStreaming:
-        joined = with_place_keys(ridership).join(keyed, ["fecha", *PLACE_KEY], "left")
-    else:
-        respelled = keyed.join(with_place_keys(spelled_places(ridership)), PLACE_KEY)
-        joined = attach_weather(ridership, respelled, as_written)
-    return joined.select(*ridership.columns, *MEASURES)
+    spellings = with_place_keys(spelled_places(ridership))
+    return _as_keys(daily).join(spellings, PLACE_KEY).select(*PLACE_DAY, *MEASURES)
+
+
+def _as_keys(daily: DataFrame) -> DataFrame:
+    return daily.select(*PLACE_DAY, *MEASURES).withColumnsRenamed(dict(zip(PLACE, PLACE_KEY)))
 
 
 def attach_weather_by_date(
@@ -41,13 +51,18 @@ def attach_weather_by_date(
 ) -> DataFrame:
     """Pair each row with the weather of every place on its date; places become `_x` and `_y`.
 
-    This multiplies the rows by the number of places, and suits a look at one day only. All the
-    work falls on that one key, so weather too large to broadcast is joined in lanes.
+    This multiplies the rows by the number of places, and suits a look at one day only. That day's
+    rows usually lie side by side, so they are dealt out first; the other rows are not shuffled.
     """
     left, right = suffix_collisions(ridership, weather.select(*PLACE_DAY, *MEASURES), ["fecha"])
+    # Distinct dates are bounded by the calendar.
+    dates = F.broadcast(right.select("fecha").distinct())
+    with_weather = left.join(dates, "fecha", "left_semi")
     if is_small(right, broadcast_bytes):
-        return left.join(F.broadcast(right), "fecha", "left")
-    return join_in_lanes(left, right, ["fecha"])
+        paired = spread(with_weather).join(F.broadcast(right), "fecha")
+    else:
+        paired = join_in_lanes(with_weather, right, ["fecha"])
+    return paired.unionByName(left.join(dates, "fecha", "left_anti"), allowMissingColumns=True)
 
 
 def attach_holidays_keeping_key(rows: DataFrame, holidays: DataFrame) -> DataFrame:

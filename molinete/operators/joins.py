@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-DEFAULT_LANES = 64
+MAX_LANES = 64
 
 _FIELD_BYTES = 8
 
@@ -44,19 +44,24 @@ def suffix_collisions(
     )
 
 
-def join_in_lanes(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], lanes: int = DEFAULT_LANES
-) -> DataFrame:
-    """A shuffled left join that spreads the work of every key over `lanes` tasks.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out, in turn or by `keys`, ahead of a step that multiplies them.
+
+    Left to itself, Spark would merge the partitions by the size of that step's input.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A shuffled inner join that spreads the work of every key over many tasks.
 
-    Each left row takes one lane and the right side is copied to all of them.
+    Each left row takes one lane by its values, and the right side is copied to all lanes.
     """
+    lanes = min(MAX_LANES, 2 * _shuffle_partitions(left))
     salted = left.withColumn("_lane", F.pmod(F.hash(*left.columns), F.lit(lanes)))
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    joined_on = [*keys, "_lane"]
-    # A fixed partition count stops Spark from merging lanes whose input is small but output large.
-    return (
-        salted.repartition(lanes, *joined_on)
-        .join(copied.hint("merge"), joined_on, "left")
-        .drop("_lane")
-    )
+    return salted.join(copied.hint("merge"), [*keys, "_lane"]).drop("_lane")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

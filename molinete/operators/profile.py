@@ -14,6 +14,7 @@ from molinete.operators.ranking import rank_values
 from molinete.schemas import PLACE
 from molinete.sources.scratch import materialize
 
+PREVIEW_ROWS = 5
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 STATISTICS = ["n", "mean", "std", "minimum", *QUARTILES, "maximum"]
 
@@ -41,7 +42,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def edge_rows(rows: DataFrame, n: int = 5, last: bool = False) -> DataFrame:
+def edge_rows(rows: DataFrame, n: int = PREVIEW_ROWS, last: bool = False) -> DataFrame:
     """The first or last `n` rows in the order of all columns, with their ascending `position`."""
     edge = rows.orderBy(rows.columns, ascending=not last).limit(n)
     in_order = edge.agg(F.array_sort(F.collect_list(F.struct(*rows.columns))).alias("rows"))
@@ -131,6 +132,6 @@ def summarize(rows: DataFrame, measures: Sequence[str]) -> dict[str, object]:
     return {
         "row_count": described[0].total_rows,
         "columns": rows.columns,
-        "first_rows": [row.asDict() for row in rows.head(5)],
+        "first_rows": [row.asDict() for row in rows.head(PREVIEW_ROWS)],
         "statistics": {row.measure: {name: row[name] for name in STATISTICS} for row in described},
     }

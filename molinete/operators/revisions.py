@@ -86,3 +86,20 @@ def revision_impact(ridership: DataFrame, updates: DataFrame) -> DataFrame:
             sum_or_zero("after").alias("trips_after"),
         )
     )
+
+
+def settle_counts(raw: DataFrame) -> DataFrame:
+    """One figure per dated count of the published ridership, which may state a count many times.
+
+    A final figure beats a provisional one and a larger beats a smaller, but any beats none.
+    `n_rows` is how often the count was published and `excess_trips` what summing them would add.
+    """
+    rows = clean_ridership(raw, keep=["dato_preliminar"]).dropna(subset="fecha")
+    final = F.max(F.when(F.col("dato_preliminar") == "NO", F.col("cantidad")))
+    settled = F.coalesce(final, F.max("cantidad"))
+    return rows.groupBy(*COUNT_KEY).agg(
+        settled.alias("cantidad"),
+        final.isNotNull().alias("is_final"),
+        F.count("*").alias("n_rows"),
+        F.zeroifnull(F.sum("cantidad") - settled).alias("excess_trips"),
+    )

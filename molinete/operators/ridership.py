@@ -39,24 +39,13 @@ def on_day(rows: DataFrame, day: date) -> DataFrame:
     return rows.where(F.col("fecha") == day)
 
 
-def judge_rows(raw: DataFrame, year: int) -> DataFrame:
-    """Each distinct published row with its first fault and the number of copies to reject.
-
-    `reason` is null for a sound row that occurs once. `accepted` tells whether a copy is kept,
-    which is so for sound rows whether or not they are repeated.
-    """
+def first_fault(year: int) -> Column:
+    """What is wrong with a published row, by the first rule that it breaks; null if it is sound."""
     day = parse_date(F.col("dia_transporte"))
-    fault = (
+    return (
         F.when(day.isNull(), "bad_date")
         .when(F.year(day) != year, "outside_year")
         .when(F.isnull("provincia") | F.isnull("municipio"), "no_place")
         .when(F.isnull("nombre_empresa") | F.isnull("linea"), "no_route")
         .when(F.isnull("cantidad") | (F.col("cantidad") < 0), "bad_count")
     )
-    counted = raw.groupBy(*RIDERSHIP_RAW.names).agg(F.count("*").alias("copies"))
-    return counted.withColumn("fault", fault).select(
-        *RIDERSHIP_RAW.names,
-        F.coalesce("fault", F.when(F.col("copies") > 1, "repeat")).alias("reason"),
-        (F.col("copies") - F.isnull("fault").cast("int")).alias("rejected"),
-        F.isnull("fault").alias("accepted"),
-    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.operators.components import connected_components
+from molinete.operators.joins import spread
 from molinete.schemas import PLACE
 from molinete.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def _signatures(
         segments(second + 1, _SEGMENTS, growth),
     ]
     signature = F.xxhash64(*within, indexed_length, first, second, *intact)
-    damaged = names.select("*", F.inline(F.from_json(F.lit(table), _DAMAGE_TYPE)))
+    damaged = spread(names, column).select("*", F.inline(F.from_json(F.lit(table), _DAMAGE_TYPE)))
     return damaged.select(*within, column, signature.alias("signature"))
 
 
@@ -75,7 +76,7 @@ def similar_names(
     index = _signatures(known, "other", within, _damages(0))
     probes = _signatures(names, "municipio", within, shifts)
     # Spark sizes both sides by the names alone, and would broadcast their many signatures.
-    pairs = probes.join(index.hint("shuffle_hash"), ["signature", *within])
+    pairs = probes.join(index.hint("merge"), ["signature", *within])
     if others is None:
         # A probing name is never the shorter one, and names of equal length meet from both sides.
         longer = F.length("municipio") > F.length("other")

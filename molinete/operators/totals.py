@@ -1,10 +1,11 @@
-"""Ridership summed to the grains that reports and models work at.
+"""Ridership and weather reduced to the grains that reports and models work at.
 
-After these sums a place or route has at most one row per calendar day, however many rows it had
-before. That is what makes it safe to put all days of one place or route in a window.
+After these reductions a place or route has at most one row per calendar day, however many rows it
+had before. That is what makes it safe to put all days of one place or route in a window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from molinete.operators.places import normalize_places
 from molinete.schemas import MEASURES, PLACE, PLACE_DAY, ROUTE
 
+_SLOTS = range(7)
+
 
 def sum_by_folded(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Additive `totals` per `keys`, with the place names among them folded. Null is a group.
@@ -23,22 +26,64 @@ def sum_by_folded(rows: DataFrame, keys: Sequence[str], **totals: Column) -> Dat
     return normalize_places(spelled).groupBy(*keys).agg(*sums)
 
 
-def _trips(ridership: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counted = ridership.dropna(subset=[*keys, "cantidad"])
-    return counted.groupBy(*keys).agg(F.sum("cantidad").alias("trips"))
-
-
 def trips_by(ridership: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`trips` per `keys`, names folded, over the rows in which no key and no count is null."""
-    counted = ridership.dropna(subset=[*keys, "cantidad"])
-    return sum_by_folded(counted, keys, trips=F.sum("cantidad"))
+    return sum_by_folded(_counted(ridership, keys), keys, trips=F.sum("trips"))
+
+
+def per_week(
+    tables: Sequence[DataFrame],
+    series: Sequence[str],
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+    rekey: Callable[[DataFrame], DataFrame] = normalize_places,
+) -> DataFrame:
+    """One row per `series` and `monday`, whose seven `days` each hold fecha, `sums` and `maxima`.
+
+    Names are long and values short, so a row per week leaves a seventh of the names to shuffle and
+    to fold. The result is partitioned by series, ready for windows and aggregates over each.
+
+    Every table brings those of the value columns that it has, so several tables meet as in a full
+    outer join in which null keys are equal. `rekey` normalises the series and may add key columns.
+    """
+    reducers = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")
+    cells = {f"{name}_{slot}": (name, slot) for name in reducers for slot in _SLOTS}
+
+    def weeks(rows: DataFrame) -> DataFrame:
+        packed = [
+            F.expr(f"{reducers[name]}(if(slot = {slot}, {name}, NULL)) AS {cell}")
+            for cell, (name, slot) in cells.items()
+            if name in rows.columns
+        ]
+        slotted = rows.withColumn("slot", F.zeroifnull(F.weekday("fecha")))
+        return slotted.groupBy(*series, F.date_sub("fecha", "slot").alias("monday")).agg(*packed)
+
+    def day(slot: int) -> Column:
+        values = ", ".join(f"{reducers[name]}({name}_{slot}) AS {name}" for name in reducers)
+        return F.expr(f"struct(date_add(monday, {slot}) AS fecha, {values})")
+
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rekeyed = rekey(reduce(stack, map(weeks, tables)))
+    keys = [name for name in rekeyed.columns if name != "monday" and name not in cells]
+    merged = rekeyed.repartition(*keys).groupBy(*keys, "monday")
+    return merged.agg(F.array(*map(day, _SLOTS)).alias("days"))
+
+
+def days_of(weeks: DataFrame) -> DataFrame:
+    """The rows of `per_week` as one row for each day that has some value."""
+    keys = [name for name in weeks.columns if name not in ("monday", "days")]
+    days = weeks.select(*keys, F.inline_outer("days"))
+    return days.dropna("all", subset=days.drop(*keys, "fecha").columns)
+
+
+def weekly_trips(ridership: DataFrame, series: Sequence[str]) -> DataFrame:
+    """`per_week` of the `trips`, over the rows in which neither series nor count is null."""
+    return per_week([_counted(ridership, series)], series, ["trips"]).dropna(subset="monday")
 
 
 def daily_trips(ridership: DataFrame, series: Sequence[str]) -> DataFrame:
-    """`trips` per `series` and `fecha`, names folded, partitioned by series for what follows."""
-    spelled = _trips(ridership, [*series, "fecha"])
-    by_series = normalize_places(spelled).repartition(*series)
-    return by_series.groupBy(*series, "fecha").agg(F.sum("trips").alias("trips"))
+    """`trips` per `series` and date, names folded, over the rows in which none of them is null."""
+    return days_of(weekly_trips(ridership, series))
 
 
 def province_days(ridership: DataFrame) -> DataFrame:
@@ -53,22 +98,30 @@ def place_days(ridership: DataFrame) -> DataFrame:
 
 def route_days(ridership: DataFrame) -> DataFrame:
     """`trips` per route as written and date."""
-    return _trips(ridership, [*ROUTE, "fecha"])
+    return daily_trips(ridership, ROUTE)
 
 
-def place_days_and_weather(ridership: DataFrame, weather: DataFrame) -> DataFrame:
-    """Every folded place and date that has `trips` or weather, with each measure's largest value.
+def daily_weather(weather: DataFrame) -> DataFrame:
+    """One row per folded place and date, none null, with each measure's largest value."""
+    named = weather.dropna(subset=PLACE).withColumn("listed", F.lit(True))
+    days = days_of(per_week([named], PLACE, maxima=[*MEASURES, "listed"]))
+    return days.dropna(subset="fecha").select(*PLACE_DAY, *MEASURES)
 
-    Both sides meet in one grouping by place, which stands in for a full outer join and leaves the
-    rows partitioned for windows and aggregates per place.
-    """
-    largest = [F.max(measure).alias(measure) for measure in MEASURES]
-    readings = weather.dropna(subset=PLACE_DAY).groupBy(*PLACE_DAY).agg(*largest)
-    both = _trips(ridership, PLACE_DAY).unionByName(readings, allowMissingColumns=True)
-    by_place = normalize_places(both).repartition(*PLACE)
-    return by_place.groupBy(*PLACE_DAY).agg(F.sum("trips").alias("trips"), *largest)
+
+def place_days_and_weather(
+    ridership: DataFrame, weather: DataFrame, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Every folded place and date that has `trips` or one of the largest `measures`."""
+    sides = [_counted(ridership, PLACE), weather.dropna(subset=PLACE)]
+    return days_of(per_week(sides, PLACE, ["trips"], measures)).dropna(subset="fecha")
+
+
+def place_days_with_weather(
+    ridership: DataFrame, weather: DataFrame, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """`place_days` with the largest `measures` of each, null where there is no weather."""
+    return place_days_and_weather(ridership, weather, measures).dropna(subset="trips")
 
 
-def place_days_with_weather(ridership: DataFrame, weather: DataFrame) -> DataFrame:
-    """`place_days` with the measures of each, null where there is no weather."""
-    return place_days_and_weather(ridership, weather).dropna(subset="trips")
+def _counted(ridership: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return ridership.dropna(subset=[*keys, "cantidad"]).withColumnRenamed("cantidad", "trips")

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molinete.functions.dates import parse_date
 from molinete.functions.numbers import nan_to_null
-from molinete.operators.places import normalize_places
+from molinete.operators.joins import join_in_lanes
 from molinete.schemas import MEASURES, METRICS, PLACE, PLACE_DAY, POINT, WEATHER_BODY
 
 
@@ -56,9 +56,11 @@ def first_readings(
 
 
 def weather_at(places: DataFrame, point_readings: DataFrame) -> DataFrame:
-    """Every located place with each reading of its point. Places without one drop out."""
-    # Spark sizes readings by the few compressed bodies they come from, and might broadcast them.
-    joined = places.hint("shuffle_hash").join(point_readings, POINT)
+    """Every located place with each reading of its point. Places without one drop out.
+
+    Very many places may share a point, that of their capital, so its readings are split in lanes.
+    """
+    joined = join_in_lanes(point_readings, places, POINT)
     return joined.select(*places.columns, "fecha", *MEASURES)
 
 
@@ -74,13 +76,6 @@ def clean_weather(stored: DataFrame) -> DataFrame:
     return stored.withColumns({"fecha": parse_date(F.col("fecha")), **numbers})
 
 
-def daily_weather(weather: DataFrame) -> DataFrame:
-    """One row per folded place and date, none null, with each measure's largest value."""
-    largest = [F.max(measure).alias(measure) for measure in MEASURES]
-    spelled = weather.groupBy(*PLACE_DAY).agg(*largest)
-    return normalize_places(spelled).dropna(subset=PLACE_DAY).groupBy(*PLACE_DAY).agg(*largest)
-
-
 def overlay_weather(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Merge two tables of one row per place and date; a fetched value wins unless it is null.
 
@@ -93,3 +88,50 @@ def overlay_weather(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     origin = F.when(confirmed, "both").otherwise(F.coalesce("origin", F.lit("new")))
     paired = stored.join(incoming, PLACE_DAY, "full")
     return paired.withColumns({**merged, "origin": origin}).drop("new")
+
+
+def weather_errors(provisional: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Per province and measure: the `bias`, `mae` and `worst` error of the provisional values."""
+    incoming = fetched.select(*PLACE_DAY, F.struct(*MEASURES).alias("new"))
+    errors = {measure: F.col(measure) - F.col(f"new.{measure}") for measure in MEASURES}
+    return (
+        provisional.hint("merge")
+        .join(incoming, PLACE_DAY)
+        .withColumns(errors)
+        .unpivot("provincia", MEASURES, "measure", "error")
+        .dropna(subset="error")
+        .groupBy("provincia", "measure")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("error").alias("bias"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.max(F.abs("error")).alias("worst"),
+        )
+    )
+
+
+def interpolate_gaps(daily: DataFrame, measures: Sequence[str], max_days: int = 3) -> DataFrame:
+    """Estimates for the days on which a place lacks a measure, as rows of `measure` and `value`.
+
+    A gap of up to `max_days` between two readings is bridged by a straight line, whether its days
+    have no row or only no value. Longer gaps are left for a new request.
+    """
+    by_date = Window.partitionBy(*PLACE, "index").orderBy("fecha")
+    value, span, step = F.col("value"), F.col("span"), F.col("step")
+    following = {
+        "span": F.datediff(F.lead("fecha").over(by_date), "fecha"),
+        "rise": F.lead(value).over(by_date) - value,
+    }
+    return (
+        daily.select(*PLACE_DAY, F.posexplode(F.array(*measures)).alias("index", "value"))
+        .dropna(subset="value")
+        .withColumns(following)
+        .where(span.between(2, max_days + 1))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), span - 1)))
+        .select(
+            *PLACE,
+            F.date_add("fecha", step).alias("fecha"),
+            F.get(F.lit(list(measures)), F.col("index")).alias("measure"),
+            (value + F.col("rise") * step / span).alias("value"),
+        )
+    )

@@ -12,7 +12,7 @@ from molinete.operators.enrichment import (
 )
 from molinete.operators.profile import summarize
 from molinete.operators.ridership import clean_ridership, on_day
-from molinete.operators.weather import daily_weather
+from molinete.operators.totals import daily_weather
 from molinete.plans import stages
 from molinete.plans.inputs import NO_LIVE_SOURCES, Inputs, LiveSources
 from molinete.plans.run import JobResult, Run, side_by_side

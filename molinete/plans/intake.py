@@ -2,21 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.functions.dates import parse_exact_date
 from molinete.functions.numbers import sum_or_zero
 from molinete.operators.deliveries import data_lines, ridership_rows, unsound_lines
-from molinete.operators.ridership import clean_ridership, judge_rows
+from molinete.operators.ridership import clean_ridership, first_fault
 from molinete.plans import stages
 from molinete.plans.inputs import NO_LIVE_SOURCES, Inputs, LiveSources
 from molinete.plans.run import JobResult, Run
 from molinete.schemas import RIDERSHIP_RAW
 from molinete.sources import landing
 from molinete.sources.csv_files import read_header
-from molinete.sources.incidents import log_incidents
-from molinete.sources.scratch import materialize
+from molinete.sources.reports import log_incidents
 
 
 class RowCountError(RuntimeError):
@@ -55,20 +54,24 @@ def load_deliveries(spark: SparkSession, folder: str, quarantine_dir: str) -> Da
 def quarantine_ridership(raw: DataFrame, output_dir: str, year: int) -> DataFrame:
     """Split published rows into the tables `accepted` and `quarantine`, and return the latter.
 
-    Raises unless the accepted rows and the rejected copies add up to the input.
+    A sound row is accepted once, with the number of its `copies`; the other copies are rejected as
+    'repeat'. Raises unless the accepted rows and the rejected copies add up to the input.
     """
-    judged = materialize(judge_rows(raw, year))
-    accepted = judged.where("accepted").select(*RIDERSHIP_RAW.names)
-    rejected = judged.where(F.isnotnull("reason")).drop("accepted")
-    folder = f"{output_dir}/quarantine"
-
-    def write_counting(rows: DataFrame, count, target: str) -> int:
-        seen = Observation()
-        rows.observe(seen, count.alias("rows")).write.mode("overwrite").parquet(target)
-        return seen.get["rows"]
-
-    n_accepted = write_counting(accepted, F.count("*"), f"{output_dir}/accepted")
-    n_rejected = write_counting(rejected, sum_or_zero("rejected"), folder)
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+        return raw.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
+
+    columns, fault = RIDERSHIP_RAW.names, first_fault(year)
+    sound = raw.where(fault.isNull()).groupBy(*columns).agg(F.count("*").alias("copies"))
+    accepted = store(sound, "accepted")
+    faulty = raw.where(fault.isNotNull()).groupBy(*columns, fault.alias("reason"))
+    repeats = accepted.where(F.col("copies") > 1).select(
+        *columns, F.lit("repeat"), F.col("copies") - 1
+    )
+    quarantine = store(faulty.agg(F.count("*").alias("rejected")).union(repeats), "quarantine")
+
+    n_accepted, n_rejected = accepted.count(), quarantine.agg(sum_or_zero("rejected")).first()[0]
     if n_accepted + n_rejected != (n_rows := raw.count()):
         raise RowCountError(f"{n_accepted} accepted and {n_rejected} rejected of {n_rows} rows")
-    return raw.sparkSession.read.schema(rejected.schema).parquet(folder)
+    return quarantine

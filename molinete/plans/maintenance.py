@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molinete.operators.enrichment import enrich_from_daily
+from molinete.functions.text import as_written
+from molinete.operators.enrichment import enrich, enrich_from_daily, respell_weather
 from molinete.operators.revisions import apply_updates, clean_updates, undated_updates, unrevised
 from molinete.operators.weather import overlay_weather
 from molinete.schemas import (
@@ -49,15 +50,18 @@ class EnrichedTable:
 
     def __init__(self, folder: str, daily_weather: DataFrame, holidays: DataFrame) -> None:
         self._table = MonthlyTable(holidays.sparkSession, folder, REVISED_ENRICHED)
-        self._enrich = partial(enrich_from_daily, daily=daily_weather, holidays=holidays)
+        self._weather = daily_weather
+        self._holidays = holidays
 
     def create(self, raw: DataFrame) -> None:
         """Enrich and store the published rows, unless the table exists."""
-        self._table.create(self._enrich(unrevised(raw)))
+        weather = respell_weather(self._weather, raw)
+        self._table.create(enrich(unrevised(raw), weather, self._holidays, as_written))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply update messages, rewriting only the months that they fall in."""
-        self._table.merge(clean_updates(updates), partial(apply_updates, complete=self._enrich))
+        complete = partial(enrich_from_daily, daily=self._weather, holidays=self._holidays)
+        self._table.merge(clean_updates(updates), partial(apply_updates, complete=complete))
 
     def read(self) -> DataFrame:
         """The current rows, with the fourteen columns of the final dataset."""

@@ -5,7 +5,6 @@
     <output>/final/run_tag=<tag>/    the run's result
 """
 
-import json
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from molinete.plans.inputs import Inputs
 from molinete.sources import files
 from molinete.sources.csv_files import read_csv, tag_folder, write_extract, write_tagged
-from molinete.sources.incidents import log_incidents
+from molinete.sources.reports import log_incidents
 
 log = logging.getLogger(__name__)
 
@@ -111,20 +110,16 @@ class Run:
 
     def _write_record(self, path: str, **fields: object) -> None:
         record = {"attempt": self._attempt, **fields}
-        text = json.dumps(record, indent=2, ensure_ascii=False, default=str)
-        files.write_note(self.spark, f"{self._folder}/{path}", text)
+        files.write_record(self.spark, f"{self._folder}/{path}", record)
 
     def _read_record(self, path: str) -> dict:
-        """A record's fields; none if it is absent or was cut short."""
-        try:
-            return json.loads(files.read_note(self.spark, f"{self._folder}/{path}") or "{}")
-        except ValueError:
-            return {}
+        return files.read_record(self.spark, f"{self._folder}/{path}")
 
 
 def side_by_side(run: Run, *stages: Callable[[Run], object]) -> None:
     """Run independent stages at the same time, so that small ones do not wait for large ones."""
+    in_same_job_group = [inheritable_thread_target(run.spark)(stage) for stage in stages]
     with ThreadPoolExecutor(len(stages)) as pool:
-        started = [pool.submit(inheritable_thread_target(run.spark)(stage), run) for stage in stages]
+        started = [pool.submit(stage, run) for stage in in_same_job_group]
     for stage in started:
         stage.result()

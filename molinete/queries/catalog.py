@@ -30,6 +30,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for topic in TOPICS
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__
+        if not name.startswith("_")
     }
 
 

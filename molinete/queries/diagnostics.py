@@ -1,23 +1,19 @@
 """Profiles of the inputs, and checks on how well they join."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from molinete.functions import text
 from molinete.operators import coverage, profile
 from molinete.operators.enrichment import attach_daily_weather
 from molinete.operators.places import normalize_places
-from molinete.operators.totals import sum_by_folded
-from molinete.operators.weather import daily_weather
+from molinete.operators.totals import daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.queries.defaults import YEAR
-from molinete.schemas import MEASURES, PLACE_DAY
+from molinete.schemas import MEASURES
+from molinete.sources.reports import write_report
+from molinete.sources.scratch import materialize, scratch_folder
 from molinete.sources.tables import read_table, read_table_as_stored
 
-log = logging.getLogger(__name__)
-
 _DATE_COLUMNS = {
     "ridership_raw": "dia_transporte",
     "weather_stored": "fecha",
@@ -64,18 +60,22 @@ def describe_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe(weather, MEASURES, by=["provincia"]).drop("total_rows")
 
 
-def summarize_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of ridership joined to weather, and the statistics of the weather its rows met."""
+def summarize_results(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """The size of ridership joined to weather, and the statistics of the weather its rows met.
+
+    The joined table's columns and five of its rows are reported.
+    """
     data = Inputs(spark, data_dir)
-    ridership, weather = data.ridership(), daily_weather(data.stored_weather())
-    if log.isEnabledFor(logging.INFO):
-        preview = attach_daily_weather(profile.edge_rows(ridership, last=True), weather)
-        preview = preview.orderBy("position").drop("position")
-        log.info("Columns: %s; last rows: %s", preview.columns, preview.collect())
+    ridership, weather = data.ridership(), data.stored_weather()
+    shown = materialize(ridership.limit(profile.PREVIEW_ROWS))
+    preview = attach_daily_weather(shown, daily_weather(weather.join(shown, "fecha", "left_semi")))
+    path = f"{output_dir or scratch_folder(spark)}/preview.json"
+    write_report(spark, path, columns=preview.columns, rows=preview.collect())
     # All rows of a place and day meet the same weather, so they are described as one weighted row.
-    place_days = sum_by_folded(ridership, PLACE_DAY, n_rows=F.count("*"))
-    joined = place_days.join(weather.hint("merge"), PLACE_DAY, "left")
-    return profile.describe(joined, MEASURES, weight="n_rows")
+    place_days = coverage.tally(ridership, weather, measures=MEASURES)
+    return profile.describe(place_days, MEASURES, weight="n_rows")
 
 
 def match_count_by_normalizer(spark: SparkSession, data_dir: str) -> DataFrame:

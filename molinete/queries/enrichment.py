@@ -5,7 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from molinete.functions.text import NameRule, sql_key
+from molinete.operators.enrichment import attach_weather
 from molinete.plans import daily, yearly
+from molinete.plans.inputs import Inputs
 from molinete.queries.defaults import DAY, FEBRUARY, YEAR
 from molinete.sources.scratch import scratch_folder
 from molinete.sources.weather_service import Period
@@ -72,3 +75,12 @@ def enrich_first_day(
     """The year with holiday names, its first day's rows beside every place's weather."""
     output_dir = output_dir or scratch_folder(spark)
     return daily.enrich_first_day(spark, data_dir, output_dir, date.today(), year).rows
+
+
+def weather_inner_join(
+    spark: SparkSession, data_dir: str, *, rule: NameRule = sql_key
+) -> DataFrame:
+    """Only the ridership that meets stored weather, once for each weather row it meets."""
+    data = Inputs(spark, data_dir)
+    joined = attach_weather(data.ridership(), data.stored_weather(), rule)
+    return joined.where("has_weather").drop("has_weather")

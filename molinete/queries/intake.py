@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from molinete.operators import deliveries, holidays, ridership
+from molinete.operators.profile import profile_columns
 from molinete.plans import intake
 from molinete.plans.inputs import Inputs
 from molinete.queries.defaults import DAY, YEAR
 from molinete.sources import landing
-from molinete.sources.csv_files import write_extract
-from molinete.sources.incidents import log_incidents
+from molinete.sources.csv_files import read_csv_inferred, write_extract
+from molinete.sources.reports import log_incidents
 from molinete.sources.scratch import scratch_folder
 from molinete.sources.tables import read_table
 
@@ -29,6 +30,15 @@ def land_and_clean_sources(
     return intake.land_and_clean(spark, data_dir, output_dir, date.today(), year, strict).rows
 
 
+def csv_scan_inferred(
+    spark: SparkSession, data_dir: str, *, sample_ratio: float = 1.0, output_dir: str | None = None
+) -> DataFrame:
+    """Profile the landed ridership under inferred types, to see if the declared ones still fit."""
+    folder = f"{output_dir or scratch_folder(spark)}/landing/ridership"
+    landing.land_ridership(spark, Inputs(spark, data_dir).published_ridership, folder)
+    return profile_columns(read_csv_inferred(spark, folder, sample_ratio))
+
+
 def clean_ridership(
     spark: SparkSession,
     data_dir: str,

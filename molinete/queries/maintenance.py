@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from molinete.operators import revisions
 from molinete.operators.geocoding import folded_points
-from molinete.operators.weather import daily_weather, readings, weather_at
+from molinete.operators.totals import daily_weather
+from molinete.operators.weather import readings, weather_at, weather_errors
 from molinete.plans.inputs import Inputs
 from molinete.plans.maintenance import EnrichedTable, RidershipTable, WeatherTable
 from molinete.queries.defaults import WHOLE_YEAR, YEAR
@@ -61,9 +62,7 @@ def upsert_weather(
     data = Inputs(spark, data_dir)
     table = WeatherTable(spark, f"{output_dir or scratch_folder(spark)}/daily_weather")
     table.create(daily_weather(data.stored_weather()))
-    places = materialize(folded_points(data.gazetteer()))
-    answers = RecordedWeather(data.table("weather_responses")).answer(period.requests(places))
-    table.merge(weather_at(places, readings(answers, once_per_date=True)))
+    table.merge(_fetched_weather(data, period))
     return table.read()
 
 
@@ -72,3 +71,22 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     updates = revisions.clean_updates(data.table("ridership_updates"))
     return revisions.revision_impact(data.ridership(), updates)
+
+
+def settled_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One figure per day, route and place, so that repeats and provisional rows count once."""
+    return revisions.settle_counts(Inputs(spark, data_dir).table("ridership_raw"))
+
+
+def provisional_weather_error(
+    spark: SparkSession, data_dir: str, *, period: Period = WHOLE_YEAR
+) -> DataFrame:
+    """How far the stored provisional weather lies from the fetched, by province and measure."""
+    data = Inputs(spark, data_dir)
+    return weather_errors(daily_weather(data.stored_weather()), _fetched_weather(data, period))
+
+
+def _fetched_weather(data: Inputs, period: Period) -> DataFrame:
+    places = materialize(folded_points(data.gazetteer()))
+    answers = RecordedWeather(data.table("weather_responses")).answer(period.requests(places))
+    return weather_at(places, readings(answers, once_per_date=True))

@@ -1,18 +1,17 @@
 """Models that explain, predict and classify demand."""
 
-import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.models import clustering, demand_index, forecast, prediction, regression
+from molinete.operators.totals import daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.queries.defaults import YEAR
+from molinete.sources.reports import write_report
 from molinete.sources.scratch import materialize, materialize_with, scratch_folder
 
-log = logging.getLogger(__name__)
-
 TRAIN_UNTIL = date(YEAR, 10, 31)
 FORECAST_AFTER = date(YEAR, 12, 17)
 
@@ -42,15 +41,18 @@ def predict_demand(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train and save a model of each route's daily trips, and score the rest of the year by it."""
-    year, folder = train_until.year, f"{output_dir or scratch_folder(spark)}/demand_model"
-    days = materialize(prediction.series_days(*Inputs(spark, data_dir).in_context(year)))
-    is_training = F.col("fecha") <= train_until
-    prediction.DemandModel.fit(days.where(is_training)).save(folder)
+    data, folder = Inputs(spark, data_dir), f"{output_dir or scratch_folder(spark)}/demand_model"
+    weather = materialize(daily_weather(data.stored_weather()))
+
+    def days(period: Column) -> DataFrame:
+        return prediction.series_days(data.ridership().where(period), data.holidays())
 
-    held_out = days.where(~is_training & (F.col("fecha") <= date(year, 12, 31)))
-    predicted = prediction.DemandModel.load(spark, folder).predict(held_out)
+    is_training, in_year = F.col("fecha") <= train_until, F.year("fecha") == train_until.year
+    prediction.DemandModel.fit(days(is_training), weather).save(folder)
+    model = prediction.DemandModel.load(spark, folder)
+    predicted = model.predict(days(~is_training & in_year), weather)
     scored, errors = materialize_with(predicted, prediction.absolute_errors())
-    log.info("Summed absolute error: %s, baseline: %s", errors.predicted, errors.baseline)
+    write_report(spark, f"{folder}/evaluation.json", summed_absolute_error=errors.asDict())
     return scored.select(*prediction.SERIES, "fecha", "trips", "predicted")
 
 
@@ -67,11 +69,12 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_backtest(Inputs(spark, data_dir).ridership())
 
 
-def cluster_route_profiles(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
-    """Routes grouped by the shape of their week. Each cluster's size and mean shape are logged."""
+def cluster_route_profiles(
+    spark: SparkSession, data_dir: str, *, k: int = 4, output_dir: str | None = None
+) -> DataFrame:
+    """Routes grouped by the shape of their week. Each cluster's size and shape are reported."""
     profiles = clustering.weekly_profiles(Inputs(spark, data_dir).ridership())
     clustered = clustering.cluster_profiles(profiles, k)
-    for cluster, routes, profile in sorted(clustering.summarize_clusters(clustered).collect()):
-        shares = " ".join(f"{share:.3f}" for share in profile)
-        log.info("Cluster %d: %d routes, Monday to Sunday %s", cluster, routes, shares)
+    clusters = [row.asDict() for row in sorted(clustering.summarize_clusters(clustered).collect())]
+    write_report(spark, f"{output_dir or scratch_folder(spark)}/clusters.json", clusters=clusters)
     return clustered.drop("profile")

@@ -13,9 +13,9 @@ from molinete.operators.search import search_places
 from molinete.plans.inputs import Inputs
 from molinete.schemas import GAZETTEER_RECORD, PLACE, POINT
 from molinete.sources.csv_files import write_extract
-from molinete.sources.incidents import log_incidents
 from molinete.sources.json_files import read_json_lines, write_json_lines
 from molinete.sources.listing_service import ListingService, RecordedListings
+from molinete.sources.reports import log_incidents
 from molinete.sources.scratch import materialize, scratch_folder
 from molinete.sources.tables import read_table
 

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT fecha, coalesce(string_agg(DISTINCT tipo_feriado, ',' ORDER BY tipo_feriado), '') AS tipos
+    SELECT fecha,
+           coalesce(string_agg(DISTINCT tipo_feriado, ',' ORDER BY tipo_feriado), '') AS tipos
     FROM holidays
     GROUP BY fecha
 )

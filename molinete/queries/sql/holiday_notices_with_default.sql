@@ -1,5 +1,6 @@
 SELECT anio, record_no::INT AS record_no, n_records::INT AS n_records, false AS used_default,
-       coalesce(nombre, 'null') || ' falls on ' || coalesce(fecha, 'null') || '! Hello! :)' AS notice
+       coalesce(nombre, 'null') || ' falls on ' || coalesce(fecha, 'null') || '! Hello! :)'
+           AS notice
 FROM holiday_records
 UNION ALL
 SELECT anio, 1, 1, true, 'Inicio de año falls on ' || anio || '-01-01! Hello! :)'

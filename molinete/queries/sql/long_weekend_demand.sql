@@ -1,6 +1,7 @@
 WITH days_off AS (
     SELECT fecha, fecha - row_number() OVER (ORDER BY fecha)::INT AS run
-    FROM (SELECT unnest(generate_series(min(fecha) - 7, max(fecha) + 7, INTERVAL 1 DAY))::DATE AS fecha
+    FROM (SELECT unnest(generate_series(min(fecha) - 7, max(fecha) + 7, INTERVAL 1 DAY))::DATE
+                     AS fecha
           FROM holidays)
     WHERE isodow(fecha) >= 6 OR fecha IN (SELECT fecha FROM holidays)
 ),
@@ -16,8 +17,9 @@ ordinary AS (
     WHERE weekday >= 6
     GROUP BY ALL
 )
-SELECT provincia, municipio, start_date, end_date, count(*)::INT AS n_days, avg(trips) AS mean_trips,
-       weekend_mean, CASE WHEN weekend_mean > 0 THEN mean_trips / weekend_mean END AS ratio
+SELECT provincia, municipio, start_date, end_date, count(*)::INT AS n_days,
+       avg(trips) AS mean_trips, weekend_mean,
+       CASE WHEN weekend_mean > 0 THEN mean_trips / weekend_mean END AS ratio
 FROM place_days
 JOIN long_days USING (fecha)
 LEFT JOIN ordinary USING (provincia, municipio)

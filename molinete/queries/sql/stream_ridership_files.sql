@@ -1,4 +1,5 @@
-SELECT lower(strip_accents(regexp_replace(provincia, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))) AS provincia,
+SELECT lower(strip_accents(regexp_replace(provincia, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')))
+           AS provincia,
        date_trunc('month', fecha)::DATE AS month, count(*) AS n_rows, sum(cantidad)::BIGINT AS trips
 FROM delivered
 WHERE fecha IS NOT NULL AND cantidad IS NOT NULL

@@ -3,7 +3,8 @@ WITH checked AS (
            ['DIA_TRANSPORTE', 'NOMBRE_EMPRESA', 'LINEA', 'AMBA', 'TIPO_TRANSPORTE', 'JURISDICCION',
             'PROVINCIA', 'MUNICIPIO', 'CANTIDAD', 'DATO_PRELIMINAR'] AS expected,
            coalesce(header, []) AS found,
-           (SELECT count(*) FROM file_lines l WHERE l.file_id = f.file_id AND line_no > 1) AS n_lines,
+           (SELECT count(*) FROM file_lines l WHERE l.file_id = f.file_id AND line_no > 1)
+               AS n_lines,
            (SELECT count(*) FROM sound_lines l WHERE l.file_id = f.file_id) AS n_sound
     FROM ridership_files f LEFT JOIN headers USING (file_id)
 ),

@@ -6,7 +6,7 @@ Called again with the same `output_dir`, a query resumes from where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from molinete.operators.lookups import official_places
-from molinete.operators.weather import daily_weather
+from molinete.operators.totals import daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.queries.defaults import YEAR
 from molinete.sources.landing import land_deliveries, watch_deliveries

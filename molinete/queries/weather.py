@@ -9,12 +9,13 @@ from molinete.operators import lookups
 from molinete.operators.geocoding import geocode, locate, locate_with_fallback
 from molinete.operators.places import normalize_places, spelled_places
 from molinete.operators.ridership import on_day
-from molinete.operators.weather import readings, weather_at
+from molinete.operators.totals import daily_weather
+from molinete.operators.weather import interpolate_gaps, readings, weather_at
 from molinete.plans import stages
 from molinete.plans.inputs import Inputs
 from molinete.plans.run import Run
 from molinete.queries.defaults import DAY, FEBRUARY, WHOLE_YEAR
-from molinete.schemas import POINT, WEATHER
+from molinete.schemas import POINT, TEMPERATURES, WEATHER
 from molinete.sources.monthly import read_date_range, write_by_month
 from molinete.sources.scratch import materialize, scratch_folder
 from molinete.sources.weather_service import Period, RecordedWeather, StoredWeather, WeatherService
@@ -98,3 +99,9 @@ def store_and_slice_weather(
     folder = f"{output_dir or scratch_folder(spark)}/weather_by_month"
     write_by_month(Inputs(spark, data_dir).stored_weather(), folder)
     return read_date_range(spark, folder, WEATHER, period.start, period.end)
+
+
+def interpolate_weather_gaps(spark: SparkSession, data_dir: str, *, max_days: int = 3) -> DataFrame:
+    """Estimated temperatures and wind for short gaps in the stored weather. Rain is too erratic."""
+    daily = daily_weather(Inputs(spark, data_dir).stored_weather())
+    return interpolate_gaps(daily, [*TEMPERATURES, "viento"], max_days)

@@ -109,7 +109,6 @@ REQUEST = WEATHER_REQUEST.fieldNames()
 
 HOLIDAY_RESPONSES = struct(anio=LONG, http_status=INT, body=TEXT)
 HOLIDAY_RECORD = struct(fecha=TEXT, tipo=TEXT, nombre=TEXT)
-HOLIDAYS = struct(fecha=DATE, tipo=TEXT, nombre=TEXT)
 
 ENRICHED = struct(RIDERSHIP, _MEASURES, is_feriado=INT, tipo_feriado=TEXT, nombre_feriado=TEXT)
 

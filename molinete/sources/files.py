@@ -1,5 +1,8 @@
 """Folder bookkeeping on any file system that Spark can reach. No table data passes through here."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,38 +36,52 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
-def finished_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The ascending n of all finished subfolders named `<prefix><n>`."""
-    started = sorted(int(name.removeprefix(prefix)) for name in list_names(spark, folder, prefix))
-    return [n for n in started if is_finished(spark, f"{folder}/{prefix}{n}")]
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Create or replace a small JSON file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(json.dumps(record, indent=2, ensure_ascii=False, default=str).encode())
     finally:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file; None if it is absent."""
+def read_record(spark: SparkSession, path: str) -> dict:
+    """What `write_record` wrote; empty if the file is absent or its write was cut short."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
-        return None
+        return {}
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(stream.readAllBytes())
+    except ValueError:
+        return {}
     finally:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def application_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in `parent` that lasts until the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    folder = f"{parent.rstrip('/')}/molinete-{uuid4().hex}"
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder in `parent` that lasts until the block ends."""
+    folder = application_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

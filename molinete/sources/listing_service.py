@@ -82,8 +82,8 @@ def _page_through(
 ) -> Iterator[tuple[int, int | None, str | None]]:
     """Pages from `offset` up to `stop`, however short they come. An empty range gives one page."""
     while True:
-        wanted = stop - offset or page_size
-        status, body = endpoint.call({**filters, "aplanar": "true", "max": wanted, "inicio": offset})
+        window = {"max": stop - offset or page_size, "inicio": offset}
+        status, body = endpoint.call({**filters, "aplanar": "true", **window})
         yield offset, status, body
         received = _record_count(body) if status == OK else 0
         offset += received

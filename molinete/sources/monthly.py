@@ -1,32 +1,34 @@
 """Parquet tables divided by the month of a date column."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from molinete.schemas import TEXT, struct
+from molinete.schemas import INT, struct
 from molinete.sources import files
-from molinete.sources.scratch import materialize_with
+from molinete.sources.scratch import staged
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _MONTH = "year_month"
 _MONTH_PREFIX = f"{_MONTH}="
 _VERSION_PREFIX = "version="
+_CONTENTS = "_CONTENTS"
 
 
-def _month_label(date_column: str) -> Column:
-    month = F.substring(F.col(date_column).cast(TEXT), 1, len("yyyy-MM"))
-    return F.coalesce(month, F.lit("undated"))
+def _month_number(day: Column | str) -> Column:
+    """A date's month as yyyyMM, or 0. A partitioned write sorts by a number faster than by text."""
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
 
 
 def write_by_month(rows: DataFrame, folder: str, date_column: str = "fecha") -> None:
     """Replace the folder's contents by one subfolder per month, and one for rows without a date."""
-    writer = rows.withColumn(_MONTH, _month_label(date_column)).write.partitionBy(_MONTH)
+    writer = rows.withColumn(_MONTH, _month_number(date_column)).write.partitionBy(_MONTH)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
@@ -34,17 +36,24 @@ def read_date_range(
     spark: SparkSession, folder: str, schema: StructType, start: date, end: date
 ) -> DataFrame:
     """The rows of `write_by_month` from `start` to `end` inclusive. Other months are not opened."""
-    rows = spark.read.schema(struct(schema, **{_MONTH: TEXT})).parquet(folder)
-    in_months = F.col(_MONTH).between(f"{start:%Y-%m}", f"{end:%Y-%m}")
+    rows = spark.read.schema(struct(schema, **{_MONTH: INT})).parquet(folder)
+    in_months = F.col(_MONTH).between(_month_number(F.lit(start)), _month_number(F.lit(end)))
     return rows.where(in_months & F.col("fecha").between(start, end)).drop(_MONTH)
 
 
+class _Contents(NamedTuple):
+    """A version of a table, with the version that holds each of its months."""
+
+    version: int
+    holders: dict[int, int]
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
     """A table that takes merges from one writer, rewriting only the months they touch.
 
-    Each write goes to a new `version=<n>` folder, and a month is read from the latest finished
-    version that has it. No file is changed in place, so a stopped merge leaves the table as it was.
+    Each write goes to a new `version=<n>` folder and ends with a note of which version holds each
+    month. No file is changed in place, so a stopped merge leaves the table as it was.
     """
 
     spark: SparkSession
@@ -54,48 +63,56 @@ class MonthlyTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the first version, unless the table already has one."""
-        if not self._finished_versions():
-            self._write(rows, 0)
+        if self._latest().version < 0:
+            self._commit(rows, 0, {})
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all months or of those given as yyyy-MM."""
-        current = dict(self._month_folders())
-        wanted = [path for month, path in current.items() if months is None or month in months]
-        return self.spark.read.schema(self.schema).parquet(*wanted)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self._latest().holders)
 
     def merge(self, changes: DataFrame, combine: Combine, version: int | None = None) -> None:
         """Replace the months that `changes` falls in by `combine(their rows, changes)`.
 
-        `combine` may replace and add rows but not empty a month. A stream passes its batch number
-        as `version`, so that a batch which is delivered again is not applied again.
+        A stream passes its batch number as `version`, so that a batch which is delivered again is
+        not applied again.
         """
-        changes, months = materialize_with(changes, F.collect_set(_month_label(self.date_column)))
-        finished = self._finished_versions()
-        if version is None:
-            version = max(finished, default=-1) + 1
-        if months and version not in finished:
-            self._write(combine(self.read(months), changes), version)
+        latest, holders = self._latest()
+        version = latest + 1 if version is None else version
+        with staged(changes, F.collect_set(_month_number(self.date_column))) as (changes, months):
+            if months and version > latest:
+                touched = {month: holders[month] for month in holders if month in months}
+                kept = {month: holders[month] for month in holders if month not in months}
+                self._commit(combine(self._read(touched), changes), version, kept)
 
     def superseded_folders(self) -> list[str]:
-        """Month folders that later versions replace, for a retention policy to clear."""
-        written = self._month_folders()
-        current = set(dict(written).values())
-        return [path for _, path in written if path not in current]
+        """The folders of old versions that hold no current month, for a retention policy."""
+        latest, holders = self._latest()
+        unused = [n for n in self._versions() if n < latest and n not in holders.values()]
+        return [self._version_folder(version) for version in unused]
+
+    def _read(self, holders: dict[int, int]) -> DataFrame:
+        folders = [f"{self._version_folder(n)}/{_MONTH_PREFIX}{m}" for m, n in holders.items()]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, version: int) -> None:
+    def _commit(self, rows: DataFrame, version: int, kept: dict[int, int]) -> None:
         folder = self._version_folder(version)
         write_by_month(rows.select(*self.schema.names), folder, self.date_column)
+        holders = kept | dict.fromkeys(self._numbers(folder, _MONTH_PREFIX), version)
+        files.write_record(self.spark, f"{folder}/{_CONTENTS}", {"holders": list(holders.items())})
+
+    def _latest(self) -> _Contents:
+        for version in reversed(self._versions()):
+            note = files.read_record(self.spark, f"{self._version_folder(version)}/{_CONTENTS}")
+            if note:
+                return _Contents(version, dict(note["holders"]))
+        return _Contents(-1, {})
+
+    def _versions(self) -> list[int]:
+        return self._numbers(self.folder, _VERSION_PREFIX)
 
     def _version_folder(self, version: int) -> str:
         return f"{self.folder}/{_VERSION_PREFIX}{version}"
 
-    def _finished_versions(self) -> list[int]:
-        return files.finished_numbers(self.spark, self.folder, _VERSION_PREFIX)
-
-    def _month_folders(self) -> list[tuple[str, str]]:
-        """Every finished (month, folder), oldest version first."""
-        return [
-            (name.removeprefix(_MONTH_PREFIX), f"{folder}/{name}")
-            for folder in map(self._version_folder, self._finished_versions())
-            for name in files.list_names(self.spark, folder, _MONTH_PREFIX)
-        ]
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        names = files.list_names(self.spark, folder, prefix)
+        return sorted(int(name.removeprefix(prefix)) for name in names)

@@ -1,10 +1,11 @@
-"""Incident logs: rows that someone should look at, however many there are."""
+"""What jobs leave for people to read: small findings, and incident logs of any length."""
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from molinete.sources import files
 from molinete.sources.json_files import write_json_lines
 
 log = logging.getLogger(__name__)
@@ -12,6 +13,13 @@ log = logging.getLogger(__name__)
 ECHOED_LINES = 20
 
 
+def write_report(spark: SparkSession, path: str, **findings: object) -> None:
+    """Log a few small findings and keep them in a JSON file."""
+    for name, finding in findings.items():
+        log.info("%s: %s", name, finding)
+    files.write_record(spark, path, findings)
+
+
 def log_incidents(rows: DataFrame, folder: str) -> int:
     """Write one JSON line per row to the folder, log a summary of them and return their number."""
     seen = Observation()

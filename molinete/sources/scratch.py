@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -23,19 +26,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder, removed when the application ends."""
-    return files.create_temporary_folder(spark, shared_folder(spark), "molinete")
+    return files.application_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, cutting their lineage."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Materialize the rows and evaluate one small aggregate over them in the same pass."""
+    return _store_with(rows, aggregate, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame, aggregate: Column) -> Iterator[tuple[DataFrame, Any]]:
+    """`materialize_with` for the length of a block, so that a long stream piles nothing up."""
+    with files.temporary_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield _store_with(rows, aggregate, folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _store_with(rows: DataFrame, aggregate: Column, folder: str) -> tuple[DataFrame, Any]:
     seen = Observation()
-    stored = materialize(rows.observe(seen, aggregate.alias("value")))
+    stored = _store(rows.observe(seen, aggregate.alias("value")), folder)
     return stored, seen.get["value"]

@@ -3,16 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from molinete.operators.joins import join_null_safe
-from molinete.sources import files
 from molinete.sources.monthly import MonthlyTable
 
-_BATCH_PREFIX = "batch="
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -56,33 +52,15 @@ def upserting(
     aggregate: DataFrame, output_dir: str, keys: Sequence[str], date_column: str = "fecha"
 ) -> StreamJob:
     """A job that keeps the current row of each group of a streaming aggregate in a table."""
-    table = MonthlyTable(aggregate.sparkSession, f"{output_dir}/table", aggregate.schema, date_column)
+    folder = f"{output_dir}/table"
+    table = MonthlyTable(aggregate.sparkSession, folder, aggregate.schema, date_column)
 
     def replace_by_key(current: DataFrame, changed: DataFrame) -> DataFrame:
-        return join_null_safe(current, changed.select(*keys), keys, "left_anti").unionByName(changed)
+        unchanged = join_null_safe(current, changed.select(*keys), keys, "left_anti")
+        return unchanged.unionByName(changed)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         table.merge(changed, replace_by_key, batch_id)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
     return StreamJob(writer, output_dir, table.read)
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """A table that grows by one folder per batch. Writing a batch again replaces it."""
-
-    spark: SparkSession
-    folder: str
-    schema: StructType
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{_BATCH_PREFIX}{batch_id}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those before a given one."""
-        finished = files.finished_numbers(self.spark, self.folder, _BATCH_PREFIX)
-        wanted = [batch_id for batch_id in finished if before is None or batch_id < before]
-        folders = [f"{self.folder}/{_BATCH_PREFIX}{batch_id}" for batch_id in wanted]
-        return self.spark.read.schema(self.schema).parquet(*folders)

@@ -17,9 +17,10 @@ from molinete.operators.revisions import COUNT_KEY, clean_updates, winners
 from molinete.operators.ridership import clean_ridership
 from molinete.operators.totals import sum_by_folded
 from molinete.schemas import DATE, ENRICHED, LOCATED_PLACES, LONG, PLACE, TEXT, struct
+from molinete.sources import files
 from molinete.sources.monthly import MonthlyTable
 from molinete.sources.scratch import materialize
-from molinete.streaming.job import BatchLog, StreamJob, appending, upserting
+from molinete.streaming.job import StreamJob, appending, upserting
 
 
 def enrich_messages(
@@ -58,17 +59,23 @@ def delivered_totals(deliveries: DataFrame, output_dir: str) -> StreamJob:
 def geocode_new_places(raw: DataFrame, gazetteer: DataFrame, output_dir: str) -> StreamJob:
     """Append each folded place with its point, in the batch in which it first occurs.
 
-    The table itself is the memory of what has been seen. A batch is reduced to its distinct places
-    first, whereas a streaming de-duplication would send all rows of a busy place to one task.
+    The table itself is the memory of what has been seen, so a batch that is delivered again adds
+    nothing. Each batch is reduced to its distinct places first, whereas a streaming de-duplication
+    would send all rows of a busy place to one task.
     """
-    table = BatchLog(raw.sparkSession, f"{output_dir}/table", LOCATED_PLACES)
+    spark, folder = raw.sparkSession, f"{output_dir}/table"
     points = materialize(folded_points(gazetteer))
+    files.make_folder(spark, folder)
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = folded_places(batch).join(table.read(before=batch_id), PLACE, "left_anti")
-        table.write(new.join(points, PLACE, "left"), batch_id)
+    def known_places() -> DataFrame:
+        return spark.read.schema(LOCATED_PLACES).parquet(folder)
 
-    return StreamJob(raw.select(*PLACE).writeStream.foreachBatch(append_new), output_dir, table.read)
+    def append_new(batch: DataFrame, _: int) -> None:
+        new = folded_places(batch).join(known_places(), PLACE, "left_anti")
+        new.join(points, PLACE, "left").write.mode("append").parquet(folder)
+
+    writer = raw.select(*PLACE).writeStream.foreachBatch(append_new)
+    return StreamJob(writer, output_dir, known_places)
 
 
 def _running_totals(rows: DataFrame, period: str, output_dir: str, **amounts: Column) -> StreamJob:

@@ -6,17 +6,10 @@ from pyspark.sql import functions as F
 from molinete.functions.responses import TOO_MANY_REQUESTS, is_good
 from molinete.operators.lookups import as_requests, resolve_places
 from molinete.operators.weather import first_readings, readings
-from molinete.schemas import (
-    MEASURES,
-    POINT,
-    POINT_READINGS,
-    REQUEST,
-    TEMPERATURES,
-    WEATHER_RESPONSES,
-)
+from molinete.schemas import MEASURES, POINT, POINT_READINGS, REQUEST, TEMPERATURES
 from molinete.sources.monthly import MonthlyTable
 from molinete.sources.scratch import materialize
-from molinete.streaming.job import BatchLog, StreamJob, appending, upserting
+from molinete.streaming.job import StreamJob, appending, upserting
 
 # A response answers a question if it was fetched this long before it, or this soon after.
 FRESH_FOR = "24 hours"
@@ -31,9 +24,7 @@ def latest_readings(responses: DataFrame, output_dir: str) -> StreamJob:
 
     Responses that are not good remove nothing, and are set aside in `<output_dir>/rejected`.
     """
-    spark = responses.sparkSession
-    table = MonthlyTable(spark, f"{output_dir}/table", POINT_READINGS)
-    rejected = BatchLog(spark, f"{output_dir}/rejected", WEATHER_RESPONSES)
+    table = MonthlyTable(responses.sparkSession, f"{output_dir}/table", POINT_READINGS)
 
     def keep_latest(current: DataFrame, arrived: DataFrame) -> DataFrame:
         latest = F.max(F.struct("response_id", *MEASURES)).alias("latest")
@@ -41,8 +32,9 @@ def latest_readings(responses: DataFrame, output_dir: str) -> StreamJob:
         return both.agg(latest).select(*_READING_KEY, "latest.*")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rejected.write(batch.where(~is_good()), batch_id)
-        arrived = readings(batch.where(is_good()), [*POINT, "tz", "response_id"], once_per_date=True)
+        rejected, good = batch.where(~is_good()), batch.where(is_good())
+        rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected/batch={batch_id}")
+        arrived = readings(good, [*POINT, "tz", "response_id"], once_per_date=True)
         table.merge(arrived.drop("position"), keep_latest, batch_id)
 
     return StreamJob(responses.writeStream.foreachBatch(merge), output_dir, table.read)

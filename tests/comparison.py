@@ -38,8 +38,8 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     for name in actual.column_names:
         differing = np.flatnonzero(~_equal(actual[name], expected[name]))
         assert not len(differing), (
-            f"{name} differs in {len(differing)} rows: "
-            f"{actual.take(differing[:2]).to_pylist()} != {expected.take(differing[:2]).to_pylist()}"
+            f"{name} differs in {len(differing)} rows: {actual.take(differing[:2]).to_pylist()} "
+            f"instead of {expected.take(differing[:2]).to_pylist()}"
         )
 
 

@@ -125,7 +125,7 @@ def test_deliveries_are_landed_once_and_read_back_exactly(spark, odd_dir, tmp_pa
 def test_a_date_range_opens_only_its_months(spark, tmp_path):
     rows = spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 2), (MARCH, 3), (None, 4)], DATED)
     write_by_month(rows, str(tmp_path))
-    for month in ("2024-01", "undated"):
+    for month in (202401, 0):
         for path in data_files(tmp_path / f"year_month={month}"):
             # Spoilt on purpose, so that opening the file would fail the read.
             with open(path, "wb") as file:
@@ -146,17 +146,25 @@ def test_a_merge_writes_only_the_months_it_touches(spark, table, tmp_path):
     table.merge(spark.createDataFrame([(FEBRUARY, 4), (MARCH, 5)], DATED), DataFrame.union)
     assert data_files(tmp_path / "version=0") == first
     assert {path.name for path in (tmp_path / "version=1").glob("year_month=*")} == {
-        "year_month=2024-02",
-        "year_month=2024-03",
+        "year_month=202402",
+        "year_month=202403",
     }
     assert sorted(row.trips for row in table.read().collect()) == [1, 2, 3, 4, 5]
-    assert table.superseded_folders() == [f"{tmp_path}/version=0/year_month=2024-02"]
+
+
+def test_a_version_is_superseded_once_all_its_months_are_rewritten(spark, table, tmp_path):
+    changes = spark.createDataFrame([(FEBRUARY, 4)], DATED)
+    table.merge(changes, DataFrame.union)
+    assert table.superseded_folders() == []
+    table.merge(changes, lambda current, _: current.limit(0))
+    assert table.superseded_folders() == [f"{tmp_path}/version=1"]
+    assert bag(table.read()) == {(JANUARY, 1): 1, (None, 3): 1}
 
 
 def test_a_stopped_merge_is_invisible_and_a_numbered_one_applies_once(spark, table, tmp_path):
     before, changes = bag(table.read()), spark.createDataFrame([(FEBRUARY, 4)], DATED)
     table.merge(changes, DataFrame.union, version=1)
-    (tmp_path / "version=1" / "_SUCCESS").unlink()
+    (tmp_path / "version=1" / "_CONTENTS").unlink()
     assert bag(table.read()) == before
     table.merge(changes, DataFrame.union, version=1)
     table.merge(changes, DataFrame.union, version=1)

@@ -174,7 +174,12 @@ def test_a_daily_slice_replaces_only_its_own_day(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("year", "error"),
-    [(2022, "malformed JSON"), (2021, "HTTP 500"), (2019, "not a JSON array"), (1999, "no response")],
+    [
+        (2022, "malformed JSON"),
+        (2021, "HTTP 500"),
+        (2019, "not a JSON array"),
+        (1999, "no response"),
+    ],
 )
 def test_intake_reports_failed_holidays_and_stops_if_strict(spark, odd_dir, tmp_path, year, error):
     with pytest.raises(SourceError, match=error):
@@ -235,3 +240,19 @@ def test_the_command_line_lists_and_writes_queries(spark, odd_dir, tmp_path, cap
     cli.main(["query", "top_routes", "--input", odd_dir, "--output", str(tmp_path)])
     written = spark.read.parquet(str(tmp_path / "result"))
     assert_same_table(written, run_sql(odd_dir, plain_sql("top_routes")))
+
+
+def test_a_landing_is_profiled_under_inferred_types(spark, small_dir):
+    raw = read_table(spark, small_dir, "ridership_raw").toPandas()
+    profile = intake_queries.csv_scan_inferred(spark, small_dir).orderBy("position").toPandas()
+    assert profile.column_name.tolist() == HEADER.split(",")
+    assert profile.data_type.tolist() == ["string"] * 8 + ["int", "string"]
+    assert set(profile.n_rows) == {len(raw)}
+    assert profile.n_missing.tolist() == raw.isna().sum().tolist()
+
+
+def test_file_types_can_be_inferred_from_a_sample_of_lines(spark, small_dir):
+    whole = intake_queries.infer_csv_types(spark, small_dir)
+    assert bag(intake_queries.infer_csv_types(spark, small_dir, sample_ratio=1.0)) == bag(whole)
+    unseen = intake_queries.infer_csv_types(spark, small_dir, sample_ratio=0.0)
+    assert bag(unseen) == bag(whole.withColumn("inferred_type", F.lit("string")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from molinete.operators.weather import daily_weather
+from molinete.operators.totals import daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.plans.maintenance import EnrichedTable, RidershipTable
 from molinete.queries.catalog import plain_sql

@@ -43,7 +43,7 @@ def misspell(chance: random.Random, name: str, edits: int, letters: str) -> str:
 @pytest.fixture(scope="module")
 def names():
     chance, letters = random.Random(5), "abø\N{BUS}"
-    stems = ["".join(chance.choices(letters, k=size)) for size in (0, 2, 5, 7, 8, 9, 15, 16, 23, 40)]
+    stems = ["".join(chance.choices(letters, k=n)) for n in (0, 2, 5, 7, 8, 9, 15, 16, 23, 40)]
     return sorted({misspell(chance, stem, n % 4, letters) for stem in stems for n in range(40)})
 
 
@@ -93,8 +93,8 @@ def test_the_nearest_point_is_exact_beside_clusters_poles_and_the_date_line(spar
     chance = random.Random(7)
 
     def scatter(lat, lon, spread, count):
-        offsets = ((chance.uniform(-1, 1), chance.uniform(-1, 1)) for _ in range(count))
-        return [(min(lat + a * spread, 90.0), (lon + b * spread + 180) % 360 - 180) for a, b in offsets]
+        moves = ([chance.uniform(-1, 1) * spread for _ in "ne"] for _ in range(count))
+        return [(min(lat + north, 90.0), (lon + east + 180) % 360 - 180) for north, east in moves]
 
     sites = [(-34.0, -58.0), (89.5, 0.0), (10.0, 180.0)]
     points = [point for site in sites for point in scatter(*site, 2, 25)]

@@ -205,9 +205,8 @@ def test_route_estimates_are_close_to_the_exact_counts(spark, request, folder):
         """,
     )
     expected = {(p, month): pytest.approx(n, rel=0.03) for p, month, n in exact.to_numpy()}
-    assert {row[:2]: row.routes for row in demand.approx_active_routes(spark, data_dir).collect()} == (
-        expected
-    )
+    found = demand.approx_active_routes(spark, data_dir).collect()
+    assert {row[:2]: row.routes for row in found} == expected
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])

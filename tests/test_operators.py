@@ -13,10 +13,11 @@ from molinete.operators.enrichment import attach_weather_by_date, enrich
 from molinete.operators.joins import is_small
 from molinete.operators.profile import STATISTICS, describe, stack_labelled
 from molinete.operators.ranking import rank_values
-from molinete.schemas import DAILY_WEATHER, HOLIDAYS
+from molinete.schemas import DAILY_WEATHER
 from tests.helpers import bag, cleaned, executed_plan
 from tests.odd_tables import ride
 
+HOLIDAYS = "fecha date, tipo string, nombre string"
 DAY = date(2024, 5, 1)
 RIVER, PLAIN = ("RÍO ALTO", "VERDE"), ("LLANURA", "SOL")
 
@@ -57,8 +58,8 @@ def test_repeated_keys_multiply_rows_and_nulls_match_nothing(
 def test_a_join_by_date_gives_the_same_rows_broadcast_or_in_lanes(ridership, weather):
     broadcast = attach_weather_by_date(ridership, weather)
     in_lanes = attach_weather_by_date(ridership, weather, broadcast_bytes=0)
-    assert "Broadcast" in executed_plan(broadcast)
-    assert "Broadcast" not in executed_plan(in_lanes)
+    assert "SortMergeJoin" not in executed_plan(broadcast)
+    assert "SortMergeJoin" in executed_plan(in_lanes)
     assert in_lanes.columns == broadcast.columns
     assert bag(in_lanes) == bag(broadcast)
     assert bag(broadcast.select("cantidad")) == {(1,): 4, (2,): 4, (3,): 4, (4,): 1}
@@ -71,7 +72,8 @@ def test_size_is_measured_in_bytes_not_rows(spark):
 
 def test_ranks_equal_those_of_a_plain_sort(spark):
     chance = random.Random(2)
-    values = [0, -1, 1, 2**62, 2**62 + 1, -(2**62)] + [chance.randint(-50, 5000) for _ in range(400)]
+    values = [0, -1, 1, 2**62, 2**62 + 1, -(2**62)]
+    values += [chance.randint(-50, 5000) for _ in range(400)]
     counts = Counter((chance.choice(["a", "a", None]), value) for value in values * 2)
     rows = [(*key, weight) for key, weight in counts.items()]
     table = spark.createDataFrame(rows, "league string, value long, weight long")

@@ -16,5 +16,9 @@ def test_query_matches_its_sql(spark, request, name, folder):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
-def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_without_sql_finds_nothing_in_empty_tables(spark, empty_dir, name):
+    rows = QUERIES[name](spark, empty_dir).collect()
+    if name == "csv_scan_inferred":
+        assert [column.n_rows for column in rows] == [0] * 10
+    else:
+        assert rows == []

@@ -59,17 +59,18 @@ def test_an_older_message_that_arrives_after_a_restart_does_not_win(spark, tmp_p
 
 
 def test_a_running_job_appends_a_place_in_the_batch_that_first_holds_it(spark, odd_dir, tmp_path):
-    inbox, output = Inbox(spark, tmp_path, "ridership_raw"), tmp_path / "output"
-    job = ridership.geocode_new_places(inbox.stream, Inputs(spark, odd_dir).gazetteer(), str(output))
-    query = job.start(every="100 milliseconds")
+    inbox, gazetteer = Inbox(spark, tmp_path, "ridership_raw"), Inputs(spark, odd_dir).gazetteer()
+    job = ridership.geocode_new_places(inbox.stream, gazetteer, str(tmp_path / "output"))
+    query, tables = job.start(every="100 milliseconds"), []
     try:
         for places in ([("LLANURA", "VILLA SOL")], [("Llanura", "Villa Sol "), ("X", "Y")]):
             inbox.deliver([ride("2024-01-05", place, 1) for place in places])
             query.processAllAvailable()
+            tables.append(bag(job.result()))
     finally:
         query.stop()
-    batches = [spark.read.parquet(str(output / "table" / f"batch={n}")).collect() for n in (0, 1)]
-    assert batches == [[("llanura", "villa sol", -35.0, -62.0)], [("x", "y", None, None)]]
+    known, unknown = ("llanura", "villa sol", -35.0, -62.0), ("x", "y", None, None)
+    assert tables == [{known: 1}, {known: 1, unknown: 1}]
 
 
 @pytest.mark.parametrize(
@@ -78,7 +79,8 @@ def test_a_running_job_appends_a_place_in_the_batch_that_first_holds_it(spark, o
 def test_questions_and_responses_meet_whichever_comes_first(
     spark, odd_dir, tmp_path, first, max_lateness
 ):
-    inboxes = {name: Inbox(spark, tmp_path, name) for name in ("weather_lookups", "weather_responses")}
+    tables = ["weather_lookups", "weather_responses"]
+    inboxes = {name: Inbox(spark, tmp_path, name) for name in tables}
     job = weather.answer_lookups(
         *(inbox.stream for inbox in inboxes.values()),
         official_places(Inputs(spark, odd_dir).gazetteer()),
