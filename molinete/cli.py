@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from molinete.plans import daily, intake, yearly
 from molinete.plans.inputs import LiveSources
 from molinete.plans.run import JobResult
@@ -19,6 +21,7 @@ from molinete.sources.listing_service import DEFAULT_PAGE_PAUSE
 from molinete.sources.weather_service import DEFAULT_TIME_ZONE
 from molinete.sources.web import Endpoint
 
+_CONVERTERS = {int: int, float: float, str: str, date: date.fromisoformat}
 _JOB_OPTIONS = {
     "run_date": {"type": date.fromisoformat, "required": True, "help": "date to publish under"},
     "tag": {"required": True, "help": "name to publish under"},
@@ -52,32 +55,57 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="molinete", description="Enrich and analyse ridership.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, parameters) in _JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        command.set_defaults(command=partial(_run_job, job, parameters))
-        command.add_argument("--input", required=True, help="folder of the input tables")
-        command.add_argument("--output", required=True, help="folder for all that the job writes")
-        for parameter in parameters:
-            command.add_argument(f"--{parameter.replace('_', '-')}", **_JOB_OPTIONS[parameter])
-        _add_live_options(command)
-
-    query = commands.add_parser("query", help="Show or write the result of a ready-made query.")
-    query.set_defaults(command=_run_query)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--input", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="folder to write to; without it the first rows are shown")
-    query.add_argument("--csv", action="store_true", help="write headed CSV instead of Parquet")
-
-    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=_list)
+        _add_job_options(_add_command(commands, name, job), job, parameters)
+    queries = commands.add_parser("query", help="Show or write the result of a ready-made query.")
+    names = queries.add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        _add_query_options(_add_command(names, name, query), query)
     return parser
 
 
+def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    description = inspect.getdoc(function)
+    summary = description.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=description)
+    command.add_argument("--input", required=True, help="folder of the input tables")
+    return command
+
+
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
+def _add_job_options(
+    command: argparse.ArgumentParser, job: Callable[..., JobResult], parameters: Sequence[str]
+) -> None:
+    command.set_defaults(command=partial(_run_job, job, parameters))
+    command.add_argument("--output", required=True, help="folder for all that the job writes")
+    for parameter in parameters:
+        command.add_argument(_flag(parameter), **_JOB_OPTIONS[parameter])
+    _add_live_options(command)
+
+
+def _add_query_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    """Offer each keyword argument whose default is a flag, number, text or date."""
+    command.set_defaults(command=partial(_run_query, query))
+    command.add_argument("--output", dest="output_dir", help="without it, the first rows are shown")
+    command.add_argument("--csv", action="store_true", help="write headed CSV instead of Parquet")
+    for name, default in (query.__kwdefaults__ or {}).items():
+        if default is False:
+            command.add_argument(_flag(name), action="store_true")
+        elif convert := _CONVERTERS.get(type(default)):
+            command.add_argument(_flag(name), type=convert, default=default, help=f"({default})")
+
+
 def _add_live_options(command: argparse.ArgumentParser) -> None:
     live = command.add_argument_group("live sources", "Each replaces a table of the input folder.")
     live.add_argument("--ridership-csv", help="the published ridership file")
+    live.add_argument("--split-csv", action="store_true", help="its fields hold no line break")
     live.add_argument("--holidays-url", help="holiday service, with {anio} for the year")
     live.add_argument("--gazetteer-url", help="paged list of municipalities")
     live.add_argument("--weather-url", help="daily weather archive")
     live.add_argument("--connections", type=int, default=1, help="parallel calls per service")
+    live.add_argument("--instalments", type=int, default=1, help="commits of the weather fetch")
 
 
 def _live_sources(options: argparse.Namespace) -> LiveSources:
@@ -86,9 +114,11 @@ def _live_sources(options: argparse.Namespace) -> LiveSources:
 
     return LiveSources(
         ridership_csv=options.ridership_csv,
+        split_csv=options.split_csv,
         holidays=endpoint(options.holidays_url),
         gazetteer=endpoint(options.gazetteer_url, pause=DEFAULT_PAGE_PAUSE),
         weather=endpoint(options.weather_url),
+        weather_instalments=options.instalments,
     )
 
 
@@ -101,23 +131,13 @@ def _run_job(
     print(json.dumps(result.report, indent=2, ensure_ascii=False, default=str))
 
 
-def _run_query(options: argparse.Namespace) -> None:
-    query = all_queries()[options.name]
-    writes = "output_dir" in inspect.signature(query).parameters
-    settings = {"output_dir": options.output} if writes else {}
-    rows = query(build_session(options.name), options.input, **settings)
-    if not options.output:
+def _run_query(query: Callable[..., DataFrame], options: argparse.Namespace) -> None:
+    keywords = query.__kwdefaults__ or {}
+    settings = {name: value for name, value in vars(options).items() if name in keywords}
+    rows = query(build_session(query.__name__), options.input, **settings)
+    if not options.output_dir:
         rows.show(truncate=40)
     elif options.csv:
-        write_csv(rows, f"{options.output}/result")
+        write_csv(rows, f"{options.output_dir}/result")
     else:
-        rows.write.mode("overwrite").parquet(f"{options.output}/result")
-
-
-def _list(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:30} {_summary(query)}")
-
-
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+        rows.write.mode("overwrite").parquet(f"{options.output_dir}/result")

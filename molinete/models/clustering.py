@@ -4,17 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.functions.dates import SATURDAY, SUNDAY, WEEKDAYS, iso_weekday
-from molinete.operators.ranking import rank_values
 from molinete.operators.totals import route_days
 from molinete.schemas import ROUTE
 from molinete.sources.scratch import materialize_with
 
 Centres = Sequence[Sequence[float]]
 
+_CUT_ERROR = 1e-4
+
 
 def weekly_profiles(ridership: DataFrame) -> DataFrame:
     """Each route's seven weekday means as shares of their sum, if all seven are positive."""
@@ -71,14 +72,9 @@ def _k_means_centres(profiles: DataFrame, k: int, seed: int) -> Centres:
 
 def _band_centres(profiles: DataFrame, n_routes: int, k: int) -> Centres:
     """The mean profiles of k bands of weekend share, as equal in size as possible."""
-    ordered = profiles.withColumn("value", F.col("weekend_share"))
-    ranks = rank_values(ordered.groupBy("value").agg(F.count("*").alias("weight")), [])
-    among_ties = F.row_number().over(Window.partitionBy("value").orderBy(*ROUTE))
     size, larger = divmod(n_routes, k)
-    ends = [band * size + min(band, larger) for band in range(1, k)]
-    banded = (
-        ordered.join(ranks, "value")
-        .withColumn("position", F.col("below") + among_ties)
-        .withColumn("cluster", sum((F.col("position") > end).cast("int") for end in ends))
-    )
-    return [band.profile for band in summarize_clusters(banded).collect()]
+    ends = [(band * size + min(band, larger) - 0.5) / n_routes for band in range(1, k)]
+    cuts = profiles.approxQuantile("weekend_share", ends, _CUT_ERROR)
+    band = sum((F.col("weekend_share") > cut).cast("int") for cut in cuts)
+    banded = profiles.withColumn("cluster", band)
+    return [row.profile for row in summarize_clusters(banded).collect()]

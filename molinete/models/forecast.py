@@ -15,8 +15,6 @@ from molinete.schemas import ROUTE
 RECENT_DAYS = 28
 
 _BACKTEST_WEEKS = 4
-# Errors ahead are somewhat larger than those on the days that the forecast was fitted to.
-_BAND_MARGIN = 1.05
 
 
 def forecast_route_demand(
@@ -35,7 +33,9 @@ def forecast_route_demand(
     recent = history.where(F.col("fecha") > last_day - timedelta(RECENT_DAYS))
     profiles = fit_profiles(flag_holidays(route_days(history), holidays), ROUTE)
 
-    tail = (1 - coverage) / 2
+    # A new day falls below the r-th smallest of n earlier ones with probability r / (n + 1).
+    rank = (1 - coverage) / 2 * (RECENT_DAYS + 1)
+    tail = max(rank - 1, 0.0) / (RECENT_DAYS - 1)
     factor = ratio(F.greatest("trips", F.lit(0)), expected_trips())
     factors = F.coalesce(F.percentile(factor, [tail, 0.5, 1 - tail]), F.lit([1.0, 1.0, 1.0]))
     profile = [F.first(name).alias(name) for name in ("usual", "sine", "cosine")]
@@ -50,11 +50,7 @@ def forecast_route_demand(
     future = flag_holidays(running.withColumn("fecha", F.explode(F.lit(ahead))), holidays)
     low, middle, high = (expected_trips() * F.col("factors")[index] for index in range(3))
     return future.select(
-        *ROUTE,
-        "fecha",
-        middle.alias("forecast"),
-        (low / _BAND_MARGIN).alias("low"),
-        (high * _BAND_MARGIN).alias("high"),
+        *ROUTE, "fecha", middle.alias("forecast"), low.alias("low"), high.alias("high")
     )
 
 

@@ -122,9 +122,7 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
         for name in METRICS.values()
     }
     n_days = F.least(*(F.when(asked, array_length(daily[name])) for name, asked in wanted.items()))
-    gaps = reduce(
-        or_, (asked & F.exists(daily[name], F.isnull) for name, asked in wanted.items())
-    )
+    gaps = reduce(or_, (asked & F.exists(daily[name], F.isnull) for name, asked in wanted.items()))
     outcome = (
         F.when(array_length(daily["time"]) == 0, "no_data")
         .when(n_days == 0, "missing_metric")
@@ -135,8 +133,9 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     verdict = F.struct("response_id", n_days.alias("n_days"), outcome.alias("outcome"))
     # Bodies are judged where they are read, and only the verdicts are shuffled.
     return (
-        responses.withColumn("daily", daily_arrays(F.col("body")))
-        .select(*REQUEST, F.when(is_good(), verdict).alias("verdict"))
+        responses.withColumn("good", is_good())
+        .withColumn("daily", F.when(F.col("good"), daily_arrays(F.col("body"))))
+        .select(*REQUEST, F.when(F.col("good"), verdict).alias("verdict"))
         .groupBy(*REQUEST)
         .agg(F.count("*").alias("attempts"), F.max("verdict").alias("last"))
         .select(*REQUEST, "attempts", "last.*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from molinete.functions.csv_text import split_fields, split_lines, token_to_null
 from molinete.functions.dates import parse_exact_date
 from molinete.functions.numbers import is_decimal, parse_integer
+from molinete.operators.joins import join_summary
 from molinete.operators.ridership import clean_ridership
 from molinete.schemas import RIDERSHIP, RIDERSHIP_RAW, UNUSED_COLUMNS
 
@@ -91,7 +92,7 @@ def validate_deliveries(deliveries: DataFrame) -> DataFrame:
     )
     needed = F.array_except("missing", F.lit([name.upper() for name in UNUSED_COLUMNS]))
     return (
-        described.join(originals, "digest", "left")
+        join_summary(described, originals, ["digest"])
         .join(counts, "file_id", "left")
         .fillna(0, ["data_lines", "bad_lines"])
         .select(

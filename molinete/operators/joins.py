@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from molinete.sources.scratch import materialize
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_LANES = 64
 
@@ -44,6 +46,15 @@ def suffix_collisions(
     )
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join rows whose keys may be very uneven to an aggregate with one row per key.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, which the output of an
+    aggregation does not. Stored first, the summary does, and its true size is known as well.
+    """
+    return rows.join(materialize(summary), list(keys), "left")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out, in turn or by `keys`, ahead of a step that multiplies them.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.functions.dates import iso_text, parse_date
+from molinete.operators.joins import join_summary
 from molinete.operators.places import with_place_keys
 from molinete.operators.weather import first_readings
 from molinete.schemas import PLACE, PLACE_KEY, POINT, REQUEST, TEMPERATURES
@@ -36,7 +37,7 @@ def resolve_places(lookups: DataFrame, official: DataFrame, strict: bool = False
     error = F.when(F.isnull("nombre"), "not_found").when(
         F.isnull("lat") | F.isnull("lon"), "no_centroid"
     )
-    matched = with_place_keys(lookups).join(official, PLACE_KEY, "left")
+    matched = join_summary(with_place_keys(lookups), official, PLACE_KEY)
     resolved = matched.select(*lookups.columns, *OFFICIAL_COLUMNS, error.alias("error"))
     return _require_answers(resolved) if strict else resolved
 
@@ -68,7 +69,7 @@ def point_weather(
         .when(F.isnotnull("failure"), "request_failed")
         .when(F.isnull("position"), "no_data")
     )
-    answered = questions.join(outcomes, REQUEST, "left").withColumn("error", error)
+    answered = join_summary(questions, outcomes, REQUEST).withColumn("error", error)
     return (_require_answers(answered) if strict else answered).select(
         "lookup_id",
         "provincia",

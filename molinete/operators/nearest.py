@@ -14,7 +14,7 @@ from molinete.functions.geo import cartesian_km, great_circle_km, is_on_earth
 from molinete.schemas import POINT
 from molinete.sources.scratch import materialize
 
-POINTS_PER_CELL = 256
+POINTS_PER_CELL = 128
 
 _AXES = "xyz"
 _SPLIT = 8
@@ -46,9 +46,10 @@ def nearest_points(
     distance = great_circle_km(*map(F.col, [*POINT, "near_lat", "near_lon"]))
     nearest = (
         visits.join(targets.withColumn("cell", _cell("at", size)), "cell")
+        .withColumn("distance_km", distance)
+        .where(F.col("distance_km") <= radius_km)
         .groupBy(*POINT)
-        .agg(F.min(F.struct(distance.alias("distance_km"), "near_lat", "near_lon")).alias("best"))
-        .where(F.col("best.distance_km") <= radius_km)
+        .agg(F.min(F.struct("distance_km", "near_lat", "near_lon")).alias("best"))
     )
     return places.join(nearest, POINT, "left").select(
         *places.columns, "best.near_lat", "best.near_lon", "best.distance_km"

@@ -11,6 +11,7 @@ from molinete.functions.numbers import nan_to_null, ratio, sum_or_zero
 from molinete.operators.joins import join_null_safe
 from molinete.operators.places import spelled_places
 from molinete.operators.ranking import rank_values
+from molinete.operators.totals import sum_by_folded
 from molinete.schemas import PLACE
 from molinete.sources.scratch import materialize
 
@@ -74,7 +75,7 @@ def audit_dates(rows: DataFrame, column: str, raising: bool = False) -> DataFram
 def describe(
     rows: DataFrame, measures: Sequence[str], by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Per group and measure: `total_rows` and the `STATISTICS` of its values.
+    """Per group, place names folded, and measure: `total_rows` and the `STATISTICS` of its values.
 
     Nulls and NaN are skipped. The deviation is the sample's, and the quartiles are exact and
     interpolated linearly. A `weight` column lets one row stand for that many.
@@ -95,8 +96,11 @@ def describe(
         return F.when(low == high, low).otherwise(between)
 
     squares = F.sum(count * F.pow(value - F.col("mean"), 2))
+    ranked = rank_values(counts.where(value.isNotNull()), groups)
+    # The counts of nulls are there to keep groups without any value.
+    values = ranked.unionByName(counts.where(value.isNull()), allowMissingColumns=True)
     return (
-        join_null_safe(totals, rank_values(counts.dropna(subset="value"), groups), groups, "left")
+        join_null_safe(values, totals, groups, "left")
         .groupBy(*totals.columns)
         .agg(
             F.sqrt(ratio(squares, F.col("n") - 1)).alias("std"),
@@ -119,11 +123,8 @@ def _value_counts(
         # A weightless row keeps every measure in the summary of an empty table.
         blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
         weighted = weighted.unionByName(blank, allowMissingColumns=True)
-    return (
-        weighted.unpivot([*by, "weight"], list(measures), "measure", "value")
-        .groupBy(*by, "measure", "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    values = weighted.unpivot([*by, "weight"], list(measures), "measure", "value")
+    return sum_by_folded(values, [*by, "measure", "value"], weight=F.sum("weight"))
 
 
 def summarize(rows: DataFrame, measures: Sequence[str]) -> dict[str, object]:

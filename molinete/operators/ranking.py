@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molinete.operators.joins import join_null_safe
@@ -22,7 +22,7 @@ def rank_values(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     banded = counts.withColumn("_band", band)
     bands = [*groups, "_band"]
 
-    def weight_before(partition: Sequence[str], order: str):
+    def weight_before(partition: Sequence[str], order: str) -> Column:
         return F.sum("weight").over(Window.partitionBy(*partition).orderBy(order)) - F.col("weight")
 
     offsets = (

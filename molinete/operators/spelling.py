@@ -10,11 +10,11 @@ import json
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.operators.components import connected_components
-from molinete.operators.joins import spread
+from molinete.operators.joins import join_summary, spread
 from molinete.schemas import PLACE
 from molinete.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def _signatures(
     name, growth = F.col(column), first_growth + second_growth
     indexed_length = F.length(name) - growth
 
-    def segments(start, stop, shift):
+    def segments(start: Column | int, stop: Column | int, shift: Column | int) -> Column:
         begin, end = (F.floor(indexed_length * edge / _SEGMENTS) for edge in (start, stop))
         return name.substr((begin + shift + 1).cast("int"), (end - begin).cast("int"))
 
@@ -105,15 +105,16 @@ def suggest_matches(places: DataFrame, official: DataFrame) -> DataFrame:
 def spelling_groups(places: DataFrame) -> DataFrame:
     """Group the distinct folded places of a province that are linked by chains of similar names."""
 
-    def node(name: str):
+    def node(name: str) -> Column:
         return F.struct("provincia", F.col(name).alias("municipio"))
 
     places = materialize(places)
     links = similar_names(places, within=["provincia"]).select(
         node("municipio").alias("node"), node("other").alias("other")
     )
-    members = connected_components(places.select(node("municipio").alias("node")), links)
+    nodes = places.select(node("municipio").alias("node"))
+    members = materialize(connected_components(nodes, links))
     groups = members.groupBy("component").agg(
         F.min("node.municipio").alias("group_name"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select("node.*", "group_name", "group_size")
+    return join_summary(members, groups, ["component"]).select("node.*", "group_name", "group_size")

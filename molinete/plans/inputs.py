@@ -32,10 +32,13 @@ class SourceError(RuntimeError):
 class LiveSources:
     """Sources to use instead of the input folder's tables. Each is optional.
 
-    `ridership_csv` is the published file. The holiday URL takes the year as `{anio}`.
+    `ridership_csv` is the published file, or a folder of them. With `split_csv` a large file is
+    read by many tasks, which is right only if no field holds a line break. The holiday URL takes
+    the year as `{anio}`.
     """
 
     ridership_csv: str | None = None
+    split_csv: bool = False
     holidays: Endpoint | None = None
     gazetteer: Endpoint | None = None
     weather: Endpoint | None = None
@@ -80,8 +83,8 @@ class Inputs:
             return read_table_as_stored(self.spark, self.data_dir, "ridership_raw")
         header = {name.lower() for name in read_header(self.spark, path)}
         absent = [name for name in RIDERSHIP_RAW.names if name not in header]
-        rows = read_csv_by_name(self.spark, path, RIDERSHIP_RAW, absent, null_tokens=True)
-        return rows.drop(*absent)
+        options = {"null_tokens": True, "multiLine": not self.live.split_csv}
+        return read_csv_by_name(self.spark, path, RIDERSHIP_RAW, absent, **options).drop(*absent)
 
     def holiday_response(self, year: int) -> DataFrame:
         """The response for one year's holidays, if there is one."""

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from molinete.functions import text
 from molinete.operators import coverage, profile
 from molinete.operators.enrichment import attach_daily_weather
-from molinete.operators.places import normalize_places
 from molinete.operators.totals import daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.queries.defaults import YEAR
@@ -56,7 +55,7 @@ def parse_dates(spark: SparkSession, data_dir: str, *, raising: bool = False) ->
 
 def describe_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of each stored weather measure by province, with exact quartiles."""
-    weather = normalize_places(read_table(spark, data_dir, "weather_stored"))
+    weather = read_table(spark, data_dir, "weather_stored")
     return profile.describe(weather, MEASURES, by=["provincia"]).drop("total_rows")
 
 

@@ -1,7 +1,8 @@
 """JSON files: one record per line for tables, one indented array per file for holidays."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
@@ -16,4 +17,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """One row per record of files that each hold a JSON array spread over many lines."""
-    return spark.read.schema(schema).json(path, multiLine=True, recursiveFileLookup=True)
+    # Spark's multi-line JSON reader would give up a whole file over one null element.
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return texts.select(F.inline(F.from_json("value", ArrayType(schema))))

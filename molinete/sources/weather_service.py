@@ -124,7 +124,12 @@ class StoredWeather:
         return _best_answers(stored().join(requests, REQUEST, "left_semi"), "error")
 
     def _fetch(self, requests: DataFrame) -> None:
+        for instalment in self._split(requests):
+            answers = self.service.answer(instalment).select(*WEATHER_ANSWER.names)
+            answers.write.mode("append").parquet(self.folder)
+
+    def _split(self, requests: DataFrame) -> list[DataFrame]:
+        if self.instalments == 1:
+            return [requests]
         turn = F.pmod(F.xxhash64(*REQUEST), F.lit(self.instalments))
-        for instalment in range(self.instalments):
-            answers = self.service.answer(requests.where(turn == instalment))
-            answers.select(*WEATHER_ANSWER.names).write.mode("append").parquet(self.folder)
+        return [requests.where(turn == number) for number in range(self.instalments)]

@@ -8,7 +8,6 @@ from molinete.operators.lookups import as_requests, resolve_places
 from molinete.operators.weather import first_readings, readings
 from molinete.schemas import MEASURES, POINT, POINT_READINGS, REQUEST, TEMPERATURES
 from molinete.sources.monthly import MonthlyTable
-from molinete.sources.scratch import materialize
 from molinete.streaming.job import StreamJob, appending, upserting
 
 # A response answers a question if it was fetched this long before it, or this soon after.
@@ -76,7 +75,7 @@ def answer_lookups(
     earliest_asker = fetched - F.expr(f"INTERVAL {AWAITED_FOR}")
     latest_asker = fetched + F.expr(f"INTERVAL {FRESH_FOR}")
 
-    questions = as_requests(resolve_places(lookups, materialize(official))).select(
+    questions = as_requests(resolve_places(lookups, official)).select(
         "lookup_id",
         "requested_at",
         *REQUEST,

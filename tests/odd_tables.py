@@ -293,6 +293,7 @@ def _holidays() -> list[dict]:
         {"fecha": "2024-03-02", "tipo": "fijo", "nombre": "Sábado"},
         {"fecha": "2024-02-30", "tipo": "fijo", "nombre": "Nunca"},
         {"nombre": "100% sin fecha"},
+        None,
     ]
     other_year = json.dumps([{"fecha": "2024-01-10", "tipo": "fijo", "nombre": "Traspapelado"}])
     responses = [

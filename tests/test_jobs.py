@@ -71,6 +71,15 @@ def test_the_yearly_job_runs_from_a_csv_file_and_live_services(spark, tmp_path):
     assert (failure["municipio"], failure["error"]) == ("VILLA SOL", "HTTP 429")
 
 
+@pytest.mark.parametrize("split_csv", [False, True])
+def test_a_published_file_keeps_only_the_known_columns_it_has(spark, tmp_path, split_csv):
+    path = tmp_path / "published.csv"
+    path.write_bytes(b'CANTIDAD,TARIFA,LINEA\r\n5,1.5,"A, B"\r\nNULL,2,007\r\n')
+    raw = Inputs(spark, "unused", LiveSources(str(path), split_csv)).published_ridership()
+    assert raw.columns == ["linea", "cantidad"]
+    assert bag(raw) == {("A, B", 5): 1, ("007", None): 1}
+
+
 def test_a_live_gazetteer_that_breaks_off_stops_the_job(spark, odd_dir):
     live = LiveSources(gazetteer=endpoint(FakeListing(RECORDS, longest=5, broken_at=10)))
     with pytest.raises(SourceError, match="offset 10"):
@@ -235,11 +244,12 @@ def test_the_command_line_runs_a_job_and_prints_its_report(spark, odd_dir, tmp_p
 
 
 def test_the_command_line_lists_and_writes_queries(spark, odd_dir, tmp_path, capsys):
-    cli.main(["queries"])
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
     assert "top_routes" in capsys.readouterr().out
-    cli.main(["query", "top_routes", "--input", odd_dir, "--output", str(tmp_path)])
-    written = spark.read.parquet(str(tmp_path / "result"))
-    assert_same_table(written, run_sql(odd_dir, plain_sql("top_routes")))
+    cli.main(["query", "top_routes", "--input", odd_dir, "--output", str(tmp_path), "--n", "2"])
+    best_two = f"SELECT * FROM ({plain_sql('top_routes')}) WHERE position <= 2"
+    assert_same_table(spark.read.parquet(str(tmp_path / "result")), run_sql(odd_dir, best_two))
 
 
 def test_a_landing_is_profiled_under_inferred_types(spark, small_dir):

@@ -8,11 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from molinete.models.demand_index import like_for_like_index
 from molinete.models.least_squares import least_squares
 from molinete.models.prediction import SERIES
+from molinete.plans.inputs import Inputs
 from molinete.queries import demand, modelling
+from molinete.queries.catalog import plain_sql
 from molinete.schemas import PLACE, PLACE_DAY, ROUTE
-from tests.comparison import sql_frame
+from tests.comparison import assert_same_table, run_sql, sql_frame
 from tests.helpers import bag
 from tests.odd_tables import odd_tables, ride, write_tables
 
@@ -227,3 +230,8 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, request,
             assert value in row.counts
             assert (row.counts < value).sum() <= (share + 0.002) * row.n + 1
             assert (row.counts <= value).sum() >= (share - 0.002) * row.n - 1
+
+
+def test_the_demand_index_is_the_same_when_provinces_are_too_many_to_broadcast(spark, odd_dir):
+    index = like_for_like_index(Inputs(spark, odd_dir).ridership(), 2024, broadcast_bytes=0)
+    assert_same_table(index, run_sql(odd_dir, plain_sql("like_for_like_demand_index")))

@@ -6,14 +6,18 @@ from datetime import date, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from molinete.functions.text import fold, sql_key
 from molinete.operators.day_sets import day_sets
+from molinete.operators.deliveries import data_lines
 from molinete.operators.enrichment import attach_weather_by_date, enrich
 from molinete.operators.joins import is_small
 from molinete.operators.profile import STATISTICS, describe, stack_labelled
 from molinete.operators.ranking import rank_values
-from molinete.schemas import DAILY_WEATHER
+from molinete.operators.ridership import clean_ridership
+from molinete.schemas import DAILY_WEATHER, RIDERSHIP_RAW
+from molinete.sources.tables import read_table
 from tests.helpers import bag, cleaned, executed_plan
 from tests.odd_tables import ride
 
@@ -117,3 +121,15 @@ def test_stacked_tables_match_columns_by_name_and_keep_repeats(spark):
         "two": spark.createDataFrame([(3, 4)], "c int, a int"),
     }
     assert bag(stack_labelled("page", tables)) == {("one", 1, 2, None): 2, ("two", 4, None, 3): 1}
+
+
+def test_another_date_format_can_be_named_explicitly(spark):
+    raw = spark.createDataFrame([ride("1/5/2024", RIVER, 1), ride(DAY, RIVER, 2)], RIDERSHIP_RAW)
+    day_first = clean_ridership(raw, date_rule=lambda text: F.try_to_date(text, "d/M/yyyy"))
+    assert bag(day_first.select("fecha", "cantidad")) == {(DAY, 1): 1, (None, 2): 1}
+
+
+def test_a_delivered_file_gives_the_same_lines_however_it_is_chunked(spark, odd_dir):
+    deliveries = read_table(spark, odd_dir, "ridership_files")
+    whole, in_pairs = (data_lines(deliveries, size).select("file_id", "line") for size in (1000, 2))
+    assert bag(in_pairs) == bag(whole)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from molinete.functions.text import as_written
+from molinete.operators.deliveries import validate_deliveries
 from molinete.operators.enrichment import attach_weather, enrich
 from molinete.operators.joins import broadcast_if_small
+from molinete.operators.lookups import official_places, resolve_places
 from molinete.operators.weather import weather_at
 from molinete.plans.inputs import Inputs
 from molinete.queries.catalog import all_queries
@@ -17,6 +19,12 @@ from molinete.sources.scratch import materialize
 from tests.helpers import executed_plan
 
 QUERIES = all_queries()
+# Thresholds under which a few hundred thousand rows are planned as terabytes would be.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 
 @contextmanager
@@ -48,16 +56,31 @@ def test_the_final_join_splits_a_hot_key_when_weather_is_too_large_to_broadcast(
         "date'2024-03-05' AS fecha", "'P' AS provincia", "'M' AS municipio", "id AS cantidad"
     )
     ridership = data.ridership().unionByName(hot, allowMissingColumns=True)
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, scaled_down):
+    with settings(spark, AS_IF_HUGE):
         weather = broadcast_if_small(data.stored_weather(), max_bytes=0)
         assert "skew=true" in executed_plan(attach_weather(ridership, weather, as_written))
 
 
+def test_a_popular_question_is_split_between_tasks(spark, small_dir):
+    official = official_places(Inputs(spark, small_dir).gazetteer())
+    popular = official.first()
+    lookups = spark.range(100_000, numPartitions=8).select(
+        F.col("id").alias("lookup_id"),
+        F.lit(popular.provincia_nombre).alias("provincia"),
+        F.when(F.col("id") >= 1000, popular.nombre).otherwise(F.hex("id")).alias("municipio"),
+    )
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" in executed_plan(resolve_places(lookups, official))
+
+
+def test_the_copies_of_one_delivered_file_are_split_between_tasks(spark):
+    deliveries = spark.range(50_000, numPartitions=8).selectExpr(
+        "id AS file_id", "if(id < 500, string(id), 'LINEA') AS csv_text"
+    )
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" in executed_plan(validate_deliveries(deliveries))
+
+
 def test_places_that_share_one_point_are_served_by_many_tasks(spark):
     point = ["-30D AS lat", "-60D AS lon"]
     places = spark.range(100).selectExpr("'P' AS provincia", "string(id) AS municipio", *point)

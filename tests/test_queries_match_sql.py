@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as that SQL, on tidy, odd and empty input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from molinete.queries.catalog import all_queries, has_sql, plain_sql
@@ -8,11 +10,14 @@ from tests.comparison import assert_same_table, run_sql
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, plain_sql(name)))
+def test_query_matches_its_sql(spark, small_dir, odd_dir, empty_dir, name):
+    def compare(data_dir):
+        assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, plain_sql(name)))
+
+    # On so little data a query mostly waits, so the three folders are done at once.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [small_dir, odd_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
