@@ -116,10 +116,9 @@ class Run:
         return files.read_record(self.spark, f"{self._folder}/{path}")
 
 
-def side_by_side(run: Run, *stages: Callable[[Run], object]) -> None:
-    """Run independent stages at the same time, so that small ones do not wait for large ones."""
+def side_by_side(run: Run, *stages: Callable[[Run], object]) -> list:
+    """Run independent stages at the same time and return their results in order."""
     in_same_job_group = [inheritable_thread_target(run.spark)(stage) for stage in stages]
     with ThreadPoolExecutor(len(stages)) as pool:
         started = [pool.submit(stage, run) for stage in in_same_job_group]
-    for stage in started:
-        stage.result()
+    return [stage.result() for stage in started]

@@ -112,6 +112,9 @@ def _enrich(
     )
     extract_places(run)
     stages.extract_weather(run, period)
-    published = stages.publish_enriched(run, weather)
-    stages.report_join_places(run, weather)
+    published, _ = side_by_side(
+        run,
+        partial(stages.publish_enriched, weather_extract=weather),
+        partial(stages.report_join_places, weather_extract=weather),
+    )
     return run.finish(published)
