@@ -16,32 +16,36 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molinete.operators.joins import BROADCAST_BYTES, join_in_lanes, spread
+from molinete.operators.joins import broadcast_limit, join_in_lanes
 from molinete.operators.places import normalize_places
 from molinete.operators.totals import province_days
+from molinete.partitioning import spread
 from molinete.schemas import ROUTE
 from molinete.sources.scratch import materialize, materialize_with
 
+_WORD_BITS = 64
+# A province holds a total and an index for each day.
+_BYTES_PER_DAY = 16
 
-def like_for_like_index(
-    ridership: DataFrame, year: int, passes: int = 10, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+
+def like_for_like_index(ridership: DataFrame, year: int, passes: int = 10) -> DataFrame:
     """Per folded province and date: the reporting `routes` and a `demand_index` averaging 1."""
     first, last = date(year, 1, 1), date(year, 12, 31)
     n_days = (last - first).days + 1
     cells = ridership.where(F.col("fecha").between(first, last) & (F.col("cantidad") > 0))
     cells = cells.dropna(subset=["provincia", *ROUTE])
     routes = materialize(_routes(cells, first, n_days))
-    row_bytes = F.octet_length("provincia") + 2 * 8 * n_days
+    row_bytes = F.octet_length("provincia") + _BYTES_PER_DAY * n_days
     provinces, size = materialize_with(_day_totals(cells, first, n_days), F.sum(row_bytes))
 
     provinces = provinces.withColumn("indexes", F.array_repeat(F.lit(1.0), n_days))
     for _ in range(passes):
         current = provinces.select("provincia", "totals", "indexes")
-        if (size or 0) <= broadcast_bytes:
-            provinces = _rescale(routes.join(F.broadcast(current), "provincia"))
+        if (size or 0) <= broadcast_limit(ridership.sparkSession):
+            joined = routes.join(F.broadcast(current), "provincia")
         else:
-            provinces = materialize(_rescale(join_in_lanes(routes, current, ["provincia"])))
+            joined = join_in_lanes(routes, current, ["provincia"])
+        provinces = materialize(_rescale(joined))
 
     days, index = F.arrays_zip("routes", "indexes"), F.col("day.indexes")
     return (
@@ -59,27 +63,32 @@ def like_for_like_index(
 def _routes(cells: DataFrame, first: date, n_days: int) -> DataFrame:
     """Per route and province: its total `cantidad`, and 1 or 0 for whether it `ran` each day."""
     keys, offset = ["provincia", *ROUTE], F.col("offset")
-    # The days are gathered as bits, 64 to a word, so that each route is shuffled as one short row.
-    words = [f"word_{number}" for number in range(math.ceil(n_days / 64))]
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset % 64)
+    # The days are gathered as the bits of a few words, so that a route is shuffled as one row.
+    words = [f"word_{number}" for number in range(math.ceil(n_days / _WORD_BITS))]
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset % _WORD_BITS)
     bits = {word: F.when(_word_of(offset) == n, bit).otherwise(0) for n, word in enumerate(words)}
     gathered = [F.sum("cantidad").alias("cantidad"), *(F.bit_or(w).alias(w) for w in words)]
+
+    def ran_on(day: Column) -> Column:
+        return F.getbit(F.col("words")[_word_of(day)], day % _WORD_BITS).cast("double")
+
     marked = cells.withColumn("offset", F.datediff("fecha", F.lit(first))).withColumns(bits)
-    folded = spread(normalize_places(marked.groupBy(*keys).agg(*gathered)), *keys)
-    ran = F.transform(_offsets(n_days), lambda n: F.getbit(F.col("words")[_word_of(n)], n % 64))
+    spelled = marked.groupBy(*keys).agg(*gathered)
     return (
-        folded.groupBy(*keys)
+        spread(normalize_places(spelled), *keys)
+        .groupBy(*keys)
         .agg(*gathered)
         .withColumn("words", F.array(*words))
-        .select("provincia", "cantidad", ran.cast("array<double>").alias("ran"))
+        .select("provincia", "cantidad", F.transform(_offsets(n_days), ran_on).alias("ran"))
     )
 
 
 def _word_of(offset: Column) -> Column:
-    return F.shiftright(offset, 6)
+    return (offset / _WORD_BITS).cast("int")
 
 
 def _day_totals(cells: DataFrame, first: date, n_days: int) -> DataFrame:
+    """Per province: the `totals` of all days, null for those without trips."""
     entry = F.struct(F.datediff("fecha", F.lit(first)), "trips")
     totals = F.transform(_offsets(n_days), lambda offset: F.try_element_at("by_offset", offset))
     return (

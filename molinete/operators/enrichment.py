@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.functions.text import NameRule, as_written, fold
-from molinete.operators.joins import (
-    BROADCAST_BYTES,
-    is_small,
-    join_in_lanes,
-    spread,
-    suffix_collisions,
-)
+from molinete.operators.joins import is_small, join_in_lanes, suffix_collisions
 from molinete.operators.places import spelled_places, with_place_keys
+from molinete.partitioning import spread
 from molinete.schemas import MEASURES, PLACE, PLACE_DAY, PLACE_KEY
 
 
@@ -46,9 +41,7 @@ def _as_keys(daily: DataFrame) -> DataFrame:
     return daily.select(*PLACE_DAY, *MEASURES).withColumnsRenamed(dict(zip(PLACE, PLACE_KEY)))
 
 
-def attach_weather_by_date(
-    ridership: DataFrame, weather: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def attach_weather_by_date(ridership: DataFrame, weather: DataFrame) -> DataFrame:
     """Pair each row with the weather of every place on its date; places become `_x` and `_y`.
 
     This multiplies the rows by the number of places, and suits a look at one day only. That day's
@@ -58,7 +51,7 @@ def attach_weather_by_date(
     # Distinct dates are bounded by the calendar.
     dates = F.broadcast(right.select("fecha").distinct())
     with_weather = left.join(dates, "fecha", "left_semi")
-    if is_small(right, broadcast_bytes):
+    if is_small(right):
         paired = spread(with_weather).join(F.broadcast(right), "fecha")
     else:
         paired = join_in_lanes(with_weather, right, ["fecha"])

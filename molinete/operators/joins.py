@@ -2,28 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molinete.partitioning import shuffle_partitions
 from molinete.sources.scratch import materialize
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.molinete.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_LANES = 64
 
 _FIELD_BYTES = 8
 
 
-def is_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether flat rows take at most `max_bytes` uncompressed. Scans them once."""
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes, uncompressed, that a measured table may take and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether flat rows are within the `broadcast_limit`. Scans them once."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     fixed_part = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_part)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it measures small; a larger one is shuffled."""
-    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def join_null_safe(
@@ -55,24 +62,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(materialize(summary), list(keys), "left")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out, in turn or by `keys`, ahead of a step that multiplies them.
-
-    Left to itself, Spark would merge the partitions by the size of that step's input.
-    """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
-
-
 def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A shuffled inner join that spreads the work of every key over many tasks.
 
     Each left row takes one lane by its values, and the right side is copied to all lanes.
     """
-    lanes = min(MAX_LANES, 2 * _shuffle_partitions(left))
+    lanes = min(MAX_LANES, 2 * shuffle_partitions(left.sparkSession))
     salted = left.withColumn("_lane", F.pmod(F.hash(*left.columns), F.lit(lanes)))
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return salted.join(copied.hint("merge"), [*keys, "_lane"]).drop("_lane")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

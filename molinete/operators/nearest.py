@@ -5,19 +5,21 @@ origin follows only those parts that could hold a point nearer than one it has a
 points it is finally compared with are thus few, even beside a dense cluster.
 """
 
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molinete.functions.geo import cartesian_km, great_circle_km, is_on_earth
+from molinete.partitioning import spread
 from molinete.schemas import POINT
 from molinete.sources.scratch import materialize
 
 POINTS_PER_CELL = 128
 
 _AXES = "xyz"
-_SPLIT = 8
+_SPLIT = 4
 _FINEST_CELL_KM = 1e-6
 # Allowance for floating-point error, so that pruning never decides a tie.
 _SLACK_KM = 1e-8
@@ -35,6 +37,7 @@ def nearest_points(
     targets = materialize(on_earth.select(*POINT, position).toDF("near_lat", "near_lon", "at"))
     places = materialize(places)
     origins = places.select(*POINT).dropna().distinct().withColumn("origin", position)
+    origins = spread(origins.withColumn("shard", F.hash(*POINT)), "shard")
 
     size = radius_km + _SLACK_KM
     around = [_cell("origin", size, step) for step in product((-1, 0, 1), repeat=len(_AXES))]
@@ -69,22 +72,27 @@ def _fullest_cell(targets: DataFrame, size: float) -> int:
 def _descend(visits: DataFrame, targets: DataFrame, size: float) -> DataFrame:
     """Replace each visited cell by those of its parts that may hold the origin's nearest point."""
 
-    def corner(extreme) -> Column:
+    def corner(extreme: Callable[[str], Column]) -> Column:
         return F.struct(*(extreme(f"at.{axis}").alias(axis) for axis in _AXES))
 
     def length(sides: list[Column]) -> Column:
         return F.sqrt(sum(side * side for side in sides))
 
-    parts = targets.groupBy(
-        _cell("at", size).alias("cell"), _cell("at", size / _SPLIT).alias("part")
-    ).agg(corner(F.min).alias("low"), corner(F.max).alias("high"))
-    below = [F.col(f"low.{axis}") - F.col(f"origin.{axis}") for axis in _AXES]
-    above = [F.col(f"origin.{axis}") - F.col(f"high.{axis}") for axis in _AXES]
-    at_least = length([F.greatest(low, high, F.lit(0.0)) for low, high in zip(below, above)])
-    at_most = length([F.greatest(F.abs(low), F.abs(high)) for low, high in zip(below, above)])
+    def gap(one: str, other: str, axis: str) -> Column:
+        return F.col(one)[axis] - F.col(other)[axis]
+
+    cells = _cell("at", size).alias("cell"), _cell("at", size / _SPLIT).alias("part")
+    parts = targets.groupBy(*cells).agg(
+        corner(F.min).alias("low"), corner(F.max).alias("high"), F.min("at").alias("witness")
+    )
+    to_box = length(
+        [F.greatest(gap("low", "origin", a), gap("origin", "high", a), F.lit(0.0)) for a in _AXES]
+    )
+    to_witness = length([gap("origin", "witness", axis) for axis in _AXES])
     return (
-        visits.join(parts, "cell")
-        .withColumn("bound", F.min(at_most).over(Window.partitionBy(*POINT)))
-        .where(at_least <= F.col("bound") + _SLACK_KM)
-        .select(*POINT, "origin", F.col("part").alias("cell"))
+        visits.join(materialize(parts), "cell")
+        .withColumns({"at_least": to_box, "at_most": to_witness})
+        .withColumn("bound", F.min("at_most").over(Window.partitionBy("shard", *POINT)))
+        .where(F.col("at_least") <= F.col("bound") + _SLACK_KM)
+        .select("shard", *POINT, "origin", F.col("part").alias("cell"))
     )

@@ -48,8 +48,7 @@ def search_places(lookups: DataFrame, official: DataFrame) -> DataFrame:
     known = materialize(_with_words(official)).withColumnsRenamed(
         {"name": "other", "province": "known_province", "muni_key": "known_key"}
     )
-    names, others = typed.select("name").dropna().distinct(), known.select("other").distinct()
-    hits = _misspelt_hits(names, others).unionByName(_partial_hits(names, others))
+    hits = _hits(typed, known)
 
     province, known_province = F.col("province"), F.col("known_province")
     resembles = (F.levenshtein(province, known_province, MAX_EDITS) >= 0) | _begins_words(
@@ -75,6 +74,7 @@ def search_places(lookups: DataFrame, official: DataFrame) -> DataFrame:
     )
     return join_null_safe(lookups, best, PLACE, "left").select(
         "lookup_id",
+        *PLACE,
         *(f"hit.{name}" for name in [*OFFICIAL_COLUMNS, "provincia_nombre", "match", "score"]),
         (F.col("hit.remoteness") < 2).alias("in_province"),
     )
@@ -100,13 +100,28 @@ def _begins_words(typed: Column, known: Column) -> Column:
     return F.regexp_like(F.concat(F.lit(" "), known), F.concat(F.lit("^"), pattern))
 
 
+def _hits(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of a typed `name`, an official `other`, the kind of `match` and its `score`.
+
+    Most names are found as they are in their own province, and only the rest are searched for.
+    """
+    found = known.select(F.col("known_province").alias("province"), F.col("other").alias("name"))
+    missed = typed.join(found, ["province", "name"], "left_anti").select("name").dropna()
+    names, others = materialize(missed.distinct()), known.select("other").distinct()
+    exact = others.withColumns(
+        {"name": F.col("other"), "match": F.lit("exact"), "score": F.lit(1.0)}
+    )
+    inexact = _misspelt_hits(names, others).unionByName(_partial_hits(names, others))
+    return exact.unionByName(inexact)
+
+
 def _misspelt_hits(names: DataFrame, others: DataFrame) -> DataFrame:
     pairs = similar_names(names.toDF("municipio"), others.toDF("municipio"))
     distance = F.col("distance")
-    return pairs.where(distance * MIN_LETTERS <= F.length("municipio")).select(
+    return pairs.where(distance.between(1, F.length("municipio") / MIN_LETTERS)).select(
         F.col("municipio").alias("name"),
         "other",
-        F.when(distance == 0, "exact").otherwise("misspelt").alias("match"),
+        F.lit("misspelt").alias("match"),
         (1 - distance / F.length("other")).alias("score"),
     )
 

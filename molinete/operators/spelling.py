@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.operators.components import connected_components
-from molinete.operators.joins import join_summary, spread
+from molinete.operators.joins import join_summary
+from molinete.partitioning import spread
 from molinete.schemas import PLACE
 from molinete.sources.scratch import materialize
 
@@ -28,13 +29,13 @@ _DAMAGE_TYPE = f"array<struct<{', '.join(f'{name}: int' for name in _DAMAGE_FIEL
 def _damages(max_growth: int) -> list[tuple[int, int, int, int]]:
     """Every two spoilt segments, with the characters that each gained or lost."""
     growths = range(-max_growth, max_growth + 1)
+    # Neighbouring segments form one stretch. It also serves where one segment took both edits.
+    together = [(growth, 0) for growth in growths]
+    apart = list(product([growth for growth in growths if abs(growth) <= 1], repeat=2))
     return [
         (first, second, *growth)
         for first, second in combinations(range(_SEGMENTS), 2)
-        for growth in product(growths, repeat=2)
-        if sum(map(abs, growth)) <= MAX_EDITS
-        # A segment that took both edits needs only one nominal partner.
-        and (MAX_EDITS not in map(abs, growth) or second == first + 1)
+        for growth in (together if second == first + 1 else apart)
     ]
 
 
@@ -57,7 +58,7 @@ def _signatures(
         segments(second + 1, _SEGMENTS, growth),
     ]
     signature = F.xxhash64(*within, indexed_length, first, second, *intact)
-    damaged = spread(names, column).select("*", F.inline(F.from_json(F.lit(table), _DAMAGE_TYPE)))
+    damaged = spread(names).select("*", F.inline(F.from_json(F.lit(table), _DAMAGE_TYPE)))
     return damaged.select(*within, column, signature.alias("signature"))
 
 

@@ -42,8 +42,7 @@ def land_holidays(run: Run, year: int, strict: bool = False) -> str:
 
     def checked_response() -> DataFrame:
         response = run.inputs.holiday_response(year)
-        failure = failed_years(response).first()
-        error = failure.error if failure else "no response" if response.isEmpty() else None
+        error = _holiday_error(response)
         if error and strict:
             raise SourceError(f"the holidays of {year} failed: {error}")
         if error:
@@ -55,6 +54,12 @@ def land_holidays(run: Run, year: int, strict: bool = False) -> str:
     return folder
 
 
+def _holiday_error(response: DataFrame) -> str | None:
+    if failure := failed_years(response).first():
+        return failure.error
+    return "no response" if response.isEmpty() else None
+
+
 def extract_ridership(
     run: Run, year: int, day: date | None = None, excuse_unused: bool = False
 ) -> DataFrame:

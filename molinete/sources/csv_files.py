@@ -4,9 +4,9 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from molinete.functions.csv_text import token_to_null
 from molinete.schemas import TEXT, require_columns, struct
@@ -14,9 +14,8 @@ from molinete.sources import files
 
 log = logging.getLogger(__name__)
 
-# A field may hold a line break, and such files cannot be split between tasks. Bounding their
-# length keeps the next read parallel.
-ROWS_PER_FILE = 125_000
+_ROWS_PER_FILE = (125_000, 1_000_000)
+_ROWS_PER_FILE_AND_CORE = 10_000
 
 # There is no second escape character. Left unset it would be NUL, so a non-character is named.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": "\ufffe"}
@@ -25,7 +24,6 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": ROWS_PER_FILE,
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 # A fixed line separator keeps carriage returns in fields. With a non-character as the null token,
@@ -37,7 +35,19 @@ _TAG_PREFIX = "run_tag="
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the folder's contents by the rows."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
+    writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=_file_rows(rows.sparkSession))
+    writer.mode("overwrite").csv(folder)
+
+
+def _file_rows(spark: SparkSession) -> int:
+    """The longest CSV file to write: as the session says, or else longer the more cores there are.
+
+    A field may hold a line break, so a file cannot be split between tasks when it is read again.
+    """
+    fewest, most = _ROWS_PER_FILE
+    by_cores = _ROWS_PER_FILE_AND_CORE * spark.sparkContext.defaultParallelism
+    chosen = int(spark.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return chosen or min(max(by_cores, fewest), most)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -78,7 +88,7 @@ def read_csv_by_name(
     rows = spark.read.schema(as_text).options(**{**_READ_OPTIONS, **options}).csv(path)
     present = {name.lower() for name in header}
 
-    def typed(field):
+    def typed(field: StructField) -> Column:
         text = F.col(field.name) if field.name.lower() in present else F.lit(None).cast(TEXT)
         value = token_to_null(text) if null_tokens else text
         return value.try_cast(field.dataType).alias(field.name)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.functions.responses import is_good_array
+from molinete.partitioning import spread
 from molinete.schemas import HOLIDAY_RECORD, LONG, RIDERSHIP_RAW
 from molinete.sources import files
 from molinete.sources.csv_files import read_csv_by_name, write_csv
@@ -71,9 +72,7 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     texts = deliveries.where(F.col("csv_text").isNotNull()).select("file_id", "csv_text")
     if files.exists(spark, folder):
         texts = texts.join(read_deliveries(spark, folder), "file_id", "left_anti")
-    # The cost is per file rather than per byte, so even a small input is spread over all cores.
-    tasks = spark.sparkContext.defaultParallelism
-    texts.repartition(tasks, "file_id").write.mode("append").partitionBy("file_id").text(folder)
+    spread(texts, "file_id").write.mode("append").partitionBy("file_id").text(folder)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Shorthands for building small tables and looking at results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,3 +42,15 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan with which the rows were finally computed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]):
+    """Apply settings that the test session otherwise leaves at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)

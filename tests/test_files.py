@@ -24,7 +24,7 @@ JANUARY, FEBRUARY, MARCH = (date(2024, month, 10) for month in (1, 2, 3))
 awkward_text = st.none() | st.text('a"\\, \t\r\n#ñ\0')
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(awkward_text, st.none() | st.floats(allow_nan=False)), min_size=30))
 def test_csv_reads_back_exactly(spark, records):
     rows = spark.createDataFrame(records, "name string, measure double")

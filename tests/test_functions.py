@@ -103,7 +103,7 @@ def test_lines_end_in_lf_or_crlf_and_empty_ones_are_skipped(spark):
     assert evaluate(spark, split_lines, [file, "", None]) == [["a", "b\rc", " ", "d"], [], None]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a", \\ñ'), min_size=1), min_size=20))
 def test_fields_written_by_the_csv_module_are_split_back(spark, records):
     written = io.StringIO()

@@ -11,12 +11,13 @@ import pytest
 from molinete.models.demand_index import like_for_like_index
 from molinete.models.least_squares import least_squares
 from molinete.models.prediction import SERIES
+from molinete.operators.joins import BROADCAST_SETTING
 from molinete.plans.inputs import Inputs
 from molinete.queries import demand, modelling
 from molinete.queries.catalog import plain_sql
 from molinete.schemas import PLACE, PLACE_DAY, ROUTE
 from tests.comparison import assert_same_table, run_sql, sql_frame
-from tests.helpers import bag
+from tests.helpers import bag, session_settings
 from tests.odd_tables import odd_tables, ride, write_tables
 
 YEAR_DAYS = [date(2024, 1, 1) + timedelta(offset) for offset in range(366)]
@@ -233,5 +234,6 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, request,
 
 
 def test_the_demand_index_is_the_same_when_provinces_are_too_many_to_broadcast(spark, odd_dir):
-    index = like_for_like_index(Inputs(spark, odd_dir).ridership(), 2024, broadcast_bytes=0)
+    with session_settings(spark, {BROADCAST_SETTING: "0"}):
+        index = like_for_like_index(Inputs(spark, odd_dir).ridership(), 2024)
     assert_same_table(index, run_sql(odd_dir, plain_sql("like_for_like_demand_index")))

@@ -12,13 +12,13 @@ from molinete.functions.text import fold, sql_key
 from molinete.operators.day_sets import day_sets
 from molinete.operators.deliveries import data_lines
 from molinete.operators.enrichment import attach_weather_by_date, enrich
-from molinete.operators.joins import is_small
+from molinete.operators.joins import BROADCAST_SETTING, is_small
 from molinete.operators.profile import STATISTICS, describe, stack_labelled
 from molinete.operators.ranking import rank_values
 from molinete.operators.ridership import clean_ridership
 from molinete.schemas import DAILY_WEATHER, RIDERSHIP_RAW
 from molinete.sources.tables import read_table
-from tests.helpers import bag, cleaned, executed_plan
+from tests.helpers import bag, cleaned, executed_plan, session_settings
 from tests.odd_tables import ride
 
 HOLIDAYS = "fecha date, tipo string, nombre string"
@@ -59,9 +59,10 @@ def test_repeated_keys_multiply_rows_and_nulls_match_nothing(
     }
 
 
-def test_a_join_by_date_gives_the_same_rows_broadcast_or_in_lanes(ridership, weather):
+def test_a_join_by_date_gives_the_same_rows_broadcast_or_in_lanes(spark, ridership, weather):
     broadcast = attach_weather_by_date(ridership, weather)
-    in_lanes = attach_weather_by_date(ridership, weather, broadcast_bytes=0)
+    with session_settings(spark, {BROADCAST_SETTING: "0"}):
+        in_lanes = attach_weather_by_date(ridership, weather)
     assert "SortMergeJoin" not in executed_plan(broadcast)
     assert "SortMergeJoin" in executed_plan(in_lanes)
     assert in_lanes.columns == broadcast.columns
@@ -70,8 +71,9 @@ def test_a_join_by_date_gives_the_same_rows_broadcast_or_in_lanes(ridership, wea
 
 
 def test_size_is_measured_in_bytes_not_rows(spark):
-    assert is_small(spark.createDataFrame([("x" * 10,)] * 5, "name string"), max_bytes=100)
-    assert not is_small(spark.createDataFrame([("x" * 100,)], "name string"), max_bytes=100)
+    with session_settings(spark, {BROADCAST_SETTING: "100"}):
+        assert is_small(spark.createDataFrame([("x" * 10,)] * 5, "name string"))
+        assert not is_small(spark.createDataFrame([("x" * 100,)], "name string"))
 
 
 def test_ranks_equal_those_of_a_plain_sort(spark):

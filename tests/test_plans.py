@@ -1,7 +1,6 @@
 """The properties of physical plans on which the jobs rely at scale."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,35 +8,25 @@ from pyspark.sql import functions as F
 from molinete.functions.text import as_written
 from molinete.operators.deliveries import validate_deliveries
 from molinete.operators.enrichment import attach_weather, enrich
-from molinete.operators.joins import broadcast_if_small
+from molinete.operators.joins import BROADCAST_SETTING, broadcast_if_small
 from molinete.operators.lookups import official_places, resolve_places
 from molinete.operators.weather import weather_at
 from molinete.plans.inputs import Inputs
 from molinete.queries.catalog import all_queries
 from molinete.schemas import MEASURES
 from molinete.sources.scratch import materialize
-from tests.helpers import executed_plan
+from tests.helpers import executed_plan, session_settings
 
 QUERIES = all_queries()
 # Thresholds under which a few hundred thousand rows are planned as terabytes would be.
 AS_IF_HUGE = {
+    BROADCAST_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
 }
 
 
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 def largest_task_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -56,8 +45,8 @@ def test_the_final_join_splits_a_hot_key_when_weather_is_too_large_to_broadcast(
         "date'2024-03-05' AS fecha", "'P' AS provincia", "'M' AS municipio", "id AS cantidad"
     )
     ridership = data.ridership().unionByName(hot, allowMissingColumns=True)
-    with settings(spark, AS_IF_HUGE):
-        weather = broadcast_if_small(data.stored_weather(), max_bytes=0)
+    with session_settings(spark, AS_IF_HUGE):
+        weather = broadcast_if_small(data.stored_weather())
         assert "skew=true" in executed_plan(attach_weather(ridership, weather, as_written))
 
 
@@ -69,7 +58,7 @@ def test_a_popular_question_is_split_between_tasks(spark, small_dir):
         F.lit(popular.provincia_nombre).alias("provincia"),
         F.when(F.col("id") >= 1000, popular.nombre).otherwise(F.hex("id")).alias("municipio"),
     )
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         assert "skew=true" in executed_plan(resolve_places(lookups, official))
 
 
@@ -77,7 +66,7 @@ def test_the_copies_of_one_delivered_file_are_split_between_tasks(spark):
     deliveries = spark.range(50_000, numPartitions=8).selectExpr(
         "id AS file_id", "if(id < 500, string(id), 'LINEA') AS csv_text"
     )
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         assert "skew=true" in executed_plan(validate_deliveries(deliveries))
 
 
@@ -87,12 +76,12 @@ def test_places_that_share_one_point_are_served_by_many_tasks(spark):
     readings = spark.range(366).selectExpr(
         *point, "date_from_unix_date(id) AS fecha", *(f"0D AS {name}" for name in MEASURES)
     )
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
         assert largest_task_share(weather_at(materialize(places), materialize(readings))) < 0.5
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filters_down(spark, small_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(QUERIES["service_gaps"](spark, small_dir))
     assert "GreaterThan(cantidad,0)" in plan
     assert "<dia_transporte:string,nombre_empresa:string,linea:string,cantidad:bigint>" in plan

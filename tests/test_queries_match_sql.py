@@ -1,6 +1,8 @@
 """Every query that SQL can state gives the same rows as that SQL, on tidy, odd and empty input."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -27,3 +29,8 @@ def test_query_without_sql_finds_nothing_in_empty_tables(spark, empty_dir, name)
         assert [column.n_rows for column in rows] == [0] * 10
     else:
         assert rows == []
+
+
+def test_every_query_is_listed_in_the_documentation():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### `(\w+)`", text, re.MULTILINE) == list(QUERIES)
