@@ -9,32 +9,57 @@ from pyspark.sql import functions as F
 
 from molinete.functions.text import NameRule, as_written, fold
 from molinete.operators.joins import is_small, join_in_lanes, suffix_collisions
-from molinete.operators.places import spelled_places, with_place_keys
+from molinete.operators.places import count_by_place, with_place_keys
 from molinete.partitioning import spread
 from molinete.schemas import MEASURES, PLACE, PLACE_DAY, PLACE_KEY
 
+# A place with this share of all rows is hot, so there are at most a hundred of them.
+HOT_SHARE = 0.01
 
-def attach_weather(ridership: DataFrame, weather: DataFrame, rule: NameRule = fold) -> DataFrame:
-    """Add the measures of each row's date and place, and whether it `has_weather`."""
-    keys = ["fecha", *(PLACE if rule is as_written else PLACE_KEY)]
-    keyed = with_place_keys(weather, rule).select(*keys, *MEASURES, F.lit(True).alias("found"))
-    joined = with_place_keys(ridership, rule).join(keyed, keys, "left")
+
+def attach_weather(
+    ridership: DataFrame,
+    weather: DataFrame,
+    rule: NameRule = fold,
+    place_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Add the measures of each row's date and place, and whether it `has_weather`.
+
+    Weather that measures small is broadcast. Otherwise both sides are shuffled, and hot places in
+    lanes. Passing the ridership's `count_by_place` as `place_counts` saves a scan to find them.
+    """
+    names = PLACE if rule is as_written else PLACE_KEY
+    keys = ["fecha", *names]
+    left = with_place_keys(ridership, rule)
+    right = with_place_keys(weather, rule).select(*keys, *MEASURES, F.lit(True).alias("found"))
+    if is_small(weather.select(*PLACE_DAY, *MEASURES)):
+        joined = left.join(F.broadcast(right), keys, "left")
+    else:
+        counts = count_by_place(ridership) if place_counts is None else place_counts
+        is_hot = F.hash(*names).isin(_hot_place_hashes(counts, rule))
+        joined = join_in_lanes(left, right, keys, "left", is_hot)
     return joined.select(*ridership.columns, *MEASURES, F.isnotnull("found").alias("has_weather"))
 
 
+def _hot_place_hashes(place_counts: DataFrame, rule: NameRule) -> list[int]:
+    keyed = with_place_keys(place_counts, rule).withColumn("hash", F.hash(*PLACE_KEY))
+    places = keyed.groupBy("hash").agg(F.sum("n_rows").alias("n_rows"))
+    total = place_counts.agg(F.sum("n_rows")).scalar()
+    return [place.hash for place in places.where(F.col("n_rows") >= HOT_SHARE * total).collect()]
+
+
 def attach_daily_weather(ridership: DataFrame, daily: DataFrame) -> DataFrame:
     """Add measures from weather whose names are already folded, as `daily_weather` gives it."""
     joined = with_place_keys(ridership).join(_as_keys(daily), ["fecha", *PLACE_KEY], "left")
     return joined.select(*ridership.columns, *MEASURES)
 
 
-def respell_weather(daily: DataFrame, ridership: DataFrame) -> DataFrame:
-    """Folded daily weather under every spelling that the ridership uses.
+def respell_weather(daily: DataFrame, places: DataFrame) -> DataFrame:
+    """Folded daily weather under the name of each of the distinct spelled `places`.
 
     Joined `as_written`, it spares a large table the folding of every row.
     """
-    spellings = with_place_keys(spelled_places(ridership))
-    return _as_keys(daily).join(spellings, PLACE_KEY).select(*PLACE_DAY, *MEASURES)
+    return _as_keys(daily).join(with_place_keys(places), PLACE_KEY).select(*PLACE_DAY, *MEASURES)
 
 
 def _as_keys(daily: DataFrame) -> DataFrame:

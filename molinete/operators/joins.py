@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.partitioning import shuffle_partitions
@@ -28,11 +28,6 @@ def is_small(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it measures small; a larger one is shuffled."""
-    return F.broadcast(rows) if is_small(rows) else rows
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -62,12 +57,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(materialize(summary), list(keys), "left")
 
 
-def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A shuffled inner join that spreads the work of every key over many tasks.
+def join_in_lanes(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    is_hot: Column | None = None,
+) -> DataFrame:
+    """A shuffled inner or left join that spreads the work of a key over many tasks.
 
-    Each left row takes one lane by its values, and the right side is copied to all lanes.
+    Each left row takes one lane, and the right side is copied to all of them. Given `is_hot`, a
+    condition on the keys, only the keys that meet it have more than one lane.
     """
-    lanes = min(MAX_LANES, 2 * shuffle_partitions(left.sparkSession))
-    salted = left.withColumn("_lane", F.pmod(F.hash(*left.columns), F.lit(lanes)))
-    copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return salted.join(copied.hint("merge"), [*keys, "_lane"]).drop("_lane")
+    if is_hot is None:
+        lanes = F.lit(min(MAX_LANES, 2 * shuffle_partitions(left.sparkSession)))
+    else:
+        lanes = F.when(is_hot, MAX_LANES).otherwise(1)
+    # The partition number parts exact copies. Unlike a random salt, it is the same in a retry.
+    salt = F.hash(F.spark_partition_id(), *left.columns)
+    salted = left.withColumn("_lane", F.when(lanes > 1, F.pmod(salt, lanes)).otherwise(0))
+    copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")

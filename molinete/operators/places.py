@@ -34,9 +34,14 @@ def folded_places(*tables: DataFrame) -> DataFrame:
     return normalize_places(spelled_places(*tables).dropna()).distinct()
 
 
+def count_by_place(rows: DataFrame) -> DataFrame:
+    """Each place exactly as written, nulls included, with its `n_rows`."""
+    return rows.groupBy(*PLACE).agg(F.count("*").alias("n_rows"))
+
+
 def count_spellings(rows: DataFrame, rule: NameRule = fold) -> DataFrame:
     """Each spelled place with its keys, its rows and the number of spellings sharing its keys."""
-    places = with_place_keys(rows.groupBy(*PLACE).agg(F.count("*").alias("n_rows")), rule)
+    places = with_place_keys(count_by_place(rows), rule)
     variants = places.groupBy(*PLACE_KEY).agg(F.count("*").alias("spellings"))
     counted = join_null_safe(places, variants, PLACE_KEY)
     return counted.select(*PLACE, *PLACE_KEY, "n_rows", "spellings")

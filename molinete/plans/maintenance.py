@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from molinete.functions.text import as_written
 from molinete.operators.enrichment import enrich, enrich_from_daily, respell_weather
+from molinete.operators.places import spelled_places
 from molinete.operators.revisions import apply_updates, clean_updates, undated_updates, unrevised
 from molinete.operators.weather import overlay_weather
 from molinete.schemas import (
@@ -18,6 +19,7 @@ from molinete.schemas import (
     struct,
 )
 from molinete.sources.monthly import MonthlyTable
+from molinete.sources.scratch import materialize
 
 
 class RidershipTable:
@@ -55,7 +57,9 @@ class EnrichedTable:
 
     def create(self, raw: DataFrame) -> None:
         """Enrich and store the published rows, unless the table exists."""
-        weather = respell_weather(self._weather, raw)
+        if self._table.exists():
+            return
+        weather = materialize(respell_weather(self._weather, spelled_places(raw)))
         self._table.create(enrich(unrevised(raw), weather, self._holidays, as_written))
 
     def merge(self, updates: DataFrame) -> None:

@@ -13,8 +13,7 @@ from molinete.functions.text import NameRule, as_written, fold
 from molinete.operators.enrichment import attach_holidays, attach_weather
 from molinete.operators.geocoding import geocode, locate, locate_with_fallback, unmatched
 from molinete.operators.holidays import clean_holidays, failed_years
-from molinete.operators.joins import broadcast_if_small
-from molinete.operators.places import normalize_places, spelled_places
+from molinete.operators.places import count_by_place, normalize_places, spelled_places
 from molinete.operators.profile import first_places
 from molinete.operators.ridership import clean_ridership, on_day
 from molinete.operators.weather import failed_requests, first_readings, readings, weather_at
@@ -101,10 +100,10 @@ def extract_capitals(run: Run) -> DataFrame:
 
 
 def extract_places(run: Run, rule: NameRule = fold) -> DataFrame:
-    """Every spelled ridership place with at most one point, so that weather never multiplies."""
+    """Each spelled place with its rows and at most one point, so that weather never multiplies."""
 
     def build() -> DataFrame:
-        return locate(spelled_places(run.read("ridership")), run.read("gazetteer"), rule)
+        return locate(count_by_place(run.read("ridership")), run.read("gazetteer"), rule)
 
     return run.extract("places", build)
 
@@ -113,7 +112,7 @@ def extract_places_with_fallback(run: Run, names: DataFrame | None) -> DataFrame
     """`extract_places`, with the capital's point for the listed municipalities."""
 
     def build() -> DataFrame:
-        places = spelled_places(run.read("ridership"))
+        places = count_by_place(run.read("ridership"))
         return locate_with_fallback(places, run.read("gazetteer"), run.read("capitals"), names)
 
     return run.extract("places", build)
@@ -165,15 +164,19 @@ def extract_day_weather(run: Run, period: Period) -> DataFrame:
     return run.extract(f"weather_{period.start}", build)
 
 
-def publish_enriched(run: Run, weather_extract: str, rule: NameRule = as_written) -> DataFrame:
+def publish_enriched(
+    run: Run,
+    weather_extract: str,
+    rule: NameRule = as_written,
+    place_counts: DataFrame | None = None,
+) -> DataFrame:
     """Join the ridership, weather and holiday extracts and publish the result.
 
     Weather from `extract_weather` is spelled like the ridership, so it needs no name `rule`. The
     matches are counted while the result is written, and reported.
     """
-    weather = broadcast_if_small(run.read(weather_extract).drop("lat", "lon"))
     seen = Observation()
-    joined = attach_weather(run.read("ridership"), weather, rule)
+    joined = attach_weather(run.read("ridership"), run.read(weather_extract), rule, place_counts)
     counted = joined.observe(seen, F.count_if("has_weather").alias("matches")).drop("has_weather")
     published = run.publish(attach_holidays(counted, run.read("holidays")))
     run.note("weather_matches", seen.get["matches"])

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from molinete.functions.text import register_sql_key, spanish_key
+from molinete.operators.places import count_by_place
 from molinete.operators.ridership import clean_ridership, empty_to_null
 from molinete.plans import stages
 from molinete.plans.inputs import NO_LIVE_SOURCES, Inputs, LiveSources
@@ -93,7 +94,8 @@ def enrich_from_stored_weather(
         "holidays": lambda: inputs.holidays(year),
     }
     side_by_side(run, *(partial(Run.extract, name=name, build=extracts[name]) for name in extracts))
-    return run.finish(stages.publish_enriched(run, "weather", register_sql_key(spark)))
+    rule, place_counts = register_sql_key(spark), count_by_place(inputs.ridership())
+    return run.finish(stages.publish_enriched(run, "weather", rule, place_counts))
 
 
 def _enrich(
@@ -110,11 +112,11 @@ def _enrich(
         partial(stages.extract_holidays, year=year),
         extract_gazetteer,
     )
-    extract_places(run)
+    places = extract_places(run)
     stages.extract_weather(run, period)
     published, _ = side_by_side(
         run,
-        partial(stages.publish_enriched, weather_extract=weather),
+        partial(stages.publish_enriched, weather_extract=weather, place_counts=places),
         partial(stages.report_join_places, weather_extract=weather),
     )
     return run.finish(published)

@@ -8,14 +8,22 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Ridership compresses about thirtyfold, so one megabyte of Parquet is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # For the same reason, Spark would take tables for small and broadcast them when they are not.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Spares every executor the seconds that building the ICU case tables takes.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording the Python call site of every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or join a session. The master and the resources are left to `spark-submit`."""
-    merged = {**DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Create or join a session. The master and the resources are left to `spark-submit`.
+
+    A default gives way to `settings` and to whatever the cluster or the command line has set.
+    """
+    # Recording the Python call site of every column expression slows down plan building.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -61,9 +61,13 @@ class MonthlyTable:
     schema: StructType
     date_column: str = "fecha"
 
+    def exists(self) -> bool:
+        """Whether some version has been written to its end."""
+        return self._latest().version >= 0
+
     def create(self, rows: DataFrame) -> None:
         """Store the first version, unless the table already has one."""
-        if self._latest().version < 0:
+        if not self.exists():
             self._commit(rows, 0, {})
 
     def read(self) -> DataFrame:

@@ -5,16 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from molinete.functions.text import as_written
 from molinete.operators.deliveries import validate_deliveries
 from molinete.operators.enrichment import attach_weather, enrich
-from molinete.operators.joins import BROADCAST_SETTING, broadcast_if_small
+from molinete.operators.joins import BROADCAST_SETTING
 from molinete.operators.lookups import official_places, resolve_places
 from molinete.operators.weather import weather_at
 from molinete.plans.inputs import Inputs
-from molinete.queries.catalog import all_queries
+from molinete.queries.catalog import all_queries, plain_sql
 from molinete.schemas import MEASURES
 from molinete.sources.scratch import materialize
+from tests.comparison import assert_same_table, run_sql
 from tests.helpers import executed_plan, session_settings
 
 QUERIES = all_queries()
@@ -34,20 +34,28 @@ def largest_task_share(rows):
 
 def test_the_final_join_neither_shuffles_nor_calls_python_when_weather_is_small(spark, small_dir):
     ridership, weather, holidays = Inputs(spark, small_dir).in_context(2024)
-    plan = executed_plan(enrich(ridership, broadcast_if_small(weather), holidays))
+    plan = executed_plan(enrich(ridership, weather, holidays))
     assert "hashpartitioning" not in plan
     assert "Python" not in plan
 
 
-def test_the_final_join_splits_a_hot_key_when_weather_is_too_large_to_broadcast(spark, small_dir):
+def test_the_final_join_parts_copies_of_one_row_when_weather_is_not_broadcast(spark, small_dir):
     data = Inputs(spark, small_dir)
-    hot = spark.range(200_000, numPartitions=8).selectExpr(
-        "date'2024-03-05' AS fecha", "'P' AS provincia", "'M' AS municipio", "id AS cantidad"
+    copies = spark.range(200_000, numPartitions=32).selectExpr(
+        "date'2024-03-05' AS fecha", "'P' AS provincia", "'M' AS municipio"
     )
-    ridership = data.ridership().unionByName(hot, allowMissingColumns=True)
+    ridership = data.ridership().unionByName(copies, allowMissingColumns=True)
+    with session_settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(attach_weather(ridership, data.stored_weather())) < 0.4
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["enrich_year", "enrich_ridership", "enrich_single_day", "refresh_enriched_days"],
+)
+def test_jobs_give_the_same_rows_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, name):
     with session_settings(spark, AS_IF_HUGE):
-        weather = broadcast_if_small(data.stored_weather())
-        assert "skew=true" in executed_plan(attach_weather(ridership, weather, as_written))
+        assert_same_table(QUERIES[name](spark, odd_dir), run_sql(odd_dir, plain_sql(name)))
 
 
 def test_a_popular_question_is_split_between_tasks(spark, small_dir):
