@@ -1,5 +1,9 @@
 """Date text and calendar arithmetic. Nothing here depends on the session's time zone."""
 
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +33,13 @@ def parse_date_or_fail(text: Column) -> Column:
     return F.coalesce(parse_date(text), F.when(text.isNotNull(), complaint))
 
 
+def reads_as(text: Column, day: date) -> Column:
+    """Whether `parse_date` gives the day, in a form that lets a scan skip other days' data."""
+    months, days = ({f"{number}", f"{number:02}"} for number in (day.month, day.day))
+    spellings = sorted(f"{day.year:04}-{m}-{d}" for m in months for d in days)
+    return reduce(or_, map(text.startswith, spellings)) & parse_date(text).eqNullSafe(day)
+
+
 def iso_text(day: Column) -> Column:
     """A date as yyyy-MM-dd."""
     return day.cast("string")

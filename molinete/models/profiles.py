@@ -29,6 +29,7 @@ def fit_profiles(days: DataFrame, series: Sequence[str]) -> DataFrame:
     """
     ordinary = F.col("is_feriado") == 0
     sine, cosine = season_terms().values()
+    # The sine s, cosine c and target y, and the products of them that the fit needs.
     terms = {"s": sine, "c": cosine, "y": F.log("trips")}
     products = ["ss", "sc", "cc", "sy", "cy"]
     fitted = ordinary & (F.col("trips") > 0)
@@ -48,6 +49,7 @@ def fit_profiles(days: DataFrame, series: Sequence[str]) -> DataFrame:
         )
     )
 
+    # Summed over the weekdays, the scatters are the normal equations of the wave alone.
     ss, sc, cc, sy, cy = map(F.sum, products)
     ss, cc = ss + _SEASON_PENALTY, cc + _SEASON_PENALTY
     entry = F.struct("weekday", F.struct("mean", "idle", *terms))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molinete.functions.dates import parse_date
+from molinete.functions.dates import parse_date, reads_as
 from molinete.schemas import RIDERSHIP, RIDERSHIP_RAW, UNUSED_COLUMNS, require_columns
 
 
@@ -34,9 +34,9 @@ def empty_to_null(rows: DataFrame) -> DataFrame:
     return rows.replace("", None)
 
 
-def on_day(rows: DataFrame, day: date) -> DataFrame:
-    """The rows of one calendar day."""
-    return rows.where(F.col("fecha") == day)
+def on_day(raw: DataFrame, day: date) -> DataFrame:
+    """The published rows of one calendar day."""
+    return raw.where(reads_as(F.col("dia_transporte"), day))
 
 
 def first_fault(year: int) -> Column:

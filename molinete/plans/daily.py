@@ -11,13 +11,12 @@ from molinete.operators.enrichment import (
     enrich_from_daily,
 )
 from molinete.operators.profile import summarize
-from molinete.operators.ridership import clean_ridership, on_day
+from molinete.operators.ridership import clean_ridership
 from molinete.operators.totals import daily_weather
 from molinete.plans import stages
 from molinete.plans.inputs import NO_LIVE_SOURCES, Inputs, LiveSources
 from molinete.plans.run import JobResult, Run, side_by_side
 from molinete.schemas import MEASURES
-from molinete.sources.scratch import materialize
 from molinete.sources.weather_service import Period
 
 
@@ -30,9 +29,7 @@ def enrich_day_by_place(
     """
     inputs = Inputs(spark, input_dir)
     enriched = enrich_from_daily(
-        materialize(on_day(inputs.ridership(), day)),
-        daily_weather(on_day(inputs.stored_weather(), day)),
-        inputs.holidays(day.year),
+        inputs.ridership(day), daily_weather(inputs.stored_weather(day)), inputs.holidays(day.year)
     )
     folder = f"{output_dir}/day={day}"
     enriched.write.mode("overwrite").parquet(folder)

@@ -1,14 +1,16 @@
 """What a job reads: the tables of an input folder, or live sources in their place."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molinete.functions.dates import reads_as
 from molinete.operators.gazetteer import RECORD_COLUMNS, good_pages, municipalities
 from molinete.operators.holidays import holidays_in
 from molinete.operators.paging import read_listings
-from molinete.operators.ridership import clean_ridership
+from molinete.operators.ridership import clean_ridership, on_day
 from molinete.operators.weather import clean_weather
 from molinete.schemas import RIDERSHIP_RAW
 from molinete.sources.csv_files import read_csv_by_name, read_header
@@ -60,13 +62,15 @@ class Inputs:
         """A table of the input folder."""
         return read_table(self.spark, self.data_dir, name)
 
-    def ridership(self) -> DataFrame:
-        """The input folder's ridership, cleaned."""
-        return clean_ridership(self.table("ridership_raw"))
+    def ridership(self, day: date | None = None) -> DataFrame:
+        """The input folder's ridership, cleaned: all of it, or that of one day."""
+        raw = self.table("ridership_raw")
+        return clean_ridership(on_day(raw, day) if day else raw)
 
-    def stored_weather(self) -> DataFrame:
-        """The input folder's stored weather, cleaned."""
-        return clean_weather(self.table("weather_stored"))
+    def stored_weather(self, day: date | None = None) -> DataFrame:
+        """The input folder's stored weather, cleaned: all of it, or that of one day."""
+        stored = self.table("weather_stored")
+        return clean_weather(stored.where(reads_as(F.col("fecha"), day)) if day else stored)
 
     def holidays(self, year: int | None = None) -> DataFrame:
         """The cleaned holidays of one year, or of all years in the input folder."""

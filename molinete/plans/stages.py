@@ -67,8 +67,7 @@ def extract_ridership(
     def build() -> DataFrame:
         optional = UNUSED_COLUMNS if excuse_unused else []
         landed = landing.read_landed_ridership(run.spark, land_ridership(run, year), optional)
-        cleaned = clean_ridership(landed)
-        return on_day(cleaned, day) if day else cleaned
+        return clean_ridership(on_day(landed, day) if day else landed)
 
     return run.extract("ridership", build)
 

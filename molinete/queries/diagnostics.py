@@ -10,7 +10,7 @@ from molinete.plans.inputs import Inputs
 from molinete.queries.defaults import YEAR
 from molinete.schemas import MEASURES
 from molinete.sources.reports import write_report
-from molinete.sources.scratch import materialize, scratch_folder
+from molinete.sources.scratch import scratch_folder
 from molinete.sources.tables import read_table, read_table_as_stored
 
 _DATE_COLUMNS = {
@@ -68,7 +68,7 @@ def summarize_results(
     """
     data = Inputs(spark, data_dir)
     ridership, weather = data.ridership(), data.stored_weather()
-    shown = materialize(ridership.limit(profile.PREVIEW_ROWS))
+    shown = spark.createDataFrame(ridership.limit(profile.PREVIEW_ROWS).toArrow())
     preview = attach_daily_weather(shown, daily_weather(weather.join(shown, "fecha", "left_semi")))
     path = f"{output_dir or scratch_folder(spark)}/preview.json"
     write_report(spark, path, columns=preview.columns, rows=preview.collect())

@@ -56,7 +56,7 @@ def clean_ridership_day(
     spark: SparkSession, data_dir: str, *, day: date = DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Write the extract of one calendar day."""
-    rows = ridership.on_day(Inputs(spark, data_dir).ridership(), day)
+    rows = Inputs(spark, data_dir).ridership(day)
     return write_extract(rows, f"{output_dir or scratch_folder(spark)}/ridership_{day}")
 
 

@@ -64,6 +64,14 @@ def distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.count_spellings(read_table(spark, data_dir, "ridership_raw"))
 
 
+def places_by_python_rule(
+    spark: SparkSession, data_dir: str, *, normalize: Callable[[str], str] = str.lower
+) -> DataFrame:
+    """Try out a name rule written in Python: which of the ridership's spellings it would merge."""
+    raw = read_table(spark, data_dir, "ridership_raw")
+    return places.count_spellings(raw, text.python_rule(normalize))
+
+
 def normalize_place_names(
     spark: SparkSession, data_dir: str, *, custom: Callable[[str], str] | None = None
 ) -> DataFrame:

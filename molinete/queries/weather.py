@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from molinete.operators import lookups
 from molinete.operators.geocoding import geocode, locate, locate_with_fallback
 from molinete.operators.places import normalize_places, spelled_places
-from molinete.operators.ridership import on_day
 from molinete.operators.totals import daily_weather
 from molinete.operators.weather import interpolate_gaps, readings, weather_at
 from molinete.plans import stages
@@ -60,7 +59,7 @@ def weather_day(
     """Write one row of weather for each place that has ridership on a day."""
     data = Inputs(spark, data_dir)
     run = Run(data, output_dir or scratch_folder(spark), "weather_day", day=day)
-    places = spelled_places(on_day(data.ridership(), day))
+    places = spelled_places(data.ridership(day))
     run.extract("places", lambda: normalize_places(geocode(places, data.gazetteer())))
     return run.finish(stages.extract_day_weather(run, Period.day(day))).rows
 

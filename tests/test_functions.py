@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 
 from molinete.functions import text
 from molinete.functions.csv_text import split_fields, split_lines
-from molinete.functions.dates import parse_date, parse_date_or_fail, parse_exact_date
+from molinete.functions.dates import parse_date, parse_date_or_fail, parse_exact_date, reads_as
 from molinete.functions.numbers import parse_integer
 from molinete.functions.responses import is_json
 from tests.helpers import evaluate
@@ -79,6 +79,13 @@ def test_dates_are_read_year_first_and_never_guessed(spark):
     assert evaluate(spark, parse_exact_date, texts) == [day] * 2 + [None] * (2 + len(bad))
 
 
+def test_a_day_is_recognised_in_every_spelling_and_no_longer_day_is(spark):
+    same = ["2024-01-02", "2024-1-02", "2024-01-2", "2024-1-2 08:00"]
+    other = ["2024-01-20", "2024-1-29", "2024-01-02x", "2024-11-02"]
+    found = evaluate(spark, lambda value: reads_as(value, date(2024, 1, 2)), same + other)
+    assert found == [True] * 4 + [False] * 4
+
+
 def test_the_raising_date_rule_lets_null_pass_and_names_bad_text(spark):
     assert evaluate(spark, parse_date_or_fail, ["2024-1-5", None]) == [date(2024, 1, 5), None]
     with pytest.raises(PySparkException, match="not a date: 2024-02-30"):

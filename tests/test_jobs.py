@@ -266,3 +266,10 @@ def test_file_types_can_be_inferred_from_a_sample_of_lines(spark, small_dir):
     assert bag(intake_queries.infer_csv_types(spark, small_dir, sample_ratio=1.0)) == bag(whole)
     unseen = intake_queries.infer_csv_types(spark, small_dir, sample_ratio=0.0)
     assert bag(unseen) == bag(whole.withColumn("inferred_type", F.lit("string")))
+
+
+def test_extract_options_change_the_date_column_and_the_spelling(spark, odd_dir):
+    holidays = intake_queries.clean_holidays(spark, odd_dir, date_column="fecha_feriado")
+    assert holidays.columns == ["fecha_feriado", "tipo", "nombre"]
+    gazetteer = place_queries.build_gazetteer(spark, odd_dir, official_spelling=True)
+    assert ("Río Alto", "São Bento", -30.7, -60.5) in bag(gazetteer)

@@ -1,5 +1,6 @@
 """Fitted models and estimates, against exact answers, planted effects and held-out days."""
 
+import json
 import math
 import random
 from datetime import date, timedelta
@@ -96,7 +97,7 @@ def test_attribution_covers_every_peak_and_drop_with_shares_that_sum_to_one(spar
     assert np.allclose(shares.toPandas()[SHARES].sum(axis=1, skipna=False), 1)
 
 
-def test_predictions_beat_the_weekday_mean_on_held_out_months(spark, medium_dir):
+def test_predictions_beat_the_weekday_mean_on_held_out_months(spark, medium_dir, tmp_path):
     expected = sql_frame(
         medium_dir,
         """
@@ -112,11 +113,14 @@ def test_predictions_beat_the_weekday_mean_on_held_out_months(spark, medium_dir)
         QUALIFY count(seen) OVER series >= 28 AND fecha BETWEEN '2024-11-01' AND '2024-12-31'
         """,
     )
-    found = modelling.predict_demand(spark, medium_dir).toPandas()
+    found = modelling.predict_demand(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
     rows = found.merge(expected, on=[*SERIES, "fecha", "trips"])
     assert len(rows) == len(found) == len(expected)
     assert np.isfinite(rows.predicted).all() and (rows.predicted >= 0).all()
-    assert (rows.predicted - rows.trips).abs().sum() < (rows.baseline - rows.trips).abs().sum()
+    errors = {name: (rows[name] - rows.trips).abs().sum() for name in ("predicted", "baseline")}
+    assert errors["predicted"] < errors["baseline"]
+    report = json.loads((tmp_path / "demand_model" / "evaluation.json").read_bytes())
+    assert report["summed_absolute_error"] == pytest.approx(errors)
 
 
 @pytest.mark.parametrize(

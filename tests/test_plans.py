@@ -1,6 +1,7 @@
 """The properties of physical plans on which the jobs rely at scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,12 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters_down(spark, smal
     assert "<dia_transporte:string,nombre_empresa:string,linea:string,cantidad:bigint>" in plan
 
 
+def test_the_choice_of_one_day_reaches_the_scan(spark, small_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(Inputs(spark, small_dir).ridership(date(2024, 1, 15)))
+    assert "StringStartsWith(dia_transporte,2024-1-15)" in plan
+
+
 def test_top_routes_are_cut_to_the_best_before_their_shuffle(spark, small_dir):
     plan = executed_plan(QUERIES["top_routes"](spark, small_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -1,8 +1,10 @@
 """Fetching from services: failures, restarts, request rates and paging."""
 
+import io
 import random
 import time
 from datetime import date
+from urllib.error import HTTPError
 
 import pytest
 
@@ -11,7 +13,7 @@ from molinete.operators.weather import readings
 from molinete.schemas import GAZETTEER_PAGES
 from molinete.sources.listing_service import LiveListings, RecordedListings
 from molinete.sources.weather_service import LiveWeather, Period, StoredWeather
-from molinete.sources.web import Endpoint
+from molinete.sources.web import Endpoint, http_get
 from tests.fake_services import FakeListing, FakeWeather, endpoint
 from tests.helpers import bag
 from tests.odd_tables import NOON, page
@@ -75,6 +77,14 @@ def test_an_endpoint_passes_its_timeout_on_and_pauses_after_each_call():
     assert time.monotonic() - started >= 0.05
 
 
+def test_an_http_error_status_is_an_answer_and_not_an_exception(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 429, "Too Many Requests", None, io.BytesIO("más tarde".encode()))
+
+    monkeypatch.setattr("molinete.sources.web.urlopen", refuse)
+    assert http_get("https://service.invalid/", timeout=1) == (429, "más tarde")
+
+
 def test_a_period_cannot_end_before_it_starts():
     with pytest.raises(ValueError, match="before"):
         Period(PERIOD.end, PERIOD.start)

@@ -6,7 +6,7 @@ import pytest
 
 from molinete.operators.lookups import official_places
 from molinete.plans.inputs import Inputs
-from molinete.queries.catalog import all_queries, plain_sql
+from molinete.queries.catalog import all_queries, plain_sql, with_shared_tables
 from molinete.schemas import INPUT_TABLES
 from molinete.streaming import ridership, weather
 from tests.comparison import assert_same_table, run_sql
@@ -42,6 +42,13 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, odd_di
     assert_same_table(resumed, run_sql(odd_dir, plain_sql(name)))
 
 
+def test_responses_that_are_not_good_are_set_aside(spark, odd_dir, tmp_path):
+    STREAMS["stream_weather_readings"](spark, odd_dir, output_dir=str(tmp_path))
+    not_good = "SELECT response_id FROM weather_responses EXCEPT SELECT response_id FROM responses"
+    rejected = spark.read.parquet(str(tmp_path / "rejected")).select("response_id")
+    assert_same_table(rejected, run_sql(odd_dir, with_shared_tables(not_good)))
+
+
 def test_an_older_message_that_arrives_after_a_restart_does_not_win(spark, tmp_path):
     def message(update_id, days, trips):
         received = {"update_id": update_id, "received_at": NOON + timedelta(days)}
