@@ -29,9 +29,9 @@ def forecast_route_demand(
     The route's profile is scaled by the median factor by which those weeks ran above it. `low` and
     `high` use the factor's quantiles instead, to hold about `coverage` of the true values.
     """
-    history = ridership.where(F.col("fecha") <= last_day)
+    history = flag_holidays(route_days(ridership.where(F.col("fecha") <= last_day)), holidays)
     recent = history.where(F.col("fecha") > last_day - timedelta(RECENT_DAYS))
-    profiles = fit_profiles(flag_holidays(route_days(history), holidays), ROUTE)
+    profiles = fit_profiles(history, ROUTE)
 
     # A new day falls below the r-th smallest of n earlier ones with probability r / (n + 1).
     rank = (1 - coverage) / 2 * (RECENT_DAYS + 1)
@@ -41,8 +41,7 @@ def forecast_route_demand(
     profile = [F.first(name).alias(name) for name in ("usual", "sine", "cosine")]
     # Both sides are partitioned by route already, so neither the join nor the grouping shuffles.
     running = (
-        flag_holidays(route_days(recent), holidays)
-        .join(profiles.hint("merge"), ROUTE)
+        recent.join(profiles.hint("merge"), ROUTE)
         .groupBy(*ROUTE)
         .agg(*profile, factors.alias("factors"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from molinete.functions.text import NameRule, fold
 from molinete.operators.joins import join_null_safe
 from molinete.schemas import PLACE, PLACE_KEY
+from molinete.sources.scratch import materialize
 
 
 def with_place_keys(rows: DataFrame, rule: NameRule = fold) -> DataFrame:
@@ -41,7 +42,7 @@ def count_by_place(rows: DataFrame) -> DataFrame:
 
 def count_spellings(rows: DataFrame, rule: NameRule = fold) -> DataFrame:
     """Each spelled place with its keys, its rows and the number of spellings sharing its keys."""
-    places = with_place_keys(count_by_place(rows), rule)
+    places = materialize(with_place_keys(count_by_place(rows), rule))
     variants = places.groupBy(*PLACE_KEY).agg(F.count("*").alias("spellings"))
     counted = join_null_safe(places, variants, PLACE_KEY)
     return counted.select(*PLACE, *PLACE_KEY, "n_rows", "spellings")

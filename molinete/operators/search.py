@@ -97,7 +97,9 @@ def _with_words(keyed: DataFrame) -> DataFrame:
 def _begins_words(typed: Column, known: Column) -> Column:
     """Whether each typed word begins a word of the known name, in the same order."""
     pattern = F.regexp_replace(typed, r" ?(\S+)", "(?>.*? $1)")
-    return F.regexp_like(F.concat(F.lit(" "), known), F.concat(F.lit("^"), pattern))
+    matches = F.regexp_like(F.concat(F.lit(" "), known), F.concat(F.lit("^"), pattern))
+    # Longer text cannot match, and pasted junk must never be compiled as a pattern.
+    return F.when(F.length(typed) <= F.length(known), matches).otherwise(False)
 
 
 def _hits(typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -130,25 +132,31 @@ def _partial_hits(names: DataFrame, others: DataFrame) -> DataFrame:
     """Each name is tried only against the official names that share its rarest word."""
 
     def long_words(rows: DataFrame, column: str) -> DataFrame:
-        words = rows.withColumn("word", F.explode(F.split(column, " ")))
+        # A word travels with a digest, since a copy of the name each would be quadratic in length.
+        word = F.explode(F.array_distinct(F.split(column, " ")))
+        words = rows.select(f"{column}_id", word.alias("word"))
         return words.where(F.length("word") >= MIN_LETTERS)
 
+    names = names.withColumn("name_id", F.md5("name"))
+    others = others.withColumn("other_id", F.md5("other"))
     lengths = F.sequence(F.lit(MIN_LETTERS), F.least(F.length("word"), F.lit(_INDEXED_LETTERS)))
     postings = (
         long_words(others, "other")
         .withColumn("length", F.explode(lengths))
-        .select(F.left("word", "length").alias("stem"), "other")
+        .select(F.left("word", "length").alias("stem"), "other_id")
         .distinct()
     )
     rarest = (
         long_words(names, "name")
-        .select("name", F.left("word", F.lit(_INDEXED_LETTERS)).alias("stem"))
+        .select("name_id", F.left("word", F.lit(_INDEXED_LETTERS)).alias("stem"))
         .join(postings.groupBy("stem").count().hint("merge"), "stem", "left")
-        .groupBy("name")
+        .groupBy("name_id")
         .agg(F.min(F.struct("count", "stem"))["stem"].alias("stem"))
     )
     return (
         rarest.join(postings.hint("merge"), "stem")
+        .join(names, "name_id")
+        .join(others, "other_id")
         .where(_begins_words(F.col("name"), F.col("other")))
         .select(
             "name",

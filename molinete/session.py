@@ -23,7 +23,18 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     # Recording the Python call site of every column expression slows down plan building.
     builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for name, value in DEFAULTS.items():
+    for name, value in (DEFAULTS | _local_defaults(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, more tasks than cores only add overhead, above all to a stream's state."""
+    if not spark.sparkContext.master.startswith("local"):
+        return {}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }

@@ -8,6 +8,7 @@ from molinete.sources.landing import land_once
 from molinete.sources.tables import read_table, table_path
 
 DEFAULT_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 _MAX_ROWS_PER_FILE = 125_000
 
@@ -15,7 +16,7 @@ _MAX_ROWS_PER_FILE = 125_000
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """An input table as a stream of about `batches` batches, under its declared schema.
+    """An input table as a stream under its declared schema, in about `batches` batches or more.
 
     A batch is made of whole files. A table with enough of them is streamed in place; any other is
     first cut into smaller files in `work_dir`, once.
@@ -26,14 +27,14 @@ def replay_table(
         land_once(spark, folder, lambda: _cut_into_files(table, folder, batches))
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", share_of(n_files, batches)).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch(n_files, batches)).parquet(folder)
 
 
-def share_of(total: int, batches: int = DEFAULT_BATCHES) -> int:
-    """How many of `total` things each batch takes; at least one."""
-    return max(1, math.ceil(total / batches))
+def files_per_batch(n_files: int, batches: int = DEFAULT_BATCHES) -> int:
+    """How many files each batch takes so that there are `batches` of them, none too large."""
+    return min(max(1, math.ceil(n_files / batches)), MAX_FILES_PER_BATCH)
 
 
 def _cut_into_files(table: DataFrame, folder: str, batches: int) -> None:
-    rows_per_file = min(share_of(table.count(), batches), _MAX_ROWS_PER_FILE)
+    rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_FILE)
     table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)

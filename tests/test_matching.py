@@ -133,6 +133,7 @@ def test_search_resolves_partial_abbreviated_and_misspelt_names(spark):
         ("4", "Llanura", "Puerto Gemelo-Norte", -4.0, -4.0),
         ("5", "Llanura", "Sud", -5.0, -5.0),
     ]
+    # The typed names, junk included, are made up for the test.
     cases = [
         ("RIO ALTO", " general san roman", "1", "exact", True),
         ("Llanura", "Gral. San Román", "3", "exact", True),
@@ -141,6 +142,9 @@ def test_search_resolves_partial_abbreviated_and_misspelt_names(spark):
         ("Llanura", "Pto Gem.", "4", "partial", True),
         ("Río Alto", "Puerto Gemelo Norte", "4", "exact", False),
         (None, "General San Román", "1", "exact", False),
+        ("bla " * 20_000, "General San Román", "1", "exact", False),
+        ("Llanura", "general " * 20_000, None, None, None),
+        ("Llanura", " ".join(f"general{n}" for n in range(20_000)), None, None, None),
         ("Llanura", "S/D", None, None, None),
         ("Llanura", "Andes Román", None, None, None),
         ("Llanura", "(*)", None, None, None),
