@@ -32,3 +32,8 @@ def _unquote(field: Column) -> Column:
 def token_to_null(field: Column) -> Column:
     """Null for a field that spells out a missing value."""
     return F.when(~field.isin(NULL_TOKENS), field)
+
+
+def text_digest() -> Column:
+    """A digest that is equal for files with identical `csv_text`, and null for null text."""
+    return F.sha2("csv_text", 256)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 # Spark's cast alone would also accept a bare year, a sign or outer spaces.
 _DAY = r"\A(?!0000)\d{4}-\d\d?-\d\d?"
 _DAY_ALONE = _DAY + r"\z"
-_DAY_PERHAPS_WITH_TIME = _DAY + r"(?:\z|[ T]\d)"
+_CLOCK = r"(?:[01]?\d|2[0-4]):[0-5]\d(?::(?:[0-5]\d|60)(?:[.,]\d+)?)?(?: ?[AaPp][Mm])?"
+_ZONE = r" ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?)"
+_DAY_PERHAPS_WITH_TIME = rf"{_DAY}(?:\z|[ T]{_CLOCK}(?:{_ZONE})?\z)"
 
 WEEKDAYS = range(1, 8)
 SATURDAY = 6

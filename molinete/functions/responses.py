@@ -14,9 +14,14 @@ def is_json(text: Column) -> Column:
 
     Spark's parsers stop after the first value and salvage what they can of a broken one. The text
     is therefore wrapped in an object whose last field is reached only if all before it is sound.
+    It stands there once as a field and once in an array, as only a single value fits both.
     """
-    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"reached":true}'))
-    return F.from_json(wrapped, "reached boolean", _STANDARD_JSON)["reached"].isNotNull()
+
+    def fits(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"text":{opening}'), text, F.lit(f'{closing},"reached":true}}'))
+        return F.from_json(wrapped, "reached boolean", _STANDARD_JSON)["reached"].isNotNull()
+
+    return fits("", "") & fits("[", "]")
 
 
 def is_good() -> Column:

@@ -63,9 +63,13 @@ holiday_records AS (
           FROM holiday_responses
           WHERE http_status = 200)
 ),
+date_pattern AS (
+    SELECT '^(\d{4}-\d\d?-\d\d?)([ T]([01]?\d|2[0-4]):[0-5]\d(:([0-5]\d|60)([.,]\d+)?)?'
+           || '( ?[AaPp][Mm])?( ?(Z|UTC|[+-]\d\d(:?\d\d)?))?)?$'
+),
 dates AS (
     SELECT text,
-           try_cast(regexp_extract(text, '^(\d{4}-\d\d?-\d\d?)([ T]\d.*)?$', 1) AS DATE) AS day,
+           try_cast(regexp_extract(text, (FROM date_pattern), 1) AS DATE) AS day,
            try_cast(regexp_extract(text, '^\d{4}-\d\d?-\d\d?$') AS DATE) AS exact_day
     FROM (SELECT dia_transporte AS text FROM ridership_raw
           UNION SELECT dia_transporte FROM ridership_updates
@@ -247,7 +251,7 @@ sound_lines AS (
 delivered AS (
     SELECT file_id,
            try_cast(regexp_extract(fields[list_position(header, 'DIA_TRANSPORTE')],
-                                   '^(\d{4}-\d\d?-\d\d?)([ T]\d.*)?$', 1) AS DATE) AS fecha,
+                                   (FROM date_pattern), 1) AS DATE) AS fecha,
            fields[list_position(header, 'NOMBRE_EMPRESA')] AS empresa,
            fields[list_position(header, 'LINEA')] AS linea,
            fields[list_position(header, 'TIPO_TRANSPORTE')] AS tipo_transporte,

@@ -16,6 +16,7 @@ from molinete.functions import text
 from molinete.functions.csv_text import split_fields, split_lines
 from molinete.functions.dates import parse_date, parse_date_or_fail, parse_exact_date, reads_as
 from molinete.functions.numbers import parse_integer
+from molinete.functions.phonetics import spanish_sound
 from molinete.functions.responses import is_json
 from tests.helpers import evaluate
 
@@ -74,6 +75,7 @@ def test_dates_are_read_year_first_and_never_guessed(spark):
     with_time = ["2024-01-05 23:59:59", "2024-1-5T23:30:00-11:00"]
     bad = ["05/01/2024", "2024-02-30", "0000-01-01", "2024", "2024-01", " 2024-01-05"]
     bad += ["2024-01-05\n", "2024-01-05 x", "2024-01-051", "+2024-01-05", "", None]
+    bad += ["2024-01-05 9 de julio", "2024-01-05 2024-01-20", "2024-01-05 25:00", "2024-1-5 8:00x"]
     day, texts = date(2024, 1, 5), exact + with_time + bad
     assert evaluate(spark, parse_date, texts) == [day] * 4 + [None] * len(bad)
     assert evaluate(spark, parse_exact_date, texts) == [day] * 2 + [None] * (2 + len(bad))
@@ -102,6 +104,7 @@ def test_json_must_be_well_formed_to_its_end(spark):
     sound = ['{"a": [1, null]}', " [ ]\n", '{"a": 1, "a": 2}', '{"reached": null}', "null"]
     broken = ['{"a": [1, 2', '{"a": 1} x', '{"a": 1}}', "{}{}", "{'a': 1}", '{"a": NaN}', "[1,]"]
     broken += ['{"a": {"b": 1}', "<html>", "", None]
+    broken += ['{"a":1},"b":2', '[1],"x":[2]', "1,2", '1,"reached":true}', '1],"reached":true}']
     assert evaluate(spark, is_json, sound + broken) == [True] * len(sound) + [False] * len(broken)
 
 
@@ -121,3 +124,9 @@ def test_fields_written_by_the_csv_module_are_split_back(spark, records):
 def test_broken_quoting_gives_null_and_long_fields_do_not_overflow(spark):
     lines = ['"open,1', '"closed"early,1', 'in"side,1', '"' + 'ab""' * 50_000 + '",1']
     assert evaluate(spark, split_fields, lines) == [None, None, None, ['ab"' * 50_000, "1"]]
+
+
+def test_names_that_sound_alike_share_a_key():
+    alike = {"Villa Gómez": "BIYA GOMES", "Huerquí": "uerki", "General Cerro": "Jeneral-Sero"}
+    assert all(spanish_sound(one) == spanish_sound(other) for one, other in alike.items())
+    assert len(set(map(spanish_sound, ["Chaco", "Caco", "Guerra", "Gera", "Km 11", "Km 1"]))) == 6
