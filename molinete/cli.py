@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from molinete.plans import daily, intake, yearly
+from molinete.plans import daily, delivery, intake, yearly
 from molinete.plans.inputs import LiveSources
 from molinete.plans.run import JobResult
 from molinete.queries.catalog import all_queries
@@ -18,7 +18,7 @@ from molinete.queries.defaults import YEAR
 from molinete.session import build_session
 from molinete.sources.csv_files import write_csv
 from molinete.sources.listing_service import DEFAULT_PAGE_PAUSE
-from molinete.sources.weather_service import DEFAULT_TIME_ZONE
+from molinete.sources.weather_service import DEFAULT_TIME_ZONE, Period
 from molinete.sources.web import Endpoint
 
 _CONVERTERS = {int: int, float: float, str: str, date: date.fromisoformat}
@@ -34,11 +34,15 @@ _JOB_OPTIONS = {
     "strict": {"action": "store_true", "help": "stop if the holidays cannot be had"},
 }
 _JOBS = {
-    "enrich-year": (yearly.enrich_year, ["run_date", "year"]),
-    "enrich-year-with-fallback": (yearly.enrich_year_with_fallback, ["run_date", "year", "names"]),
-    "enrich-date-range": (yearly.enrich_date_range, ["tag", "start", "end", "tz"]),
+    "enrich-year": (yearly.enrich_year, ["run_date", "year", "period"]),
+    "enrich-year-with-fallback": (
+        yearly.enrich_year_with_fallback,
+        ["run_date", "year", "period", "names"],
+    ),
+    "enrich-date-range": (yearly.enrich_date_range, ["tag", "start", "end", "tz", "year"]),
     "enrich-single-day": (daily.enrich_single_day, ["run_date", "day"]),
     "enrich-first-day": (daily.enrich_first_day, ["run_date", "year"]),
+    "publish-all": (delivery.publish_all, ["run_date", "day", "period"]),
     "intake": (intake.land_and_clean, ["run_date", "year", "strict"]),
 }
 
@@ -81,40 +85,56 @@ def _add_job_options(
     command.set_defaults(command=partial(_run_job, job, parameters))
     command.add_argument("--output", required=True, help="folder for all that the job writes")
     for parameter in parameters:
-        command.add_argument(_flag(parameter), **_JOB_OPTIONS[parameter])
+        if parameter == "period":
+            _add_period_options(command)
+        else:
+            command.add_argument(_flag(parameter), **_JOB_OPTIONS[parameter])
     _add_live_options(command)
 
 
 def _add_query_options(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
-    """Offer each keyword argument whose default is a flag, number, text or date."""
+    """Offer each keyword whose default is a flag, number, text, date, period or sources."""
     command.set_defaults(command=partial(_run_query, query))
     command.add_argument("--output", dest="output_dir", help="without it, the first rows are shown")
     command.add_argument("--csv", action="store_true", help="write headed CSV instead of Parquet")
     for name, default in (query.__kwdefaults__ or {}).items():
         if default is False:
             command.add_argument(_flag(name), action="store_true")
+        elif isinstance(default, Period):
+            _add_period_options(command)
+        elif isinstance(default, LiveSources):
+            _add_live_options(command)
         elif convert := _CONVERTERS.get(type(default)):
             command.add_argument(_flag(name), type=convert, default=default, help=f"({default})")
 
 
+def _add_period_options(command: argparse.ArgumentParser) -> None:
+    for name in ("start", "end", "tz"):
+        command.add_argument(_flag(name), **_JOB_OPTIONS[name] | {"required": False})
+
+
+def _period(options: argparse.Namespace, default: Period) -> Period:
+    return Period(options.start or default.start, options.end or default.end, options.tz)
+
+
 def _add_live_options(command: argparse.ArgumentParser) -> None:
     live = command.add_argument_group("live sources", "Each replaces a table of the input folder.")
     live.add_argument("--ridership-csv", help="the published ridership file")
-    live.add_argument("--split-csv", action="store_true", help="its fields hold no line break")
     live.add_argument("--holidays-url", help="holiday service, with {anio} for the year")
     live.add_argument("--gazetteer-url", help="paged list of municipalities")
     live.add_argument("--weather-url", help="daily weather archive")
     live.add_argument("--connections", type=int, default=1, help="parallel calls per service")
+    live.add_argument("--timeout", type=float, help="seconds to wait for an answer")
     live.add_argument("--instalments", type=int, default=1, help="commits of the weather fetch")
 
 
 def _live_sources(options: argparse.Namespace) -> LiveSources:
     def endpoint(url: str | None, **settings: float) -> Endpoint | None:
-        return Endpoint(url, connections=options.connections, **settings) if url else None
+        settings |= {"connections": options.connections, "timeout": options.timeout}
+        return Endpoint(url, **settings) if url else None
 
     return LiveSources(
         ridership_csv=options.ridership_csv,
-        split_csv=options.split_csv,
         holidays=endpoint(options.holidays_url),
         gazetteer=endpoint(options.gazetteer_url, pause=DEFAULT_PAGE_PAUSE),
         weather=endpoint(options.weather_url),
@@ -125,7 +145,9 @@ def _live_sources(options: argparse.Namespace) -> LiveSources:
 def _run_job(
     job: Callable[..., JobResult], parameters: Sequence[str], options: argparse.Namespace
 ) -> None:
-    settings = {name: getattr(options, name) for name in parameters}
+    settings = {name: getattr(options, name) for name in parameters if name != "period"}
+    if "period" in parameters:
+        settings["period"] = _period(options, Period.year(settings.get("year") or options.day.year))
     spark = build_session(job.__name__)
     result = job(spark, options.input, options.output, live=_live_sources(options), **settings)
     print(json.dumps(result.report, indent=2, ensure_ascii=False, default=str))
@@ -134,6 +156,10 @@ def _run_job(
 def _run_query(query: Callable[..., DataFrame], options: argparse.Namespace) -> None:
     keywords = query.__kwdefaults__ or {}
     settings = {name: value for name, value in vars(options).items() if name in keywords}
+    if "period" in keywords:
+        settings["period"] = _period(options, keywords["period"])
+    if "live" in keywords:
+        settings["live"] = _live_sources(options)
     rows = query(build_session(query.__name__), options.input, **settings)
     if not options.output_dir:
         rows.show(truncate=40)

@@ -7,7 +7,7 @@ binds all files of a folder to one header, so here every line is bound to that o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molinete.functions.csv_text import split_fields, split_lines, token_to_null
+from molinete.functions.csv_text import split_fields, split_lines, text_digest, token_to_null
 from molinete.functions.dates import parse_exact_date
 from molinete.functions.numbers import is_decimal, parse_integer
 from molinete.operators.joins import join_summary
@@ -30,9 +30,9 @@ def _headers(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def text_digest() -> Column:
-    """A digest that is equal for files with identical text, and null for null text."""
-    return F.sha2("csv_text", 256)
+def has_intact_header() -> Column:
+    """Whether a file has a first line whose quoting is sound."""
+    return split_fields(F.get(split_lines(F.col("csv_text")), 0)).isNotNull()
 
 
 def data_lines(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:

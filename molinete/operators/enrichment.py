@@ -22,17 +22,19 @@ def attach_weather(
     weather: DataFrame,
     rule: NameRule = fold,
     place_counts: DataFrame | None = None,
+    weather_bytes: int | None = None,
 ) -> DataFrame:
     """Add the measures of each row's date and place, and whether it `has_weather`.
 
     Weather that measures small is broadcast. Otherwise both sides are shuffled, and hot places in
-    lanes. Passing the ridership's `count_by_place` as `place_counts` saves a scan to find them.
+    lanes. Passing the ridership's `count_by_place` as `place_counts` saves a scan to find them,
+    and lets the rule be applied once per spelling. `weather_bytes` saves measuring the weather.
     """
     names = PLACE if rule is as_written else PLACE_KEY
     keys = ["fecha", *names]
-    left = with_place_keys(ridership, rule)
+    left = _keyed(ridership, rule, place_counts)
     right = with_place_keys(weather, rule).select(*keys, *MEASURES, F.lit(True).alias("found"))
-    if is_small(weather.select(*PLACE_DAY, *MEASURES)):
+    if is_small(weather.select(*PLACE_DAY, *MEASURES), weather_bytes):
         joined = left.join(F.broadcast(right), keys, "left")
     else:
         counts = count_by_place(ridership) if place_counts is None else place_counts
@@ -41,6 +43,13 @@ def attach_weather(
     return joined.select(*ridership.columns, *MEASURES, F.isnotnull("found").alias("has_weather"))
 
 
+def _keyed(ridership: DataFrame, rule: NameRule, places: DataFrame | None) -> DataFrame:
+    """`with_place_keys`, looked up among the distinct `places` if these measure small."""
+    if rule is as_written or places is None or not is_small(places):
+        return with_place_keys(ridership, rule)
+    return ridership.join(F.broadcast(with_place_keys(places.select(*PLACE), rule)), PLACE, "left")
+
+
 def _hot_place_hashes(place_counts: DataFrame, rule: NameRule) -> list[int]:
     keyed = with_place_keys(place_counts, rule).withColumn("hash", F.hash(*PLACE_KEY))
     places = keyed.groupBy("hash").agg(F.sum("n_rows").alias("n_rows"))

@@ -20,12 +20,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Measure whether flat rows are within the `broadcast_limit`. Scans them once."""
+def flat_bytes(rows: DataFrame) -> Column:
+    """The aggregate that gives the size of flat rows, uncompressed."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     fixed_part = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_part)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+    return F.zeroifnull(F.sum(row_bytes))
+
+
+def is_small(rows: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether flat rows are within the `broadcast_limit`. Scans them unless `n_bytes` is known."""
+    if n_bytes is None:
+        n_bytes = rows.agg(flat_bytes(rows)).first()[0]
+    return n_bytes <= broadcast_limit(rows.sparkSession)
 
 
 def join_null_safe(
@@ -52,9 +59,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     """Left-join rows whose keys may be very uneven to an aggregate with one row per key.
 
     Spark splits a hot key only if both sides come straight from a shuffle, which the output of an
-    aggregation does not. Stored first, the summary does, and its true size is known as well.
+    aggregation does not. Stored first, the summary does, and its true size is known as well. For
+    a stateful stream Spark splits nothing, so there the join is a broadcast or else has lanes.
     """
-    return rows.join(materialize(summary), list(keys), "left")
+    summary = materialize(summary)
+    if not rows.isStreaming:
+        return rows.join(summary, list(keys), "left")
+    if is_small(summary):
+        return rows.join(F.broadcast(summary), list(keys), "left")
+    return join_in_lanes(rows, summary, keys, "left", is_hot=F.lit(True))
 
 
 def join_in_lanes(

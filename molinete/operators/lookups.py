@@ -8,8 +8,9 @@ from molinete.operators.joins import join_summary
 from molinete.operators.places import with_place_keys
 from molinete.operators.weather import first_readings
 from molinete.schemas import PLACE, PLACE_KEY, POINT, REQUEST, TEMPERATURES
+from molinete.sources.answers import Service
 from molinete.sources.scratch import materialize
-from molinete.sources.weather_service import DEFAULT_TIME_ZONE, WeatherService
+from molinete.sources.weather_service import DEFAULT_TIME_ZONE
 
 OFFICIAL_COLUMNS = ["municipio_id", "nombre", *POINT]
 
@@ -50,7 +51,7 @@ def as_requests(resolved: DataFrame) -> DataFrame:
 
 
 def point_weather(
-    lookups: DataFrame, official: DataFrame, service: WeatherService, strict: bool = False
+    lookups: DataFrame, official: DataFrame, service: Service, strict: bool = False
 ) -> DataFrame:
     """Each lookup with its official place and that day's temperatures, or the reason why not.
 
@@ -59,6 +60,11 @@ def point_weather(
     """
     questions = materialize(as_requests(resolve_places(lookups, official)))
     answers = materialize(service.answer(questions.select(*REQUEST).dropna().distinct()))
+    return answer_questions(questions, answers, strict)
+
+
+def answer_questions(questions: DataFrame, answers: DataFrame, strict: bool = False) -> DataFrame:
+    """The result of `point_weather` for the rows of `as_requests`, from the service's answers."""
     temperatures = first_readings(answers, REQUEST, TEMPERATURES).drop("fecha")
     outcomes = answers.select(*REQUEST, F.col("error").alias("failure")).join(
         temperatures, REQUEST, "left"

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from molinete.operators.joins import join_null_safe
 from molinete.operators.lookups import OFFICIAL_COLUMNS
 from molinete.operators.places import spelled_places, with_place_keys
-from molinete.operators.spelling import MAX_EDITS, similar_names
-from molinete.schemas import PLACE
+from molinete.operators.spelling import similar_names
+from molinete.schemas import PLACE, PLACE_KEY
 from molinete.sources.scratch import materialize
 
 # Usual contractions in place names. Abbreviations that merely cut a word short need no entry.
@@ -28,58 +28,102 @@ CONTRACTIONS = {
     "tte": "teniente",
     "va": "villa",
 }
-# A partial name must hold a word at least this long, and a misspelt one this many letters per edit.
-MIN_LETTERS = 4
+# The kinds of match, best first, each with the score that a hit must exceed.
+MATCHES = {"exact": 0.0, "reordered": 0.0, "misspelt": 0.7, "partial": 0.0}
 
 # Words are indexed under their beginnings of up to this length; whole names confirm each hit.
 _INDEXED_LETTERS = 12
-_METHODS = ["exact", "misspelt", "partial"]
+# The scope of a search that is not confined to one province.
+_ANYWHERE = "*"
 
 
-def search_places(lookups: DataFrame, official: DataFrame) -> DataFrame:
-    """Each lookup with its best hit among `official_places`, or nulls if nothing comes close.
+def search_places(searches: DataFrame, official: DataFrame, key: str = "lookup_id") -> DataFrame:
+    """Each search's `key` and place with its best hit among `official_places`, or nulls.
 
-    A name hits if its words equal the official ones ('exact'), are within two edits of them
-    ('misspelt') or begin some of them in order ('partial'); `match` says which. Hits in the typed
-    province come first, and `in_province` is false for one found elsewhere. `score` is the share
-    of the official name that the typed one accounts for, and ranks the hits of one kind.
-    """
-    typed = materialize(_with_words(with_place_keys(spelled_places(lookups))))
-    known = materialize(_with_words(official)).withColumnsRenamed(
-        {"name": "other", "province": "known_province", "muni_key": "known_key"}
-    )
-    hits = _hits(typed, known)
+    A name hits if it has the official words ('exact'), has them in another order ('reordered'), is
+    within two edits of them ('misspelt') or begins some of them in order ('partial'); `match` says
+    which. `score` is the share of the official name that the typed one accounts for, and ranks the
+    hits of one kind. Initials count for nothing, so `J. C. Paz` hits and `S/D` does not.
 
-    province, known_province = F.col("province"), F.col("known_province")
-    resembles = (F.levenshtein(province, known_province, MAX_EDITS) >= 0) | _begins_words(
-        province, known_province
-    )
-    remoteness = F.when(province == known_province, 0).when(resembles, 1).otherwise(2)
+    The typed province is matched in the same way. Hits in it come first, and `in_province` is false
+    for one found elsewhere.
+    """
+    known = materialize(_with_words(official))
+    typed = materialize(_with_words(with_place_keys(spelled_places(searches))))
+    provinces = best_hits(_anywhere(typed, "province"), _anywhere(known, "province"))
+    scopes = provinces.select("name", "other").toDF("province", "scope")
+    typed = materialize(typed.join(scopes, "province", "left"))
+
+    # Most names are found as they are in their own province. Only the rest look further afield.
+    at_home = known.withColumnRenamed("province", "scope")
+    missed = typed.join(at_home, ["scope", "name"], "left_anti")
+    questions = typed.unionByName(missed.withColumn("scope", F.lit(_ANYWHERE)))
+    records = at_home.unionByName(at_home.withColumn("scope", F.lit(_ANYWHERE)))
+    hits = best_hits(questions.select("scope", "name"), records.select("scope", "name"))
+
+    fields = [*OFFICIAL_COLUMNS, "provincia_nombre"]
+    record = F.struct(F.isnull("municipio_id").alias("no_id"), *fields)
+    by_name = records.groupBy("scope", F.col("name").alias("other"))
+    namesakes = by_name.agg(F.min(record).alias("any"))
+    as_typed = known.select(*PLACE_KEY, record.alias("as_typed"))
+    answers = questions.join(hits.join(namesakes, ["scope", "other"]), ["scope", "name"])
     ranked = F.struct(
-        remoteness.alias("remoteness"),
-        F.array_position(F.lit(_METHODS), F.col("match")),
-        -F.col("score"),
-        F.col("muni_key") != F.col("known_key"),
-        F.isnull("municipio_id"),
-        *OFFICIAL_COLUMNS,
-        "provincia_nombre",
+        (F.col("scope") != _ANYWHERE).alias("in_province"),
+        F.coalesce("as_typed", "any").alias("record"),
         "match",
         "score",
     )
-    best = (
-        typed.join(hits, "name")
-        .join(known.drop("prov_key"), "other")
-        .groupBy(*PLACE)
-        .agg(F.min(ranked).alias("hit"))
-    )
-    return join_null_safe(lookups, best, PLACE, "left").select(
-        "lookup_id",
+    best = answers.join(as_typed, PLACE_KEY, "left").groupBy(*PLACE).agg(F.max(ranked).alias("hit"))
+    return join_null_safe(searches, materialize(best), PLACE, "left").select(
+        key,
         *PLACE,
-        *(f"hit.{name}" for name in [*OFFICIAL_COLUMNS, "provincia_nombre", "match", "score"]),
-        (F.col("hit.remoteness") < 2).alias("in_province"),
+        *(f"hit.record.{name}" for name in fields),
+        *(f"hit.{name}" for name in ["match", "score", "in_province"]),
     )
 
 
+def best_hits(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """The best known name of its scope, as `other`, for each distinct typed `scope` and `name`."""
+    names = materialize(typed.dropna().distinct())
+    others = materialize(known.dropna().distinct()).toDF("scope", "other")
+    same = _same_words(names, others)
+    rest = materialize(names.join(same, ["scope", "name"], "left_anti"))
+    hits = same.unionByName(_misspelt(rest, others)).unionByName(_partial(rest, others))
+    kind = F.array_position(F.lit(list(MATCHES)), F.col("match")).cast("int")
+    close_enough = hits.where(F.col("score") > F.element_at(F.lit(list(MATCHES.values())), kind))
+    best = F.min(F.struct(kind, -F.col("score"), "other", "match", "score")).alias("best")
+    chosen = close_enough.groupBy("scope", "name").agg(best)
+    return chosen.select("scope", "name", "best.other", "best.match", "best.score")
+
+
+def partial_candidates(names: DataFrame, others: DataFrame) -> DataFrame:
+    """Each `name` with the `other` names of its `scope` that hold its rarest beginning."""
+
+    def words(rows: DataFrame, column: str) -> DataFrame:
+        # A word travels with a digest, since a copy of the name each would be quadratic in length.
+        word = F.explode(F.array_distinct(F.split(column, " ")))
+        return rows.select("scope", f"{column}_id", word.alias("word"))
+
+    names = names.withColumn("name_id", F.md5("name"))
+    others = others.withColumn("other_id", F.md5("other"))
+    lengths = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(_INDEXED_LETTERS)))
+    postings = (
+        words(others, "other")
+        .withColumn("length", F.explode(lengths))
+        .select("scope", F.left("word", "length").alias("stem"), "other_id")
+    )
+    postings = materialize(postings.distinct())
+    rarest = (
+        words(names, "name")
+        .select("scope", "name_id", F.left("word", F.lit(_INDEXED_LETTERS)).alias("stem"))
+        .join(postings.groupBy("scope", "stem").count(), ["scope", "stem"], "left")
+        .groupBy("scope", "name_id")
+        .agg(F.min(F.struct("count", "stem"))["stem"].alias("stem"))
+    )
+    pairs = rarest.join(postings, ["scope", "stem"]).join(names, ["scope", "name_id"])
+    return pairs.join(others, ["scope", "other_id"]).select("scope", "name", "other")
+
+
 def _words(folded: Column) -> Column:
     """A folded name as words between single spaces, punctuation gone and contractions spelt out."""
     spelt_out = F.map_from_arrays(F.lit(list(CONTRACTIONS)), F.lit(list(CONTRACTIONS.values())))
@@ -94,74 +138,44 @@ def _with_words(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _begins_words(typed: Column, known: Column) -> Column:
-    """Whether each typed word begins a word of the known name, in the same order."""
-    pattern = F.regexp_replace(typed, r" ?(\S+)", "(?>.*? $1)")
-    matches = F.regexp_like(F.concat(F.lit(" "), known), F.concat(F.lit("^"), pattern))
-    # Longer text cannot match, and pasted junk must never be compiled as a pattern.
-    return F.when(F.length(typed) <= F.length(known), matches).otherwise(False)
+def _anywhere(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(F.lit(_ANYWHERE).alias("scope"), F.col(name).alias("name"))
 
 
-def _hits(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """Rows of a typed `name`, an official `other`, the kind of `match` and its `score`.
+def _as_hits(pairs: DataFrame, match: Column, score: Column) -> DataFrame:
+    return pairs.select("scope", "name", "other", match.alias("match"), score.alias("score"))
 
-    Most names are found as they are in their own province, and only the rest are searched for.
-    """
-    found = known.select(F.col("known_province").alias("province"), F.col("other").alias("name"))
-    missed = typed.join(found, ["province", "name"], "left_anti").select("name").dropna()
-    names, others = materialize(missed.distinct()), known.select("other").distinct()
-    exact = others.withColumns(
-        {"name": F.col("other"), "match": F.lit("exact"), "score": F.lit(1.0)}
-    )
-    inexact = _misspelt_hits(names, others).unionByName(_partial_hits(names, others))
-    return exact.unionByName(inexact)
-
-
-def _misspelt_hits(names: DataFrame, others: DataFrame) -> DataFrame:
-    pairs = similar_names(names.toDF("municipio"), others.toDF("municipio"))
-    distance = F.col("distance")
-    return pairs.where(distance.between(1, F.length("municipio") / MIN_LETTERS)).select(
-        F.col("municipio").alias("name"),
-        "other",
-        F.lit("misspelt").alias("match"),
-        (1 - distance / F.length("other")).alias("score"),
+
+def _same_words(names: DataFrame, others: DataFrame) -> DataFrame:
+    def with_sorted_words(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumn("words", F.sort_array(F.split(column, " ")))
+
+    pairs = with_sorted_words(names, "name").join(
+        with_sorted_words(others, "other"), ["scope", "words"]
     )
+    match = F.when(F.col("name") == F.col("other"), "exact").otherwise("reordered")
+    return _as_hits(pairs, match, F.lit(1.0))
 
 
-def _partial_hits(names: DataFrame, others: DataFrame) -> DataFrame:
-    """Each name is tried only against the official names that share its rarest word."""
+def _misspelt(names: DataFrame, others: DataFrame) -> DataFrame:
+    sides = (rows.toDF("scope", "municipio") for rows in (names, others))
+    pairs = similar_names(*sides, within=["scope"]).withColumnRenamed("municipio", "name")
+    # Two letters that changed places are one slip, though two edits.
+    is_swap = F.sort_array(F.split("name", "")) == F.sort_array(F.split("other", ""))
+    slips = F.when(is_swap, 1).otherwise(F.col("distance"))
+    return _as_hits(pairs, F.lit("misspelt"), 1 - slips / F.length("other"))
 
-    def long_words(rows: DataFrame, column: str) -> DataFrame:
-        # A word travels with a digest, since a copy of the name each would be quadratic in length.
-        word = F.explode(F.array_distinct(F.split(column, " ")))
-        words = rows.select(f"{column}_id", word.alias("word"))
-        return words.where(F.length("word") >= MIN_LETTERS)
 
-    names = names.withColumn("name_id", F.md5("name"))
-    others = others.withColumn("other_id", F.md5("other"))
-    lengths = F.sequence(F.lit(MIN_LETTERS), F.least(F.length("word"), F.lit(_INDEXED_LETTERS)))
-    postings = (
-        long_words(others, "other")
-        .withColumn("length", F.explode(lengths))
-        .select(F.left("word", "length").alias("stem"), "other_id")
-        .distinct()
-    )
-    rarest = (
-        long_words(names, "name")
-        .select("name_id", F.left("word", F.lit(_INDEXED_LETTERS)).alias("stem"))
-        .join(postings.groupBy("stem").count().hint("merge"), "stem", "left")
-        .groupBy("name_id")
-        .agg(F.min(F.struct("count", "stem"))["stem"].alias("stem"))
-    )
-    return (
-        rarest.join(postings.hint("merge"), "stem")
-        .join(names, "name_id")
-        .join(others, "other_id")
-        .where(_begins_words(F.col("name"), F.col("other")))
-        .select(
-            "name",
-            "other",
-            F.lit("partial").alias("match"),
-            (F.length("name") / F.length("other")).alias("score"),
-        )
-    )
+def _partial(names: DataFrame, others: DataFrame) -> DataFrame:
+    typed, known = (F.regexp_count(name, F.lit(r"(?<=\S)\S")) for name in ("name", "other"))
+    pairs = partial_candidates(names.where(typed > 0), others)
+    begun = pairs.where(_begins_words(F.col("name"), F.col("other")))
+    return _as_hits(begun, F.lit("partial"), F.try_divide(typed, known))
+
+
+def _begins_words(typed: Column, known: Column) -> Column:
+    """Whether each typed word begins a word of the known name, in the same order."""
+    pattern = F.regexp_replace(typed, r" ?(\S+)", "(?>.*? $1)")
+    matches = F.regexp_like(F.concat(F.lit(" "), known), F.concat(F.lit("^"), pattern))
+    # Longer text cannot match, and pasted junk must never be compiled as a pattern.
+    return F.when(F.length(typed) <= F.length(known), matches).otherwise(False)

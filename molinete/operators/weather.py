@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from molinete.functions.dates import parse_date
 from molinete.functions.numbers import nan_to_null
-from molinete.operators.joins import join_in_lanes
+from molinete.partitioning import spread
 from molinete.schemas import MEASURES, METRICS, PLACE, PLACE_DAY, POINT, WEATHER_BODY
 
+PLACES_PER_LANE = 16
+
 
 def daily_arrays(body: Column) -> Column:
     """The struct of parallel daily arrays in an answer's body."""
@@ -32,19 +34,28 @@ def readings(
     The arrays are cut to the shortest, so an absent one leaves no rows. Null elements stay. With
     `once_per_date`, only the first position of each real date is kept, which takes no shuffle.
     """
-    daily, position = F.col("daily"), F.col("position")
-    series = {measure: daily[METRICS[measure]] for measure in measures}
-    shortest = F.least(*map(array_length, [daily["time"], *series.values()]))
-    rows = (
-        answers.select(*keep, daily_arrays(F.col("body")).alias("daily"))
-        .withColumn("dates", F.transform(F.slice(daily["time"], 1, shortest), parse_date))
-        # A plain posexplode makes Spark add a size filter that parses every body several times.
-        .select("*", F.posexplode_outer("dates").alias("position", "fecha"))
-        .where(position.isNotNull())
-    )
+    return _unfold(_series(answers, keep, measures), keep, measures, once_per_date)
+
+
+def _series(answers: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each answer as `keep`, its `daily` arrays and the `dates` for which all have an element."""
+    daily = F.col("daily")
+    arrays = [daily["time"], *(daily[METRICS[measure]] for measure in measures)]
+    shortest = F.least(*map(array_length, arrays))
+    parsed = answers.select(*keep, daily_arrays(F.col("body")).alias("daily"))
+    return parsed.withColumn("dates", F.transform(F.slice(daily["time"], 1, shortest), parse_date))
+
+
+def _unfold(
+    series: DataFrame, keep: Sequence[str], measures: Sequence[str], once_per_date: bool
+) -> DataFrame:
+    position = F.col("position")
+    # A plain posexplode makes Spark add a size filter that parses every body several times.
+    rows = series.select("*", F.posexplode_outer("dates").alias("position", "fecha"))
+    rows = rows.where(position.isNotNull())
     if once_per_date:
         rows = rows.where(F.array_position("dates", F.col("fecha")) == position + 1)
-    values = [F.get(array, position).alias(measure) for measure, array in series.items()]
+    values = [F.get(F.col("daily")[METRICS[name]], position).alias(name) for name in measures]
     return rows.select(*keep, "position", "fecha", *values)
 
 
@@ -55,13 +66,31 @@ def first_readings(
     return readings(answers, keep, measures).where(F.col("position") == 0)
 
 
-def weather_at(places: DataFrame, point_readings: DataFrame) -> DataFrame:
-    """Every located place with each reading of its point. Places without one drop out.
+def weather_at(
+    places: DataFrame, answers: DataFrame, once_per_date: bool = False, first_only: bool = False
+) -> DataFrame:
+    """Every located place with the `readings` of its point, or only the first. Others drop out.
 
-    Very many places may share a point, that of their capital, so its readings are split in lanes.
+    A place is joined to one row of arrays, which becomes days only afterwards. Very many places may
+    share a point, that of their capital, so such a point gets a lane for every few of them.
     """
-    joined = join_in_lanes(point_readings, places, POINT)
-    return joined.select(*places.columns, "fecha", *MEASURES)
+    located = places.dropna(subset=POINT)
+    lanes = F.ceil(F.count("*") / PLACES_PER_LANE).cast("int").alias("lanes")
+    crowded = located.groupBy(*POINT).agg(lanes).where(F.col("lanes") > 1)
+    n_lanes = F.coalesce("lanes", F.lit(1))
+    # Spark would shuffle again for a key of doubles, and then merge the lanes as too small.
+    key = F.concat_ws(" ", *(F.col(axis) + 0.0 for axis in POINT), "lane")
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        laned = rows.join(crowded, POINT, "left").withColumn("lane", lane)
+        return spread(laned.select(*rows.columns, key.alias("lane")), "lane")
+
+    own_lane = F.pmod(F.hash(*places.columns), n_lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
+    series = _series(in_lanes(answers, every_lane), ["lane"], MEASURES)
+    joined = in_lanes(located, own_lane).join(series.hint("merge"), "lane")
+    days = _unfold(joined, places.columns, MEASURES, once_per_date)
+    return (days.where(F.col("position") == 0) if first_only else days).drop("position")
 
 
 def failed_requests(places: DataFrame, answers: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def enrich_single_day(
     live: LiveSources = NO_LIVE_SOURCES,
 ) -> JobResult:
     """One day's ridership, each row beside the weather of every place, with a summary of it."""
-    run = Run(Inputs(spark, input_dir, live), output_dir, str(run_date), job="single day", day=day)
+    inputs = Inputs(spark, input_dir, live)
+    run = Run(inputs, output_dir, "enrich_single_day", str(run_date), day=day)
     side_by_side(
         run,
         partial(stages.extract_ridership, year=day.year, day=day),
@@ -71,7 +72,7 @@ def enrich_first_day(
 ) -> JobResult:
     """The whole year with holiday names, its first day's rows beside every place's weather."""
     inputs = Inputs(spark, input_dir, live)
-    run = Run(inputs, output_dir, str(run_date), job="first day", year=year)
+    run = Run(inputs, output_dir, "enrich_first_day", str(run_date), year=year)
     side_by_side(run, partial(stages.extract_holidays, year=year), stages.extract_gazetteer)
     ridership = clean_ridership(inputs.published_ridership())
     stages.extract_all_centroids(run, ridership)

@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 from molinete.functions.dates import reads_as
 from molinete.operators.gazetteer import RECORD_COLUMNS, good_pages, municipalities
 from molinete.operators.holidays import holidays_in
+from molinete.operators.lookups import official_places
 from molinete.operators.paging import read_listings
+from molinete.operators.places import folded_places
 from molinete.operators.ridership import clean_ridership, on_day
 from molinete.operators.weather import clean_weather
-from molinete.schemas import RIDERSHIP_RAW
+from molinete.schemas import RIDERSHIP_RAW, TEMPERATURES
+from molinete.sources.answers import Service
 from molinete.sources.csv_files import read_csv_by_name, read_header
 from molinete.sources.listing_service import LiveListings
+from molinete.sources.place_service import LivePlaces, RecordedPlaces, answered_places
 from molinete.sources.scratch import materialize
 from molinete.sources.tables import read_table, read_table_as_stored
-from molinete.sources.weather_service import (
-    LiveWeather,
-    RecordedWeather,
-    StoredWeather,
-    WeatherService,
-)
+from molinete.sources.weather_service import LiveWeather, RecordedWeather, StoredWeather
 from molinete.sources.web import Endpoint, fetch
 
+# The seconds for which a lookup waits for its place, and for its weather.
+PLACE_TIMEOUT = 20.0
+TEMPERATURE_TIMEOUT = 40.0
+
 
 class SourceError(RuntimeError):
     """A source that the job cannot do without has failed."""
@@ -34,13 +37,11 @@ class SourceError(RuntimeError):
 class LiveSources:
     """Sources to use instead of the input folder's tables. Each is optional.
 
-    `ridership_csv` is the published file, or a folder of them. With `split_csv` a large file is
-    read by many tasks, which is right only if no field holds a line break. The holiday URL takes
-    the year as `{anio}`.
+    `ridership_csv` is the published file, or a folder of them. The holiday URL takes the year as
+    `{anio}`. The gazetteer is paged through by the jobs, and asked name by name for lookups.
     """
 
     ridership_csv: str | None = None
-    split_csv: bool = False
     holidays: Endpoint | None = None
     gazetteer: Endpoint | None = None
     weather: Endpoint | None = None
@@ -87,7 +88,7 @@ class Inputs:
             return read_table_as_stored(self.spark, self.data_dir, "ridership_raw")
         header = {name.lower() for name in read_header(self.spark, path)}
         absent = [name for name in RIDERSHIP_RAW.names if name not in header]
-        options = {"null_tokens": True, "multiLine": not self.live.split_csv}
+        options = {"null_tokens": True, "large_files": True}
         return read_csv_by_name(self.spark, path, RIDERSHIP_RAW, absent, **options).drop(*absent)
 
     def holiday_response(self, year: int) -> DataFrame:
@@ -106,8 +107,27 @@ class Inputs:
             raise SourceError(f"the gazetteer failed at offset {aborted.failed_offset}")
         return listing.records.select(*RECORD_COLUMNS.values())
 
-    def weather_service(self, store: str) -> WeatherService:
+    def weather_service(self, store: str) -> Service:
         """The weather service, behind a store of its answers in the given folder."""
         if self.live.weather is None:
             return StoredWeather(RecordedWeather(self.table("weather_responses")), store)
         return StoredWeather(LiveWeather(self.live.weather), store, self.live.weather_instalments)
+
+    def place_service(self) -> Service:
+        """The service that gives one hit for a folded place."""
+        if self.live.gazetteer is None:
+            return RecordedPlaces(official_places(self.gazetteer()))
+        return LivePlaces(self.live.gazetteer.with_default_timeout(PLACE_TIMEOUT))
+
+    def temperature_service(self) -> Service:
+        """The service that gives the two temperatures of a day."""
+        if self.live.weather is None:
+            return RecordedWeather(self.table("weather_responses"))
+        endpoint = self.live.weather.with_default_timeout(TEMPERATURE_TIMEOUT)
+        return LiveWeather(endpoint, TEMPERATURES)
+
+    def official_places_for(self, lookups: DataFrame) -> DataFrame:
+        """The `official_places` for some lookups. A live gazetteer is asked once per place."""
+        if self.live.gazetteer is None:
+            return official_places(self.gazetteer())
+        return answered_places(materialize(self.place_service().answer(folded_places(lookups))))

@@ -35,7 +35,7 @@ def land_and_clean(
 
     With `strict`, a holiday response that failed stops the job before any ridership is landed.
     """
-    run = Run(Inputs(spark, input_dir, live), output_dir, str(run_date), job="intake", year=year)
+    run = Run(Inputs(spark, input_dir, live), output_dir, "intake", str(run_date), year=year)
     holidays = landing.read_landed_holidays(spark, stages.land_holidays(run, year, strict))
     run.note("holiday_columns", holidays.columns)
     folder = stages.land_ridership(run, year)

@@ -1,23 +1,26 @@
 """The folders and the progress of one run of a job.
 
-    <output>/landing/                the sources as received, shared by all runs
-    <output>/runs/run_tag=<tag>/     the run's extracts, incident logs and record
-    <output>/final/run_tag=<tag>/    the run's result
+    <output>/landing/                      the sources as received, shared by all jobs and runs
+    <output>/runs/<job>/run_tag=<tag>/     the run's extracts, incident logs and record
+    <output>/final/<job>/run_tag=<tag>/    the run's result
 """
 
 import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from molinete.operators.joins import flat_bytes
 from molinete.plans.inputs import Inputs
 from molinete.sources import files
-from molinete.sources.csv_files import read_csv, tag_folder, write_extract, write_tagged
+from molinete.sources.csv_files import read_csv, tag_folder, write_csv, write_tagged
 from molinete.sources.reports import log_incidents
 
 log = logging.getLogger(__name__)
@@ -44,13 +47,16 @@ class Run:
     and keeps its finished extracts. Otherwise every extract is made anew.
     """
 
-    def __init__(self, inputs: Inputs, output_dir: str, tag: str, **settings: object) -> None:
+    def __init__(
+        self, inputs: Inputs, output_dir: str, job: str, tag: str, **settings: object
+    ) -> None:
         self.inputs = inputs
         self.spark = inputs.spark
         self.report: dict[str, object] = {}
         self._output_dir = output_dir
-        self._tag = tag
-        self._folder = tag_folder(f"{output_dir}/runs", tag)
+        self._job, self._tag = job, tag
+        self._folder = tag_folder(f"{output_dir}/runs/{job}", tag)
+        self._stages: dict[str, dict] = {}
         self._settings = {name: str(value) for name, value in settings.items()}
         self._settings["input"] = inputs.data_dir
 
@@ -63,22 +69,28 @@ class Run:
         """The folder of a landing."""
         return f"{self._output_dir}/landing/{name}"
 
-    def extract(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Write an extract as headed CSV, unless this run has already, and return it."""
-        record = f"{name}/{_STAGE_RECORD}"
-        if self._read_record(record).get("attempt") == self._attempt:
+    def extract(self, name: str, build: Callable[[], DataFrame], csv: bool = False) -> DataFrame:
+        """Write an extract as Parquet or headed CSV, unless this run has already, and return it."""
+        record = self._read_record(f"{name}/{_STAGE_RECORD}")
+        kept = record.get("attempt") == self._attempt
+        if kept:
             log.info("Keeping the finished extract %s", name)
-            return self.read(name)
-        written = write_extract(build(), f"{self._folder}/{name}")
-        self._write_record(record, schema=written.schema.jsonValue())
-        return written
+        else:
+            record = self._write_extract(name, build, csv)
+        self._stages[name] = {"rows": record["rows"], "seconds": record["seconds"], "kept": kept}
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """The last finished extract of that name under this tag, typed as it was written."""
-        record = self._read_record(f"{name}/{_STAGE_RECORD}")
-        if not record:
-            raise MissingExtractError(f"there is no finished extract {name!r} in {self._folder}")
-        return read_csv(self.spark, f"{self._folder}/{name}", StructType.fromJson(record["schema"]))
+        record, folder = self._finished(name), f"{self._folder}/{name}"
+        schema = StructType.fromJson(record["schema"])
+        if record["csv"]:
+            return read_csv(self.spark, folder, schema)
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def size(self, name: str) -> int:
+        """The `flat_bytes` of a finished extract, as measured while it was written."""
+        return self._finished(name)["bytes"]
 
     def note(self, name: str, finding: object) -> None:
         """Log a small finding and add it to the report."""
@@ -95,18 +107,37 @@ class Run:
         self.report[name] = log_incidents(rows, f"{self._folder}/incidents/{name}")
 
     def publish(self, rows: DataFrame) -> DataFrame:
-        """Replace this tag's result, and return it as read back."""
-        return write_tagged(rows, f"{self._output_dir}/final", self._tag)
+        """Replace this job's result under this tag, and return it as read back."""
+        return write_tagged(rows, _result_folder(self._output_dir, self._job), self._tag)
 
     def finish(self, rows: DataFrame) -> JobResult:
-        """Record that the run is complete, together with its report."""
+        """Record that the run is complete, together with its report and the log of its stages."""
         self._write_run_record(finished=True)
         return JobResult(rows, self.report)
 
+    def _write_extract(self, name: str, build: Callable[[], DataFrame], csv: bool) -> dict:
+        started, folder, seen = time.monotonic(), f"{self._folder}/{name}", Observation()
+        rows = build()
+        measured = rows.observe(seen, F.count("*").alias("rows"), flat_bytes(rows).alias("bytes"))
+        if csv:
+            write_csv(measured, folder)
+        else:
+            measured.write.mode("overwrite").parquet(folder)
+        seconds = round(time.monotonic() - started, 1)
+        log.info("Wrote %d rows to %s in %s s", seen.get["rows"], folder, seconds)
+        record = {"schema": rows.schema.jsonValue(), "csv": csv, "seconds": seconds, **seen.get}
+        self._write_record(f"{name}/{_STAGE_RECORD}", **record)
+        return record
+
+    def _finished(self, name: str) -> dict:
+        record = self._read_record(f"{name}/{_STAGE_RECORD}")
+        if not record:
+            raise MissingExtractError(f"there is no finished extract {name!r} in {self._folder}")
+        return record
+
     def _write_run_record(self, finished: bool) -> None:
-        self._write_record(
-            _RUN_RECORD, settings=self._settings, finished=finished, report=self.report
-        )
+        outcome = {"finished": finished, "stages": self._stages, "report": self.report}
+        self._write_record(_RUN_RECORD, settings=self._settings, **outcome)
 
     def _write_record(self, path: str, **fields: object) -> None:
         record = {"attempt": self._attempt, **fields}
@@ -116,6 +147,17 @@ class Run:
         return files.read_record(self.spark, f"{self._folder}/{path}")
 
 
+def read_published(
+    spark: SparkSession, output_dir: str, job: str, tag: str, schema: StructType
+) -> DataFrame:
+    """The result that a job has published under a tag, as it stands now."""
+    return read_csv(spark, tag_folder(_result_folder(output_dir, job), tag), schema)
+
+
+def _result_folder(output_dir: str, job: str) -> str:
+    return f"{output_dir}/final/{job}"
+
+
 def side_by_side(run: Run, *stages: Callable[[Run], object]) -> list:
     """Run independent stages at the same time and return their results in order."""
     in_same_job_group = [inheritable_thread_target(run.spark)(stage) for stage in stages]

@@ -16,7 +16,7 @@ from molinete.operators.holidays import clean_holidays, failed_years
 from molinete.operators.places import count_by_place, normalize_places, spelled_places
 from molinete.operators.profile import first_places
 from molinete.operators.ridership import clean_ridership, on_day
-from molinete.operators.weather import failed_requests, first_readings, readings, weather_at
+from molinete.operators.weather import failed_requests, weather_at
 from molinete.plans.inputs import SourceError
 from molinete.plans.run import Run
 from molinete.schemas import PLACE, UNUSED_COLUMNS
@@ -49,7 +49,8 @@ def land_holidays(run: Run, year: int, strict: bool = False) -> str:
         return response
 
     folder = run.landing(f"holidays_{year}")
-    run.note("holiday_landing_reused", landing.land_holidays(run.spark, checked_response, folder))
+    reused = landing.land_holidays(run.spark, checked_response, folder, year)
+    run.note("holiday_landing_reused", reused)
     return folder
 
 
@@ -142,25 +143,26 @@ def weather_extract_name(period: Period) -> str:
     return f"weather_{period.end.year}"
 
 
-def extract_weather(run: Run, period: Period, once_per_date: bool = True) -> DataFrame:
+def extract_weather(
+    run: Run, period: Period, once_per_date: bool = True, csv: bool = False
+) -> DataFrame:
     """The daily weather of all located places over a period."""
 
     def build() -> DataFrame:
         places = run.read("places")
-        answers = fetch_weather(run, places, period)
-        return weather_at(places, readings(answers, once_per_date=once_per_date))
+        return weather_at(places, fetch_weather(run, places, period), once_per_date)
 
-    return run.extract(weather_extract_name(period), build)
+    return run.extract(weather_extract_name(period), build, csv)
 
 
-def extract_day_weather(run: Run, period: Period) -> DataFrame:
+def extract_day_weather(run: Run, period: Period, csv: bool = False) -> DataFrame:
     """One row per located place: the weather of the period's first day."""
 
     def build() -> DataFrame:
         places = run.read("places")
-        return weather_at(places, first_readings(fetch_weather(run, places, period)))
+        return weather_at(places, fetch_weather(run, places, period), first_only=True)
 
-    return run.extract(f"weather_{period.start}", build)
+    return run.extract(f"weather_{period.start}", build, csv)
 
 
 def publish_enriched(
@@ -174,8 +176,8 @@ def publish_enriched(
     Weather from `extract_weather` is spelled like the ridership, so it needs no name `rule`. The
     matches are counted while the result is written, and reported.
     """
-    seen = Observation()
-    joined = attach_weather(run.read("ridership"), run.read(weather_extract), rule, place_counts)
+    seen, weather, n_bytes = Observation(), run.read(weather_extract), run.size(weather_extract)
+    joined = attach_weather(run.read("ridership"), weather, rule, place_counts, n_bytes)
     counted = joined.observe(seen, F.count_if("has_weather").alias("matches")).drop("has_weather")
     published = run.publish(attach_holidays(counted, run.read("holidays")))
     run.note("weather_matches", seen.get["matches"])

@@ -12,7 +12,7 @@ from molinete.operators.ridership import clean_ridership, empty_to_null
 from molinete.plans import stages
 from molinete.plans.inputs import NO_LIVE_SOURCES, Inputs, LiveSources
 from molinete.plans.run import JobResult, Run, side_by_side
-from molinete.schemas import FALLBACK_NAMES
+from molinete.schemas import FALLBACK_NAMES, PUBLISHED_YEAR
 from molinete.sources.weather_service import DEFAULT_TIME_ZONE, Period
 
 
@@ -23,11 +23,15 @@ def enrich_year(
     run_date: date,
     year: int,
     live: LiveSources = NO_LIVE_SOURCES,
+    period: Period | None = None,
 ) -> JobResult:
-    """Land, clean, geocode, fetch a year of weather, join, and publish under the run date."""
-    period = Period.year(year)
-    run = Run(Inputs(spark, input_dir, live), output_dir, str(run_date), job="year", period=period)
-    return _enrich(run, period, stages.extract_places)
+    """Land, clean, geocode, fetch a year of weather, join, and publish under the run date.
+
+    A `period` changes the days and the time zone of the weather, and nothing else.
+    """
+    period, inputs = period or Period.year(year), Inputs(spark, input_dir, live)
+    run = Run(inputs, output_dir, "enrich_year", str(run_date), year=year, period=period)
+    return _enrich(run, year, period, stages.extract_places)
 
 
 def enrich_year_with_fallback(
@@ -38,13 +42,15 @@ def enrich_year_with_fallback(
     year: int,
     names: Sequence[str] | None = None,
     live: LiveSources = NO_LIVE_SOURCES,
+    period: Period | None = None,
 ) -> JobResult:
     """`enrich_year`, giving the municipalities in `names` their provincial capital's weather.
 
     Without `names`, the list is the input folder's `fallback_names` table.
     """
-    period, inputs = Period.year(year), Inputs(spark, input_dir, live)
-    run = Run(inputs, output_dir, str(run_date), job="fallback", period=period, names=names)
+    period, inputs = period or Period.year(year), Inputs(spark, input_dir, live)
+    settings = {"year": year, "period": period, "names": names}
+    run = Run(inputs, output_dir, "enrich_year_with_fallback", str(run_date), **settings)
     if names is None:
         listed = inputs.table("fallback_names")
     else:
@@ -55,7 +61,7 @@ def enrich_year_with_fallback(
         stages.extract_capitals(run)
 
     extract_places = partial(stages.extract_places_with_fallback, names=listed)
-    return _enrich(run, period, extract_places, extract_gazetteer_and_capitals)
+    return _enrich(run, year, period, extract_places, extract_gazetteer_and_capitals)
 
 
 def enrich_date_range(
@@ -67,16 +73,17 @@ def enrich_date_range(
     end: date,
     tz: str = DEFAULT_TIME_ZONE,
     live: LiveSources = NO_LIVE_SOURCES,
+    year: int = PUBLISHED_YEAR,
 ) -> JobResult:
     """All ridership, with weather only from `start` to `end`, published under a tag.
 
-    Names are matched by the Spanish accent rule, and the published columns that the result does
-    not use may be missing.
+    Ridership and holidays are those of `year`, whatever the range. Names are matched by the Spanish
+    accent rule, and the published columns that the result does not use may be missing.
     """
-    period = Period(start, end, tz)
-    run = Run(Inputs(spark, input_dir, live), output_dir, tag, job="date range", period=period)
+    period, inputs = Period(start, end, tz), Inputs(spark, input_dir, live)
+    run = Run(inputs, output_dir, "enrich_date_range", tag, year=year, period=period)
     extract_places = partial(stages.extract_places, rule=spanish_key)
-    return _enrich(run, period, extract_places, excuse_unused=True)
+    return _enrich(run, year, period, extract_places, excuse_unused=True)
 
 
 def enrich_from_stored_weather(
@@ -87,25 +94,30 @@ def enrich_from_stored_weather(
     The weather is taken as it is, so a place and date that it repeats multiplies the ridership.
     """
     inputs = Inputs(spark, input_dir)
-    run = Run(inputs, output_dir, str(run_date), job="stored weather", year=year)
-    extracts = {
-        "ridership": lambda: empty_to_null(clean_ridership(inputs.published_ridership())),
-        "weather": inputs.stored_weather,
-        "holidays": lambda: inputs.holidays(year),
-    }
-    side_by_side(run, *(partial(Run.extract, name=name, build=extracts[name]) for name in extracts))
-    rule, place_counts = register_sql_key(spark), count_by_place(inputs.ridership())
-    return run.finish(stages.publish_enriched(run, "weather", rule, place_counts))
+    run = Run(inputs, output_dir, "enrich_ridership", str(run_date), year=year)
+
+    def ridership() -> DataFrame:
+        return empty_to_null(clean_ridership(inputs.published_ridership()))
+
+    places, *_ = side_by_side(
+        run,
+        partial(Run.extract, name="places", build=lambda: count_by_place(ridership())),
+        partial(Run.extract, name="ridership", build=ridership, csv=True),
+        partial(Run.extract, name="weather", build=inputs.stored_weather, csv=True),
+        partial(Run.extract, name="holidays", build=lambda: inputs.holidays(year), csv=True),
+    )
+    return run.finish(stages.publish_enriched(run, "weather", register_sql_key(spark), places))
 
 
 def _enrich(
     run: Run,
+    year: int,
     period: Period,
     extract_places: Callable[[Run], DataFrame],
     extract_gazetteer: Callable[[Run], object] = stages.extract_gazetteer,
     excuse_unused: bool = False,
 ) -> JobResult:
-    year, weather = period.end.year, stages.weather_extract_name(period)
+    weather = stages.weather_extract_name(period)
     side_by_side(
         run,
         partial(stages.extract_ridership, year=year, excuse_unused=excuse_unused),

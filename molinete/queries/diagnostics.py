@@ -1,17 +1,22 @@
 """Profiles of the inputs, and checks on how well they join."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from molinete.functions import text
 from molinete.operators import coverage, profile
 from molinete.operators.enrichment import attach_daily_weather
+from molinete.operators.geocoding import folded_points
+from molinete.operators.places import folded_places
+from molinete.operators.problem_places import days_by_place, explain_missing_weather
 from molinete.operators.totals import daily_weather
 from molinete.plans.inputs import Inputs
-from molinete.queries.defaults import YEAR
-from molinete.schemas import MEASURES
+from molinete.queries.defaults import WHOLE_YEAR, YEAR
+from molinete.schemas import MEASURES, PLACE, POINT
 from molinete.sources.reports import write_report
-from molinete.sources.scratch import scratch_folder
+from molinete.sources.scratch import materialize, scratch_folder
 from molinete.sources.tables import read_table, read_table_as_stored
+from molinete.sources.weather_service import Period, RecordedWeather
 
 _DATE_COLUMNS = {
     "ridership_raw": "dia_transporte",
@@ -110,3 +115,20 @@ def weather_backfill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What finally came back for every weather request, to decide what to retry."""
     return coverage.request_outcomes(read_table(spark, data_dir, "weather_responses"))
+
+
+def find_problem_places(
+    spark: SparkSession, data_dir: str, *, period: Period = WHOLE_YEAR
+) -> DataFrame:
+    """The places whose ridership gets no weather, why not, and whether their capital's would do."""
+    data = Inputs(spark, data_dir)
+    gazetteer = materialize(data.gazetteer())
+    points = folded_points(gazetteer)
+    ridership = data.ridership().where(F.col("fecha").between(period.start, period.end))
+    places = materialize(days_by_place(ridership).join(points, PLACE, "left"))
+    located = folded_places(data.table("capitals")).join(points, PLACE).groupBy("provincia")
+    capitals = located.agg(F.min(F.struct(*POINT)).alias("point")).select("provincia", "point.*")
+    requests = period.requests(places.unionByName(capitals, allowMissingColumns=True))
+    answers = materialize(RecordedWeather(data.table("weather_responses")).answer(requests))
+    listed = data.table("fallback_names")
+    return explain_missing_weather(places, capitals, answers, gazetteer, listed)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from molinete.functions.text import NameRule, sql_key
 from molinete.operators.enrichment import attach_weather
-from molinete.plans import daily, yearly
+from molinete.plans import daily, delivery, yearly
 from molinete.plans.inputs import Inputs
 from molinete.queries.defaults import DAY, FEBRUARY, YEAR
 from molinete.sources.scratch import scratch_folder
@@ -37,13 +37,17 @@ def enrich_year_with_fallback(
 
 
 def enrich_date_range(
-    spark: SparkSession, data_dir: str, *, period: Period = FEBRUARY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = FEBRUARY,
+    year: int = YEAR,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """All ridership with weather for one range of dates, matched by the Spanish accent rule."""
     output_dir = output_dir or scratch_folder(spark)
-    tag = f"{period.start}_{period.end}"
-    job = yearly.enrich_date_range
-    return job(spark, data_dir, output_dir, tag, period.start, period.end, period.tz).rows
+    days = f"{period.start}_{period.end}", period.start, period.end, period.tz
+    return yearly.enrich_date_range(spark, data_dir, output_dir, *days, year=year).rows
 
 
 def enrich_ridership(
@@ -77,6 +81,14 @@ def enrich_first_day(
     return daily.enrich_first_day(spark, data_dir, output_dir, date.today(), year).rows
 
 
+def publish_all_datasets(
+    spark: SparkSession, data_dir: str, *, day: date = DAY, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the yearly, fallback and one-day datasets side by side, and total them."""
+    output_dir = output_dir or scratch_folder(spark)
+    return delivery.publish_all(spark, data_dir, output_dir, date.today(), day).rows
+
+
 def weather_inner_join(
     spark: SparkSession, data_dir: str, *, rule: NameRule = sql_key
 ) -> DataFrame:

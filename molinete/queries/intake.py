@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from molinete.operators import deliveries, holidays, ridership
 from molinete.operators.profile import profile_columns
+from molinete.operators.reconciliation import reconcile
 from molinete.plans import intake
 from molinete.plans.inputs import Inputs
 from molinete.queries.defaults import DAY, YEAR
@@ -115,3 +116,9 @@ def infer_csv_types(
     """The type of each column of each delivered file, to expose drift between deliveries."""
     files = read_table(spark, data_dir, "ridership_files")
     return deliveries.infer_column_types(files, sample_ratio)
+
+
+def reconcile_operator_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which counts in the operators' own files were published alike, differently or not at all."""
+    data = Inputs(spark, data_dir)
+    return reconcile(data.table("ridership_files"), data.ridership())

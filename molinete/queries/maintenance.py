@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from molinete.operators import revisions
 from molinete.operators.geocoding import folded_points
 from molinete.operators.totals import daily_weather
-from molinete.operators.weather import readings, weather_at, weather_errors
+from molinete.operators.weather import weather_at, weather_errors
 from molinete.plans.inputs import Inputs
 from molinete.plans.maintenance import EnrichedTable, RidershipTable, WeatherTable
 from molinete.queries.defaults import WHOLE_YEAR, YEAR
@@ -89,4 +89,4 @@ def provisional_weather_error(
 def _fetched_weather(data: Inputs, period: Period) -> DataFrame:
     places = materialize(folded_points(data.gazetteer()))
     answers = RecordedWeather(data.table("weather_responses")).answer(period.requests(places))
-    return weather_at(places, readings(answers, once_per_date=True))
+    return weather_at(places, answers, once_per_date=True)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.functions import text
+from molinete.functions.phonetics import spanish_sound
 from molinete.operators import gazetteer, geocoding, lookups, places, spelling
 from molinete.operators.nearest import nearest_points
 from molinete.operators.paging import read_listings
 from molinete.operators.search import search_places
-from molinete.plans.inputs import Inputs
+from molinete.plans.inputs import NO_LIVE_SOURCES, Inputs, LiveSources
 from molinete.schemas import GAZETTEER_RECORD, PLACE, POINT
 from molinete.sources.csv_files import write_extract
 from molinete.sources.json_files import read_json_lines, write_json_lines
@@ -65,9 +66,12 @@ def distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def places_by_python_rule(
-    spark: SparkSession, data_dir: str, *, normalize: Callable[[str], str] = str.lower
+    spark: SparkSession, data_dir: str, *, normalize: Callable[[str], str] = spanish_sound
 ) -> DataFrame:
-    """Try out a name rule written in Python: which of the ridership's spellings it would merge."""
+    """The ridership's spellings that a Python rule would merge: by default, those alike in sound.
+
+    The rule sees each distinct place once, not every row.
+    """
     raw = read_table(spark, data_dir, "ridership_raw")
     return places.count_spellings(raw, text.python_rule(normalize))
 
@@ -134,11 +138,13 @@ def geocode_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lookup_place(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def lookup_place(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, live: LiveSources = NO_LIVE_SOURCES
+) -> DataFrame:
     """The official municipality, id and coordinates behind each typed place name."""
-    data = Inputs(spark, data_dir)
-    official = lookups.official_places(data.gazetteer())
-    resolved = lookups.resolve_places(data.table("weather_lookups"), official, strict)
+    data = Inputs(spark, data_dir, live)
+    questions = data.table("weather_lookups")
+    resolved = lookups.resolve_places(questions, data.official_places_for(questions), strict)
     return resolved.select("lookup_id", *lookups.OFFICIAL_COLUMNS, "error")
 
 
@@ -148,6 +154,13 @@ def lookup_place_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_places(data.table("weather_lookups"), lookups.official_places(data.gazetteer()))
 
 
+def resolve_place_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipality that each entry of the search box most likely means."""
+    data = Inputs(spark, data_dir)
+    official = lookups.official_places(data.gazetteer())
+    return search_places(data.table("place_searches"), official, key="search_id")
+
+
 def suggest_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official municipality that each misspelt ridership place probably stands for."""
     data = Inputs(spark, data_dir)

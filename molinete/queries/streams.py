@@ -13,7 +13,7 @@ from molinete.sources.landing import land_deliveries, watch_deliveries
 from molinete.sources.scratch import scratch_folder
 from molinete.sources.tables import read_table
 from molinete.streaming import ridership, weather
-from molinete.streaming.replay import files_per_batch, replay_table
+from molinete.streaming.replay import replay_table
 
 
 def stream_enrich_ridership(
@@ -49,10 +49,9 @@ def stream_ridership_files(
 ) -> DataFrame:
     """Monthly totals by province of the CSV files delivered to a watched folder."""
     output_dir = output_dir or scratch_folder(spark)
-    files, inbox = read_table(spark, data_dir, "ridership_files"), f"{output_dir}/inbox"
-    land_deliveries(files, inbox)
-    deliveries = watch_deliveries(spark, inbox, files_per_batch(files.count()))
-    return ridership.delivered_totals(deliveries, output_dir).catch_up()
+    inbox = f"{output_dir}/inbox"
+    land_deliveries(read_table(spark, data_dir, "ridership_files"), inbox)
+    return ridership.delivered_totals(watch_deliveries(spark, inbox), output_dir).catch_up()
 
 
 def stream_geocode_new_places(

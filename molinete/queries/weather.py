@@ -9,15 +9,17 @@ from molinete.operators import lookups
 from molinete.operators.geocoding import geocode, locate, locate_with_fallback
 from molinete.operators.places import normalize_places, spelled_places
 from molinete.operators.totals import daily_weather
-from molinete.operators.weather import interpolate_gaps, readings, weather_at
+from molinete.operators.weather import interpolate_gaps, weather_at
 from molinete.plans import stages
-from molinete.plans.inputs import Inputs
+from molinete.plans.inputs import NO_LIVE_SOURCES, Inputs, LiveSources
+from molinete.plans.questions import serve_lookups
 from molinete.plans.run import Run
 from molinete.queries.defaults import DAY, FEBRUARY, WHOLE_YEAR
 from molinete.schemas import POINT, TEMPERATURES, WEATHER
+from molinete.sources.answers import Service
 from molinete.sources.monthly import read_date_range, write_by_month
 from molinete.sources.scratch import materialize, scratch_folder
-from molinete.sources.weather_service import Period, RecordedWeather, StoredWeather, WeatherService
+from molinete.sources.weather_service import Period, RecordedWeather, StoredWeather
 
 
 def fetch_weather_responses(
@@ -25,7 +27,7 @@ def fetch_weather_responses(
     data_dir: str,
     *,
     period: Period = WHOLE_YEAR,
-    service: WeatherService | None = None,
+    service: Service | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Request and store the weather of every geocoded point, keeping failures as rows."""
@@ -44,13 +46,14 @@ def weather_range(
     data_dir: str,
     *,
     period: Period = WHOLE_YEAR,
+    live: LiveSources = NO_LIVE_SOURCES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the daily weather of all geocoded places over a period."""
-    data = Inputs(spark, data_dir)
-    run = Run(data, output_dir or scratch_folder(spark), "weather_range", period=period)
+    data = Inputs(spark, data_dir, live)
+    run = Run(data, output_dir or scratch_folder(spark), "weather_range", "latest", period=period)
     run.extract("places", lambda: geocode(spelled_places(data.ridership()), data.gazetteer()))
-    return run.finish(stages.extract_weather(run, period, once_per_date=False)).rows
+    return run.finish(stages.extract_weather(run, period, once_per_date=False, csv=True)).rows
 
 
 def weather_day(
@@ -58,10 +61,10 @@ def weather_day(
 ) -> DataFrame:
     """Write one row of weather for each place that has ridership on a day."""
     data = Inputs(spark, data_dir)
-    run = Run(data, output_dir or scratch_folder(spark), "weather_day", day=day)
+    run = Run(data, output_dir or scratch_folder(spark), "weather_day", "latest", day=day)
     places = spelled_places(data.ridership(day))
     run.extract("places", lambda: normalize_places(geocode(places, data.gazetteer())))
-    return run.finish(stages.extract_day_weather(run, Period.day(day))).rows
+    return run.finish(stages.extract_day_weather(run, Period.day(day), csv=True)).rows
 
 
 def weather_with_fallback(
@@ -74,21 +77,32 @@ def weather_with_fallback(
     located = locate_with_fallback(spelled_places(data.ridership()), official, capitals)
     places = materialize(normalize_places(located).distinct())
     answers = RecordedWeather(data.table("weather_responses")).answer(period.requests(places))
-    return weather_at(places, readings(answers)).select(*WEATHER.names, "coord_source")
+    return weather_at(places, answers).select(*WEATHER.names, "coord_source")
 
 
 def point_weather(
     spark: SparkSession,
     data_dir: str,
     *,
-    service: WeatherService | None = None,
+    service: Service | None = None,
     strict: bool = False,
+    live: LiveSources = NO_LIVE_SOURCES,
 ) -> DataFrame:
     """Answer each question about a place and day with its temperatures, or say why not."""
-    data = Inputs(spark, data_dir)
-    service = service or RecordedWeather(data.table("weather_responses"))
-    official = lookups.official_places(data.gazetteer())
-    return lookups.point_weather(data.table("weather_lookups"), official, service, strict)
+    data = Inputs(spark, data_dir, live)
+    questions, service = data.table("weather_lookups"), service or data.temperature_service()
+    return lookups.point_weather(questions, data.official_places_for(questions), service, strict)
+
+
+def fetch_lookup_responses(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    live: LiveSources = NO_LIVE_SOURCES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Make each distinct place and weather request of the questions once, and write the answers."""
+    return serve_lookups(Inputs(spark, data_dir, live), output_dir or scratch_folder(spark))
 
 
 def store_and_slice_weather(

@@ -14,6 +14,9 @@ DOUBLE = T.DoubleType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 
+# The year of the ridership, unless a job is told another.
+PUBLISHED_YEAR = 2024
+
 PLACE = ["provincia", "municipio"]
 PLACE_KEY = ["prov_key", "muni_key"]
 PLACE_DAY = [*PLACE, "fecha"]
@@ -105,6 +108,7 @@ POINT_READINGS = struct(
 WEATHER_LOOKUPS = struct(
     lookup_id=LONG, requested_at=TIMESTAMP, provincia=TEXT, municipio=TEXT, fecha=TEXT, tz=TEXT
 )
+PLACE_SEARCHES = struct(struct(search_id=LONG, requested_at=TIMESTAMP), PLACES)
 REQUEST = WEATHER_REQUEST.fieldNames()
 
 HOLIDAY_RESPONSES = struct(anio=LONG, http_status=INT, body=TEXT)
@@ -124,6 +128,7 @@ INPUT_TABLES = {
     "weather_responses": WEATHER_RESPONSES,
     "weather_stored": WEATHER_STORED,
     "weather_lookups": WEATHER_LOOKUPS,
+    "place_searches": PLACE_SEARCHES,
     "holiday_responses": HOLIDAY_RESPONSES,
     "capitals": PLACES,
     "fallback_names": FALLBACK_NAMES,

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from molinete.functions.csv_text import token_to_null
 from molinete.schemas import TEXT, require_columns, struct
 from molinete.sources import files
+from molinete.sources.csv_records import read_records, spans_lines
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +19,8 @@ _ROWS_PER_FILE = (125_000, 1_000_000)
 _ROWS_PER_FILE_AND_CORE = 10_000
 
 # There is no second escape character. Left unset it would be NUL, so a non-character is named.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": "\ufffe"}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\ufffe"}
+_DIALECT = {"header": True, **_QUOTING}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "lineSep": "\n",
@@ -56,10 +58,11 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def write_extract(rows: DataFrame, folder: str) -> DataFrame:
-    """Write the rows, log how many there were and return them as read back."""
+    """Write the rows, report their number in the log and in `_REPORT`, and read them back."""
     seen = Observation()
     write_csv(rows.observe(seen, F.count("*").alias("rows")), folder)
     log.info("Wrote %d rows to %s", seen.get["rows"], folder)
+    files.write_record(rows.sparkSession, f"{folder}/_REPORT", seen.get)
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
@@ -74,18 +77,24 @@ def read_csv_by_name(
     schema: StructType,
     optional: Sequence[str] = (),
     null_tokens: bool = False,
+    large_files: bool = False,
     **options: str | bool,
 ) -> DataFrame:
     """Read the schema's columns from CSV, wherever and in whatever case the header names them.
 
     Other columns are ignored. A missing one raises unless it is `optional`, and then reads as null.
-    With `null_tokens`, fields such as NA and NULL are null too. `options` go to Spark's reader:
-    `multiLine=False` lets a large file without line breaks in its fields be split between tasks.
+    With `null_tokens`, fields such as NA and NULL are null too. Each file is read by one task,
+    unless `large_files` is set, which costs an extra scan. `options` go to Spark's reader.
     """
     header = read_header(spark, path)
     require_columns(header, [name for name in schema.names if name not in optional], path)
     as_text = struct(**dict.fromkeys(header, TEXT))
-    rows = spark.read.schema(as_text).options(**{**_READ_OPTIONS, **options}).csv(path)
+    reader = spark.read.schema(as_text).options(**{**_READ_OPTIONS, **options})
+    if large_files and spans_lines(spark, path):
+        fields = F.from_csv("record", as_text.toDDL(), _QUOTING)
+        rows = read_records(spark, path).select(fields.alias("fields")).select("fields.*")
+    else:
+        rows = reader.csv(path, multiLine=not large_files)
     present = {name.lower() for name in header}
 
     def typed(field: StructField) -> Column:

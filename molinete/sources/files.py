@@ -36,6 +36,24 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The sorted numbers that follow `prefix` in the names in a folder."""
+    return sorted(int(name.removeprefix(prefix)) for name in list_names(spark, folder, prefix))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all that a folder holds."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def file_stamp(spark: SparkSession, path: str) -> list[int] | None:
+    """The size and modification time of a file; None for a folder."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return [status.getLen(), status.getModificationTime()] if status.isFile() else None
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder, unless it exists."""
     file_system, location = _resolve(spark, folder)
@@ -66,6 +84,14 @@ def read_record(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def first_record(spark: SparkSession, path: str, record: dict) -> dict:
+    """The record that was first offered for this path, which is kept from then on."""
+    if earlier := read_record(spark, path):
+        return earlier
+    write_record(spark, path, record)
+    return record
+
+
 def application_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in `parent` that lasts until the application ends."""
     folder = f"{parent.rstrip('/')}/molinete-{uuid4().hex}"

@@ -1,21 +1,38 @@
 """Landings: copies of the sources as they were received, made once and then reused."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from molinete.functions.csv_text import text_digest
 from molinete.functions.responses import is_good_array
 from molinete.partitioning import spread
-from molinete.schemas import HOLIDAY_RECORD, LONG, RIDERSHIP_RAW
+from molinete.schemas import HOLIDAY_RECORD, INT, LONG, RIDERSHIP_RAW, TEXT, struct
 from molinete.sources import files
 from molinete.sources.csv_files import read_csv_by_name, write_csv
 from molinete.sources.json_files import read_json_arrays
+from molinete.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
+DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 1 << 40
+
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
+_MANIFEST = struct(file_id=LONG, batch=INT, digest=TEXT)
+# By default Spark skips any file a week older than the newest, as a moved one may be.
+_ANY_AGE = "365000d"
+
+
+def watch(spark: SparkSession, folder: str, batches: int = DEFAULT_BATCHES) -> DataStreamReader:
+    """A stream reader that misses no file, and takes what the folder holds now in some batches."""
+    share = math.ceil(1.1 * files.total_bytes(spark, folder) / batches)
+    limit = min(share or MAX_BATCH_BYTES, MAX_BATCH_BYTES)
+    return spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge=_ANY_AGE)
 
 
 def land_once(spark: SparkSession, folder: str, write: Callable[[], None]) -> bool:
@@ -45,20 +62,21 @@ def read_landed_ridership(
     return read_csv_by_name(spark, folder, RIDERSHIP_RAW, optional, lineSep="\n")
 
 
-def land_holidays(spark: SparkSession, source: Callable[[], DataFrame], folder: str) -> bool:
-    """Land each good holiday response as a JSON file. Tells whether a landing was reused.
+def land_holidays(
+    spark: SparkSession, source: Callable[[], DataFrame], folder: str, year: int | None = None
+) -> bool:
+    """Land each good holiday response as a JSON file. Tells whether no year had to be added.
 
-    A landing that holds no year, because every response had failed, is made again.
+    A year that has been landed stays as it is. `source` is not called if the landing already holds
+    the one `year` that is wanted.
     """
-
-    def write() -> None:
-        bodies = source().where(is_good_array()).select("anio", "body")
-        bodies.write.mode("overwrite").partitionBy("anio").text(folder)
-
-    if files.list_names(spark, folder, "anio="):
-        return land_once(spark, folder, write)
-    write()
-    return False
+    landed = files.list_numbers(spark, folder, "anio=") if files.is_finished(spark, folder) else []
+    if year in landed:
+        log.info("Reusing the landing in %s", folder)
+        return True
+    missing = source().where(is_good_array() & ~F.col("anio").isin(landed)).select("anio", "body")
+    missing.write.mode("append" if landed else "overwrite").partitionBy("anio").text(folder)
+    return bool(landed) and files.list_numbers(spark, folder, "anio=") == landed
 
 
 def read_landed_holidays(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,27 +85,46 @@ def read_landed_holidays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:
-    """Add each `csv_text` that the folder lacks as a file of its own, under `file_id=<id>/`."""
+    """Land, as a new batch, the `csv_text` of each `file_id` that the landing lacks.
+
+    Each distinct text becomes a file below `files/batch=<n>`. The Parquet table `manifest`, written
+    last, ties ids to texts by their digests, so no earlier file is listed or opened.
+    """
     spark = deliveries.sparkSession
+    for part in ("files", "manifest"):
+        files.make_folder(spark, f"{folder}/{part}")
     texts = deliveries.where(F.col("csv_text").isNotNull()).select("file_id", "csv_text")
-    if files.exists(spark, folder):
-        texts = texts.join(read_deliveries(spark, folder), "file_id", "left_anti")
-    spread(texts, "file_id").write.mode("append").partitionBy("file_id").text(folder)
+    new = texts.join(_manifest(spark, folder), "file_id", "left_anti")
+    with staged(new.withColumn("digest", text_digest()), F.count("*")) as (new, n_new):
+        if not n_new:
+            return
+        batch = max(files.list_numbers(spark, f"{folder}/files", "batch="), default=-1) + 1
+        distinct = new.dropDuplicates(["digest"])
+        lots = spread(distinct, "digest").select("csv_text", F.spark_partition_id().alias("lot"))
+        writer = lots.write.partitionBy("lot").option("maxRecordsPerFile", 1)
+        writer.text(f"{folder}/files/batch={batch}")
+        entries = new.withColumn("batch", F.lit(batch)).select(*_MANIFEST.names)
+        entries.write.mode("append").parquet(f"{folder}/manifest")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_id` and whole `csv_text` of every landed delivery."""
-    return _as_deliveries(spark.read.text(folder, **_WHOLE_FILES))
+    batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/lot=\d+/[^/]+$", 1).cast(INT)
+    landed = spark.read.text(f"{folder}/files", **_WHOLE_FILES)
+    texts = landed.select(batch.alias("batch"), _landed_text()).withColumn("digest", text_digest())
+    return _manifest(spark, folder).join(texts, ["batch", "digest"]).select("file_id", "csv_text")
+
+
+def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `csv_text` as it is landed. Its `file_id` is only a hash of the path."""
+    landed = watch(spark, f"{folder}/files").text(f"{folder}/files", **_WHOLE_FILES)
+    return landed.select(F.xxhash64("_metadata.file_path").alias("file_id"), _landed_text())
 
 
-def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`read_deliveries` as a stream that picks up files as they are landed."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_deliveries(reader.text(folder, **_WHOLE_FILES))
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
 
-def _as_deliveries(texts: DataFrame) -> DataFrame:
-    file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]+$", 1).try_cast(LONG)
+def _landed_text() -> Column:
     # The text writer ends every value with a line feed of its own.
-    text = F.regexp_replace("value", r"\n\z", "")
-    return texts.select(file_id.alias("file_id"), text.alias("csv_text"))
+    return F.regexp_replace("value", r"\n\z", "").alias("csv_text")

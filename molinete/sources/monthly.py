@@ -1,9 +1,8 @@
 """Parquet tables divided by the month of a date column."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +11,12 @@ from pyspark.sql.types import StructType
 from molinete.schemas import INT, struct
 from molinete.sources import files
 from molinete.sources.scratch import staged
+from molinete.sources.versions import Versions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _MONTH = "year_month"
 _MONTH_PREFIX = f"{_MONTH}="
-_VERSION_PREFIX = "version="
-_CONTENTS = "_CONTENTS"
 
 
 def _month_number(day: Column | str) -> Column:
@@ -41,19 +39,22 @@ def read_date_range(
     return rows.where(in_months & F.col("fecha").between(start, end)).drop(_MONTH)
 
 
-class _Contents(NamedTuple):
-    """A version of a table, with the version that holds each of its months."""
-
-    version: int
-    holders: dict[int, int]
+def read_dates(
+    spark: SparkSession, folder: str, schema: StructType, dates: Sequence[date]
+) -> DataFrame:
+    """The rows of `write_by_month` on the given dates. Other months are not opened."""
+    rows = spark.read.schema(struct(schema, **{_MONTH: INT})).parquet(folder)
+    in_months = F.col(_MONTH).isin(sorted({day.year * 100 + day.month for day in dates}))
+    # One literal, since handing Spark hundreds of dates one by one is slow.
+    listed = F.split(F.lit(" ".join(map(str, dates))), " ").try_cast("array<date>")
+    return rows.where(in_months & F.array_contains(listed, F.col("fecha"))).drop(_MONTH)
 
 
 @dataclass(frozen=True)
 class MonthlyTable:
     """A table that takes merges from one writer, rewriting only the months they touch.
 
-    Each write goes to a new `version=<n>` folder and ends with a note of which version holds each
-    month. No file is changed in place, so a stopped merge leaves the table as it was.
+    Each write is a new one of its `Versions`, whose note tells which version holds each month.
     """
 
     spark: SparkSession
@@ -63,7 +64,7 @@ class MonthlyTable:
 
     def exists(self) -> bool:
         """Whether some version has been written to its end."""
-        return self._latest().version >= 0
+        return self._latest()[0] >= 0
 
     def create(self, rows: DataFrame) -> None:
         """Store the first version, unless the table already has one."""
@@ -72,7 +73,7 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._latest().holders)
+        return self._read(self._latest()[1])
 
     def merge(self, changes: DataFrame, combine: Combine, version: int | None = None) -> None:
         """Replace the months that `changes` falls in by `combine(their rows, changes)`.
@@ -89,34 +90,37 @@ class MonthlyTable:
                 self._commit(combine(self._read(touched), changes), version, kept)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of old versions that hold no current month, for a retention policy."""
+        """The month folders that later versions have replaced, for a retention policy."""
         latest, holders = self._latest()
-        unused = [n for n in self._versions() if n < latest and n not in holders.values()]
-        return [self._version_folder(version) for version in unused]
+        return [
+            self._month_folder(version, month)
+            for version in self._versions.numbers()
+            if version < latest
+            for month in self._months(version)
+            if holders.get(month) != version
+        ]
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.folder)
+
+    def _latest(self) -> tuple[int, dict[int, int]]:
+        """The current version, and the version that holds each of its months."""
+        version, contents = self._versions.latest()
+        return version, dict(contents.get("holders", []))
 
     def _read(self, holders: dict[int, int]) -> DataFrame:
-        folders = [f"{self._version_folder(n)}/{_MONTH_PREFIX}{m}" for m, n in holders.items()]
+        folders = [self._month_folder(version, month) for month, version in holders.items()]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _commit(self, rows: DataFrame, version: int, kept: dict[int, int]) -> None:
-        folder = self._version_folder(version)
+        folder = self._versions.folder(version)
         write_by_month(rows.select(*self.schema.names), folder, self.date_column)
-        holders = kept | dict.fromkeys(self._numbers(folder, _MONTH_PREFIX), version)
-        files.write_record(self.spark, f"{folder}/{_CONTENTS}", {"holders": list(holders.items())})
-
-    def _latest(self) -> _Contents:
-        for version in reversed(self._versions()):
-            note = files.read_record(self.spark, f"{self._version_folder(version)}/{_CONTENTS}")
-            if note:
-                return _Contents(version, dict(note["holders"]))
-        return _Contents(-1, {})
-
-    def _versions(self) -> list[int]:
-        return self._numbers(self.folder, _VERSION_PREFIX)
+        holders = kept | dict.fromkeys(self._months(version), version)
+        self._versions.commit(version, holders=list(holders.items()))
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.folder}/{_VERSION_PREFIX}{version}"
+    def _months(self, version: int) -> list[int]:
+        return files.list_numbers(self.spark, self._versions.folder(version), _MONTH_PREFIX)
 
-    def _numbers(self, folder: str, prefix: str) -> list[int]:
-        names = files.list_names(self.spark, folder, prefix)
-        return sorted(int(name.removeprefix(prefix)) for name in names)
+    def _month_folder(self, version: int, month: int) -> str:
+        return f"{self._versions.folder(version)}/{_MONTH_PREFIX}{month}"

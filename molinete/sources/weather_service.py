@@ -3,15 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Protocol, Self
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molinete.functions.responses import failure_reason
-from molinete.schemas import MEASURES, METRICS, POINT, REQUEST, WEATHER_ANSWER
-from molinete.sources import files
-from molinete.sources.scratch import materialize
+from molinete.schemas import MEASURES, METRICS, POINT, REQUEST, WEATHER_ANSWER, WEATHER_REQUEST
+from molinete.sources.answers import StoredAnswers, best_answers, judged
 from molinete.sources.web import Endpoint, fetch
 
 # The zone tells the service where a day ends. It never shifts a date here.
@@ -46,24 +44,6 @@ class Period:
         return places.select(*POINT).dropna().distinct().withColumns(days)
 
 
-class WeatherService(Protocol):
-    """Anything that answers a table of distinct (lat, lon, start_date, end_date, tz) requests."""
-
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Each request with either a well-formed JSON `body` or an `error`, never both."""
-
-
-def _judged(responses: DataFrame) -> DataFrame:
-    with_error = responses.withColumn("error", failure_reason())
-    return with_error.withColumn("body", F.when(F.col("error").isNull(), F.col("body")))
-
-
-def _best_answers(answers: DataFrame, tie_break: str) -> DataFrame:
-    preference = F.struct(F.col("error").isNull(), tie_break)
-    best = F.max_by(F.struct("body", "error"), preference).alias("best")
-    return answers.groupBy(*REQUEST).agg(best).select(*REQUEST, "best.*")
-
-
 @dataclass(frozen=True)
 class RecordedWeather:
     """Answers from recorded attempts: the good one with the highest `response_id` wins."""
@@ -72,8 +52,8 @@ class RecordedWeather:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Look the requests up. Only the bodies recorded for them are examined."""
-        attempts = _judged(self.responses.join(requests, REQUEST, "left_semi"))
-        answered = requests.join(_best_answers(attempts, "response_id"), REQUEST, "left")
+        attempts = judged(self.responses.join(requests, REQUEST, "left_semi"))
+        answered = requests.join(best_answers(attempts, REQUEST, "response_id"), REQUEST, "left")
         error = F.when(F.col("body").isNull(), F.coalesce("error", F.lit("not recorded")))
         return answered.withColumn("error", error)
 
@@ -95,41 +75,10 @@ class LiveWeather:
             "daily": F.lit(",".join(METRICS[measure] for measure in self.measures)),
             "timezone": F.col("tz"),
         }
-        return _judged(fetch(requests, self.endpoint, parameters)).select(*WEATHER_ANSWER.names)
-
+        return judged(fetch(requests, self.endpoint, parameters)).select(*WEATHER_ANSWER.names)
 
-@dataclass(frozen=True)
-class StoredWeather:
-    """Keeps a service's answers, unparsed, and asks it only for requests without a success.
-
-    Answers are committed in `instalments`, so a stop in a long fetch loses only the current one.
-    """
 
-    service: WeatherService
-    folder: str
-    instalments: int = 1
+class StoredWeather(StoredAnswers):
+    """A store of a weather service's answers."""
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Fetch and store what is missing now, and return the answers from the store."""
-        spark = requests.sparkSession
-
-        def stored() -> DataFrame:
-            return spark.read.schema(WEATHER_ANSWER).parquet(self.folder)
-
-        if not files.exists(spark, self.folder):
-            self._fetch(requests)
-            return stored()
-        successes = stored().where(F.col("error").isNull())
-        self._fetch(materialize(requests.join(successes, REQUEST, "left_anti")))
-        return _best_answers(stored().join(requests, REQUEST, "left_semi"), "error")
-
-    def _fetch(self, requests: DataFrame) -> None:
-        for instalment in self._split(requests):
-            answers = self.service.answer(instalment).select(*WEATHER_ANSWER.names)
-            answers.write.mode("append").parquet(self.folder)
-
-    def _split(self, requests: DataFrame) -> list[DataFrame]:
-        if self.instalments == 1:
-            return [requests]
-        turn = F.pmod(F.xxhash64(*REQUEST), F.lit(self.instalments))
-        return [requests.where(turn == number) for number in range(self.instalments)]
+    request = WEATHER_REQUEST

@@ -3,8 +3,9 @@
 import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from http.client import HTTPException
+from typing import Self
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import urlopen
@@ -16,6 +17,8 @@ from molinete.schemas import INT, TEXT, struct
 
 log = logging.getLogger(__name__)
 
+DEFAULT_TIMEOUT = 30.0
+
 Transport = Callable[[str, float], tuple[int, str]]
 
 
@@ -38,10 +41,14 @@ class Endpoint:
 
     url: str
     pause: float = 0.05
-    timeout: float = 30.0
+    timeout: float | None = None
     connections: int = 1
     transport: Transport = http_get
 
+    def with_default_timeout(self, seconds: float) -> Self:
+        """The endpoint, waiting so long for an answer unless it has a `timeout` of its own."""
+        return replace(self, timeout=self.timeout or seconds)
+
     def address(self, parameters: Mapping[str, object]) -> str:
         """The URL of a request. A parameter fills `{name}` in the URL, or else joins the query."""
         url, query = self.url, {}
@@ -55,7 +62,7 @@ class Endpoint:
     def call(self, parameters: Mapping[str, object]) -> tuple[int | None, str | None]:
         """The status and body of one request; both None after a timeout or a broken connection."""
         try:
-            return self.transport(self.address(parameters), self.timeout)
+            return self.transport(self.address(parameters), self.timeout or DEFAULT_TIMEOUT)
         except (OSError, HTTPException) as error:
             log.warning("No response for %s: %r", dict(parameters), error)
             return None, None

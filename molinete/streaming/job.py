@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from molinete.operators.joins import join_null_safe
-from molinete.sources.monthly import MonthlyTable
+from molinete.sources.upserts import UpsertTable
 
 
 @dataclass(frozen=True)
@@ -48,19 +47,8 @@ def appending(rows: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(writer, output_dir, lambda: reader.parquet(folder))
 
 
-def upserting(
-    aggregate: DataFrame, output_dir: str, keys: Sequence[str], date_column: str = "fecha"
-) -> StreamJob:
+def upserting(aggregate: DataFrame, output_dir: str, keys: Sequence[str]) -> StreamJob:
     """A job that keeps the current row of each group of a streaming aggregate in a table."""
-    folder = f"{output_dir}/table"
-    table = MonthlyTable(aggregate.sparkSession, folder, aggregate.schema, date_column)
-
-    def replace_by_key(current: DataFrame, changed: DataFrame) -> DataFrame:
-        unchanged = join_null_safe(current, changed.select(*keys), keys, "left_anti")
-        return unchanged.unionByName(changed)
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, replace_by_key, batch_id)
-
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
+    table = UpsertTable(aggregate.sparkSession, f"{output_dir}/table", aggregate.schema, keys)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
     return StreamJob(writer, output_dir, table.read)

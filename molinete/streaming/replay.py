@@ -1,38 +1,40 @@
-"""Reading a stored table as a stream, to backfill a stream job in batches of bounded size."""
+"""Reading a stored table as a stream, in batches of bounded size."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from molinete.sources.landing import land_once
+from molinete.schemas import INPUT_TABLES
+from molinete.sources import files
+from molinete.sources.landing import DEFAULT_BATCHES, land_once, watch
 from molinete.sources.tables import read_table, table_path
 
-DEFAULT_BATCHES = 3
-MAX_FILES_PER_BATCH = 10_000
-
 _MAX_ROWS_PER_FILE = 125_000
 
 
+class ReplacedTableError(RuntimeError):
+    """A table was replaced under a stream, which can then no longer tell which rows are new."""
+
+
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """An input table as a stream under its declared schema, in about `batches` batches or more.
 
-    A batch is made of whole files. A table with enough of them is streamed in place; any other is
-    first cut into smaller files in `work_dir`, once.
+    A folder is watched in place, and every file that is ever added to it is read once. Spark cannot
+    stream a lone file, so that is cut into smaller ones in `work_dir`. It cannot grow: if it has
+    changed by the time the stream resumes, this raises rather than miss the new rows.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) <= batches:
+    folder = table_path(data_dir, name)
+    stamp = files.file_stamp(spark, folder)
+    record = files.first_record(spark, f"{work_dir}/replay/{name}.json", {"file": stamp})
+    if record["file"] != stamp:
+        raise ReplacedTableError(f"{folder} was replaced; a table that grows must be a folder")
+    if stamp:
         folder = f"{work_dir}/replay/{name}"
+        table = read_table(spark, data_dir, name)
         land_once(spark, folder, lambda: _cut_into_files(table, folder, batches))
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch(n_files, batches)).parquet(folder)
-
-
-def files_per_batch(n_files: int, batches: int = DEFAULT_BATCHES) -> int:
-    """How many files each batch takes so that there are `batches` of them, none too large."""
-    return min(max(1, math.ceil(n_files / batches)), MAX_FILES_PER_BATCH)
+    return watch(spark, folder, batches).schema(INPUT_TABLES[name]).parquet(folder)
 
 
 def _cut_into_files(table: DataFrame, folder: str, batches: int) -> None:

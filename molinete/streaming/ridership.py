@@ -7,29 +7,64 @@ Those that remember message ids keep a state that grows, and are best run on the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from molinete.functions.csv_text import text_digest
 from molinete.functions.dates import month_of
 from molinete.functions.numbers import sum_or_zero
-from molinete.operators.deliveries import data_lines, ridership_rows, text_digest
-from molinete.operators.enrichment import enrich_from_daily
+from molinete.functions.text import as_written
+from molinete.operators.deliveries import data_lines, ridership_rows
+from molinete.operators.enrichment import attach_holidays, attach_weather, respell_weather
 from molinete.operators.geocoding import folded_points
-from molinete.operators.places import folded_places
+from molinete.operators.joins import flat_bytes, is_small
+from molinete.operators.places import folded_places, spelled_places
 from molinete.operators.revisions import COUNT_KEY, clean_updates, winners
 from molinete.operators.ridership import clean_ridership
 from molinete.operators.totals import sum_by_folded
-from molinete.schemas import DATE, ENRICHED, LOCATED_PLACES, LONG, PLACE, TEXT, struct
+from molinete.schemas import (
+    DAILY_WEATHER,
+    DATE,
+    ENRICHED,
+    LOCATED_PLACES,
+    LONG,
+    PLACE,
+    TEXT,
+    struct,
+)
 from molinete.sources import files
-from molinete.sources.monthly import MonthlyTable
-from molinete.sources.scratch import materialize
-from molinete.streaming.job import StreamJob, appending, upserting
+from molinete.sources.monthly import MonthlyTable, read_dates, write_by_month
+from molinete.sources.scratch import materialize, scratch_folder, staged
+from molinete.streaming.job import StreamJob, upserting
 
 
 def enrich_messages(
     updates: DataFrame, daily_weather: DataFrame, holidays: DataFrame, output_dir: str
 ) -> StreamJob:
-    """Append each update message once, with its weather and holidays as known at the start."""
-    messages = clean_ridership(updates, keep=["update_id"]).dropDuplicates(["update_id"])
-    enriched = enrich_from_daily(messages, materialize(daily_weather), holidays)
-    return appending(enriched.select("update_id", *ENRICHED.names), output_dir)
+    """Append each update message once, with its weather and holidays as known at the start.
+
+    A batch meets only the weather of its own dates and places. It has a folder of the table to
+    itself, so one that is delivered again replaces its earlier rows.
+    """
+    spark, folder = updates.sparkSession, f"{output_dir}/table"
+    weather_folder = scratch_folder(spark)
+    write_by_month(daily_weather.select(*DAILY_WEATHER.names), weather_folder)
+    holidays = materialize(holidays)
+    holidays = F.broadcast(holidays) if is_small(holidays) else holidays
+    files.make_folder(spark, folder)
+    schema = struct(struct(update_id=LONG), ENRICHED)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch, F.collect_set("fecha")) as (messages, dates):
+            daily = read_dates(batch.sparkSession, weather_folder, DAILY_WEATHER, dates)
+            needed = respell_weather(daily, spelled_places(messages))
+            with staged(needed, flat_bytes(needed)) as (weather, n_bytes):
+                joined = attach_weather(messages, weather, as_written, weather_bytes=n_bytes)
+                enriched = attach_holidays(joined, holidays).select(*schema.names)
+                enriched.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    def table() -> DataFrame:
+        return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+    unseen = clean_ridership(updates, keep=["update_id"]).dropDuplicates(["update_id"])
+    return StreamJob(unseen.writeStream.foreachBatch(append), output_dir, table)
 
 
 def latest_revisions(updates: DataFrame, output_dir: str) -> StreamJob:

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.functions.responses import TOO_MANY_REQUESTS, is_good
+from molinete.operators.joins import MAX_LANES
 from molinete.operators.lookups import as_requests, resolve_places
 from molinete.operators.weather import first_readings, readings
-from molinete.schemas import MEASURES, POINT, POINT_READINGS, REQUEST, TEMPERATURES
-from molinete.sources.monthly import MonthlyTable
+from molinete.partitioning import shuffle_partitions
+from molinete.schemas import POINT, POINT_READINGS, REQUEST, TEMPERATURES
+from molinete.sources import files
+from molinete.sources.upserts import UpsertTable
 from molinete.streaming.job import StreamJob, appending, upserting
 
 # A response answers a question if it was fetched this long before it, or this soon after.
@@ -23,18 +26,14 @@ def latest_readings(responses: DataFrame, output_dir: str) -> StreamJob:
 
     Responses that are not good remove nothing, and are set aside in `<output_dir>/rejected`.
     """
-    table = MonthlyTable(responses.sparkSession, f"{output_dir}/table", POINT_READINGS)
-
-    def keep_latest(current: DataFrame, arrived: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("response_id", *MEASURES)).alias("latest")
-        both = current.unionByName(arrived).groupBy(*_READING_KEY)
-        return both.agg(latest).select(*_READING_KEY, "latest.*")
+    spark, folder = responses.sparkSession, f"{output_dir}/table"
+    table = UpsertTable(spark, folder, POINT_READINGS, _READING_KEY, precedence=["response_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rejected, good = batch.where(~is_good()), batch.where(is_good())
         rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected/batch={batch_id}")
         arrived = readings(good, [*POINT, "tz", "response_id"], once_per_date=True)
-        table.merge(arrived.drop("position"), keep_latest, batch_id)
+        table.upsert(arrived, batch_id)
 
     return StreamJob(responses.writeStream.foreachBatch(merge), output_dir, table.read)
 
@@ -51,7 +50,7 @@ def request_failures(
         F.count_if(F.isnull("http_status")).alias("timeouts"),
     )
     labelled = windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
-    return upserting(labelled, output_dir, ["window_start"], "window_start")
+    return upserting(labelled, output_dir, ["window_start"])
 
 
 def answer_lookups(
@@ -60,14 +59,17 @@ def answer_lookups(
     official: DataFrame,
     output_dir: str,
     max_lateness: str | None = None,
-    lanes: int = 4,
 ) -> StreamJob:
     """Append every pair of a lookup and a good response to it that is fresh or follows shortly.
 
     By default both sides are remembered for good, so that arrival order never matters. A
     `max_lateness` such as '2 days' bounds that state, and ignores rows that arrive later still.
-    The askers of a popular question are spread by the day they asked, and over `lanes` within it.
+    The askers of a popular question are spread by the day they asked, and over lanes within it.
     """
+    spark = lookups.sparkSession
+    # The lanes are part of the stream's state, so their number is fixed at the first start.
+    layout = {"lanes": min(MAX_LANES, shuffle_partitions(spark))}
+    lanes = files.first_record(spark, f"{output_dir}/layout.json", layout)["lanes"]
     if max_lateness:
         lookups = lookups.withWatermark("requested_at", max_lateness)
         responses = responses.withWatermark("fetched_at", max_lateness)

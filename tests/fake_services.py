@@ -68,3 +68,25 @@ def fake_holidays(url: str, timeout: float) -> tuple[int, str]:
     """The first of May of the year at the end of the URL."""
     holiday = {"fecha": f"{url[-4:]}-05-01", "tipo": "fijo", "nombre": "Día del Trabajo"}
     return 200, json.dumps([holiday], indent=2)
+
+
+@dataclass(frozen=True)
+class FakePlaces:
+    """Knows every name that begins with a `c`, and notes each call and its timeout in a file."""
+
+    journal: Path
+    is_down: bool = False
+
+    def __call__(self, url: str, timeout: float) -> tuple[int, str]:
+        asked = _parameters(url)
+        with self.journal.open("a") as journal:
+            journal.write(json.dumps(asked | {"timeout": timeout}) + "\n")
+        if self.is_down:
+            raise TimeoutError(timeout)
+        name = asked.get("nombre", "")
+        hits = [("7", asked["provincia"], name.title(), -30.5, -60.25)] * name.startswith("c")
+        return 200, page(hits, len(hits))
+
+    def calls(self) -> list[dict]:
+        """The parameters of all calls so far."""
+        return [json.loads(line) for line in self.journal.read_text().splitlines()]

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from molinete.schemas import INPUT_TABLES, MEASURES, METRICS, RIDERSHIP_RAW
+from molinete.schemas import INPUT_TABLES, MEASURES, METRICS, PLACE_SEARCHES, RIDERSHIP_RAW
 from molinete.sources.tables import table_path
 from molinete.sources.weather_service import DEFAULT_TIME_ZONE
 
@@ -80,6 +80,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     rides = _ridership(chance)
     capitals = [("Río Alto", "CANADA VERDE"), ("llanura", "Villa Sol"), ("Islas", "Faro")]
+    searches = [(n, NOON, *place) for n, place in enumerate(PLACES)]
     return {
         "ridership_raw": rides,
         "ridership_updates": _updates(chance, rides),
@@ -88,6 +89,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "weather_responses": _responses(chance),
         "weather_stored": _stored_weather(chance),
         "weather_lookups": _lookups(chance),
+        "place_searches": [dict(zip(PLACE_SEARCHES.names, search)) for search in searches],
         "holiday_responses": _holidays(),
         "capitals": [{"provincia": province, "municipio": name} for province, name in capitals],
         "fallback_names": [{"municipio": name} for name in ("S/D", "s/d", "Villa Luna")],

@@ -1,5 +1,8 @@
 """CSV and JSON files, landings, monthly tables and the scratch folder."""
 
+import csv
+import json
+import random
 from datetime import date
 from types import SimpleNamespace
 
@@ -15,7 +18,8 @@ from molinete.sources.json_files import read_json_lines, write_json_lines
 from molinete.sources.monthly import MonthlyTable, read_date_range, write_by_month
 from molinete.sources.scratch import materialize, scratch_folder, shared_folder
 from molinete.sources.tables import read_table
-from tests.helpers import bag, data_files, text_in
+from molinete.sources.upserts import UpsertTable
+from tests.helpers import bag, data_files, session_settings, text_in
 
 COUNTS = struct(name=TEXT, trips=LONG)
 DATED = struct(fecha=DATE, trips=LONG)
@@ -54,6 +58,25 @@ def test_a_missing_csv_column_raises_unless_it_is_optional(spark, tmp_path):
     assert bag(csv_files.read_csv_by_name(spark, str(path), COUNTS, ["trips"])) == {("x", None): 1}
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_is_read_by_many_tasks_with_its_line_breaks(spark, tmp_path, line_end):
+    chance, path = random.Random(0), tmp_path / "counts.csv"
+    names = ["".join(chance.choices('ab", \n\n', k=chance.randint(1, 12))) for _ in range(600)]
+    rows = [(name, n) for n, name in enumerate([*names, "long\n" * 400])]
+    with path.open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("name", "trips"), *rows])
+        file.write(f'5" disk,-1{line_end}{line_end}last,-2')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 10
+        found = bag(csv_files.read_csv_by_name(spark, str(path), COUNTS, large_files=True))
+    assert found == dict.fromkeys([*rows, ('5" disk', -1), ("last", -2)], 1)
+
+
+def test_an_extract_reports_its_row_count(spark, tmp_path):
+    csv_files.write_extract(spark.range(7), str(tmp_path))
+    assert json.loads((tmp_path / "_REPORT").read_bytes()) == {"rows": 7}
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     path = tmp_path / "unknown.csv"
     path.write_text("day,trips,share\n2024-01-05,3,1\n2024-01-06,4,0.5\n")
@@ -110,10 +133,20 @@ def test_holidays_that_failed_are_asked_for_again(spark, odd_dir, tmp_path):
     responses, folder = read_table(spark, odd_dir, "holiday_responses"), str(tmp_path)
     assert not landing.land_holidays(spark, lambda: responses.where("anio = 2021"), folder)
     assert not landing.land_holidays(spark, lambda: responses.where("anio = 2023"), folder)
-    assert landing.land_holidays(spark, lambda: responses, folder)
+    assert landing.land_holidays(spark, lambda: pytest.fail("the source was opened"), folder, 2023)
     assert landing.read_landed_holidays(spark, folder).count() == 1
 
 
+def test_a_year_of_holidays_that_arrives_later_is_added(spark, odd_dir, tmp_path):
+    responses, folder = read_table(spark, odd_dir, "holiday_responses"), str(tmp_path)
+    landing.land_holidays(spark, lambda: responses.where("anio != 2024"), folder)
+    earlier = data_files(tmp_path / "anio=2023")
+    assert not landing.land_holidays(spark, lambda: responses, folder)
+    assert landing.land_holidays(spark, lambda: responses, folder)
+    assert landing.read_landed_holidays(spark, folder).count() == 13
+    assert data_files(tmp_path / "anio=2023") == earlier
+
+
 def test_deliveries_are_landed_once_and_read_back_exactly(spark, odd_dir, tmp_path):
     files, folder = read_table(spark, odd_dir, "ridership_files"), str(tmp_path / "inbox")
     landing.land_deliveries(files.where("file_id > 47"), folder)
@@ -122,6 +155,17 @@ def test_deliveries_are_landed_once_and_read_back_exactly(spark, odd_dir, tmp_pa
     assert bag(landing.read_deliveries(spark, folder)) == bag(expected)
 
 
+def test_landing_a_delivery_opens_no_earlier_one(spark, odd_dir, tmp_path):
+    files = read_table(spark, odd_dir, "ridership_files")
+    landing.land_deliveries(files.where("file_id != 48"), str(tmp_path))
+    for path in data_files(tmp_path / "files"):
+        # Spoilt on purpose: the checksum would fail any read.
+        with open(path, "wb") as file:
+            file.write(b"spoilt")
+    landing.land_deliveries(files, str(tmp_path))
+    assert len(data_files(tmp_path / "files" / "batch=1")) == 1
+
+
 def test_a_date_range_opens_only_its_months(spark, tmp_path):
     rows = spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 2), (MARCH, 3), (None, 4)], DATED)
     write_by_month(rows, str(tmp_path))
@@ -152,12 +196,14 @@ def test_a_merge_writes_only_the_months_it_touches(spark, table, tmp_path):
     assert sorted(row.trips for row in table.read().collect()) == [1, 2, 3, 4, 5]
 
 
-def test_a_version_is_superseded_once_all_its_months_are_rewritten(spark, table, tmp_path):
+def test_rewritten_months_are_superseded_while_undated_rows_stay(spark, table, tmp_path):
     changes = spark.createDataFrame([(FEBRUARY, 4)], DATED)
-    table.merge(changes, DataFrame.union)
+    februaries = [f"{tmp_path}/version={version}/year_month=202402" for version in (0, 1)]
     assert table.superseded_folders() == []
+    table.merge(changes, DataFrame.union)
+    assert table.superseded_folders() == februaries[:1]
     table.merge(changes, lambda current, _: current.limit(0))
-    assert table.superseded_folders() == [f"{tmp_path}/version=1"]
+    assert table.superseded_folders() == februaries
     assert bag(table.read()) == {(JANUARY, 1): 1, (None, 3): 1}
 
 
@@ -171,6 +217,25 @@ def test_a_stopped_merge_is_invisible_and_a_numbered_one_applies_once(spark, tab
     assert bag(table.read()) == before + bag(changes)
 
 
+def test_an_upsert_writes_only_its_batch_and_applies_once(spark, tmp_path):
+    def batch(start, stop, trips):
+        return spark.range(start, stop).selectExpr("string(id) AS name", f"{trips}L AS trips")
+
+    table = UpsertTable(spark, str(tmp_path), COUNTS, ["name"], max_deltas=3)
+    table.upsert(batch(0, 10_000, 0), 0)
+    first = data_files(tmp_path / "version=0")
+    for number in range(1, 6):
+        table.upsert(batch(number, 10, -number), number)
+    table.upsert(batch(0, 10, 99), 5)
+    assert data_files(tmp_path / "version=0") == first
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() < 10_100
+    changed = {(str(n), -min(n, 5)): 1 for n in range(1, 10)}
+    assert table.read().count() == 10_000 and bag(table.read().where("trips != 0")) == changed
+    assert f"{tmp_path}/version=1/delta" in table.superseded_folders()
+    in_use = table.read().inputFiles()
+    assert not any(folder in path for folder in table.superseded_folders() for path in in_use)
+
+
 def test_intermediate_tables_live_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())

@@ -7,23 +7,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from molinete import cli
-from molinete.plans import daily, intake, stages, yearly
+from molinete.plans import daily, intake, questions, stages, yearly
 from molinete.plans.inputs import Inputs, LiveSources, SourceError
 from molinete.plans.run import MissingExtractError, Run
+from molinete.queries import diagnostics, modelling
 from molinete.queries import intake as intake_queries
 from molinete.queries import places as place_queries
+from molinete.queries import weather as weather_queries
 from molinete.queries.catalog import plain_sql
-from molinete.schemas import UNUSED_COLUMNS, MissingColumnsError
+from molinete.schemas import ENRICHED, UNUSED_COLUMNS, MissingColumnsError
 from molinete.sources.tables import read_table, table_path
 from molinete.sources.weather_service import Period
 from tests.comparison import assert_same_table, run_sql
-from tests.fake_services import FakeListing, FakeWeather, endpoint, fake_holidays
+from tests.fake_services import FakeListing, FakePlaces, FakeWeather, endpoint, fake_holidays
 from tests.helpers import bag, data_files, text_in
 from tests.odd_tables import HEADER, RECORDS, odd_tables, write_tables
 
 RUN_DATE = date(2025, 1, 2)
 RUN = f"run_tag={RUN_DATE}"
 DAY = date(2024, 1, 15)
+QUOTED_CSV = {"header": True, "multiLine": True, "escape": '"'}
 
 
 def incidents(folder):
@@ -67,17 +70,17 @@ def test_the_yearly_job_runs_from_a_csv_file_and_live_services(spark, tmp_path):
     assert report["weather_matches"] == 1
     assert report["weather_places"] == [("RÍO ALTO", "CAÑADA VERDE")]
     assert len(report["ridership_places"]) == 3
-    (failure,) = incidents(output / "runs" / RUN / "incidents" / "failed_weather_requests")
+    (failure,) = incidents(output / "runs" / "enrich_year" / RUN / "incidents")
     assert (failure["municipio"], failure["error"]) == ("VILLA SOL", "HTTP 429")
 
 
-@pytest.mark.parametrize("split_csv", [False, True])
-def test_a_published_file_keeps_only_the_known_columns_it_has(spark, tmp_path, split_csv):
+@pytest.mark.parametrize("route", ["A, B", "A,\nB"])
+def test_a_published_file_keeps_only_the_known_columns_it_has(spark, tmp_path, route):
     path = tmp_path / "published.csv"
-    path.write_bytes(b'CANTIDAD,TARIFA,LINEA\r\n5,1.5,"A, B"\r\nNULL,2,007\r\n')
-    raw = Inputs(spark, "unused", LiveSources(str(path), split_csv)).published_ridership()
+    path.write_bytes(f'CANTIDAD,TARIFA,LINEA\r\n5,1.5,"{route}"\r\nNULL,2,007\r\n'.encode())
+    raw = Inputs(spark, "unused", LiveSources(str(path))).published_ridership()
     assert raw.columns == ["linea", "cantidad"]
-    assert bag(raw) == {("A, B", 5): 1, ("007", None): 1}
+    assert bag(raw) == {(route, 5): 1, ("007", None): 1}
 
 
 def test_a_live_gazetteer_that_breaks_off_stops_the_job(spark, odd_dir):
@@ -92,13 +95,13 @@ def test_a_restart_keeps_finished_stages_and_a_rerun_redoes_them(
     def run_job(run_date=RUN_DATE):
         return yearly.enrich_year(spark, odd_dir, str(tmp_path), run_date, 2024)
 
-    def failing_join(places, readings):
+    def failing_join(places, *_):
         return places.withColumn("lat", F.raise_error("power cut").cast("double"))
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(stages, "weather_at", failing_join)
         run_job()
-    extract = tmp_path / "runs" / RUN / "ridership"
+    extract = tmp_path / "runs" / "enrich_year" / RUN / "ridership"
     landing = tmp_path / "landing" / "ridership_2024"
     extracted, landed = data_files(extract), data_files(landing)
 
@@ -107,16 +110,16 @@ def test_a_restart_keeps_finished_stages_and_a_rerun_redoes_them(
     assert data_files(extract) == extracted
 
     run_job(date(2025, 1, 3))
-    other_date = data_files(tmp_path / "final" / "run_tag=2025-01-03")
+    other_date = data_files(tmp_path / "final" / "enrich_year" / "run_tag=2025-01-03")
     assert_same_table(run_job().rows, expected)
     assert data_files(extract) != extracted
     assert data_files(landing) == landed
-    assert data_files(tmp_path / "final" / "run_tag=2025-01-03") == other_date
+    assert data_files(tmp_path / "final" / "enrich_year" / "run_tag=2025-01-03") == other_date
 
 
 def test_a_stopped_run_is_not_resumed_under_other_settings(spark, odd_dir, tmp_path):
     def extract(year, size):
-        run = Run(Inputs(spark, odd_dir), str(tmp_path), "tag", year=year)
+        run = Run(Inputs(spark, odd_dir), str(tmp_path), "job", "tag", year=year)
         return run.extract("numbers", lambda: spark.range(size)).count()
 
     assert [extract(2023, 1), extract(2023, 2), extract(2024, 3)] == [1, 1, 3]
@@ -124,7 +127,7 @@ def test_a_stopped_run_is_not_resumed_under_other_settings(spark, odd_dir, tmp_p
 
 def test_each_stage_runs_alone_after_those_before_it(spark, odd_dir, tmp_path):
     def alone(stage, *arguments):
-        run = Run(Inputs(spark, odd_dir), str(tmp_path), "by_hand")
+        run = Run(Inputs(spark, odd_dir), str(tmp_path), "by_hand", "tag")
         return run.finish(stage(run, *arguments)).rows
 
     with pytest.raises(MissingExtractError, match="ridership"):
@@ -153,12 +156,101 @@ def test_unused_columns_may_be_missing_only_where_they_are_excused(spark, odd_di
     assert_same_table(enriched.rows, run_sql(odd_dir, plain_sql("enrich_date_range")))
 
 
+def test_a_range_that_ends_in_the_next_year_keeps_the_holidays(spark, odd_dir, tmp_path):
+    new_year = date(2024, 12, 15), date(2025, 1, 15)
+    rows, _ = yearly.enrich_date_range(spark, odd_dir, str(tmp_path), "new_year", *new_year)
+    flags = f"SELECT fecha, is_feriado FROM ({plain_sql('enrich_year')})"
+    assert_same_table(rows.select("fecha", "is_feriado"), run_sql(odd_dir, flags))
+
+
+def test_jobs_share_a_folder_and_a_rerun_replaces_only_its_own(spark, odd_dir, tmp_path, capsys):
+    dates = ["--run-date", str(RUN_DATE), "--day", str(DAY), "--start", "2024-02-01"]
+    folders = ["--input", odd_dir, "--output", str(tmp_path)]
+    cli.main(["publish-all", *folders, *dates, "--end", "2024-02-29"])
+    reports = json.loads(capsys.readouterr().out)
+    assert [each["ridership_landing_reused"] for each in reports.values()] == [False, True, True]
+    yearly_rows = spark.read.csv(str(tmp_path / "final" / "enrich_year" / RUN), **QUOTED_CSV)
+    assert {row.fecha[:7] for row in yearly_rows.dropna(subset="tmax").collect()} == {"2024-02"}
+
+    before = data_files(tmp_path / "final") | data_files(tmp_path / "runs")
+    daily.enrich_single_day(spark, odd_dir, str(tmp_path), RUN_DATE, DAY)
+    replaced = before.items() - data_files(tmp_path).items()
+    assert replaced and all("/enrich_single_day/" in path for path, _ in replaced)
+
+
+def test_live_lookups_ask_once_and_a_restart_repeats_only_failures(spark, odd_dir, tmp_path):
+    weather = FakeWeather(tmp_path / "weather_calls")
+
+    def serve(journal, is_down=False):
+        places = FakePlaces(tmp_path / journal, is_down)
+        live = LiveSources(gazetteer=endpoint(places), weather=endpoint(weather))
+        log = questions.serve_lookups(Inputs(spark, odd_dir, live), str(tmp_path / "output"))
+        return log.collect(), places.calls(), live
+
+    log, calls, _ = serve("outage", is_down=True)
+    assert len(log) == len(calls) and all(row.failed for row in log)
+    assert {(call["max"], call["timeout"]) for call in calls} == {("1", 20.0)}
+
+    log, second_calls, _ = serve("recovered")
+    assert len(second_calls) == len(calls)
+    again, third_calls, live = serve("restart")
+    assert sorted(again, key=str) == sorted(log, key=str)
+    assert 0 < len(third_calls) == sum(row.failed for row in log) < len(calls)
+    assert 0 < len(weather.calls()) == sum(row.service == "weather" for row in log)
+
+    written = spark.read.parquet(str(tmp_path / "output" / "answers"))
+    assert bag(written) == bag(weather_queries.point_weather(spark, odd_dir, live=live))
+    assert {row.tmax for row in written.where("error IS NULL").collect()} == {-30.5}
+    found = place_queries.lookup_place(spark, odd_dir, live=live)
+    assert {row.municipio_id for row in found.collect()} == {"7", None}
+
+
+def test_the_command_line_sets_the_period_of_a_query(spark, odd_dir, tmp_path):
+    folders = ["--input", odd_dir, "--output", str(tmp_path)]
+    cli.main(["query", "weather_range", *folders, "--start", "2024-02-01", "--end", "2024-02-29"])
+    days = spark.read.parquet(str(tmp_path / "result")).dropna(subset="fecha")
+    assert {row.fecha.month for row in days.collect()} == {2}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        place_queries.build_gazetteer,
+        place_queries.geocode_places,
+        intake_queries.clean_ridership_day,
+    ],
+)
+def test_extracts_report_their_row_counts(spark, odd_dir, tmp_path, query):
+    n_rows = query(spark, odd_dir, output_dir=str(tmp_path)).count()
+    (report,) = tmp_path.glob("*/_REPORT")
+    assert n_rows and json.loads(report.read_bytes()) == {"rows": n_rows}
+
+
+def test_capitals_without_coordinates_are_reported(spark, odd_dir, tmp_path):
+    place_queries.province_coordinates(spark, odd_dir, output_dir=str(tmp_path))
+    assert incidents(tmp_path / "incidents") == [{"provincia": "Islas", "municipio": "Faro"}]
+
+
+def test_the_summary_comes_with_a_preview(spark, odd_dir, tmp_path):
+    diagnostics.summarize_results(spark, odd_dir, output_dir=str(tmp_path))
+    preview = json.loads((tmp_path / "preview.json").read_bytes())
+    assert preview["columns"] == ENRICHED.names[:11]
+    assert [len(row) for row in preview["rows"]] == [11] * 5
+
+
+def test_the_cluster_report_tells_the_size_of_each_cluster(spark, small_dir, tmp_path):
+    routes = modelling.cluster_route_profiles(spark, small_dir, output_dir=str(tmp_path))
+    reported = json.loads((tmp_path / "clusters.json").read_bytes())["clusters"]
+    sizes = dict(routes.groupBy("cluster").count().collect())
+    assert len(sizes) > 1 and dict(list(each.values())[:2] for each in reported) == sizes
+
+
 def test_the_fallback_list_can_be_given_as_names(spark, odd_dir, tmp_path):
     job = yearly.enrich_year_with_fallback
     _, report = job(spark, odd_dir, str(tmp_path), RUN_DATE, 2024, names=["sin centro"])
-    places = spark.read.csv(str(tmp_path / "runs" / RUN / "places"), header=True)
+    places = spark.read.parquet(str(tmp_path / "runs" / job.__name__ / RUN / "places"))
     moved = places.where("coord_source = 'provincia'").select("municipio", "lat")
-    assert bag(moved) == {("SIN CENTRO", "-30.5"): 1}
+    assert bag(moved) == {("SIN CENTRO", -30.5): 1}
     assert report["capitals_without_coordinates"] == 1
 
 
@@ -170,7 +262,9 @@ def test_the_single_day_job_reports_on_its_output(spark, odd_dir, tmp_path):
     assert len(report["first_rows"]) == 5
     for measure, statistics in report["statistics"].items():
         assert list(statistics.values()) == pytest.approx(frame[measure].describe().tolist())
-    assert json.loads((tmp_path / "runs" / RUN / "run.json").read_bytes())["finished"]
+    record = json.loads((tmp_path / "runs" / "enrich_single_day" / RUN / "run.json").read_bytes())
+    assert record["finished"]
+    assert record["stages"]["ridership"]["rows"] == Inputs(spark, odd_dir).ridership(DAY).count()
 
 
 def test_a_daily_slice_replaces_only_its_own_day(spark, odd_dir, tmp_path):

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import unicodedata
 from itertools import combinations, product
 
 import pytest
@@ -9,10 +11,10 @@ import pytest
 from molinete.operators.components import connected_components
 from molinete.operators.lookups import UnansweredLookupError, official_places
 from molinete.operators.nearest import nearest_points
-from molinete.operators.search import search_places
+from molinete.operators.search import CONTRACTIONS, partial_candidates, search_places
 from molinete.operators.spelling import similar_names
 from molinete.plans.inputs import Inputs
-from molinete.queries.places import lookup_place, lookup_place_ranked
+from molinete.queries.places import lookup_place, lookup_place_ranked, resolve_place_searches
 from molinete.queries.weather import point_weather
 from tests.helpers import bag
 
@@ -132,6 +134,11 @@ def test_search_resolves_partial_abbreviated_and_misspelt_names(spark):
         ("3", "Llanura", "General San Román", -3.0, -3.0),
         ("4", "Llanura", "Puerto Gemelo-Norte", -4.0, -4.0),
         ("5", "Llanura", "Sud", -5.0, -5.0),
+        ("6", "Llanura", "San Miguel de Tucumán", -6.0, -6.0),
+        ("7", "Llanura", "José C. Paz", -7.0, -7.0),
+        ("8", "Llanura", "Río Cuarto", -8.0, -8.0),
+        ("9", "Llanura", "Mar del Plata", -9.0, -9.0),
+        ("10", "Llanura", "Tigre", -10.0, -10.0),
     ]
     # The typed names, junk included, are made up for the test.
     cases = [
@@ -145,6 +152,13 @@ def test_search_resolves_partial_abbreviated_and_misspelt_names(spark):
         ("bla " * 20_000, "General San Román", "1", "exact", False),
         ("Llanura", "general " * 20_000, None, None, None),
         ("Llanura", " ".join(f"general{n}" for n in range(20_000)), None, None, None),
+        ("Llanura", "San Mig. de Tuc.", "6", "partial", True),
+        ("Llanura", "J. C. Paz", "7", "partial", True),
+        ("Llanura", "Rio Cua", "8", "partial", True),
+        ("Llanura", "Mar del", "9", "partial", True),
+        ("Llanura", "Tirge", "10", "misspelt", True),
+        ("Río Alto", "Tirge", "10", "misspelt", False),
+        ("Llanura", "Cuarto, Río", "8", "reordered", True),
         ("Llanura", "S/D", None, None, None),
         ("Llanura", "Andes Román", None, None, None),
         ("Llanura", "(*)", None, None, None),
@@ -157,6 +171,39 @@ def test_search_resolves_partial_abbreviated_and_misspelt_names(spark):
     assert hits.select("municipio_id", "match", "in_province").collect() == [c[2:] for c in cases]
 
 
+@pytest.mark.parametrize("n_places", [1000, 4000])
+def test_a_common_word_does_not_pair_every_search_with_every_place(spark, n_places):
+    words = spark.range(n_places).selectExpr("'*' AS scope", "md5(string(id)) AS word")
+    others = words.selectExpr("scope", "concat('villa ', word) AS other")
+    typed = words.selectExpr("scope", "explode(array('villa', concat('villa ', left(word, 6))))")
+    pairs = partial_candidates(typed.toDF("scope", "name").distinct(), others)
+    assert 2 * n_places <= pairs.count() < 2.1 * n_places
+
+
+def test_every_search_that_abbreviates_an_official_name_is_resolved(spark, medium_dir):
+    def words(name):
+        letters = (c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
+        found = re.findall(r"\w+", "".join(letters).lower())
+        return [CONTRACTIONS.get(word, word) for word in found]
+
+    def abbreviates(typed, known):
+        rest = iter(known)
+        return all(any(word.startswith(start) for word in rest) for start in typed)
+
+    data = Inputs(spark, medium_dir)
+    official = [words(place.nombre) for place in official_places(data.gazetteer()).collect()]
+    found = resolve_place_searches(spark, medium_dir).collect()
+    assert len(found) == data.table("place_searches").count()
+    for search in found:
+        typed = words(search.municipio or "")
+        if all(len(word) == 1 for word in typed):
+            assert search.nombre is None
+        elif any(abbreviates(typed, known) for known in official):
+            assert search.nombre is not None
+        if search.match == "partial":
+            assert abbreviates(typed, words(search.nombre))
+
+
 def test_search_recovers_nearly_all_names_with_two_typing_errors(spark, medium_dir):
     official = official_places(Inputs(spark, medium_dir).gazetteer())
     chance, known = random.Random(11), official.collect()

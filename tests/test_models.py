@@ -88,6 +88,9 @@ def test_attribution_finds_planted_causes(spark, tmp_path):
         **dict.fromkeys(storms, "weather_share"),
         strike: "unknown_share",
     }
+    # Each drop has one planted cause, which must account for nearly all of it.
+    assert shares[SHARES].max(axis=1).between(0.8, 1.2).all()
+    assert np.sort(shares[SHARES].abs(), axis=1)[:, :-1].max() < 0.2
 
 
 def test_attribution_covers_every_peak_and_drop_with_shares_that_sum_to_one(spark, odd_dir):

@@ -1,22 +1,25 @@
 """The properties of physical plans on which the jobs rely at scale."""
 
+import json
 import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from molinete.functions.text import sql_key
 from molinete.operators.deliveries import validate_deliveries
 from molinete.operators.enrichment import attach_weather, enrich
 from molinete.operators.joins import BROADCAST_SETTING
 from molinete.operators.lookups import official_places, resolve_places
+from molinete.operators.places import count_by_place
 from molinete.operators.weather import weather_at
 from molinete.plans.inputs import Inputs
 from molinete.queries.catalog import all_queries, plain_sql
-from molinete.schemas import MEASURES
+from molinete.schemas import METRICS
 from molinete.sources.scratch import materialize
 from tests.comparison import assert_same_table, run_sql
-from tests.helpers import executed_plan, session_settings
+from tests.helpers import bag, executed_plan, session_settings
 
 QUERIES = all_queries()
 # Thresholds under which a few hundred thousand rows are planned as terabytes would be.
@@ -82,11 +85,21 @@ def test_the_copies_of_one_delivered_file_are_split_between_tasks(spark):
 def test_places_that_share_one_point_are_served_by_many_tasks(spark):
     point = ["-30D AS lat", "-60D AS lon"]
     places = spark.range(100).selectExpr("'P' AS provincia", "string(id) AS municipio", *point)
-    readings = spark.range(366).selectExpr(
-        *point, "date_from_unix_date(id) AS fecha", *(f"0D AS {name}" for name in MEASURES)
-    )
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        assert largest_task_share(weather_at(materialize(places), materialize(readings))) < 0.5
+    daily = {"time": ["2024-01-01"] * 366, **dict.fromkeys(METRICS.values(), [0] * 366)}
+    body = F.lit(json.dumps({"daily": daily}))
+    answers = spark.range(1).selectExpr(*point).withColumn("body", body)
+    weather = weather_at(materialize(places), materialize(answers))
+    assert weather.count() == 36_600 and largest_task_share(weather) < 0.5
+    plan = executed_plan(weather)
+    assert plan.rindex("posexplode") < plan.index("Join") < plan.index("Exchange")
+
+
+def test_names_are_normalised_once_per_spelling_when_the_places_are_known(spark, small_dir):
+    ridership, weather, _ = Inputs(spark, small_dir).in_context(2024)
+    joined = attach_weather(ridership, weather, sql_key, materialize(count_by_place(ridership)))
+    above_ridership_scan = executed_plan(joined).split("FileScan")[0]
+    assert "translate" not in above_ridership_scan
+    assert bag(joined) == bag(attach_weather(ridership, weather, sql_key))
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filters_down(spark, small_dir):

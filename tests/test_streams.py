@@ -1,19 +1,32 @@
 """Stream jobs take their input in batches and resume without losing or doubling rows."""
 
+import os
+import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from molinete.operators.lookups import official_places
+from molinete.operators.joins import BROADCAST_SETTING
+from molinete.operators.lookups import official_places, resolve_places
+from molinete.operators.totals import daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.queries.catalog import all_queries, plain_sql, with_shared_tables
-from molinete.schemas import INPUT_TABLES
+from molinete.schemas import INPUT_TABLES, MEASURES
 from molinete.streaming import ridership, weather
+from molinete.streaming.job import appending
+from molinete.streaming.replay import ReplacedTableError, replay_table
 from tests.comparison import assert_same_table, run_sql
-from tests.helpers import bag
-from tests.odd_tables import NOON, odd_tables, ride
+from tests.helpers import bag, cleaned, session_settings
+from tests.odd_tables import NOON, odd_tables, ride, write_tables
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
+NO_SHORTCUTS = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 class Inbox:
@@ -42,6 +55,69 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, odd_di
     assert_same_table(resumed, run_sql(odd_dir, plain_sql(name)))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_tables_may_grow_between_restarts_even_by_old_files(spark, odd_dir, tmp_path, name):
+    data_dir, output_dir = tmp_path / "input", str(tmp_path / "output")
+
+    def add_fifths(fifths, days_old):
+        for table in INPUT_TABLES:
+            rows = pq.read_table(f"{odd_dir}/{table}.parquet")
+            folder = data_dir / f"{table}.parquet"
+            folder.mkdir(parents=True, exist_ok=True)
+            # Only the tables that are streamed grow; the others are whole from the start.
+            grows = table.startswith(("ridership", "weather_responses", "weather_lookups"))
+            size = -(-len(rows) // 5) if grows else len(rows)
+            for fifth in fifths:
+                path = folder / f"part-{fifth}.parquet"
+                pq.write_table(rows[fifth * size : (fifth + 1) * size], path)
+                os.utime(path, (time.time() - days_old * 86_400,) * 2)
+
+    add_fifths([0, 1], days_old=0)
+    STREAMS[name](spark, str(data_dir), output_dir=output_dir)
+    add_fifths([2], days_old=30)
+    add_fifths([3, 4], days_old=0)
+    resumed = STREAMS[name](spark, str(data_dir), output_dir=output_dir)
+    assert_same_table(resumed, run_sql(odd_dir, plain_sql(name)))
+
+
+def test_a_lone_file_that_was_replaced_stops_the_stream(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "input")
+    replay_table(spark, data_dir, "ridership_raw", str(tmp_path))
+    write_tables(tmp_path / "input", ridership_raw=[ride("2024-01-05", ("P", "M"), 1)])
+    with pytest.raises(ReplacedTableError, match="ridership_raw"):
+        replay_table(spark, data_dir, "ridership_raw", str(tmp_path))
+
+
+def largest_file_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.input_file_name()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def mostly_one_place(n):
+    return ("P", "M" if n % 10 else str(n))
+
+
+def test_the_messages_of_a_hot_place_are_enriched_by_many_tasks(spark, odd_dir, tmp_path):
+    data, inbox = Inputs(spark, odd_dir), Inbox(spark, tmp_path, "ridership_updates")
+    rides = [ride("2024-01-05", mostly_one_place(n), 1) for n in range(2000)]
+    inbox.deliver([each | {"update_id": n} for n, each in enumerate(rides)])
+    stored = cleaned(spark, rides).withColumns(dict.fromkeys(MEASURES, F.lit(20.0)))
+    # The limit leaves room for the holidays, but not for the weather.
+    with session_settings(spark, NO_SHORTCUTS | {BROADCAST_SETTING: "2000"}):
+        context = daily_weather(stored), data.holidays(2024)
+        table = ridership.enrich_messages(inbox.stream, *context, str(tmp_path / "out")).catch_up()
+    assert table.where("tmax = 20").count() == 2000 and largest_file_share(table) < 0.4
+
+
+def test_the_questions_about_a_popular_place_are_resolved_by_many_tasks(spark, odd_dir, tmp_path):
+    inbox = Inbox(spark, tmp_path, "weather_lookups")
+    inbox.deliver([(n, NOON, *mostly_one_place(n), None, None) for n in range(2000)])
+    with session_settings(spark, NO_SHORTCUTS):
+        resolved = resolve_places(inbox.stream, official_places(Inputs(spark, odd_dir).gazetteer()))
+        table = appending(resolved, str(tmp_path / "out")).catch_up()
+    assert table.count() == 2000 and largest_file_share(table) < 0.4
+
+
 def test_responses_that_are_not_good_are_set_aside(spark, odd_dir, tmp_path):
     STREAMS["stream_weather_readings"](spark, odd_dir, output_dir=str(tmp_path))
     not_good = "SELECT response_id FROM weather_responses EXCEPT SELECT response_id FROM responses"
