@@ -6,7 +6,7 @@
 3. In a tile, joint likelihood estimates pick the promising nodes. Only their texts are fetched,
    and links are confirmed on full sets. Pairs are never written out, only spanning links.
 4. Where a bucket was cut, nodes outside its main group then meet the rest of it, so that cutting
-   loses no link.
+   loses no link. A crowd that merely shares a passage is first thinned by an exact bound.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molinete.llm.batches import chunked, map_groups, map_rows
+from molinete.llm.batches import chunked, column_function, map_groups, map_rows
 from molinete.llm.setsketch import shingle_set
 from molinete.llm.storage import lookup_side, store, store_with
 from molinete.llm.text import digest, document_key, text_or_empty
@@ -75,12 +75,30 @@ class _Corpus:
         members = tiles.join(self.nodes.drop("digest"), "node")
         schema = members.schema.toNullable().toDDL()
         screened = map_groups(members, "tile", partial(screen, similarity=self.similarity), schema)
-        promising = store(screened)
-        wanted = lookup_side(promising.select("doc").distinct())
-        texts = self.texts.join(wanted, "doc", "semi").dropDuplicates(["doc"])
         confirm = partial(verify, similarity=self.similarity)
-        filled = promising.join(texts, "doc").drop("doc")
-        return map_groups(filled, "tile", confirm, "node long, other long")
+        return map_groups(self._with_texts(screened), "tile", confirm, "node long, other long")
+
+    def loners(self, members: DataFrame) -> DataFrame:
+        """The members with too many shingles of their own to resemble another member."""
+        similarity = self.similarity
+
+        def signed_set(text: str) -> list[int]:
+            return shingle_set(text, similarity.shingle_words).astype("int64").tolist()
+
+        shingles = column_function(members.sparkSession, signed_set, "array<long>")
+        nodes = self.nodes.join(members, "node", "semi").select("node", "doc", "n_shingles")
+        owned = self._with_texts(nodes).select("node", F.explode_outer(shingles("text")))
+        owners = owned.groupBy("col").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+        own = owners.where("n = 1").groupBy("node").count().join(nodes, "node")
+        shared = (F.col("n_shingles") - F.col("count")) / F.col("n_shingles")
+        return own.where(shared < similarity.threshold).select("node")
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """The rows with the `text` of their `doc`. No other text is shuffled if they are few."""
+        rows = store(rows)
+        wanted = lookup_side(rows.select("doc").distinct())
+        texts = self.texts.join(wanted, "doc", "semi").dropDuplicates(["doc"])
+        return rows.join(texts, "doc").drop("doc")
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
@@ -117,10 +135,13 @@ def _components(corpus: _Corpus, tile_texts: int) -> DataFrame:
     if (most_pieces or 1) == 1:
         return components
     crowds = store(_in_components(members.where("n_pieces > 1"), components))
-    tiles, n_rows = store_with(_stray_tiles(crowds, tile_texts), F.count("*"))
-    if not n_rows:
+    mixed, stray_pieces = _mixed_buckets(crowds, tile_texts)
+    if stray_pieces > 1:
+        crowds = store(crowds.join(lookup_side(corpus.loners(crowds)), "node", "anti"))
+        mixed, stray_pieces = _mixed_buckets(crowds, tile_texts)
+    if not stray_pieces:
         return components
-    late_links, n_links = store_with(corpus.links(tiles), F.count("*"))
+    late_links, n_links = store_with(corpus.links(_stray_tiles(crowds, mixed)), F.count("*"))
     return _connect(late_links.union(components)) if n_links else components
 
 
@@ -150,14 +171,19 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return _tile_rows(placed, F.col("piece"), F.col("piece"), probes=True)
 
 
-def _stray_tiles(crowds: DataFrame, tile_texts: int) -> DataFrame:
-    """Each piece of a bucket's nodes outside its main component, with each piece of the bucket."""
+def _mixed_buckets(crowds: DataFrame, tile_texts: int) -> tuple[DataFrame, int]:
+    """The buckets with strays outside their `main` component, and the most pieces they fill."""
     weights = crowds.groupBy(*_BUCKET, "component").agg(F.sum("weight").alias("weight"))
     mixed = weights.groupBy(*_BUCKET).agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_texts).alias("n_stray_pieces"),
     )
-    members = crowds.join(lookup_side(mixed.where("n_stray_pieces > 0")), _BUCKET)
+    return store_with(mixed.where("n_stray_pieces > 0"), F.zeroifnull(F.max("n_stray_pieces")))
+
+
+def _stray_tiles(crowds: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Each piece of a bucket's strays, together with each piece of the bucket."""
+    members = crowds.join(mixed, _BUCKET)
     strays = members.where(F.col("component") != F.col("main"))
     strays = strays.withColumn("piece", F.explode(_all_pieces("n_pieces")))
     targets = members.withColumn("piece", F.explode(_all_pieces("n_stray_pieces")))
