@@ -71,6 +71,6 @@ def column_function(spark: SparkSession, function: Callable, returns: str) -> Ca
 
 
 def _limit_batches(spark: SparkSession) -> None:
-    """Shrink Arrow batches, which swell tenfold as Python objects, unless the session set a size."""
+    """Shrink Arrow batches, which swell tenfold as Python objects, unless a size is set."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

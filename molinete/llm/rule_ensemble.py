@@ -112,7 +112,7 @@ def _grow(
 
 
 def _best_split(values: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
-    """The greatest fall in squared error that a threshold on the values gives, and the threshold."""
+    """The greatest fall in squared error that a threshold can give, and that threshold."""
     order = np.argsort(values, kind="stable")
     values, n_rows = values[order], len(values)
     n_left = np.flatnonzero(np.diff(values)) + 1

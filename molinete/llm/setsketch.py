@@ -1,4 +1,4 @@
-"""SetSketch (Ertl, 2021): one-byte registers that merge like HyperLogLog and collide like MinHash."""
+"""SetSketch (Ertl, 2021): byte registers that merge like HyperLogLog and collide like MinHash."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -98,7 +98,7 @@ class SetSketch:
         return estimates, np.where(ceiling < threshold, np.inf, doubts)
 
     def _chance_of_excess(self, own_share: np.ndarray) -> np.ndarray:
-        """The chance that a set's register is the higher, if it alone has this share of the union."""
+        """The chance that a set's register is higher, if it alone has this share of the union."""
         chance = -np.log1p(-own_share * (1 - 1 / self.base)) / np.log(self.base)
         return np.maximum(chance, 1e-15)
 

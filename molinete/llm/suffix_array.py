@@ -41,7 +41,7 @@ def later_copies(sequences: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
-    """Each suffix with its `index` in sorted order and `lcp`, what it shares with the one before."""
+    """Each suffix with its `index` in sorted order and `lcp`, its overlap with the one before."""
     ranked, top_level = _rank_by_doubling(sequences)
     suffixes = with_index(ranked, "ranks", "sequence", "offset")
     previous = suffixes.select(F.col("index") + 1, "sequence", "offset")

@@ -50,7 +50,7 @@ def screen(tile: list[dict], similarity: Similarity) -> list[dict]:
 
 
 def verify(tile: list[dict], similarity: Similarity) -> Iterator[dict]:
-    """Links, confirmed on the full sets of each member's `text`, that span the tile's near copies."""
+    """Links that span the tile's near copies, confirmed on the full sets of each `text`."""
     members = _in_order(tile)
     components = _components(members)
     shingles = cache(lambda i: shingle_set(members[i]["text"], similarity.shingle_words))

@@ -31,7 +31,8 @@ _MIN_G_STATISTIC = 15.0
 _MIN_ODDS_RATIO = 10.0
 _SMOOTHING_DISTANCE = 0.1
 _CALIBRATION_EXAMPLES = 4000
-_VERDICT = "struct<score: double, evidence: array<struct<doc_id: long, label: int, cosine: double>>>"
+_EXAMPLE = "struct<doc_id: long, label: int, cosine: double>"
+_VERDICT = f"struct<score: double, evidence: array<{_EXAMPLE}>>"
 
 
 def terms_of(word: str) -> list[str]:

@@ -37,7 +37,8 @@ def test_attachments_become_placeholders_in_order(spark):
         None,
         {"type": "hologram", "uri": "c.bin"},
     ]
-    answer = [{"type": "document", "uri": "d.pdf", "pages": 2}, {"type": "image"}, {"text": "é😀"}]
+    report = {"type": "document", "uri": "d.pdf", "pages": 2}
+    answer = [report, {"type": "image"}, {"text": "é😀"}]
     turns = table(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], TYPED)
     (row,) = read_back(turns, visitor=PartVisitor(tokens_per_page=100))
     assert row.text == (
@@ -52,18 +53,22 @@ def test_attachments_become_placeholders_in_order(spark):
         (1, 1, "image", None, 1),
     ]
     assert row.attachment_tokens == 246
-    assert [row.text[at : at + size] for at, size in row.loss_spans] == ["<|document|><|image|>é😀"]
+    masked = [row.text[at : at + size] for at, size in row.loss_spans]
+    assert masked == ["<|document|><|image|>é😀"]
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
     rng = random.Random(0)
-    pieces = ["<", "|", "\\", "<|im_end|>\n", "<|im_start|>", "<|newline|>", "<\\|", "\n", "$1", "😀"]
+    pieces = [*"<|\\", "<|im_end|>\n", "<|im_start|>", "<|newline|>", "<\\|", "\n", "$1", "😀"]
 
     def hostile():
         return "".join(rng.choices(pieces, k=rng.randint(0, 6)))
 
-    chats = [[(rng.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(99)]
-    rows = [(i, n, *turn) for i, turns in enumerate(chats) for n, turn in enumerate(turns)]
+    def turn():
+        return rng.choice(["assistant", hostile()]), hostile()
+
+    chats = [[turn() for _ in range(4)] for _ in range(99)]
+    rows = [(i, n, *said) for i, turns in enumerate(chats) for n, said in enumerate(turns)]
     results = read_back(plain(spark, rows))
     assert len(results) == len(chats)
     for row in results:

@@ -28,7 +28,8 @@ def dense(vector, n_terms):
 def test_search_equals_brute_force_ties_included(block_size):
     rng = np.random.default_rng(block_size)
     vectors = [sparse_vector(rng, 20) for _ in range(300)]
-    index, matrix = BlockMaxIndex(vectors, 20, block_size), np.array([dense(v, 20) for v in vectors])
+    index = BlockMaxIndex(vectors, 20, block_size)
+    matrix = np.array([dense(v, 20) for v in vectors])
     for _ in range(200):
         query = sparse_vector(rng, 20)
         scores = matrix @ dense(query, 20)
