@@ -76,7 +76,7 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 0.0
 
-    def judge(self, text: str | None) -> dict:
+    def assess(self, text: str | None) -> dict:
         """A text's `score`, and as `evidence` the examples that voted, the nearest first."""
         vector = tf_idf(self.vocabulary.count(text), self.idf)
         nearest, cosines = self.index.nearest(vector, self.n_neighbours)
@@ -139,7 +139,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
-    return column_function(docs.sparkSession, model.judge, _VERDICT)("text")
+    return column_function(docs.sparkSession, model.assess, _VERDICT)("text")
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:

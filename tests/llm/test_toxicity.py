@@ -82,7 +82,7 @@ def test_evidence_holds_the_greatest_cosines_under_corpus_frequencies(fitted):
     vectors = np.array([dense(tf_idf(found, model.idf), len(model.idf)) for found in counts])
     for query in range(300, 400):
         cosines = vectors[:300] @ vectors[query]
-        doc_ids, labels, found = zip(*model.judge(texts[query])["evidence"])
+        doc_ids, labels, found = zip(*model.assess(texts[query])["evidence"])
         assert found == pytest.approx(np.sort(cosines)[::-1][: model.n_neighbours])
         assert found == pytest.approx(cosines[list(doc_ids)])
         assert list(labels) == [doc_id % 5 == 0 for doc_id in doc_ids]
