@@ -6,6 +6,9 @@ every filter and end as no tokens; rows with null ids are treated like any other
 one is left after `remove_near_copies`; and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,10 @@ from molinete.llm.decontamination import drop_contaminated
 from molinete.llm.line_dedup import drop_repeated_lines
 from molinete.llm.near_dedup import drop_near_duplicates
 from molinete.llm.queries import tokenize_and_check, training_labels
-from molinete.llm.storage import store
 from molinete.llm.toxicity import drop_toxic, fit_toxicity_model
+from molinete.session import build_session
+from molinete.sources import files
+from molinete.sources.scratch import scratch_folder
 from molinete.sources.tables import read_table_as_stored
 
 
@@ -55,9 +60,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, writing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, writing each result as Parquet for the next.
+
+    A stage writes to `<output_dir>/<name>/attempt=<n>`. Called again with the same `output_dir`,
+    the pipeline keeps the finished stages and makes a new attempt at the one that was stopped.
+    """
+    output_dir = output_dir or scratch_folder(spark)
     docs = read_table_as_stored(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        last = max(files.list_numbers(spark, f"{output_dir}/{name}", "attempt="), default=0)
+        folder = f"{output_dir}/{name}/attempt={last}"
+        if not files.is_finished(spark, folder):
+            folder = f"{output_dir}/{name}/attempt={last + 1}"
+            stage(spark, docs, sf_dir).write.parquet(folder, compression="zstd")
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    options = parser.parse_args(arguments)
+    tokens = run(build_session("corpus pipeline"), options.input, options.output)
+    tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
