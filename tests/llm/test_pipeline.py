@@ -7,7 +7,7 @@ import corpus_pipeline
 from tests.llm.corpora import corpus, prose, table
 
 
-def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
+def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path, capsys):
     rng = random.Random(0)
     question, passage = prose(rng, 20), prose(rng, 60)
     texts = {n: prose(rng, 80) for n in range(100)}
@@ -24,11 +24,17 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     }
     for name, rows in tables.items():
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
-    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    output = tmp_path / "output"
+    result = corpus_pipeline.run(spark, str(tmp_path), str(output)).collect()
     assert len(result) == len(expected)
     digests = {n: hashlib.sha256(text.encode()).hexdigest() for n, text in expected.items()}
     assert {row.doc_id: row.decoded_sha256 for row in result} == digests
 
+    (output / "bpe" / "attempt=1" / "_SUCCESS").unlink()
+    corpus_pipeline.main(["--input", str(tmp_path), "--output", str(output)])
+    assert list(output.glob("*/attempt=2")) == [output / "bpe" / "attempt=2"]
+    assert f"{sum(row.n_tokens for row in result)}|" in capsys.readouterr().out
+
 
 def test_cutting_lines_brings_the_length_up_to_date(spark):
     rows = [(1, "a\nb", 3), (2, "a\nb\nc", 5)]

@@ -1,13 +1,26 @@
-"""The ready-made corpus jobs on stored tables, against SQL or held-out labels."""
+"""The ready-made corpus jobs on stored tables, against SQL, plain Python or held-out labels."""
 
+import base64
+import hashlib
+import os
+import struct
+from collections import Counter
 from importlib import resources
 
 import duckdb
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from molinete.llm import queries
 from tests.comparison import assert_same_table
+from tests.helpers import bag
+from tests.llm import test_line_dedup, test_near_dedup, test_sharding
+
+
+def stored(data_dir, table="documents", columns=("doc_id", "text")):
+    rows = pd.read_parquet(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return list(rows.itertuples(index=False, name=None))
 
 
 def expected(data_dir, name):
@@ -45,3 +58,43 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, medium_dir, query, l
     assert (held_out.predicted == truth).mean() > 0.93
     assert ((held_out.score - truth) ** 2).mean() < 0.4 * truth.var()
     assert held_out.score.mean() == pytest.approx(truth.mean(), abs=0.04)
+
+
+def test_near_duplicate_groups_equal_brute_force(spark, small_dir):
+    groups = queries.near_duplicate_groups(spark, small_dir)
+    assert bag(groups) == test_near_dedup.brute_force(stored(small_dir), width=4)
+
+
+def test_deduplicated_lines_equal_brute_force(spark, small_dir):
+    texts = queries.deduplicated_lines(spark, small_dir).select("doc_id", "text")
+    assert bag(texts) == test_line_dedup.brute_force(stored(small_dir), min_lines=2, min_chars=100)
+
+
+def test_shards_are_whole_and_optimal(spark, small_dir):
+    placed, rows = queries.document_shards(spark, small_dir).collect(), stored(small_dir)
+    assert max(test_sharding.checked_sizes(placed, rows)) == test_sharding.best_capacity(rows, 16)
+
+
+def test_token_digests_equal_those_of_the_library(spark, small_dir):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+
+    def digests(text):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        forms = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, False).encode()
+        return len(ids), *(hashlib.sha256(form).hexdigest() for form in forms)
+
+    wanted = Counter((doc_id, *digests(text)) for doc_id, text in stored(small_dir))
+    assert bag(queries.token_digests(spark, small_dir)) == wanted
+
+
+def test_archived_pages_report_payloads_and_revisits(spark, small_dir, tmp_path):
+    pages = pd.read_parquet(f"{small_dir}/pages.parquet")
+    copies = pages[:5].assign(page_id=range(-2, -7, -1))
+    pd.concat([pages, copies]).to_parquet(tmp_path / "pages.parquet", index=False)
+    wanted, originals = Counter(), {}
+    for page_id, html in sorted(stored(tmp_path, "pages", ("page_id", "html"))):
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        kind = "revisit" if html in originals else "response"
+        wanted[page_id, len(html.encode()), digest, kind, originals.get(html)] += 1
+        originals.setdefault(html, page_id)
+    assert bag(queries.archived_pages(spark, str(tmp_path))) == wanted
