@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from molinete.llm.labels import labelled_sample
 from molinete.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
-from molinete.llm.statistics import STATISTICS, statistic
+from molinete.llm.statistics import statistic
 
 MAX_EXAMPLES = 20_000
 
@@ -46,7 +46,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 def _with_features(docs: DataFrame, name: str) -> DataFrame:
     """Add the features as one struct column, in two steps so that each count is taken once."""
-    counts = F.struct(*(statistic(count).alias(count) for count in STATISTICS))
+    needed = sorted({count for ratio in RATIOS.values() for count in ratio})
+    counts = F.struct(*(statistic(count).alias(count) for count in needed))
     return docs.withColumn(name, counts).withColumn(name, _features(F.col(name)))
 
 

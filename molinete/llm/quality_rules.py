@@ -44,7 +44,9 @@ BASE_RULES = (
 )
 DEFAULT_RULES = (
     *BASE_RULES,
-    Rule("repeated_lines", lambda of: 100 * of("n_dup_lines") > 30 * of("n_lines")),
+    # One repeated line is excused, as a short page may end with its own heading.
+    Rule("repeated_lines", lambda of: 100 * (of("n_dup_lines") - 1) > 30 * of("n_lines")),
+    Rule("doubled_words", lambda of: 100 * of("n_doubled_words") > 30 * of("n_words")),
     Rule("many_symbols", lambda of: 100 * of("n_symbols") > 10 * of("n_words")),
     Rule("many_capitals", lambda of: 100 * of("n_capitals") > 30 * of("word_chars")),
     Rule("few_letters", lambda of: 100 * of("n_letters") < 50 * of("word_chars")),

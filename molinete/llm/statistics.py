@@ -67,6 +67,7 @@ STATISTICS: dict[str, Callable[[Column], Column]] = {
     "n_words": lambda text: F.size(words_of(text)),
     "n_distinct_words": lambda text: F.size(F.array_distinct(words_of(text))),
     "n_repeat_words": lambda text: repeated_words(words_of(text)),
+    "n_doubled_words": _matches(r"(?<!\S)(\S++)(?=\s++\1(?!\S))"),
     "n_lines": lambda text: F.size(lines_of(text)),
     "n_dup_lines": lambda text: bind(lines_of(text), _surplus),
     "word_chars": _length_without(r"\s+"),

@@ -44,13 +44,14 @@ def test_each_rule_catches_its_junk_and_prose_stays(spark):
     junk = {
         "too_short": prose(rng, 19),
         "repeated_passages": f"{prose(rng, 12)} " * 3,
-        "repeated_lines": "read more\n" * 3 + prose(rng, 60),
+        "repeated_lines": "read more\n" * 4 + prose(rng, 60),
+        "doubled_words": " ".join(f"{word} {word}" for word in prose(rng, 20).split()),
         "many_symbols": prose(rng, 40).replace(" ", "## "),
         "many_capitals": prose(rng, 40).upper(),
         "few_letters": " ".join(map(str, range(100, 140))),
         "short_words": " ".join("abcdefghijklmnopqrstuvwxyz"),
         "long_words": " ".join(word * 5 for word in prose(rng, 40).split()),
-        None: prose(rng, 20),
+        None: f"Heading\n{prose(rng, 18)}\nHeading",
     }
     judged = check_quality(corpus(spark, list(enumerate(junk.values()))))
     rows = judged.collect()
