@@ -33,6 +33,8 @@ _ID = np.dtype("<u4")
 _BLOCK = "block long, words array<string>, doc_ids array<long>, lengths array<int>, slots binary"
 _ENCODED = "doc_id long, ids array<int>, packed_ids binary"
 _DOCS_AT_ONCE = 512
+# Handing a row to Python costs far more than a join, so each row joins several ids to their pieces.
+_IDS_PER_ROW = 8
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -75,13 +77,18 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     replaced. The vocabulary is broadcast, so a row's pieces stay together and nothing is shuffled.
     """
     others = [rows[f"`{name}`"] for name in rows.drop("ids", "text").columns]
-    tokens = rows.select(
+    last = F.greatest(F.array_size("ids") - 1, F.lit(0))
+    runs = rows.select(
         F.struct(F.lit(True).alias("text"), *others).alias("row"),
-        F.posexplode_outer("ids").alias("position", "id"),
+        "ids",
+        F.explode(F.sequence(F.lit(0), last, F.lit(_IDS_PER_ROW))).alias("start"),
     )
-    pieces = tokens.join(F.broadcast(piece_table(rows.sparkSession, tokenizer)), "id", "left")
-    opening = F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row")
-    pieces = pieces.select(opening, F.coalesce("piece", F.lit(b"")).alias("piece"))
+    vocabulary = F.broadcast(store(piece_table(rows.sparkSession, tokenizer)))
+    for n in range(_IDS_PER_ROW):
+        is_nth = F.get("ids", F.col("start") + n) == F.col(f"id_{n}")
+        runs = runs.join(vocabulary.toDF(f"id_{n}", f"piece_{n}"), is_nth, "left")
+    piece = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in range(_IDS_PER_ROW)))
+    pieces = runs.select(F.when(F.col("start") == 0, F.col("row")), piece).toDF("row", "piece")
     schema = f"{pieces.select('row').schema.toDDL()}, text string"
     decoded = map_batches(pieces, _concatenate, schema)
     return decoded.select(*(F.col("row")[n].alias(n) for n in rows.select(others).columns), "text")
