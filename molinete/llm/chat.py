@@ -88,6 +88,11 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text"), text, *unused).cast(PART))
 
 
+def segment_of(turn: Column, segment_turns: int = SEGMENT_TURNS) -> Column:
+    """The `segment` to which a turn number belongs."""
+    return F.floor(turn / segment_turns).alias("segment")
+
+
 def format_chats(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
@@ -104,7 +109,7 @@ def format_chats(
     Null roles, parts and texts are empty, and null ids form one conversation. Turns without a
     number come last, in segment null. Equal numbers sort by role and content; repeats all stay.
     """
-    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
+    segment = segment_of(F.col("turn"), segment_turns)
     flat = turns.select(
         "conv_id", segment, "turn", "role", _flatten(F.col("parts"), visitor).alias("parts")
     )

@@ -16,9 +16,11 @@ from molinete.llm.near_dedup import find_near_duplicates
 from molinete.llm.quality_classifier import fit_quality_model, score_quality
 from molinete.llm.quality_rules import BASE_RULES, check_quality
 from molinete.llm.sharding import assign_shards
+from molinete.llm.storage import lookup_side
 from molinete.llm.tiles import Similarity
 from molinete.llm.warc_reader import read_warc
 from molinete.llm.warc_writer import PAGE_ID_FIELD, write_warc
+from molinete.operators.joins import join_null_safe
 from molinete.sources.scratch import scratch_folder
 from molinete.sources.tables import read_table_as_stored
 
@@ -63,30 +65,28 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations, and digest what the formatted text and its mask hold.
 
-    Segments are read back one by one. A SHA-256 cannot be merged from parts, so the two digests
-    alone need a conversation's text in one place.
+    A SHA-256 cannot be merged from parts, so the few conversations that fill several segments are
+    put together again for it, after each segment has been read back.
     """
-    segments = chat.format_chats(conversations.withColumn("parts", chat.text_parts(F.col("text"))))
-    parsed = segments.withColumn("turns", chat.parse_turns(F.col("text")))
-    listing = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    read_back = F.struct(
-        F.col("segment").isNull().alias("unnumbered"),
-        "segment",
-        F.concat_ws("", listing).alias("turns"),
-        chat.masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+    segment = chat.segment_of(F.col("turn"))
+    segments = conversations.select("conv_id", segment).distinct().groupBy("conv_id").count()
+    lengthy = lookup_side(segments.where("count > 1").select("conv_id"))
+    short, long = (
+        _read_back(join_null_safe(conversations, lengthy, ["conv_id"], how))
+        for how in ("anti", "semi")
     )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    part = F.struct(F.isnull("segment").alias("last"), "segment", "turns", "loss")
+    gathered = long.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        F.sort_array(F.collect_list(part)).alias("parts"),
     )
-    loss = F.concat_ws("", "parts.loss")
-    return whole.select(
+    joined = gathered.withColumns({n: F.concat_ws("", f"parts.{n}") for n in ("turns", "loss")})
+    return short.unionByName(joined.drop("parts"), allowMissingColumns=True).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.concat_ws("", "parts.turns"), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sha2("turns", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
@@ -177,6 +177,20 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_as_stored(spark, data_dir, "documents")
 
 
+def _read_back(conversations: DataFrame) -> DataFrame:
+    """Each formatted segment as its `turns`, a role line and a text each, and its masked `loss`."""
+    segments = chat.format_chats(conversations.withColumn("parts", chat.text_parts(F.col("text"))))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return segments.withColumn("turns", chat.parse_turns(F.col("text"))).select(
+        "conv_id",
+        "segment",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.concat_ws("", lines).alias("turns"),
+        chat.masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
 def _predictions(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
