@@ -15,6 +15,7 @@ from molinete.partitioning import spread
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
 _OUTPUT_ROWS = 512
+_HELD_BYTES = 60 * 1024 * 1024
 
 
 def chunked(values: Iterable, size: int) -> Iterator[list]:
@@ -30,6 +31,22 @@ def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(function, schema)
 
 
+def held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, kept compressed until they have ended or a great many have gathered.
+
+    A worker that answers faster than it is fed keeps both directions of its socket full, and a
+    packet that the kernel drops in that state can stall the task for good.
+    """
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        held = pa.BufferOutputStream()
+        with pa.ipc.new_stream(held, batch.schema, options=options) as writer:
+            while batch is not None:
+                writer.write_batch(batch)
+                batch = next(batches, None) if held.tell() < _HELD_BYTES else None
+        yield from pa.ipc.open_stream(held.getvalue())
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:

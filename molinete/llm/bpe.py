@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from molinete.llm.batches import column_function, map_batches
+from molinete.llm.batches import column_function, held_back, map_batches
 from molinete.llm.storage import store, store_bucketed
 from molinete.llm.text import text_or_empty, words_of
 
@@ -90,7 +90,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     piece = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in range(_IDS_PER_ROW)))
     pieces = runs.select(F.when(F.col("start") == 0, F.col("row")), piece).toDF("row", "piece")
     schema = f"{pieces.select('row').schema.toDDL()}, text string"
-    decoded = map_batches(pieces, _concatenate, schema)
+    decoded = map_batches(pieces, lambda batches: held_back(_concatenate(batches)), schema)
     return decoded.select(*(F.col("row")[n].alias(n) for n in rows.select(others).columns), "text")
 
 

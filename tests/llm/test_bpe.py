@@ -7,8 +7,10 @@ import sys
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from molinete.llm import batches
 from molinete.llm.bpe import decode, encode, load_tokenizer
 from molinete.llm.queries import TOKENIZER_FILE
 from tests.helpers import executed_plan, session_settings
@@ -75,6 +77,15 @@ def test_nothing_to_encode(spark, tokenizer, rows):
     assert sorted(map(tuple, decoded.collect())) == [(doc_id, b"", "") for doc_id, _ in rows]
 
 
+def test_held_back_output_is_whole_and_its_buffer_bounded(monkeypatch):
+    monkeypatch.setattr(batches, "_HELD_BYTES", 1000)
+    given = [pa.record_batch({"text": [str(n) * 50]}) for n in range(40)]
+    assert list(batches.held_back(iter(given))) == given
+    source = iter(given)
+    next(batches.held_back(source))
+    assert 30 < len(list(source)) < 39
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         load_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
