@@ -15,7 +15,7 @@ from molinete.partitioning import spread
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
 _OUTPUT_ROWS = 512
-_HELD_BYTES = 60 * 1024 * 1024
+_HELD_BYTES = 48 * 1024 * 1024
 
 
 def chunked(values: Iterable, size: int) -> Iterator[list]:
@@ -38,13 +38,28 @@ def held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packet that the kernel drops in that state can stall the task for good.
     """
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    held, n_bytes = [], 0
     for batch in batches:
-        held = pa.BufferOutputStream()
-        with pa.ipc.new_stream(held, batch.schema, options=options) as writer:
-            while batch is not None:
-                writer.write_batch(batch)
-                batch = next(batches, None) if held.tell() < _HELD_BYTES else None
-        yield from pa.ipc.open_stream(held.getvalue())
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        held.append(sink.getvalue())
+        n_bytes += held[-1].size
+        if n_bytes >= _HELD_BYTES:
+            yield from _unpacked(held)
+            n_bytes = 0
+    yield from _unpacked(held)
+
+
+def release_memory() -> None:
+    """Give freed Arrow memory back, as a worker outlives its task and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+
+
+def _unpacked(held: list[pa.Buffer]) -> Iterator[pa.RecordBatch]:
+    while held:
+        yield from pa.ipc.open_stream(held.pop(0))
+    release_memory()
 
 
 def map_rows(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from molinete.llm.batches import column_function, held_back, map_batches
+from molinete.llm.batches import column_function, held_back, map_batches, release_memory
 from molinete.llm.storage import store, store_bucketed
 from molinete.llm.text import text_or_empty, words_of
 
@@ -134,6 +134,7 @@ def _word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def _gather_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Gather batches of ids and word lists into blocks, one row each."""
+    release_memory()
     numbers = count(TaskContext.get().partitionId() << 32)
     parts, n_bytes = [], 0
     for batch in batches:
@@ -145,6 +146,8 @@ def _gather_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Itera
             parts, n_bytes = [], 0
     if parts:
         yield _block(next(numbers), *zip(*parts))
+    parts.clear()
+    release_memory()
 
 
 def _block(number: int, doc_ids: tuple, lengths: tuple, words: tuple) -> pa.RecordBatch:
@@ -164,6 +167,7 @@ def _block(number: int, doc_ids: tuple, lengths: tuple, words: tuple) -> pa.Reco
 
 def _assemble(block: pa.Table, placed_ids: pa.Table) -> pa.Table:
     """Put the ids of a block's words at the positions of those words."""
+    release_memory()
     doc_ids = block["doc_ids"][0].values
     bounds = np.r_[0, np.cumsum(block["lengths"][0].values.to_numpy())]
     planes = pa.decompress(block["slots"][0].as_buffer(), _ID.itemsize * bounds[-1], "zstd")
@@ -176,6 +180,7 @@ def _assemble(block: pa.Table, placed_ids: pa.Table) -> pa.Table:
         packed = _join_runs(by_slot.take(slots), edges - edges[0])
         columns = [doc_ids[first : first + _DOCS_AT_ONCE], _unpack(packed), packed]
         batches.append(pa.record_batch(columns, names=["doc_id", "ids", "packed_ids"]))
+    release_memory()
     return pa.Table.from_batches(batches)
 
 
@@ -193,6 +198,7 @@ def _unpack(packed: pa.Array) -> pa.Array:
 
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join pieces into texts. A piece that comes with a `row` opens that row's text."""
+    release_memory()
     rows, texts = [], []
     for batch in batches:
         openings = pc.indices_nonzero(batch["row"].is_valid()).to_numpy().astype(np.int64)
