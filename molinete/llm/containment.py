@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molinete.llm.storage import lookup_side, store, store_with
+from molinete.llm.bloom import sift
+from molinete.llm.storage import lookup_side, store, store_measured, store_with
 
 SHINGLE_WORDS = 4
 
@@ -46,10 +47,17 @@ def find_contained(
     listed = listed.withColumn("shingle", F.concat_ws(" ", "run")).withColumn("run", F.size("run"))
     sizes = F.struct(F.collect_set("run"), F.max("place"))
     listed, (widths, reach) = store_with(listed, sizes)
-    distinct = listed.select("shingle").distinct()
-    vocabulary = lookup_side(distinct.withColumn("token", F.monotonically_increasing_id()))
-
-    scanned = store(_scan(docs, vocabulary, widths or [shingle_words]))
+    token = F.monotonically_increasing_id().alias("token")
+    vocabulary, is_small = store_measured(listed.select("shingle").distinct().select("*", token))
+
+    places = _shingle_places(docs, widths or [shingle_words])
+    if is_small:
+        vocabulary = F.broadcast(vocabulary)
+    else:
+        # Unsifted, the join would shuffle a shingle for every word of the corpus.
+        places = sift(places, vocabulary, "shingle", exempt=F.col("is_first"))
+    found = places.join(vocabulary, "shingle", "left").drop("shingle")
+    scanned = store(found.where(F.col("is_first") | F.col("token").isNotNull()))
     hits = scanned.where(F.col("token").isNotNull()).select("doc", "position", "token")
     counts = lookup_side(hits.groupBy("token").agg(F.count("*").alias("frequency")))
     tokens = listed.join(vocabulary, "shingle").join(counts, "token", "left")
@@ -64,18 +72,16 @@ def _rarity() -> Column:
     return F.struct("frequency", "token").alias("rarity")
 
 
-def _scan(docs: DataFrame, vocabulary: DataFrame, widths: list[int]) -> DataFrame:
-    """The places where a document has a shingle of any item, and one row `is_first` for each."""
+def _shingle_places(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """The `shingle` of each width at every `position`. One row of each document `is_first`."""
     places = docs.select("doc", "words", F.posexplode_outer("words").alias("position", "word"))
-    shingles = places.withColumn("width", F.explode(F.lit(widths))).select(
+    return places.withColumn("width", F.explode(F.lit(widths))).select(
         "doc",
         "position",
         F.size("words").alias("n_words"),
         ((F.zeroifnull("position") == 0) & (F.col("width") == widths[0])).alias("is_first"),
         F.concat_ws(" ", F.slice("words", F.col("position") + 1, F.col("width"))).alias("shingle"),
     )
-    found = shingles.join(vocabulary, "shingle", "left").drop("shingle")
-    return found.where(F.col("is_first") | F.col("token").isNotNull())
 
 
 def _prefixes(tokens: DataFrame, threshold: float) -> DataFrame:

@@ -50,9 +50,15 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
     A larger side is shuffled. As it comes straight from files, Spark can then split hot keys.
     """
+    stored, is_small = store_measured(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def store_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """`store` the rows, and tell whether they measure within the `broadcast_limit`."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASHED_ROW_BYTES
     stored, n_bytes = store_with(rows, F.sum(row_bytes))
-    return F.broadcast(stored) if (n_bytes or 0) <= broadcast_limit(rows.sparkSession) else stored
+    return stored, (n_bytes or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def with_index(rows: DataFrame, *order: str | Column) -> DataFrame:
