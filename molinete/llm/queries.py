@@ -2,6 +2,7 @@
 
 import os
 from functools import reduce
+from importlib import resources
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,6 +174,11 @@ def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col(name).alias("label"))
 
 
+def plain_sql(name: str) -> str:
+    """A DuckDB statement over the input tables: `benchmark_overlap` or `text_counts`."""
+    return (resources.files("molinete.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_as_stored(spark, data_dir, "documents")
 

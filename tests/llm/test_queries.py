@@ -5,7 +5,6 @@ import hashlib
 import os
 import struct
 from collections import Counter
-from importlib import resources
 
 import duckdb
 import pandas as pd
@@ -24,11 +23,10 @@ def stored(data_dir, table="documents", columns=("doc_id", "text")):
 
 
 def expected(data_dir, name):
-    statement = (resources.files("molinete.llm") / "sql" / f"{name}.sql").read_text("utf-8")
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.sql(statement).to_arrow_table()
+        return connection.sql(queries.plain_sql(name)).to_arrow_table()
 
 
 def with_labels(result, data_dir):
