@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from molinete.llm.storage import lookup_side, with_index
 from molinete.llm.text import bind
+from molinete.operators.joins import join_null_safe
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -21,6 +23,8 @@ PART = (
     " width: int, height: int, seconds: double, pages: int>"
 )
 _ROLE_LINE_BREAK = "<|newline|>"
+_SEGMENT = ["conv_id", "segment"]
+_TURN_ORDER = ["turn", "role", "content", "parts"]
 
 
 def escape(text: Column) -> Column:
@@ -108,6 +112,8 @@ def format_chats(
 
     Null roles, parts and texts are empty, and null ids form one conversation. Turns without a
     number come last, in segment null. Equal numbers sort by role and content; repeats all stay.
+    If that puts more than `segment_turns` turns in a segment, it goes on in further rows, which
+    `piece` numbers from 0.
     """
     segment = segment_of(F.col("turn"), segment_turns)
     flat = turns.select(
@@ -121,7 +127,7 @@ def format_chats(
             "parts": _attachments(F.col("parts")),
         }
     )
-    order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "content", "parts")
+    order = Window.partitionBy(*_SEGMENT, "piece").orderBy(*_TURN_ORDER)
     turn_chars = F.length("header") + F.length("content") + len(TURN_END)
     end = F.sum(turn_chars).over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = F.struct(
@@ -132,11 +138,12 @@ def format_chats(
         F.col("parts").alias("attachments"),
     )
     gathered = (
-        rendered.select("conv_id", "segment", placed.alias("placed"))
-        .groupBy("conv_id", "segment")
+        _in_pieces(rendered, segment_turns)
+        .select(*_SEGMENT, "piece", placed.alias("placed"))
+        .groupBy(*_SEGMENT, "piece")
         .agg(F.sort_array(F.collect_list("placed")).alias("turns"))
     )
-    return gathered.select("conv_id", "segment", *_segment_columns(F.col("turns")))
+    return gathered.select(*_SEGMENT, "piece", *_segment_columns(F.col("turns")))
 
 
 def parse_turns(text: Column) -> Column:
@@ -158,6 +165,20 @@ def masked_text(text: Column, spans: Column) -> Column:
     return unescape(F.concat_ws("", pieces))
 
 
+def _in_pieces(turns: DataFrame, most_turns: int) -> DataFrame:
+    """Add each turn's `piece` of its segment. Only overfull segments are sorted to find it."""
+    sizes = turns.groupBy(*_SEGMENT).count()
+    overfull = lookup_side(sizes.where(F.col("count") > most_turns).drop("count"))
+    usual, crowded = (join_null_safe(turns, overfull, _SEGMENT, how) for how in ("anti", "semi"))
+    # The partition number lets the sort part exact copies, and is the same in a retry.
+    crowded = crowded.withColumn("origin", F.spark_partition_id())
+    numbered = with_index(crowded, *_SEGMENT, *_TURN_ORDER, "origin")
+    starts = lookup_side(numbered.groupBy(*_SEGMENT).agg(F.min("index").alias("first")))
+    piece = F.floor((F.col("index") - F.col("first")) / most_turns)
+    cut = join_null_safe(numbered, starts, _SEGMENT).select(*turns.columns, piece.alias("piece"))
+    return cut.unionByName(usual.withColumn("piece", F.lit(0)))
+
+
 def _flatten(parts: Column, visitor: PartVisitor) -> Column:
     """What the visitor makes of each part, with where the part came from."""
 

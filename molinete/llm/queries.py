@@ -66,17 +66,18 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations, and digest what the formatted text and its mask hold.
 
-    A SHA-256 cannot be merged from parts, so the few conversations that fill several segments are
-    put together again for it, after each segment has been read back.
+    A SHA-256 cannot be merged from parts, so the few conversations that fill several rows are put
+    together again for it, after each row has been read back.
     """
-    segment = chat.segment_of(F.col("turn"))
-    segments = conversations.select("conv_id", segment).distinct().groupBy("conv_id").count()
-    lengthy = lookup_side(segments.where("count > 1").select("conv_id"))
+    segments = conversations.groupBy("conv_id", chat.segment_of(F.col("turn"))).count()
+    n_pieces = F.sum(F.ceil(F.col("count") / chat.SEGMENT_TURNS)).alias("n_pieces")
+    sizes = segments.groupBy("conv_id").agg(n_pieces)
+    lengthy = lookup_side(sizes.where("n_pieces > 1").select("conv_id"))
     short, long = (
         _read_back(join_null_safe(conversations, lengthy, ["conv_id"], how))
         for how in ("anti", "semi")
     )
-    part = F.struct(F.isnull("segment").alias("last"), "segment", "turns", "loss")
+    part = F.struct(F.isnull("segment").alias("last"), "segment", "piece", "turns", "loss")
     gathered = long.groupBy("conv_id").agg(
         *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
         F.sort_array(F.collect_list(part)).alias("parts"),
@@ -190,6 +191,7 @@ def _read_back(conversations: DataFrame) -> DataFrame:
     return segments.withColumn("turns", chat.parse_turns(F.col("text"))).select(
         "conv_id",
         "segment",
+        "piece",
         F.size("turns").cast("long").alias("n_turns"),
         F.concat_ws("", lines).alias("turns"),
         chat.masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),

@@ -93,6 +93,28 @@ def test_an_endless_conversation_comes_in_segments_and_digests_whole(spark):
     assert not re.search("Python|Arrow", executed_plan(digests))
 
 
+def test_tied_and_missing_turn_numbers_cannot_overfill_a_row(spark):
+    tied = [(None, 0, "assistant", f"answer {n:04}") for n in range(700)]
+    unnumbered = [(1, None, "assistant", "same")] * 300 + [(1, None, "user", "last")]
+    rows = [*tied, (1, 0, "user", "first"), *unnumbered, (2, 0, "user", "alone")]
+    shuffled = random.Random(0).sample(rows, len(rows))
+    sizes = {(r.conv_id, r.segment, r.piece): r.n_turns for r in read_back(plain(spark, shuffled))}
+    assert sizes == {
+        (None, 0, 0): 256,
+        (None, 0, 1): 256,
+        (None, 0, 2): 188,
+        (1, 0, 0): 1,
+        (1, None, 0): 256,
+        (1, None, 1): 45,
+        (2, 0, 0): 1,
+    }
+    digests = chat_digests(table(spark, shuffled, PLAIN)).collect()
+    assert len(digests) == 3
+    for row in digests:
+        turns = [f"{role}\n{text}\n" for conv_id, _, role, text in rows if conv_id == row.conv_id]
+        assert (row.n_turns, row.turns_sha256) == (len(turns), sha256("".join(turns)))
+
+
 def test_nulls_ties_repeats_and_long_texts(spark):
     long_text = "word " * 200_000
     rows = [
