@@ -28,19 +28,31 @@ def read_warc(spark: SparkSession, path: str, keep_payloads: bool = True) -> Dat
     `fields` holds the HTTP headers, or a metadata record's fields, under lower-case names. The
     payload is what follows them; its size and its base32 SHA-1 are measured, but a revisit reports
     the digest that it declares. A record is not `intact` if it is cut short or its digest is wrong.
-    Bytes that belong to no record are skipped. Gzipped archives are streamed, whether compressed
-    whole or by record, while a plain one is held in memory.
+    Bytes that belong to no record are skipped. No archive is held in memory, be it plain, gzipped
+    whole or gzipped by record. A plain one costs a shuffle.
     """
-    end = F.lit(RECORD_END.encode())
-    streamed = spark.read.text(path, lineSep=RECORD_END, pathGlobFilter="*.gz").select(
-        F.col("_metadata.file_path"), F.concat(F.col("value").cast("binary"), end)
-    )
-    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
-    pieces = streamed.union(plain).toDF("archive", "bytes")
-    pieces = pieces.withColumn("archive", F.xxhash64("archive"))
+    gzipped = _read_pieces(spark, path, "*.gz", RECORD_END)
+    # Spark splits a plain file between tasks, which is exact only with a separator that cannot
+    # overlap itself. Only the records before it tell where a record begins, so the parts rejoin.
+    scattered = _read_pieces(spark, path, "*.warc", "\r")
+    plain = scattered.repartition("archive").sortWithinPartitions("archive", "split", "number")
+    pieces = gzipped.select("archive", "bytes").union(plain.select("archive", "bytes"))
     return map_rows(pieces, partial(_parse_archives, keep_payloads=keep_payloads), RECORD)
 
 
+def _read_pieces(spark: SparkSession, path: str, pattern: str, separator: str) -> DataFrame:
+    """The `bytes` of each `archive`, cut at a separator, in the order of `split` and `number`.
+
+    The separator goes before each piece. After it, it could fill up a record that was cut short.
+    """
+    return spark.read.text(path, lineSep=separator, pathGlobFilter=pattern).select(
+        F.xxhash64("_metadata.file_path").alias("archive"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        F.concat(F.lit(separator.encode()), F.col("value").cast("binary")).alias("bytes"),
+    )
+
+
 class _Pieces(io.RawIOBase):
     """Consecutive byte strings as one readable stream."""
 
@@ -61,7 +73,7 @@ def _parse_archives(pieces: Iterator[dict], keep_payloads: bool) -> Iterator[dic
     for _, archive in groupby(pieces, itemgetter("archive")):
         stream = io.BufferedReader(_Pieces(map(itemgetter("bytes"), archive)))
         for line in stream:
-            if line.startswith(b"WARC/"):
+            if line.startswith((b"WARC/", b"\rWARC/")):
                 headers = _fields(b"".join(takewhile(bytes.strip, stream)))
                 yield _record(headers, stream, keep_payloads)
 
