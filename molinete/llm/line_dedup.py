@@ -12,7 +12,7 @@ from molinete.llm.storage import lookup_side, store
 from molinete.llm.suffix_array import BLOCK_ROWS, later_copies
 from molinete.llm.text import digest, document_key, lines_of, text_or_empty
 
-MIN_LINES = 2
+MIN_LINES = 1
 MIN_CHARS = 100
 
 _SPANS = "array<struct<first_line: int, n_lines: int>>"
@@ -26,8 +26,9 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Every row, with later copies of line runs cut from its `text` and listed as `removed_lines`.
 
-    A maximal repeated run is cut if it has `min_lines` lines or `min_chars` characters, so a short
-    line that recurs on its own stays. Earlier means a smaller id, nulls last, then a smaller line
+    By default every later copy of a line goes, however short, as headers and footers often stand
+    alone. A caller who raises `min_lines` spares the maximal runs that have fewer lines and also
+    fewer than `min_chars` characters. Earlier means a smaller id, nulls last, then a smaller line
     number. Blank lines are not compared, and go only from inside a run.
 
     Null and empty texts pass unchanged, and a full copy becomes empty. Rows that repeat both id and

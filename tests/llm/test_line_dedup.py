@@ -60,7 +60,7 @@ def test_deletions_equal_brute_force_across_tiny_blocks(spark):
     assert_extras_kept(found)
 
 
-def test_first_copies_and_short_lone_lines_stay(spark):
+def test_first_copies_stay_and_short_lone_lines_only_on_request(spark):
     passage = prose(random.Random(2), 60)
     rows = [
         (2, f"Thanks\nown\nHome\n\nAbout\nmore\n{passage}"),
@@ -71,12 +71,29 @@ def test_first_copies_and_short_lone_lines_stay(spark):
     ]
     docs = corpus(spark, rows)
     spans = {row.doc_id: row.removed_lines for row in remove_repeated_lines(docs).collect()}
-    assert spans == {1: [], 2: [(2, 3), (6, 1)], 3: [(0, 1)], 4: [], 5: []}
+    assert spans == {1: [], 2: [(0, 1), (2, 3), (6, 1)], 3: [(0, 1)], 4: [], 5: []}
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
     texts = {row.doc_id: row.text for row in kept.collect()}
+    assert texts == {1: rows[1][1], 2: "own\nmore", 4: " ", 5: None}
+
+    spared = remove_repeated_lines(docs, min_lines=2).collect()
+    spans = {row.doc_id: row.removed_lines for row in spared}
+    assert spans == {1: [], 2: [(2, 3), (6, 1)], 3: [(0, 1)], 4: [], 5: []}
+    texts = {row.doc_id: row.text for row in drop_repeated_lines(docs, min_lines=2).collect()}
     assert texts == {1: rows[1][1], 2: "Thanks\nown\nmore", 4: " ", 5: None}
 
 
+def test_a_short_footer_and_a_short_document_stay_only_once(spark):
+    # All texts, the footer included, are made up for the test.
+    footer = "All rights reserved."
+    own = {n: f"story number {n}" for n in range(3000)}
+    rows = [(n, f"{text}\n{footer}") for n, text in own.items()]
+    rows += [(3000, "Hello."), (3001, "Hello."), (3002, "echo\nbetween\necho")]
+    kept = drop_repeated_lines(corpus(spark, rows)).collect()
+    expected = own | {0: rows[0][1], 3000: "Hello.", 3002: "echo\nbetween"}
+    assert sorted((row.doc_id, row.text) for row in kept) == sorted(expected.items())
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_lines(corpus(spark, [])).count() == 0

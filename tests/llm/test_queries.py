@@ -65,7 +65,7 @@ def test_near_duplicate_groups_equal_brute_force(spark, small_dir):
 
 def test_deduplicated_lines_equal_brute_force(spark, small_dir):
     texts = queries.deduplicated_lines(spark, small_dir).select("doc_id", "text")
-    assert bag(texts) == test_line_dedup.brute_force(stored(small_dir), min_lines=2, min_chars=100)
+    assert bag(texts) == test_line_dedup.brute_force(stored(small_dir), min_lines=1, min_chars=0)
 
 
 def test_shards_are_whole_and_optimal(spark, small_dir):
