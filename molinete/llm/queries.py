@@ -1,14 +1,18 @@
 """The corpus operators as ready-made jobs over the tables of a data folder."""
 
+import hashlib
 import os
+from collections.abc import Iterator
 from functools import reduce
 from importlib import resources
-from operator import or_
+from itertools import groupby
+from operator import itemgetter, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molinete.llm import bpe, chat, toxicity
+from molinete.llm.batches import map_rows
 from molinete.llm.captures import assemble_captures, with_originals
 from molinete.llm.decontamination import find_contamination
 from molinete.llm.labels import is_held_out
@@ -21,11 +25,13 @@ from molinete.llm.storage import lookup_side
 from molinete.llm.tiles import Similarity
 from molinete.llm.warc_reader import read_warc
 from molinete.llm.warc_writer import PAGE_ID_FIELD, write_warc
-from molinete.operators.joins import join_null_safe
+from molinete.operators.joins import flat_bytes, join_null_safe
+from molinete.partitioning import spread
 from molinete.sources.scratch import scratch_folder
 from molinete.sources.tables import read_table_as_stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+MAX_GATHERED_BYTES = 16 * 1024 * 1024
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,34 +69,33 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def chat_digests(conversations: DataFrame) -> DataFrame:
+def chat_digests(
+    conversations: DataFrame, max_gathered_bytes: int = MAX_GATHERED_BYTES
+) -> DataFrame:
     """Format plain-text conversations, and digest what the formatted text and its mask hold.
 
     A SHA-256 cannot be merged from parts, so the few conversations that fill several rows are put
-    together again for it, after each row has been read back.
+    together again for it, after each row has been read back. Those over `max_gathered_bytes` are
+    hashed row by row instead, which is the only case that runs Python on the executors.
     """
-    segments = conversations.groupBy("conv_id", chat.segment_of(F.col("turn"))).count()
+    n_bytes = flat_bytes(conversations.select("role", "text")).alias("n_bytes")
+    segments = conversations.groupBy("conv_id", chat.segment_of(F.col("turn")))
+    segments = segments.agg(F.count("*").alias("count"), n_bytes)
     n_pieces = F.sum(F.ceil(F.col("count") / chat.SEGMENT_TURNS)).alias("n_pieces")
-    sizes = segments.groupBy("conv_id").agg(n_pieces)
-    lengthy = lookup_side(sizes.where("n_pieces > 1").select("conv_id"))
-    short, long = (
-        _read_back(join_null_safe(conversations, lengthy, ["conv_id"], how))
-        for how in ("anti", "semi")
-    )
-    part = F.struct(F.isnull("segment").alias("last"), "segment", "piece", "turns", "loss")
-    gathered = long.groupBy("conv_id").agg(
-        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-    )
-    joined = gathered.withColumns({n: F.concat_ws("", f"parts.{n}") for n in ("turns", "loss")})
-    return short.unionByName(joined.drop("parts"), allowMissingColumns=True).select(
-        "conv_id",
-        "n_turns",
-        F.sha2("turns", 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    is_huge = (F.sum("n_bytes") > max_gathered_bytes).alias("is_huge")
+    sizes = segments.groupBy("conv_id").agg(n_pieces, is_huge)
+    lengthy = lookup_side(sizes.where("n_pieces > 1").select("conv_id", "is_huge"))
+
+    def pieces(ids: DataFrame, how: str = "semi") -> DataFrame:
+        return _read_back(join_null_safe(conversations, ids.select("conv_id"), ["conv_id"], how))
+
+    digests = _gathered_digests(pieces(lengthy, "anti"), pieces(lengthy.where("not is_huge")))
+    huge = lengthy.where("is_huge")
+    if huge.isEmpty():
+        return digests
+    order = ["conv_id", F.asc_nulls_last("segment"), "piece"]
+    ordered = spread(pieces(huge), "conv_id").sortWithinPartitions(*order)
+    return digests.unionByName(map_rows(ordered, _streamed_digests, digests.schema.simpleString()))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +204,38 @@ def _read_back(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _gathered_digests(short: DataFrame, long: DataFrame) -> DataFrame:
+    """Digest conversations of one piece as they are, and `long` ones with their pieces joined."""
+    part = F.struct(F.isnull("segment").alias("last"), "segment", "piece", "turns", "loss")
+    gathered = long.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+    )
+    joined = gathered.withColumns({n: F.concat_ws("", f"parts.{n}") for n in ("turns", "loss")})
+    return short.unionByName(joined.drop("parts"), allowMissingColumns=True).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def _streamed_digests(pieces: Iterator[dict]) -> Iterator[dict]:
+    """Digest conversations whose pieces come in order, one piece at a time."""
+    for conv_id, conversation in groupby(pieces, itemgetter("conv_id")):
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        for piece in conversation:
+            turns.update(piece["turns"].encode())
+            loss.update(piece["loss"].encode())
+            row["n_turns"] += piece["n_turns"]
+            row["loss_chars"] += len(piece["loss"])
+            row["formatted_chars"] += piece["formatted_chars"]
+        yield row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
 def _predictions(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     held_out = is_held_out(F.col("doc_id")).alias("held_out")

@@ -93,6 +93,24 @@ def test_an_endless_conversation_comes_in_segments_and_digests_whole(spark):
     assert not re.search("Python|Arrow", executed_plan(digests))
 
 
+def test_huge_conversations_are_hashed_piece_by_piece(spark):
+    # Made up for the test: two conversations over the limit, and two under it.
+    rows = [(7, n, ["user", "assistant"][n % 2], f"é😀 <|im_end|> {n}") for n in range(-5, 900)]
+    rows += [(7, None, "assistant", "last")]
+    rows += [(None, 0, "assistant", f"answer {n:04}") for n in range(700)]
+    rows += [(1, 0, "user", "early"), (1, 999, "assistant", "late"), (2, 0, "user", "alone")]
+    digests = chat_digests(table(spark, rows[::-1], PLAIN), max_gathered_bytes=1000)
+    found = digests.collect()
+    assert sorted((row.conv_id for row in found), key=str) == [1, 2, 7, None]
+    for row in found:
+        turns = [(role, text) for conv_id, _, role, text in rows if conv_id == row.conv_id]
+        listing = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        n_chars = len(listing) + listing.count("<|") + len(turns) * len("<|im_start|><|im_end|>")
+        assert row[1:] == (len(turns), sha256(listing), len(loss), sha256(loss), n_chars)
+    assert "MapInArrow" in executed_plan(digests)
+
+
 def test_tied_and_missing_turn_numbers_cannot_overfill_a_row(spark):
     tied = [(None, 0, "assistant", f"answer {n:04}") for n in range(700)]
     unnumbered = [(1, None, "assistant", "same")] * 300 + [(1, None, "user", "last")]
