@@ -17,7 +17,7 @@ from molinete.functions.dates import SUNDAY, iso_weekday
 from molinete.functions.numbers import clamp, ratio
 from molinete.models.profiles import expected_trips, fit_profiles
 from molinete.operators.holidays import flag_holidays
-from molinete.operators.totals import daily_trips
+from molinete.operators.totals import daily_trips, days_of, per_week
 from molinete.schemas import PLACE, PLACE_DAY, ROUTE
 from molinete.sources.scratch import materialize
 
@@ -50,20 +50,7 @@ class DemandModel:
     ) -> Self:
         """Learn from `series_days`. Series with fewer than `min_days` are left out."""
         profiles = materialize(fit_profiles(days, SERIES).where(F.col("n_days") >= min_days))
-        factor = clamp(ratio(F.col("trips"), expected_trips()), 1 / _MAX_FACTOR, _MAX_FACTOR)
-        # All series of a place meet the same weather, so they form one weighted example a day.
-        examples = (
-            _with_profiles(days, profiles)
-            .withColumn("label", F.log(factor))
-            .groupBy(*PLACE_DAY, "is_feriado")
-            .agg(
-                F.count("label").alias("weight"),
-                F.avg("label").alias("label"),
-                F.avg("above_sunday").alias("above_sunday"),
-            )
-            .where(F.col("weight") > 0)
-            .join(daily_weather, PLACE_DAY, "left")
-        )
+        examples = _examples(_with_profiles(days, profiles)).join(daily_weather, PLACE_DAY, "left")
         # One unremarkable day makes the fit well defined even if no series qualifies.
         anchor = days.sparkSession.sql("SELECT 1L AS weight, 0D AS label")
         training = materialize(examples.unionByName(anchor, allowMissingColumns=True))
@@ -86,12 +73,19 @@ class DemandModel:
 
         Only the series, date and holiday flag of a day are used, never its trips.
         """
-        known = _with_profiles(days, self.profiles).join(daily_weather, PLACE_DAY, "left")
-        return self.regression.transform(known.withColumn("features", _features())).select(
+        # A profile is many times the size of a day, so only what the day needs of it travels on.
+        expectations = _with_profiles(days, self.profiles).select(
             *days.columns,
-            (expected_trips() * F.exp("prediction")).alias("predicted"),
+            "above_sunday",
+            expected_trips().alias("expected"),
             F.element_at("weekday_means", iso_weekday("fecha")).alias("baseline"),
         )
+        known = expectations.join(daily_weather, PLACE_DAY, "left")
+        return self.regression.transform(known.withColumn("features", _features())).select(
+            *days.columns,
+            (F.col("expected") * F.exp("prediction")).alias("predicted"),
+            "baseline",
+        )
 
 
 def absolute_errors() -> Column:
@@ -102,7 +96,22 @@ def absolute_errors() -> Column:
 
 def _with_profiles(days: DataFrame, profiles: DataFrame) -> DataFrame:
     own, sunday = (F.log1p(F.element_at("usual", day)) for day in (iso_weekday("fecha"), SUNDAY))
-    return days.join(profiles, SERIES).withColumn("above_sunday", own - sunday)
+    # A series has one profile and hundreds of days, which a hash join spares from being sorted.
+    return days.join(profiles.hint("shuffle_hash"), SERIES).withColumn("above_sunday", own - sunday)
+
+
+def _examples(days: DataFrame) -> DataFrame:
+    """All series of a place meet the same weather, so they form one weighted example a day."""
+    factor = clamp(ratio(F.col("trips"), expected_trips()), 1 / _MAX_FACTOR, _MAX_FACTOR)
+    counts = {"weight": F.isnotnull("label").cast("int"), "n_series": F.lit(1)}
+    labelled = days.withColumn("label", F.log(factor)).withColumns(counts)
+    sums = ["label", "above_sunday", *counts]
+    weeks = per_week([labelled], PLACE, sums, ["is_feriado"], rekey=lambda folded: folded)
+    means = {
+        "label": F.col("label") / F.col("weight"),
+        "above_sunday": F.col("above_sunday") / F.col("n_series"),
+    }
+    return days_of(weeks).where(F.col("weight") > 0).withColumns(means).drop("n_series")
 
 
 def _features() -> Column:

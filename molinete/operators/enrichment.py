@@ -7,8 +7,15 @@ is repeated on the other side multiplies the row. Missing weather is null, never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from molinete.functions.dates import month_of
 from molinete.functions.text import NameRule, as_written, fold
-from molinete.operators.joins import is_small, join_in_lanes, suffix_collisions
+from molinete.operators.joins import (
+    is_small,
+    join_in_lanes,
+    look_up_in_lanes,
+    measure_bytes,
+    suffix_collisions,
+)
 from molinete.operators.places import count_by_place, with_place_keys
 from molinete.partitioning import spread
 from molinete.schemas import MEASURES, PLACE, PLACE_DAY, PLACE_KEY
@@ -34,12 +41,15 @@ def attach_weather(
     keys = ["fecha", *names]
     left = _keyed(ridership, rule, place_counts)
     right = with_place_keys(weather, rule).select(*keys, *MEASURES, F.lit(True).alias("found"))
-    if is_small(weather.select(*PLACE_DAY, *MEASURES), weather_bytes):
+    if weather_bytes is None:
+        weather_bytes = measure_bytes(weather.select(*PLACE_DAY, *MEASURES))
+    if is_small(weather, weather_bytes):
         joined = left.join(F.broadcast(right), keys, "left")
     else:
         counts = count_by_place(ridership) if place_counts is None else place_counts
         is_hot = F.hash(*names).isin(_hot_place_hashes(counts, rule))
-        joined = join_in_lanes(left, right, keys, "left", is_hot)
+        together = [*names, month_of("fecha")]
+        joined = look_up_in_lanes(left, right, keys, is_hot, together, weather_bytes)
     return joined.select(*ridership.columns, *MEASURES, F.isnotnull("found").alias("has_weather"))
 
 

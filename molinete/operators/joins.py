@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molinete.partitioning import shuffle_partitions
+from molinete.partitioning import TASK_BYTES, shuffle_partitions, tasks_for
 from molinete.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.molinete.broadcastBytes"
@@ -28,10 +28,15 @@ def flat_bytes(rows: DataFrame) -> Column:
     return F.zeroifnull(F.sum(row_bytes))
 
 
+def measure_bytes(rows: DataFrame) -> int:
+    """The `flat_bytes` of the rows, at the cost of a scan."""
+    return rows.agg(flat_bytes(rows)).first()[0]
+
+
 def is_small(rows: DataFrame, n_bytes: int | None = None) -> bool:
     """Whether flat rows are within the `broadcast_limit`. Scans them unless `n_bytes` is known."""
     if n_bytes is None:
-        n_bytes = rows.agg(flat_bytes(rows)).first()[0]
+        n_bytes = measure_bytes(rows)
     return n_bytes <= broadcast_limit(rows.sparkSession)
 
 
@@ -55,14 +60,17 @@ def suffix_collisions(
     )
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], stored: bool = False
+) -> DataFrame:
     """Left-join rows whose keys may be very uneven to an aggregate with one row per key.
 
     Spark splits a hot key only if both sides come straight from a shuffle, which the output of an
     aggregation does not. Stored first, the summary does, and its true size is known as well. For
-    a stateful stream Spark splits nothing, so there the join is a broadcast or else has lanes.
+    a stateful stream Spark splits nothing, so there the join is a broadcast or else has lanes. A
+    summary that is `stored` already is not stored again.
     """
-    summary = materialize(summary)
+    summary = summary if stored else materialize(summary)
     if not rows.isStreaming:
         return rows.join(summary, list(keys), "left")
     if is_small(summary):
@@ -82,6 +90,37 @@ def join_in_lanes(
     Each left row takes one lane, and the right side is copied to all of them. Given `is_hot`, a
     condition on the keys, only the keys that meet it have more than one lane.
     """
+    salted, copied = _in_lanes(left, right, is_hot)
+    return salted.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
+
+def look_up_in_lanes(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    is_hot: Column,
+    together: Sequence[Column | str],
+    right_bytes: int,
+) -> DataFrame:
+    """A left `join_in_lanes` in which the left side is not sorted, and so is not spilled.
+
+    Each task holds its share of the right side in a hash table. Such a table cannot spill, so if
+    one share measures too large, both sides are sorted after all. Rows that agree in `together`,
+    which must follow from the keys, share a task and so compress well when they are written.
+    """
+    n_tasks = tasks_for(left.sparkSession, 2 * right_bytes)
+    task = F.pmod(F.hash(*together, "_lane"), F.lit(n_tasks))
+    salted, copied = (side.withColumn("_task", task) for side in _in_lanes(left, right, is_hot))
+    shares = copied.groupBy("_task").agg(flat_bytes(right).alias("n_bytes"))
+    fits = shares.where(F.col("n_bytes") > TASK_BYTES).isEmpty()
+    salted, copied = (side.repartitionById(n_tasks, "_task") for side in (salted, copied))
+    table = copied.hint("shuffle_hash" if fits else "merge")
+    return salted.join(table, [*keys, "_lane", "_task"], "left").drop("_lane", "_task")
+
+
+def _in_lanes(
+    left: DataFrame, right: DataFrame, is_hot: Column | None
+) -> tuple[DataFrame, DataFrame]:
     if is_hot is None:
         lanes = F.lit(min(MAX_LANES, 2 * shuffle_partitions(left.sparkSession)))
     else:
@@ -90,4 +129,4 @@ def join_in_lanes(
     salt = F.hash(F.spark_partition_id(), *left.columns)
     salted = left.withColumn("_lane", F.when(lanes > 1, F.pmod(salt, lanes)).otherwise(0))
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(copied.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+    return salted, copied

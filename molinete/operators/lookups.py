@@ -30,15 +30,18 @@ def official_places(gazetteer: DataFrame) -> DataFrame:
     return first.select(*PLACE_KEY, *(f"record.{name}" for name in fields))
 
 
-def resolve_places(lookups: DataFrame, official: DataFrame, strict: bool = False) -> DataFrame:
+def resolve_places(
+    lookups: DataFrame, official: DataFrame, strict: bool = False, stored: bool = False
+) -> DataFrame:
     """Add the record of `official_places` to each lookup, and an `error` if it is of no use.
 
-    The error is 'not_found' or 'no_centroid'. In `strict` mode one such lookup raises.
+    The error is 'not_found' or 'no_centroid'. In `strict` mode one such lookup raises. `stored`
+    says that `official` is already materialized.
     """
     error = F.when(F.isnull("nombre"), "not_found").when(
         F.isnull("lat") | F.isnull("lon"), "no_centroid"
     )
-    matched = join_summary(with_place_keys(lookups), official, PLACE_KEY)
+    matched = join_summary(with_place_keys(lookups), official, PLACE_KEY, stored)
     resolved = matched.select(*lookups.columns, *OFFICIAL_COLUMNS, error.alias("error"))
     return _require_answers(resolved) if strict else resolved
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from molinete.operators.deliveries import data_lines, has_intact_header, ridership_rows
 from molinete.operators.revisions import COUNT_KEY
+from molinete.operators.sieve import Sieve
 from molinete.operators.totals import sum_by_folded
 from molinete.schemas import ROUTE
 from molinete.sources.scratch import materialize
@@ -17,8 +18,10 @@ def reconcile(deliveries: DataFrame, ridership: DataFrame) -> DataFrame:
     or the count is null count on neither side. `status` is 'equal', 'differs' or 'unpublished'.
     """
     reported = materialize(_latest_reports(deliveries))
-    # Operators report few of all routes and days, so the rest is shed before it is summed.
-    relevant = _complete(ridership).join(reported, ["fecha", *ROUTE], "left_semi")
+    # Operators report few of all routes and days, so the rest is shed before it is shuffled.
+    route_day = ["fecha", *ROUTE]
+    candidates = Sieve.of(reported, route_day).candidates(_complete(ridership))
+    relevant = candidates.join(reported, route_day, "left_semi")
     published = sum_by_folded(relevant, COUNT_KEY, published=F.sum("cantidad"))
     difference = F.col("reported") - F.col("published")
     status = F.when(difference == 0, "equal").when(difference != 0, "differs")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from molinete.functions.dates import month_of, parse_date
 from molinete.functions.numbers import sum_or_zero
+from molinete.operators.grouping import group_nearly_distinct
 from molinete.operators.joins import join_null_safe
 from molinete.operators.places import normalize_places
 from molinete.operators.ridership import clean_ridership
+from molinete.operators.sieve import Sieve
 from molinete.schemas import LONG, PLACE, REVISED_RIDERSHIP, ROUTE, TIMESTAMP
 
 COUNT_KEY = ["fecha", *ROUTE, *PLACE]
@@ -58,18 +60,22 @@ def apply_updates(
     `complete` gives winners the columns that `current` has beyond the revised ridership table's.
     """
     keys = updates.select(*COUNT_KEY).distinct()
-    revised = current.where(F.isnotnull("update_id")).select(*REVISED_RIDERSHIP.names)
+    sieve = Sieve.of(updates, COUNT_KEY)
+    candidates = sieve.candidates(current)
+    revised = candidates.where(F.isnotnull("update_id")).select(*REVISED_RIDERSHIP.names)
     rivals = join_null_safe(revised, keys, COUNT_KEY, "left_semi")
     latest = winners(updates.unionByName(rivals))
-    untouched = join_null_safe(current, keys, COUNT_KEY, "left_anti")
+    spared = join_null_safe(candidates, keys, COUNT_KEY, "left_anti")
+    untouched = sieve.strangers(current).unionByName(spared)
     return untouched.unionByName(complete(latest) if complete else latest)
 
 
 def revision_impact(ridership: DataFrame, updates: DataFrame) -> DataFrame:
     """Per folded province and month: counts revised and added, and their trips before and after."""
     latest = winners(updates).select(*COUNT_KEY, F.col("cantidad").alias("after"))
+    candidates = Sieve.of(updates, COUNT_KEY).candidates(ridership)
     published = (
-        join_null_safe(ridership, updates.select(*COUNT_KEY).distinct(), COUNT_KEY, "left_semi")
+        join_null_safe(candidates, updates.select(*COUNT_KEY).distinct(), COUNT_KEY, "left_semi")
         .groupBy(*COUNT_KEY)
         .agg(sum_or_zero("cantidad").alias("before"))
     )
@@ -97,7 +103,10 @@ def settle_counts(raw: DataFrame) -> DataFrame:
     rows = clean_ridership(raw, keep=["dato_preliminar"]).dropna(subset="fecha")
     final = F.max(F.when(F.col("dato_preliminar") == "NO", F.col("cantidad")))
     settled = F.coalesce(final, F.max("cantidad"))
-    return rows.groupBy(*COUNT_KEY).agg(
+    return group_nearly_distinct(
+        rows.select(*COUNT_KEY, "cantidad", "dato_preliminar"),
+        COUNT_KEY,
+        ["empresa", "municipio"],
         settled.alias("cantidad"),
         final.isNotNull().alias("is_final"),
         F.count("*").alias("n_rows"),

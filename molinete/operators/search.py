@@ -120,8 +120,11 @@ def partial_candidates(names: DataFrame, others: DataFrame) -> DataFrame:
         .groupBy("scope", "name_id")
         .agg(F.min(F.struct("count", "stem"))["stem"].alias("stem"))
     )
-    pairs = rarest.join(postings, ["scope", "stem"]).join(names, ["scope", "name_id"])
-    return pairs.join(others, ["scope", "other_id"]).select("scope", "name", "other")
+    # Pairs far outnumber names, so both sides get their text first and no pair is shuffled.
+    asked = materialize(rarest.join(names, ["scope", "name_id"]).select("scope", "stem", "name"))
+    wanted = postings.join(asked.select("scope", "stem").distinct(), ["scope", "stem"], "left_semi")
+    offered = wanted.join(others, ["scope", "other_id"])
+    return asked.join(offered, ["scope", "stem"]).select("scope", "name", "other")
 
 
 def _words(folded: Column) -> Column:

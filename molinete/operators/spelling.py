@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from molinete.operators.components import connected_components
 from molinete.operators.joins import join_summary
+from molinete.operators.sieve import Sieve
 from molinete.partitioning import spread
 from molinete.schemas import PLACE
 from molinete.sources.scratch import materialize
@@ -75,7 +76,9 @@ def similar_names(
         shifts = [damage for damage in shifts if sum(damage[2:]) >= 0]
     known = (names if others is None else others).withColumnRenamed("municipio", "other")
     index = _signatures(known, "other", within, _damages(0))
-    probes = _signatures(names, "municipio", within, shifts)
+    # A name makes hundreds of probes, nearly all of which meet nothing.
+    sieve = Sieve.of(index, ["signature"])
+    probes = sieve.candidates(_signatures(names, "municipio", within, shifts))
     # Spark sizes both sides by the names alone, and would broadcast their many signatures.
     pairs = probes.join(index.hint("merge"), ["signature", *within])
     if others is None:

@@ -1,13 +1,23 @@
 """Choosing the number of tasks where Spark's own choice, made by size, would be too low."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# The uncompressed bytes that one task can keep in a hash table with room to spare.
+TASK_BYTES = 96 * 1024 * 1024
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """Enough tasks to hold `n_bytes` in memory between them, and no fewer than a shuffle has."""
+    return max(shuffle_partitions(spark), math.ceil(n_bytes / TASK_BYTES))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out, in turn or by `keys`, ahead of a step that does much work for each."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from molinete.functions.dates import parse_exact_date
 from molinete.functions.numbers import sum_or_zero
 from molinete.operators.deliveries import data_lines, ridership_rows, unsound_lines
+from molinete.operators.grouping import group_nearly_distinct
 from molinete.operators.ridership import clean_ridership, first_fault
 from molinete.plans import stages
 from molinete.plans.inputs import NO_LIVE_SOURCES, Inputs, LiveSources
@@ -59,12 +60,13 @@ def quarantine_ridership(raw: DataFrame, output_dir: str, year: int) -> DataFram
     """
 
     def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+        rows.write.mode("overwrite").parquet(f"{output_dir}/{name}", compression="zstd")
         return raw.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
 
     columns, fault = RIDERSHIP_RAW.names, first_fault(year)
-    sound = raw.where(fault.isNull()).groupBy(*columns).agg(F.count("*").alias("copies"))
-    accepted = store(sound, "accepted")
+    sound, copies = raw.where(fault.isNull()), F.count("*").alias("copies")
+    distinct = group_nearly_distinct(sound, columns, ["nombre_empresa", "municipio"], copies)
+    accepted = store(distinct, "accepted")
     faulty = raw.where(fault.isNotNull()).groupBy(*columns, fault.alias("reason"))
     repeats = accepted.where(F.col("copies") > 1).select(
         *columns, F.lit("repeat"), F.col("copies") - 1

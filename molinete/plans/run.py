@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from molinete.operators.joins import flat_bytes
 from molinete.plans.inputs import Inputs
 from molinete.sources import files
-from molinete.sources.csv_files import read_csv, tag_folder, write_csv, write_tagged
+from molinete.sources.csv_files import read_csv, tag_folder, write_compressed_csv, write_tagged
 from molinete.sources.reports import log_incidents
 
 log = logging.getLogger(__name__)
@@ -120,9 +120,9 @@ class Run:
         rows = build()
         measured = rows.observe(seen, F.count("*").alias("rows"), flat_bytes(rows).alias("bytes"))
         if csv:
-            write_csv(measured, folder)
+            write_compressed_csv(measured, folder)
         else:
-            measured.write.mode("overwrite").parquet(folder)
+            measured.write.mode("overwrite").parquet(folder, compression="zstd")
         seconds = round(time.monotonic() - started, 1)
         log.info("Wrote %d rows to %s in %s s", seen.get["rows"], folder, seconds)
         record = {"schema": rows.schema.jsonValue(), "csv": csv, "seconds": seconds, **seen.get}

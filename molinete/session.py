@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same rows."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,19 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of a block, unless the session has chosen its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def _local_defaults(spark: SparkSession) -> dict[str, str]:
     """On one machine, more tasks than cores only add overhead, above all to a stream's state."""
     if not spark.sparkContext.master.startswith("local"):

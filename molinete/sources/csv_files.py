@@ -15,6 +15,9 @@ from molinete.sources.csv_records import read_records, spans_lines
 
 log = logging.getLogger(__name__)
 
+COMPRESSION_SETTING = "spark.molinete.csvCompression"
+DEFAULT_COMPRESSION = "gzip"
+
 _ROWS_PER_FILE = (125_000, 1_000_000)
 _ROWS_PER_FILE_AND_CORE = 10_000
 
@@ -26,6 +29,7 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "zlib.compress.level": "THREE",
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 # A fixed line separator keeps carriage returns in fields. With a non-character as the null token,
@@ -35,10 +39,15 @@ _READ_BACK_OPTIONS = {**_READ_OPTIONS, "lineSep": "\n", "nullValue": "\uffff"}
 _TAG_PREFIX = "run_tag="
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
     """Replace the folder's contents by the rows."""
     writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=_file_rows(rows.sparkSession))
-    writer.mode("overwrite").csv(folder)
+    writer.mode("overwrite").csv(folder, compression=compression)
+
+
+def write_compressed_csv(rows: DataFrame, folder: str) -> None:
+    """`write_csv` with the session's codec. As plain text, ridership is many times its source."""
+    write_csv(rows, folder, rows.sparkSession.conf.get(COMPRESSION_SETTING, DEFAULT_COMPRESSION))
 
 
 def _file_rows(spark: SparkSession) -> int:
@@ -60,7 +69,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 def write_extract(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows, report their number in the log and in `_REPORT`, and read them back."""
     seen = Observation()
-    write_csv(rows.observe(seen, F.count("*").alias("rows")), folder)
+    write_compressed_csv(rows.observe(seen, F.count("*").alias("rows")), folder)
     log.info("Wrote %d rows to %s", seen.get["rows"], folder)
     files.write_record(rows.sparkSession, f"{folder}/_REPORT", seen.get)
     return read_csv(rows.sparkSession, folder, rows.schema)

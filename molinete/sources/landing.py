@@ -13,7 +13,7 @@ from molinete.functions.responses import is_good_array
 from molinete.partitioning import spread
 from molinete.schemas import HOLIDAY_RECORD, INT, LONG, RIDERSHIP_RAW, TEXT, struct
 from molinete.sources import files
-from molinete.sources.csv_files import read_csv_by_name, write_csv
+from molinete.sources.csv_files import read_csv_by_name, write_compressed_csv
 from molinete.sources.json_files import read_json_arrays
 from molinete.sources.scratch import staged
 
@@ -50,7 +50,7 @@ def land_ridership(spark: SparkSession, source: Callable[[], DataFrame], folder:
 
     def write() -> None:
         raw = source()
-        write_csv(raw.toDF(*(name.upper() for name in raw.columns)), folder)
+        write_compressed_csv(raw.toDF(*(name.upper() for name in raw.columns)), folder)
 
     return land_once(spark, folder, write)
 

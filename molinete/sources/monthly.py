@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from molinete.schemas import INT, struct
+from molinete.session import default_setting
 from molinete.sources import files
 from molinete.sources.scratch import staged
 from molinete.sources.versions import Versions
@@ -17,6 +18,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _MONTH = "year_month"
 _MONTH_PREFIX = f"{_MONTH}="
+# With a file open for each month, a task need not sort its rows. It sorts those of further months.
+_OPEN_MONTHS = "spark.sql.maxConcurrentOutputFileWriters", "24"
 
 
 def _month_number(day: Column | str) -> Column:
@@ -27,7 +30,9 @@ def _month_number(day: Column | str) -> Column:
 def write_by_month(rows: DataFrame, folder: str, date_column: str = "fecha") -> None:
     """Replace the folder's contents by one subfolder per month, and one for rows without a date."""
     writer = rows.withColumn(_MONTH, _month_number(date_column)).write.partitionBy(_MONTH)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    with default_setting(rows.sparkSession, *_OPEN_MONTHS):
+        writer.parquet(folder, compression="zstd")
 
 
 def read_date_range(

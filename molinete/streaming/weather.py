@@ -8,8 +8,18 @@ from molinete.operators.joins import MAX_LANES
 from molinete.operators.lookups import as_requests, resolve_places
 from molinete.operators.weather import first_readings, readings
 from molinete.partitioning import shuffle_partitions
-from molinete.schemas import POINT, POINT_READINGS, REQUEST, TEMPERATURES
+from molinete.schemas import (
+    DATE,
+    DOUBLE,
+    LONG,
+    POINT,
+    POINT_READINGS,
+    REQUEST,
+    TEMPERATURES,
+    struct,
+)
 from molinete.sources import files
+from molinete.sources.scratch import materialize
 from molinete.sources.upserts import UpsertTable
 from molinete.streaming.job import StreamJob, appending, upserting
 
@@ -18,6 +28,7 @@ FRESH_FOR = "24 hours"
 AWAITED_FOR = "10 minutes"
 
 _READING_KEY = [*POINT, "tz", "fecha"]
+_PAIR = struct(lookup_id=LONG, response_id=LONG, fecha=DATE, tmax=DOUBLE, tmin=DOUBLE)
 _SECONDS_PER_DAY = 86_400
 
 
@@ -62,41 +73,112 @@ def answer_lookups(
 ) -> StreamJob:
     """Append every pair of a lookup and a good response to it that is fresh or follows shortly.
 
-    By default both sides are remembered for good, so that arrival order never matters. A
-    `max_lateness` such as '2 days' bounds that state, and ignores rows that arrive later still.
-    The askers of a popular question are spread by the day they asked, and over lanes within it.
+    By default both sides are remembered for good, as tables, so that arrival order never matters.
+    A `max_lateness` such as '2 days' keeps only recent rows, as the stream's state, and ignores
+    rows that arrive later still. A stream that has such state goes on with it.
     """
+    layout = f"{output_dir}/layout.json"
+    if max_lateness or files.exists(lookups.sparkSession, layout):
+        pairs = _pair_in_state(lookups, responses, official, layout, max_lateness)
+        return appending(pairs, output_dir)
+    return _pair_in_tables(lookups, responses, materialize(official), output_dir)
+
+
+def _pair_in_tables(
+    lookups: DataFrame, responses: DataFrame, official: DataFrame, output_dir: str
+) -> StreamJob:
+    """Store each question and answer once, and pair them in the batch that brings the later one.
+
+    These are batch joins, in which Spark splits a popular question between tasks by itself. A batch
+    writes only folders of its own, so one that is delivered again replaces what it wrote before.
+    """
+    spark, progress = lookups.sparkSession, f"{output_dir}/finished_batches"
+    asked, answered = (
+        rows.select(F.struct("*").alias(name))
+        for name, rows in {"lookup": lookups, "response": responses}.items()
+    )
+
+    def store(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{output_dir}/{name}/batch={batch_id}")
+        return spark.read.schema(struct(rows.schema, batch=LONG)).parquet(f"{output_dir}/{name}")
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        new_lookups, new_responses = (
+            batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ("lookup", "response")
+        )
+        resolved = resolve_places(new_lookups, official, stored=True)
+        questions = store(_questions(resolved), "questions", batch_id)
+        answers = store(_answers(new_responses), "answers", batch_id)
+        is_new, is_earlier = F.col("batch") == batch_id, F.col("batch") < batch_id
+        pairs = _pair_overlap(questions.where(is_new), answers).union(
+            _pair_overlap(questions.where(is_earlier), answers.where(is_new))
+        )
+        pairs.write.mode("overwrite").parquet(f"{output_dir}/table/batch={batch_id}")
+        files.make_folder(spark, f"{progress}/batch={batch_id}")
+
+    def result() -> DataFrame:
+        finished = files.list_names(spark, progress)
+        return spark.read.schema(_PAIR).parquet(*(f"{output_dir}/table/{n}" for n in finished))
+
+    arrivals = asked.unionByName(answered, allowMissingColumns=True)
+    return StreamJob(arrivals.writeStream.foreachBatch(pair), output_dir, result)
+
+
+def _pair_overlap(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """The `_pairs` of two tables. Rows outside the time that both cover are not shuffled."""
+    asked, (earliest, latest) = F.unix_micros("requested_at"), map(F.unix_micros, _asking_times())
+    first_asked, last_asked = questions.agg(F.min(asked), F.max(asked)).first()
+    answerable = asked.between(*answers.agg(F.min(earliest), F.max(latest)).first())
+    wanted = (latest >= first_asked) & (earliest <= last_asked)
+    return _pairs(questions.where(answerable), answers.where(wanted), REQUEST)
+
+
+def _pair_in_state(
+    lookups: DataFrame,
+    responses: DataFrame,
+    official: DataFrame,
+    layout_path: str,
+    max_lateness: str | None,
+) -> DataFrame:
+    """Join the two streams. A popular question is spread by the day it was asked and over lanes."""
     spark = lookups.sparkSession
     # The lanes are part of the stream's state, so their number is fixed at the first start.
     layout = {"lanes": min(MAX_LANES, shuffle_partitions(spark))}
-    lanes = files.first_record(spark, f"{output_dir}/layout.json", layout)["lanes"]
+    lanes = files.first_record(spark, layout_path, layout)["lanes"]
     if max_lateness:
         lookups = lookups.withWatermark("requested_at", max_lateness)
         responses = responses.withWatermark("fetched_at", max_lateness)
-    asked, fetched = F.col("requested_at"), F.col("fetched_at")
-    earliest_asker = fetched - F.expr(f"INTERVAL {AWAITED_FOR}")
-    latest_asker = fetched + F.expr(f"INTERVAL {FRESH_FOR}")
-
-    questions = as_requests(resolve_places(lookups, official)).select(
-        "lookup_id",
-        "requested_at",
-        *REQUEST,
-        _day_number(asked).alias("asked_on"),
+    questions = _questions(resolve_places(lookups, official)).select(
+        "*",
+        _day_number(F.col("requested_at")).alias("asked_on"),
         F.pmod(F.hash("lookup_id"), F.lit(lanes)).alias("lane"),
     )
-    single_days = responses.where((F.col("start_date") == F.col("end_date")) & is_good())
-    asking_days = F.sequence(_day_number(earliest_asker), _day_number(latest_asker))
     answers = (
-        first_readings(single_days, ["response_id", "fetched_at", *REQUEST], TEMPERATURES)
-        .withColumn("asked_on", F.explode(asking_days))
+        _answers(responses)
+        .withColumn("asked_on", F.explode(F.sequence(*map(_day_number, _asking_times()))))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-    pairs = (
-        questions.join(answers, [*REQUEST, "asked_on", "lane"])
-        .where((asked >= earliest_asker) & (asked <= latest_asker))
-        .select("lookup_id", "response_id", F.col("start_date").alias("fecha"), *TEMPERATURES)
-    )
-    return appending(pairs, output_dir)
+    return _pairs(questions, answers, [*REQUEST, "asked_on", "lane"])
+
+
+def _questions(resolved: DataFrame) -> DataFrame:
+    return as_requests(resolved).select("lookup_id", "requested_at", *REQUEST)
+
+
+def _answers(responses: DataFrame) -> DataFrame:
+    single_days = responses.where((F.col("start_date") == F.col("end_date")) & is_good())
+    return first_readings(single_days, ["response_id", "fetched_at", *REQUEST], TEMPERATURES)
+
+
+def _asking_times() -> tuple[Column, Column]:
+    """The earliest and the latest moment of a question that a response answers."""
+    fetched = F.col("fetched_at")
+    return fetched - F.expr(f"INTERVAL {AWAITED_FOR}"), fetched + F.expr(f"INTERVAL {FRESH_FOR}")
+
+
+def _pairs(questions: DataFrame, answers: DataFrame, keys: list[str]) -> DataFrame:
+    timely = questions.join(answers, keys).where(F.col("requested_at").between(*_asking_times()))
+    return timely.withColumn("fecha", F.col("start_date")).select(*_PAIR.names)
 
 
 def _day_number(moment: Column) -> Column:
