@@ -29,7 +29,7 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "zlib.compress.level": "THREE",
+    "zlib.compress.level": "FIVE",
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 # A fixed line separator keeps carriage returns in fields. With a non-character as the null token,
