@@ -7,9 +7,10 @@ is repeated on the other side multiplies the row. Missing weather is null, never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molinete.functions.dates import month_of
 from molinete.functions.text import NameRule, as_written, fold
+from molinete.operators.codebook import HOT_SHARE, Codebook
 from molinete.operators.joins import (
+    broadcast_if_small,
     is_small,
     join_in_lanes,
     look_up_in_lanes,
@@ -20,9 +21,6 @@ from molinete.operators.places import count_by_place, with_place_keys
 from molinete.partitioning import spread
 from molinete.schemas import MEASURES, PLACE, PLACE_DAY, PLACE_KEY
 
-# A place with this share of all rows is hot, so there are at most a hundred of them.
-HOT_SHARE = 0.01
-
 
 def attach_weather(
     ridership: DataFrame,
@@ -30,12 +28,15 @@ def attach_weather(
     rule: NameRule = fold,
     place_counts: DataFrame | None = None,
     weather_bytes: int | None = None,
+    coded: bool = False,
 ) -> DataFrame:
     """Add the measures of each row's date and place, and whether it `has_weather`.
 
     Weather that measures small is broadcast. Otherwise both sides are shuffled, and hot places in
     lanes. Passing the ridership's `count_by_place` as `place_counts` saves a scan to find them,
     and lets the rule be applied once per spelling. `weather_bytes` saves measuring the weather.
+    With `coded`, the ridership is shuffled without its text. That costs a scan and a stored
+    `Codebook`, and pays for a table of many days.
     """
     names = PLACE if rule is as_written else PLACE_KEY
     keys = ["fecha", *names]
@@ -48,8 +49,9 @@ def attach_weather(
     else:
         counts = count_by_place(ridership) if place_counts is None else place_counts
         is_hot = F.hash(*names).isin(_hot_place_hashes(counts, rule))
-        together = [*names, month_of("fecha")]
-        joined = look_up_in_lanes(left, right, keys, is_hot, together, weather_bytes)
+        texts = [name for name, kind in ridership.dtypes if kind == "string" and name not in names]
+        book = Codebook.of(left, [*names, *texts]) if coded else None
+        joined = look_up_in_lanes(left, right, keys, is_hot, names, weather_bytes, book)
     return joined.select(*ridership.columns, *MEASURES, F.isnotnull("found").alias("has_weather"))
 
 
@@ -123,7 +125,8 @@ def enrich(
     ridership: DataFrame, weather: DataFrame, holidays: DataFrame, rule: NameRule = fold
 ) -> DataFrame:
     """Ridership with its place's weather and its date's holidays: the fourteen final columns."""
-    return attach_holidays(attach_weather(ridership, weather, rule).drop("has_weather"), holidays)
+    joined = attach_weather(ridership, weather, rule)
+    return attach_holidays(joined.drop("has_weather"), broadcast_if_small(holidays))
 
 
 def enrich_from_daily(ridership: DataFrame, daily: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molinete.operators.codebook import CODE, Codebook
 from molinete.partitioning import TASK_BYTES, shuffle_partitions, tasks_for
 from molinete.sources.scratch import materialize
 
@@ -13,6 +14,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_LANES = 64
 
 _FIELD_BYTES = 8
+# What a coded row takes while it is sorted.
+_CODED_ROW_BYTES = 64
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -40,6 +43,11 @@ def is_small(rows: DataFrame, n_bytes: int | None = None) -> bool:
     return n_bytes <= broadcast_limit(rows.sparkSession)
 
 
+def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """The rows, marked for a broadcast if `is_small` says so."""
+    return F.broadcast(rows) if is_small(rows, n_bytes) else rows
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -99,23 +107,51 @@ def look_up_in_lanes(
     right: DataFrame,
     keys: Sequence[str],
     is_hot: Column,
-    together: Sequence[Column | str],
+    together: Sequence[str],
     right_bytes: int,
+    book: Codebook | None = None,
 ) -> DataFrame:
-    """A left `join_in_lanes` in which the left side is not sorted, and so is not spilled.
+    """A left `join_in_lanes` in which the wide left rows are not sorted, and so are not spilled.
 
     Each task holds its share of the right side in a hash table. Such a table cannot spill, so if
     one share measures too large, both sides are sorted after all. Rows that agree in `together`,
-    which must follow from the keys, share a task and so compress well when they are written.
+    the keys that decide `is_hot`, share a task unless they are hot. Given a `book` whose names
+    include those keys, the left side is shuffled without its names.
     """
-    n_tasks = tasks_for(left.sparkSession, 2 * right_bytes)
-    task = F.pmod(F.hash(*together, "_lane"), F.lit(n_tasks))
-    salted, copied = (side.withColumn("_task", task) for side in _in_lanes(left, right, is_hot))
+    left_bytes = book.n_rows * _CODED_ROW_BYTES if book else 0
+    n_tasks = tasks_for(left.sparkSession, left_bytes + 2 * right_bytes)
+    n_lanes = F.when(is_hot, min(MAX_LANES, n_tasks)).otherwise(1)
+    all_lanes = F.sequence(F.lit(0), n_lanes - 1)
+    task = F.pmod(F.hash(*together).cast("bigint") + F.pmod("_lane", n_lanes), F.lit(n_tasks))
+
+    def assigned(rows: DataFrame, lane: Column) -> DataFrame:
+        return rows.withColumn("_lane", lane).withColumn("_task", task.cast("int")).drop("_lane")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(n_tasks, "_task")
+
+    if book:
+        # The rows of a code keep to one lane, so that only the names of hot codes are copied.
+        coded = book.encode(assigned(left, _lane_of_code(left, book)))
+        lanes = F.when(book.is_hot, all_lanes).otherwise(F.array(CODE))
+        names = assigned(book.entries.drop("n_rows"), F.explode(lanes))
+        arrived = dealt(coded).join(dealt(names).hint("merge"), [CODE, "_task"], "left").drop(CODE)
+    else:
+        arrived = dealt(assigned(left, _salt(left)))
+    copied = assigned(right, F.explode(all_lanes))
     shares = copied.groupBy("_task").agg(flat_bytes(right).alias("n_bytes"))
     fits = shares.where(F.col("n_bytes") > TASK_BYTES).isEmpty()
-    salted, copied = (side.repartitionById(n_tasks, "_task") for side in (salted, copied))
-    table = copied.hint("shuffle_hash" if fits else "merge")
-    return salted.join(table, [*keys, "_lane", "_task"], "left").drop("_lane", "_task")
+    table = dealt(copied).hint("shuffle_hash" if fits else "merge")
+    return arrived.join(table, [*keys, "_task"], "left").drop("_task")
+
+
+def _lane_of_code(rows: DataFrame, book: Codebook) -> Column:
+    return F.when(book.code.isin(list(book.hot_codes)), _salt(rows)).otherwise(book.code)
+
+
+def _salt(rows: DataFrame) -> Column:
+    # The partition number parts exact copies. Unlike a random salt, it is the same in a retry.
+    return F.hash(F.spark_partition_id(), *rows.columns)
 
 
 def _in_lanes(
@@ -125,8 +161,6 @@ def _in_lanes(
         lanes = F.lit(min(MAX_LANES, 2 * shuffle_partitions(left.sparkSession)))
     else:
         lanes = F.when(is_hot, MAX_LANES).otherwise(1)
-    # The partition number parts exact copies. Unlike a random salt, it is the same in a retry.
-    salt = F.hash(F.spark_partition_id(), *left.columns)
-    salted = left.withColumn("_lane", F.when(lanes > 1, F.pmod(salt, lanes)).otherwise(0))
+    salted = left.withColumn("_lane", F.when(lanes > 1, F.pmod(_salt(left), lanes)).otherwise(0))
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted, copied

@@ -13,6 +13,7 @@ from molinete.functions.text import NameRule, as_written, fold
 from molinete.operators.enrichment import attach_holidays, attach_weather
 from molinete.operators.geocoding import geocode, locate, locate_with_fallback, unmatched
 from molinete.operators.holidays import clean_holidays, failed_years
+from molinete.operators.joins import broadcast_if_small
 from molinete.operators.places import count_by_place, normalize_places, spelled_places
 from molinete.operators.profile import first_places
 from molinete.operators.ridership import clean_ridership, on_day
@@ -177,9 +178,10 @@ def publish_enriched(
     matches are counted while the result is written, and reported.
     """
     seen, weather, n_bytes = Observation(), run.read(weather_extract), run.size(weather_extract)
-    joined = attach_weather(run.read("ridership"), weather, rule, place_counts, n_bytes)
+    joined = attach_weather(run.read("ridership"), weather, rule, place_counts, n_bytes, coded=True)
     counted = joined.observe(seen, F.count_if("has_weather").alias("matches")).drop("has_weather")
-    published = run.publish(attach_holidays(counted, run.read("holidays")))
+    holidays = broadcast_if_small(run.read("holidays"), run.size("holidays"))
+    published = run.publish(attach_holidays(counted, holidays))
     run.note("weather_matches", seen.get["matches"])
     return published
 

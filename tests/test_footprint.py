@@ -1,12 +1,18 @@
 """What the jobs shuffle and write stays small. All rows are made up for the tests."""
 
 import gzip
+import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from molinete.operators import codebook
+from molinete.operators.joins import BROADCAST_SETTING
 from molinete.queries.catalog import all_queries, plain_sql
 from tests.comparison import assert_same_table, run_sql
+from tests.helpers import bag, session_settings
 from tests.odd_tables import PLACES, odd_tables, ride, write_tables
 
 QUERIES = all_queries()
@@ -43,3 +49,45 @@ def test_a_date_range_is_landed_and_published_compressed(spark, busy_dir, tmp_pa
     run_checked(spark, "enrich_date_range", busy_dir, output_dir=str(tmp_path))
     assert_compressed_csv(tmp_path / "landing" / "ridership_2024", "DIA_TRANSPORTE")
     assert_compressed_csv(tmp_path / "final", "fecha")
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """A limit that leaves room for the holidays alone."""
+    settings = {BROADCAST_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that are written during a test."""
+    tables, start = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        tables.append(rows)
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return tables
+
+
+def assert_counts_travel_without_names(*tables):
+    explain = tables[0].sparkSession._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(rows._jdf.queryExecution(), "formatted") for rows in tables)
+    shuffles = re.findall(r"\) Exchange\nInput.*cantidad.*", plans)
+    assert shuffles and not any("empresa" in columns for columns in shuffles)
+
+
+def test_stored_weather_is_joined_without_shuffling_names(spark, busy_dir, no_broadcasts, written):
+    run_checked(spark, "enrich_ridership", busy_dir)
+    assert_counts_travel_without_names(*written)
+
+
+def test_names_whose_hashes_collide_get_codes_of_their_own(spark, monkeypatch):
+    sound = codebook._hash
+    monkeypatch.setattr(codebook, "_hash", lambda names, n: sound(names, n) if n else F.lit(0))
+    pairs = [("a", None), (None, "a"), (None, None), ("", "a"), ("a", ""), ("a", "")]
+    rows = spark.createDataFrame(pairs, "one string, other string")
+    book = codebook.Codebook.of(rows, rows.columns)
+    assert bag(book.decode(book.encode(rows))) == bag(rows)
