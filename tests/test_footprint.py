@@ -91,3 +91,8 @@ def test_names_whose_hashes_collide_get_codes_of_their_own(spark, monkeypatch):
     rows = spark.createDataFrame(pairs, "one string, other string")
     book = codebook.Codebook.of(rows, rows.columns)
     assert bag(book.decode(book.encode(rows))) == bag(rows)
+
+
+def test_a_year_is_enriched_without_shuffling_names(spark, busy_dir, no_broadcasts, written):
+    run_checked(spark, "enrich_year", busy_dir)
+    assert_counts_travel_without_names(*written)
