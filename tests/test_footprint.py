@@ -96,3 +96,8 @@ def test_names_whose_hashes_collide_get_codes_of_their_own(spark, monkeypatch):
 def test_a_year_is_enriched_without_shuffling_names(spark, busy_dir, no_broadcasts, written):
     run_checked(spark, "enrich_year", busy_dir)
     assert_counts_travel_without_names(*written)
+
+
+def test_capitals_stand_in_without_shuffling_names(spark, busy_dir, no_broadcasts, written):
+    run_checked(spark, "enrich_year_with_fallback", busy_dir)
+    assert_counts_travel_without_names(*written)
