@@ -101,3 +101,9 @@ def test_a_year_is_enriched_without_shuffling_names(spark, busy_dir, no_broadcas
 def test_capitals_stand_in_without_shuffling_names(spark, busy_dir, no_broadcasts, written):
     run_checked(spark, "enrich_year_with_fallback", busy_dir)
     assert_counts_travel_without_names(*written)
+
+
+def test_all_datasets_are_published_compressed(spark, busy_dir, tmp_path):
+    run_checked(spark, "publish_all_datasets", busy_dir, output_dir=str(tmp_path))
+    for job in ("enrich_year", "enrich_year_with_fallback", "enrich_single_day"):
+        assert_compressed_csv(tmp_path / "final" / job, "fecha")
