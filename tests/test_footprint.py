@@ -107,3 +107,10 @@ def test_all_datasets_are_published_compressed(spark, busy_dir, tmp_path):
     run_checked(spark, "publish_all_datasets", busy_dir, output_dir=str(tmp_path))
     for job in ("enrich_year", "enrich_year_with_fallback", "enrich_single_day"):
         assert_compressed_csv(tmp_path / "final" / job, "fecha")
+
+
+def test_a_stream_of_questions_remembers_each_response_once(spark, busy_dir, tmp_path):
+    run_checked(spark, "stream_point_weather", busy_dir, output_dir=str(tmp_path))
+    remembered = bag(spark.read.parquet(str(tmp_path / "answers")).select("response_id"))
+    assert set(remembered.values()) == {1}
+    assert not (tmp_path / "checkpoint" / "state").exists()
