@@ -125,7 +125,7 @@ def enrich(
     ridership: DataFrame, weather: DataFrame, holidays: DataFrame, rule: NameRule = fold
 ) -> DataFrame:
     """Ridership with its place's weather and its date's holidays: the fourteen final columns."""
-    joined = attach_weather(ridership, weather, rule)
+    joined = attach_weather(ridership, weather, rule, coded=True)
     return attach_holidays(joined.drop("has_weather"), broadcast_if_small(holidays))
 
 

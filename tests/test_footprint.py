@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from molinete.operators import codebook
 from molinete.operators.joins import BROADCAST_SETTING
+from molinete.operators.totals import daily_weather
+from molinete.plans.inputs import Inputs
+from molinete.plans.maintenance import EnrichedTable
 from molinete.queries.catalog import all_queries, plain_sql
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import bag, session_settings
@@ -114,3 +117,13 @@ def test_a_stream_of_questions_remembers_each_response_once(spark, busy_dir, tmp
     remembered = bag(spark.read.parquet(str(tmp_path / "answers")).select("response_id"))
     assert set(remembered.values()) == {1}
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_an_enriched_table_is_built_without_shuffling_names(
+    spark, busy_dir, tmp_path, no_broadcasts, written
+):
+    data = Inputs(spark, busy_dir)
+    table = EnrichedTable(str(tmp_path), daily_weather(data.stored_weather()), data.holidays(2024))
+    table.create(data.table("ridership_raw"))
+    assert_counts_travel_without_names(*written)
+    run_checked(spark, "refresh_enriched_days", busy_dir)
