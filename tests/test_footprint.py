@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from molinete.operators import codebook
+from molinete.operators import codebook, revisions
 from molinete.operators.joins import BROADCAST_SETTING
 from molinete.operators.totals import daily_weather
 from molinete.plans.inputs import Inputs
@@ -127,3 +127,30 @@ def test_an_enriched_table_is_built_without_shuffling_names(
     table.create(data.table("ridership_raw"))
     assert_counts_travel_without_names(*written)
     run_checked(spark, "refresh_enriched_days", busy_dir)
+
+
+def shuffled_rows(rows):
+    """The number of rows that pass through shuffles while the table is computed."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        children = node.children()
+        total = sum(below(children.apply(n)) for n in range(children.size()))
+        if kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        return total
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_a_merge_does_not_shuffle_the_counts_that_it_leaves_alone(spark, busy_dir, no_broadcasts):
+    data = Inputs(spark, busy_dir)
+    updates = revisions.clean_updates(data.table("ridership_updates"))
+    merged = revisions.apply_updates(revisions.unrevised(data.table("ridership_raw")), updates)
+    assert 0 < shuffled_rows(merged) < N_ROUTES * N_DAYS / 4
+    run_checked(spark, "upsert_ridership", busy_dir)
