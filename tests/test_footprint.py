@@ -154,3 +154,8 @@ def test_a_merge_does_not_shuffle_the_counts_that_it_leaves_alone(spark, busy_di
     merged = revisions.apply_updates(revisions.unrevised(data.table("ridership_raw")), updates)
     assert 0 < shuffled_rows(merged) < N_ROUTES * N_DAYS / 4
     run_checked(spark, "upsert_ridership", busy_dir)
+
+
+def test_the_impact_of_revisions_shuffles_only_revised_counts(spark, busy_dir, no_broadcasts):
+    impact = run_checked(spark, "revision_impact", busy_dir)
+    assert 0 < shuffled_rows(impact) < N_ROUTES * N_DAYS / 4
