@@ -159,3 +159,8 @@ def test_a_merge_does_not_shuffle_the_counts_that_it_leaves_alone(spark, busy_di
 def test_the_impact_of_revisions_shuffles_only_revised_counts(spark, busy_dir, no_broadcasts):
     impact = run_checked(spark, "revision_impact", busy_dir)
     assert 0 < shuffled_rows(impact) < N_ROUTES * N_DAYS / 4
+
+
+def test_reconciling_shuffles_only_reported_counts(spark, busy_dir, no_broadcasts):
+    reconciled = run_checked(spark, "reconcile_operator_reports", busy_dir)
+    assert 0 < shuffled_rows(reconciled) < N_ROUTES * N_DAYS / 4
