@@ -3,33 +3,37 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from molinete.operators.joins import flat_bytes
-from molinete.partitioning import TASK_BYTES, tasks_for
+from molinete.operators.codebook import CODE, Codebook
+from molinete.partitioning import tasks_for
 
-_BUCKETS = 4096
-_CROWDING = 8
+# What a coded group takes in a hash table.
+_GROUP_BYTES = 128
 
 
 def group_nearly_distinct(
-    rows: DataFrame,
-    keys: Sequence[str],
-    together: Sequence[str],
-    *aggregates: Column,
-    crowded_bytes: int = TASK_BYTES,
+    rows: DataFrame, keys: Sequence[str], names: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """`groupBy(keys).agg(aggregates)`, moving each row once. Measuring the rows takes a scan.
+    """`groupBy(keys).agg(aggregates)`, moving each row once and without its `names`.
+
+    The `names` are those of the keys that are long and recur. Listing them takes a scan.
+    """
+    book = Codebook.of(rows, names)
+    others = [key for key in keys if key not in names]
+    dealt, hot = map(book.decode, group_coded(rows, book, others, *aggregates))
+    return dealt.union(hot).select(*keys, *dealt.drop(*keys).columns)
+
+
+def group_coded(
+    rows: DataFrame, book: Codebook, keys: Sequence[str], *aggregates: Column
+) -> list[DataFrame]:
+    """The `aggregates` per code and `keys`, in two tables: of the ordinary codes and of the hot.
 
     Spark combines rows before it shuffles them, which for such keys saves nothing and spills the
-    table. Here rows are dealt out first, by `together`, some of the keys, to as many tasks as can
-    hold them. Only crowded values of `together` are combined first, and then spread by all keys.
+    table. Here rows are dealt out first, by code, to as many tasks as can hold them. Only those of
+    hot codes are combined first, and then spread by all keys.
     """
-    bucket = F.pmod(F.xxhash64(*together), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).agg(flat_bytes(rows)).collect())
-    n_bytes = sum(sizes.values())
-    limit = max(crowded_bytes, _CROWDING * n_bytes / _BUCKETS)
-    is_crowded = bucket.isin([number for number, size in sizes.items() if size > limit])
-    dealt = rows.where(~is_crowded).repartition(tasks_for(rows.sparkSession, n_bytes), *together)
-    crowded = rows.where(is_crowded)
-    return dealt.groupBy(*keys).agg(*aggregates).union(crowded.groupBy(*keys).agg(*aggregates))
+    coded = book.encode(rows)
+    n_tasks = tasks_for(rows.sparkSession, book.n_rows * _GROUP_BYTES)
+    parts = coded.where(~book.is_hot).repartition(n_tasks, CODE), coded.where(book.is_hot)
+    return [part.groupBy(CODE, *keys).agg(*aggregates) for part in parts]

@@ -65,8 +65,8 @@ def quarantine_ridership(raw: DataFrame, output_dir: str, year: int) -> DataFram
 
     columns, fault = RIDERSHIP_RAW.names, first_fault(year)
     sound, copies = raw.where(fault.isNull()), F.count("*").alias("copies")
-    distinct = group_nearly_distinct(sound, columns, ["nombre_empresa", "municipio"], copies)
-    accepted = store(distinct, "accepted")
+    names = [name for name in columns if name not in ("dia_transporte", "cantidad")]
+    accepted = store(group_nearly_distinct(sound, columns, names, copies), "accepted")
     faulty = raw.where(fault.isNotNull()).groupBy(*columns, fault.alias("reason"))
     repeats = accepted.where(F.col("copies") > 1).select(
         *columns, F.lit("repeat"), F.col("copies") - 1

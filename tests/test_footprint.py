@@ -164,3 +164,8 @@ def test_the_impact_of_revisions_shuffles_only_revised_counts(spark, busy_dir, n
 def test_reconciling_shuffles_only_reported_counts(spark, busy_dir, no_broadcasts):
     reconciled = run_checked(spark, "reconcile_operator_reports", busy_dir)
     assert 0 < shuffled_rows(reconciled) < N_ROUTES * N_DAYS / 4
+
+
+def test_repeats_are_quarantined_without_shuffling_names(spark, busy_dir, written):
+    run_checked(spark, "quarantine_ridership", busy_dir)
+    assert_counts_travel_without_names(*(rows for rows in written if "copies" in rows.columns))
