@@ -14,6 +14,7 @@ from molinete.operators.totals import daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.plans.maintenance import EnrichedTable
 from molinete.queries.catalog import all_queries, plain_sql
+from molinete.sources.landing import land_ridership
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import bag, session_settings
 from tests.odd_tables import PLACES, odd_tables, ride, write_tables
@@ -169,3 +170,9 @@ def test_reconciling_shuffles_only_reported_counts(spark, busy_dir, no_broadcast
 def test_repeats_are_quarantined_without_shuffling_names(spark, busy_dir, written):
     run_checked(spark, "quarantine_ridership", busy_dir)
     assert_counts_travel_without_names(*(rows for rows in written if "copies" in rows.columns))
+
+
+def test_a_compressed_landing_is_reused(spark, busy_dir, tmp_path):
+    source = Inputs(spark, busy_dir).published_ridership
+    assert [land_ridership(spark, source, str(tmp_path)) for _ in range(2)] == [False, True]
+    assert_compressed_csv(tmp_path, "DIA_TRANSPORTE")
