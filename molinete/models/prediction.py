@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from molinete.analytics.weather_effects import HEAVY_RAIN_MM, WET_MM
 from molinete.functions.dates import SUNDAY, iso_weekday
 from molinete.functions.numbers import clamp, ratio
+from molinete.functions.text import as_written
 from molinete.models.profiles import expected_trips, fit_profiles
+from molinete.operators.enrichment import attach_weather
 from molinete.operators.holidays import flag_holidays
-from molinete.operators.totals import daily_trips, days_of, per_week
-from molinete.schemas import PLACE, PLACE_DAY, ROUTE
+from molinete.operators.totals import days_of, per_week, stored_daily_trips
+from molinete.schemas import PLACE, ROUTE
 from molinete.sources.scratch import materialize
 
 SERIES = [*ROUTE, *PLACE]
@@ -34,7 +36,7 @@ _RIDGE = 1e-4
 
 def series_days(ridership: DataFrame, holidays: DataFrame) -> DataFrame:
     """The days that the model learns from or scores: trips and is_feriado per series and date."""
-    return flag_holidays(daily_trips(ridership, SERIES), holidays)
+    return flag_holidays(stored_daily_trips(ridership, SERIES), holidays)
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class DemandModel:
     ) -> Self:
         """Learn from `series_days`. Series with fewer than `min_days` are left out."""
         profiles = materialize(fit_profiles(days, SERIES).where(F.col("n_days") >= min_days))
-        examples = _examples(_with_profiles(days, profiles)).join(daily_weather, PLACE_DAY, "left")
+        examples = _with_weather(_examples(_with_profiles(days, profiles)), daily_weather, profiles)
         # One unremarkable day makes the fit well defined even if no series qualifies.
         anchor = days.sparkSession.sql("SELECT 1L AS weight, 0D AS label")
         training = materialize(examples.unionByName(anchor, allowMissingColumns=True))
@@ -80,7 +82,7 @@ class DemandModel:
             expected_trips().alias("expected"),
             F.element_at("weekday_means", iso_weekday("fecha")).alias("baseline"),
         )
-        known = expectations.join(daily_weather, PLACE_DAY, "left")
+        known = _with_weather(expectations, daily_weather, self.profiles)
         return self.regression.transform(known.withColumn("features", _features())).select(
             *days.columns,
             (F.col("expected") * F.exp("prediction")).alias("predicted"),
@@ -100,6 +102,12 @@ def _with_profiles(days: DataFrame, profiles: DataFrame) -> DataFrame:
     return days.join(profiles.hint("shuffle_hash"), SERIES).withColumn("above_sunday", own - sunday)
 
 
+def _with_weather(days: DataFrame, daily_weather: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the measures. The profiles tell which places are hot, so the days are made only once."""
+    place_counts = profiles.select(*PLACE, F.col("n_days").alias("n_rows"))
+    return attach_weather(days, daily_weather, as_written, place_counts).drop("has_weather")
+
+
 def _examples(days: DataFrame) -> DataFrame:
     """All series of a place meet the same weather, so they form one weighted example a day."""
     factor = clamp(ratio(F.col("trips"), expected_trips()), 1 / _MAX_FACTOR, _MAX_FACTOR)

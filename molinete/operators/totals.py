@@ -10,10 +10,16 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from molinete.operators.codebook import CODE, Codebook
+from molinete.operators.grouping import group_coded
 from molinete.operators.places import normalize_places
+from molinete.partitioning import tasks_for
 from molinete.schemas import MEASURES, PLACE, PLACE_DAY, ROUTE
+from molinete.sources.scratch import materialize
 
 _SLOTS = range(7)
+# What a day takes in a hash table together with the names of its series.
+_NAMED_DAY_BYTES = 192
 
 
 def sum_by_folded(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -86,6 +92,25 @@ def daily_trips(ridership: DataFrame, series: Sequence[str]) -> DataFrame:
     return days_of(weekly_trips(ridership, series))
 
 
+def stored_daily_trips(ridership: DataFrame, series: Sequence[str]) -> DataFrame:
+    """`daily_trips` for series so fine that a task seldom meets several days of one.
+
+    The rows are shuffled once, coded, and stored as one row of days per spelled series. Each use
+    of the result, which is partitioned by series, starts from there.
+    """
+    rows = _counted(ridership, [*series, "fecha"]).select(*series, "fecha", "trips")
+    book, trips = Codebook.of(rows, series), F.sum("trips").alias("trips")
+    days = F.sort_array(F.collect_list(F.struct("fecha", "trips"))).alias("days")
+    dealt, hot = (
+        book.decode(part.groupBy(CODE).agg(days).select(CODE, "days.fecha", "days.trips"))
+        for part in group_coded(rows, book, ["fecha"], trips)
+    )
+    n_tasks = tasks_for(rows.sparkSession, book.n_rows * _NAMED_DAY_BYTES)
+    packed = materialize(normalize_places(dealt.union(hot))).repartition(n_tasks, *series)
+    unpacked = packed.select(*series, F.inline_outer(F.arrays_zip("fecha", "trips")))
+    return unpacked.groupBy(*series, "fecha").agg(trips)
+
+
 def province_days(ridership: DataFrame) -> DataFrame:
     """`trips` per folded province and date."""
     return daily_trips(ridership, ["provincia"])

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from molinete.models.prediction import SERIES, series_days
 from molinete.operators import codebook, revisions
 from molinete.operators.joins import BROADCAST_SETTING
-from molinete.operators.totals import daily_weather
+from molinete.operators.totals import daily_trips, daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.plans.maintenance import EnrichedTable
 from molinete.queries.catalog import all_queries, plain_sql
@@ -176,3 +177,10 @@ def test_a_compressed_landing_is_reused(spark, busy_dir, tmp_path):
     source = Inputs(spark, busy_dir).published_ridership
     assert [land_ridership(spark, source, str(tmp_path)) for _ in range(2)] == [False, True]
     assert_compressed_csv(tmp_path, "DIA_TRANSPORTE")
+
+
+def test_a_model_reads_its_days_as_one_row_per_series(spark, busy_dir):
+    data = Inputs(spark, busy_dir)
+    days = series_days(data.ridership(), data.holidays())
+    assert 0 < shuffled_rows(days) < 2 * N_ROUTES
+    assert bag(days.select(*SERIES, "fecha", "trips")) == bag(daily_trips(data.ridership(), SERIES))
