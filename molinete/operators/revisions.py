@@ -106,7 +106,7 @@ def settle_counts(raw: DataFrame) -> DataFrame:
     return group_nearly_distinct(
         rows.select(*COUNT_KEY, "cantidad", "dato_preliminar"),
         COUNT_KEY,
-        ["empresa", "municipio"],
+        [*ROUTE, *PLACE],
         settled.alias("cantidad"),
         final.isNotNull().alias("is_final"),
         F.count("*").alias("n_rows"),

@@ -184,3 +184,8 @@ def test_a_model_reads_its_days_as_one_row_per_series(spark, busy_dir):
     days = series_days(data.ridership(), data.holidays())
     assert 0 < shuffled_rows(days) < 2 * N_ROUTES
     assert bag(days.select(*SERIES, "fecha", "trips")) == bag(daily_trips(data.ridership(), SERIES))
+
+
+def test_counts_are_settled_without_shuffling_names(spark, busy_dir):
+    assert_counts_travel_without_names(QUERIES["settled_ridership"](spark, busy_dir))
+    run_checked(spark, "settled_ridership", busy_dir)
