@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from molinete.models.prediction import SERIES, series_days
 from molinete.operators import codebook, revisions
 from molinete.operators.joins import BROADCAST_SETTING
+from molinete.operators.spelling import similar_names
 from molinete.operators.totals import daily_trips, daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.plans.maintenance import EnrichedTable
@@ -189,3 +190,11 @@ def test_a_model_reads_its_days_as_one_row_per_series(spark, busy_dir):
 def test_counts_are_settled_without_shuffling_names(spark, busy_dir):
     assert_counts_travel_without_names(QUERIES["settled_ridership"](spark, busy_dir))
     run_checked(spark, "settled_ridership", busy_dir)
+
+
+def test_probes_that_meet_no_known_name_are_not_shuffled(spark, no_broadcasts):
+    typed = spark.range(200).select(F.md5(F.col("id").cast("string")).alias("municipio"))
+    known = spark.range(5).select(F.md5(F.col("id").cast("string")).substr(2, 31))
+    pairs = similar_names(typed, known.toDF("municipio"))
+    assert 0 < shuffled_rows(pairs) < 2000
+    assert bag(pairs.select("distance")) == {(1,): 5}
