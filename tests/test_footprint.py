@@ -198,3 +198,8 @@ def test_probes_that_meet_no_known_name_are_not_shuffled(spark, no_broadcasts):
     pairs = similar_names(typed, known.toDF("municipio"))
     assert 0 < shuffled_rows(pairs) < 2000
     assert bag(pairs.select("distance")) == {(1,): 5}
+
+
+def test_the_first_day_is_published_compressed(spark, busy_dir, tmp_path):
+    run_checked(spark, "enrich_first_day", busy_dir, output_dir=str(tmp_path))
+    assert_compressed_csv(tmp_path / "final", "fecha")
