@@ -203,3 +203,9 @@ def test_probes_that_meet_no_known_name_are_not_shuffled(spark, no_broadcasts):
 def test_the_first_day_is_published_compressed(spark, busy_dir, tmp_path):
     run_checked(spark, "enrich_first_day", busy_dir, output_dir=str(tmp_path))
     assert_compressed_csv(tmp_path / "final", "fecha")
+
+
+def test_a_single_day_is_landed_and_published_compressed(spark, busy_dir, tmp_path):
+    run_checked(spark, "enrich_single_day", busy_dir, output_dir=str(tmp_path))
+    assert_compressed_csv(tmp_path / "landing" / "ridership_2024", "DIA_TRANSPORTE")
+    assert_compressed_csv(tmp_path / "final", "fecha")
