@@ -209,3 +209,8 @@ def test_a_single_day_is_landed_and_published_compressed(spark, busy_dir, tmp_pa
     run_checked(spark, "enrich_single_day", busy_dir, output_dir=str(tmp_path))
     assert_compressed_csv(tmp_path / "landing" / "ridership_2024", "DIA_TRANSPORTE")
     assert_compressed_csv(tmp_path / "final", "fecha")
+
+
+def test_the_intake_cleans_a_compressed_landing(spark, busy_dir, tmp_path):
+    run_checked(spark, "land_and_clean_sources", busy_dir, output_dir=str(tmp_path))
+    assert_compressed_csv(tmp_path / "landing" / "ridership_2024", "DIA_TRANSPORTE")
