@@ -16,6 +16,8 @@ from molinete.operators.totals import daily_trips, daily_weather
 from molinete.plans.inputs import Inputs
 from molinete.plans.maintenance import EnrichedTable
 from molinete.queries.catalog import all_queries, plain_sql
+from molinete.schemas import RIDERSHIP
+from molinete.sources.csv_files import read_tagged, write_tagged
 from molinete.sources.landing import land_ridership
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import bag, session_settings
@@ -214,3 +216,11 @@ def test_a_single_day_is_landed_and_published_compressed(spark, busy_dir, tmp_pa
 def test_the_intake_cleans_a_compressed_landing(spark, busy_dir, tmp_path):
     run_checked(spark, "land_and_clean_sources", busy_dir, output_dir=str(tmp_path))
     assert_compressed_csv(tmp_path / "landing" / "ridership_2024", "DIA_TRANSPORTE")
+
+
+def test_a_rerun_replaces_its_compressed_output(spark, busy_dir, tmp_path):
+    rides = Inputs(spark, busy_dir).ridership()
+    for rows in (rides.limit(10), rides):
+        write_tagged(rows, str(tmp_path), "a")
+    assert bag(read_tagged(spark, str(tmp_path), RIDERSHIP).drop("run_tag")) == bag(rides)
+    assert_compressed_csv(tmp_path, "fecha")
