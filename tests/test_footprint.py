@@ -224,3 +224,10 @@ def test_a_rerun_replaces_its_compressed_output(spark, busy_dir, tmp_path):
         write_tagged(rows, str(tmp_path), "a")
     assert bag(read_tagged(spark, str(tmp_path), RIDERSHIP).drop("run_tag")) == bag(rides)
     assert_compressed_csv(tmp_path, "fecha")
+
+
+def test_types_are_inferred_from_a_compressed_landing(spark, busy_dir, tmp_path):
+    profile = QUERIES["csv_scan_inferred"](spark, busy_dir, output_dir=str(tmp_path))
+    trips = profile.where("column_name = 'CANTIDAD'").first()
+    assert (trips.data_type, trips.n_rows) == ("int", Inputs(spark, busy_dir).ridership().count())
+    assert_compressed_csv(tmp_path, "DIA_TRANSPORTE")
