@@ -231,3 +231,11 @@ def test_types_are_inferred_from_a_compressed_landing(spark, busy_dir, tmp_path)
     trips = profile.where("column_name = 'CANTIDAD'").first()
     assert (trips.data_type, trips.n_rows) == ("int", Inputs(spark, busy_dir).ridership().count())
     assert_compressed_csv(tmp_path, "DIA_TRANSPORTE")
+
+
+def test_the_extract_is_compressed_unless_the_session_declines(spark, busy_dir, tmp_path):
+    run_checked(spark, "clean_ridership", busy_dir, output_dir=str(tmp_path))
+    assert_compressed_csv(tmp_path, "fecha")
+    with session_settings(spark, {"spark.molinete.csvCompression": "none"}):
+        run_checked(spark, "clean_ridership", busy_dir, output_dir=str(tmp_path))
+    assert {path.suffix for path in tmp_path.rglob("part-*")} == {".csv"}
