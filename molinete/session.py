@@ -1,7 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same rows."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -25,22 +24,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
     for name, value in (DEFAULTS | _local_defaults(spark)).items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+        set_default(spark, name, value)
     return spark
 
 
-@contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of a block, unless the session has chosen its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Apply a setting from now on, unless the session has chosen its own.
+
+    It is never taken back, since another thread may be about to run a plan that relies on it.
+    """
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
 
 
 def _local_defaults(spark: SparkSession) -> dict[str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from molinete.schemas import INT, struct
-from molinete.session import default_setting
+from molinete.session import set_default
 from molinete.sources import files
 from molinete.sources.scratch import staged
 from molinete.sources.versions import Versions
@@ -31,8 +31,8 @@ def write_by_month(rows: DataFrame, folder: str, date_column: str = "fecha") ->
     """Replace the folder's contents by one subfolder per month, and one for rows without a date."""
     writer = rows.withColumn(_MONTH, _month_number(date_column)).write.partitionBy(_MONTH)
     writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-    with default_setting(rows.sparkSession, *_OPEN_MONTHS):
-        writer.parquet(folder, compression="zstd")
+    set_default(rows.sparkSession, *_OPEN_MONTHS)
+    writer.parquet(folder, compression="zstd")
 
 
 def read_date_range(

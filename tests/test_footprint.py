@@ -19,6 +19,7 @@ from molinete.queries.catalog import all_queries, plain_sql
 from molinete.schemas import RIDERSHIP
 from molinete.sources.csv_files import read_tagged, write_tagged
 from molinete.sources.landing import land_ridership
+from molinete.sources.monthly import write_by_month
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import bag, session_settings
 from tests.odd_tables import PLACES, odd_tables, ride, write_tables
@@ -134,6 +135,12 @@ def test_an_enriched_table_is_built_without_shuffling_names(
     run_checked(spark, "refresh_enriched_days", busy_dir)
 
 
+def test_a_write_by_month_leaves_its_setting_for_writes_still_under_way(spark, tmp_path):
+    session = spark.newSession()
+    write_by_month(session.sql("SELECT date'2024-01-05' AS fecha"), str(tmp_path))
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "24"
+
+
 def shuffled_rows(rows):
     """The number of rows that pass through shuffles while the table is computed."""
 
