@@ -3,57 +3,58 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molinete.llm.storage import store
+from molinete.llm.storage import lookup_side, store
 
 ANSWER_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 MAX_NESTED = 64
+# The companions of one capture and kind that are numbered by one task.
+LANE_RECORDS = 100_000
 
 
 def assemble_captures(records: DataFrame, max_nested: int = MAX_NESTED) -> DataFrame:
-    """One row per capture: `capture_id`, its `response`, its `requests` and its `metadata`.
+    """Every capture as rows of `capture_id`, `response`, `requests`, `metadata` and `piece`.
 
     A capture is a response, revisit or resource record, with the records that a concurrent-to
     header ties to it, in either direction, directly or through one other record. A record that is
     tied to several goes to the nearest, then the smallest id. Records of one id count once.
 
-    The lists are sorted by id and hold at most `max_nested` records each. `loose_records` has the
-    surplus under the same `capture_id`, and whatever is untied or without an id.
+    A row's lists are sorted by id and hold at most `max_nested` records each. Piece 0 has the
+    response, and is usually the only row. A larger capture goes on in rows with higher numbers and
+    no response, until each of its records is in one. `loose_records` has what is in no capture.
     """
     records = store(records)
-    record = F.struct(*records.columns)
-    answers = _of_types(records, ANSWER_TYPES).select("record_id", record)
-    lists = {"requests": "request", "metadata": "metadata"}
-    gathered = [
-        F.collect_list(F.when(F.col("record_type") == kind, record)).alias(name)
-        for name, kind in lists.items()
-    ]
-    companions = _nested(_companions(records), max_nested).groupBy("capture_id").agg(*gathered)
-    captures = answers.toDF("capture_id", "response").join(companions, "capture_id", "left")
-    return captures.withColumns(
-        {name: F.coalesce(F.array_sort(name, _by_record_id), F.array()) for name in lists}
+    record, kind = F.struct(*records.columns), F.col("record_type")
+    answers = _of_types(records, ANSWER_TYPES).withColumns(
+        {"capture_id": F.col("record_id"), "piece": F.lit(0)}
     )
+    members = answers.unionByName(_in_pieces(store(_companions(records)), max_nested))
 
+    def listed(*types: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(kind.isin(*types), record)), _by_record_id)
 
-def loose_records(records: DataFrame, max_nested: int = MAX_NESTED) -> DataFrame:
-    """The records that `assemble_captures` nests in no row, with their `capture_id`.
+    captures = members.groupBy("capture_id", "piece").agg(
+        F.get(listed(*ANSWER_TYPES), 0).alias("response"),
+        listed("request").alias("requests"),
+        listed("metadata").alias("metadata"),
+    )
+    return captures.select("capture_id", "response", "requests", "metadata", "piece")
 
-    A capture's row and the records here that bear its id are the whole capture, each record once.
-    The `capture_id` is null for records that belong to no capture.
-    """
+
+def loose_records(records: DataFrame) -> DataFrame:
+    """The records that belong to no capture, being untied, of another type or without an id."""
     records = store(records)
     answers = _of_types(records, ANSWER_TYPES).select("record_id")
-    owned = store(_companions(records))
-    surplus = owned.join(_nested(owned, max_nested).select("record_id"), "record_id", "anti")
-    untied = records.join(answers.union(owned.select("record_id")), "record_id", "anti")
-    return surplus.unionByName(untied, allowMissingColumns=True)
+    captured = answers.union(_companions(records).select("record_id"))
+    return records.join(captured, "record_id", "anti")
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """Add to each revisit, as `original`, the capture that it refers to; null if there is none."""
+    """Add to each revisit, as `original`, piece 0 of the capture that it refers to, or null."""
     captures = store(captures)
     target = F.col("response.refers_to")
-    originals = captures.select(F.col("capture_id").alias("id"), F.struct("*").alias("original"))
+    firsts = captures.where(F.col("piece") == 0)
+    originals = firsts.select(F.col("capture_id").alias("id"), F.struct("*").alias("original"))
     revisits = captures.where(target.isNotNull()).join(originals, target == F.col("id"), "left")
     others = captures.where(target.isNull())
     return revisits.drop("id").unionByName(others, allowMissingColumns=True)
@@ -69,11 +70,16 @@ def _companions(records: DataFrame) -> DataFrame:
     return _of_types(records, COMPANION_TYPES).join(_owners(records), "record_id")
 
 
-def _nested(owned: DataFrame, max_nested: int) -> DataFrame:
-    """The companions that fit their capture's row. Spark applies the limit before it shuffles."""
-    by_id = Window.partitionBy("capture_id", "record_type").orderBy("record_id")
-    place = F.row_number().over(by_id)
-    return owned.withColumn("place", place).where(F.col("place") <= max_nested)
+def _in_pieces(owned: DataFrame, max_nested: int) -> DataFrame:
+    """All companions, each with the `piece` it goes in. A huge capture is numbered in lanes."""
+    kind = ["capture_id", "record_type"]
+    sizes = owned.groupBy(*kind).agg(F.ceil(F.count("*") / LANE_RECORDS).alias("n_lanes"))
+    laned = owned.join(lookup_side(sizes.where(F.col("n_lanes") > 1)), kind, "left")
+    n_lanes = F.coalesce("n_lanes", F.lit(1))
+    lane = F.pmod(F.xxhash64("record_id"), n_lanes)
+    place = F.row_number().over(Window.partitionBy(*kind, lane).orderBy("record_id")) - 1
+    piece = F.floor(place / max_nested) * n_lanes + lane
+    return laned.select(*owned.columns, piece.alias("piece"))
 
 
 def _owners(records: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.get(metadata, 0)["fields"][PAGE_ID_FIELD].cast("long")
         for metadata in ("metadata", "original.metadata")
     )
-    return captures.select(
+    return captures.where(F.isnotnull("response")).select(
         page_id.alias("page_id"),
         *(
             F.coalesce(f"original.response.{name}", f"response.{name}").alias(name)

@@ -103,17 +103,20 @@ def test_records_are_assembled_across_files_and_in_either_direction(spark, tmp_p
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, by_record)))
     (tmp_path / "b.warc").write_bytes(b"".join(plain))
     records = read_warc(spark, str(tmp_path))
-    found = {c.capture_id: c for c in with_originals(assemble_captures(records, 2)).collect()}
-    assert {name: [r.record_id for r in c.requests + c.metadata] for name, c in found.items()} == {
-        "<one>": ["<ask-one>", "<via-request>"],
-        "<two>": ["<ask-two>", "<note-0>", "<note-1>"],
-        "<three>": [],
-    }
+    pieces = with_originals(assemble_captures(records, 2)).collect()
+    found = {c.capture_id: c for c in pieces if c.response}
+    held = [(c.capture_id, c.piece, [r.record_id for r in c.requests + c.metadata]) for c in pieces]
+    assert sorted(held) == [
+        ("<one>", 0, ["<ask-one>", "<via-request>"]),
+        ("<three>", 0, []),
+        ("<two>", 0, ["<ask-two>", "<note-0>", "<note-1>"]),
+        ("<two>", 1, ["<note-2>", "<note-3>"]),
+    ]
     response = found["<one>"].response
     assert (response.payload, response.fields) == (b"\xff\xfe\r\n\r\n", {"vary": "a, b"})
     assert found["<three>"].original is None
-    loose = {row.record_id for row in loose_records(records, 2).collect()}
-    assert loose == {"<info>", "<unanswered>", "<note-2>", "<note-3>"}
+    loose = {row.record_id for row in loose_records(records).collect()}
+    assert loose == {"<info>", "<unanswered>"}
 
 
 def test_a_large_capture_can_be_put_together_exactly(spark, tmp_path):
@@ -127,12 +130,26 @@ def test_a_large_capture_can_be_put_together_exactly(spark, tmp_path):
     records = read_warc(spark, str(tmp_path))
     captures = assemble_captures(records).collect()
     nested = [(r.record_id, c.capture_id) for c in captures for r in c.requests + c.metadata]
-    loose = [(row.record_id, row.capture_id) for row in loose_records(records).collect()]
-    assert len(nested) == 4 * 64
+    loose = [(row.record_id, None) for row in loose_records(records).collect()]
+    assert len(nested) == 4 * 70
+    assert sorted(len(c.requests + c.metadata) for c in captures) == [12, 12, 128, 128]
     expected = [(f"<{name}>", f"<{owner}>") for name, owner in owners.items()]
     assert sorted(nested + loose) == [*expected, ("<untied>", None)]
 
 
+def test_a_capture_that_is_numbered_in_lanes_keeps_every_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("molinete.llm.captures.LANE_RECORDS", 20)
+    notes = [record("metadata", f"{n:03}", concurrent_to=["one"]) for n in range(100)]
+    revisit = record("revisit", "two", extra=["WARC-Refers-To: <one>"])
+    (tmp_path / "a.warc").write_bytes(b"".join([record("resource", "one"), revisit, *notes]))
+    rows = with_originals(assemble_captures(read_warc(spark, str(tmp_path)), 8)).collect()
+    nested = sorted(note.record_id for row in rows for note in row.metadata)
+    assert nested == [f"<{n:03}>" for n in range(100)]
+    assert max(len(row.metadata) for row in rows) == 8
+    answered = sorted((row.capture_id, row.piece) for row in rows if row.response)
+    assert answered == [("<one>", 0), ("<two>", 0)]
+
+
 def test_a_plain_archive_is_read_in_splits_and_never_as_one_value(spark, tmp_path):
     rng = random.Random(0)
     pieces = [b"\r", b"\n", b"\r\n\r\n", b"\xff\0", b"\xef\xbb\xbf", record("resource", "forged")]
