@@ -13,9 +13,9 @@ from molinete.functions.dates import month_of, parse_date
 from molinete.functions.numbers import sum_or_zero
 from molinete.operators.grouping import group_nearly_distinct
 from molinete.operators.joins import join_null_safe
-from molinete.operators.places import normalize_places
 from molinete.operators.ridership import clean_ridership
 from molinete.operators.sieve import Sieve
+from molinete.operators.totals import sum_by_folded
 from molinete.schemas import LONG, PLACE, REVISED_RIDERSHIP, ROUTE, TIMESTAMP
 
 COUNT_KEY = ["fecha", *ROUTE, *PLACE]
@@ -72,25 +72,23 @@ def apply_updates(
 
 def revision_impact(ridership: DataFrame, updates: DataFrame) -> DataFrame:
     """Per folded province and month: counts revised and added, and their trips before and after."""
-    latest = winners(updates).select(*COUNT_KEY, F.col("cantidad").alias("after"))
+    messages = updates.select(*COUNT_KEY, F.struct(*_PRECEDENCE, *_PAYLOAD).alias("message"))
     candidates = Sieve.of(updates, COUNT_KEY).candidates(ridership)
-    published = (
-        join_null_safe(candidates, updates.select(*COUNT_KEY).distinct(), COUNT_KEY, "left_semi")
+    published = candidates.select(*COUNT_KEY, F.zeroifnull("cantidad").alias("before"))
+    # Stacked, both sides meet in one shuffle. A null-safe join would move each aggregate again.
+    compared = (
+        messages.unionByName(published, allowMissingColumns=True)
         .groupBy(*COUNT_KEY)
-        .agg(sum_or_zero("cantidad").alias("before"))
+        .agg(F.max("message").alias("winner"), F.sum("before").alias("before"))
+        .where(F.isnotnull("winner"))
     )
-    compared = join_null_safe(latest, published, COUNT_KEY, "left").select(
-        "provincia", month_of("fecha").alias("month"), "before", "after"
-    )
-    return (
-        normalize_places(compared)
-        .groupBy("provincia", "month")
-        .agg(
-            F.count("before").alias("keys_revised"),
-            F.count_if(F.isnull("before")).alias("keys_added"),
-            sum_or_zero("before").alias("trips_before"),
-            sum_or_zero("after").alias("trips_after"),
-        )
+    return sum_by_folded(
+        compared.withColumn("month", month_of("fecha")),
+        ["provincia", "month"],
+        keys_revised=F.count("before"),
+        keys_added=F.count_if(F.isnull("before")),
+        trips_before=sum_or_zero("before"),
+        trips_after=sum_or_zero("winner.cantidad"),
     )
 
 

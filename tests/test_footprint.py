@@ -173,6 +173,32 @@ def test_the_impact_of_revisions_shuffles_only_revised_counts(spark, busy_dir, n
     assert 0 < shuffled_rows(impact) < N_ROUTES * N_DAYS / 4
 
 
+def one_count_per_route(spark, n_routes):
+    return spark.range(n_routes).selectExpr(
+        "date'2024-01-05' AS fecha",
+        "'BUS' AS empresa",
+        "string(id) AS linea",
+        "'OMNIBUS' AS tipo_transporte",
+        "'RÍO' AS provincia",
+        "'VILLA' AS municipio",
+        "5L AS cantidad",
+    )
+
+
+def test_a_revised_count_and_its_message_are_each_shuffled_once(spark, no_broadcasts):
+    rides = one_count_per_route(spark, 1000)
+    updates = rides.drop("cantidad").selectExpr(
+        "*",
+        "7L AS cantidad",
+        "'NO' AS dato_preliminar",
+        "bigint(linea) AS update_id",
+        "timestamp'2024-02-01' AS received_at",
+    )
+    impact = revisions.revision_impact(rides, updates)
+    assert 0 < shuffled_rows(impact) < 2100
+    assert bag(impact) == {("rio", date(2024, 1, 1), 1000, 0, 5000, 7000): 1}
+
+
 def test_reconciling_shuffles_only_reported_counts(spark, busy_dir, no_broadcasts):
     reconciled = run_checked(spark, "reconcile_operator_reports", busy_dir)
     assert 0 < shuffled_rows(reconciled) < N_ROUTES * N_DAYS / 4
