@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molinete.operators.deliveries import data_lines, has_intact_header, ridership_rows
+from molinete.operators.joins import broadcast_if_small
+from molinete.operators.places import normalize_places
 from molinete.operators.revisions import COUNT_KEY
 from molinete.operators.sieve import Sieve
-from molinete.operators.totals import sum_by_folded
 from molinete.schemas import ROUTE
 from molinete.sources.scratch import materialize
 
@@ -17,26 +18,33 @@ def reconcile(deliveries: DataFrame, ridership: DataFrame) -> DataFrame:
     The report that counts is that of the latest file to hold one. Rows in which a part of the key
     or the count is null count on neither side. `status` is 'equal', 'differs' or 'unpublished'.
     """
-    reported = materialize(_latest_reports(deliveries))
+    per_file = materialize(_reported_per_file(deliveries))
+    arrivals = broadcast_if_small(deliveries.select("file_id", "received_at"))
+    report = F.struct("received_at", "file_id", "reported").alias("report")
+    reports = per_file.join(arrivals, "file_id").select(*COUNT_KEY, report)
     # Operators report few of all routes and days, so the rest is shed before it is shuffled.
-    route_day = ["fecha", *ROUTE]
-    candidates = Sieve.of(reported, route_day).candidates(_complete(ridership))
-    relevant = candidates.join(reported, route_day, "left_semi")
-    published = sum_by_folded(relevant, COUNT_KEY, published=F.sum("cantidad"))
+    candidates = Sieve.of(per_file, ["fecha", *ROUTE]).candidates(ridership)
+    published = normalize_places(candidates.select(*COUNT_KEY, "cantidad"))
+    # Stacked, both sides meet in one shuffle. A key with a null part meets no report.
+    compared = (
+        reports.unionByName(published, allowMissingColumns=True)
+        .groupBy(*COUNT_KEY)
+        .agg(F.max("report").alias("latest"), F.sum("cantidad").alias("published"))
+        .where(F.isnotnull("latest"))
+        .select(*COUNT_KEY, "latest.file_id", "latest.reported", "published")
+    )
     difference = F.col("reported") - F.col("published")
     status = F.when(difference == 0, "equal").when(difference != 0, "differs")
-    return reported.join(published, COUNT_KEY, "left").withColumns(
+    return compared.withColumns(
         {"difference": difference, "status": status.otherwise("unpublished")}
     )
 
 
-def _latest_reports(deliveries: DataFrame) -> DataFrame:
+def _reported_per_file(deliveries: DataFrame) -> DataFrame:
     rows = _complete(ridership_rows(data_lines(deliveries.where(has_intact_header()))))
-    per_file = sum_by_folded(rows, [*COUNT_KEY, "file_id"], reported=F.sum("cantidad"))
-    dated = per_file.join(deliveries.select("file_id", "received_at"), "file_id")
-    latest = F.max(F.struct("received_at", "file_id", "reported")).alias("latest")
-    chosen = dated.groupBy(*COUNT_KEY).agg(latest)
-    return chosen.select(*COUNT_KEY, "latest.file_id", "latest.reported")
+    # A file seldom repeats a count, so summing by spelling first would spare no folding.
+    by_file = normalize_places(rows).groupBy(*COUNT_KEY, "file_id")
+    return by_file.agg(F.sum("cantidad").alias("reported"))
 
 
 def _complete(rows: DataFrame) -> DataFrame:

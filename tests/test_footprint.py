@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from molinete.models.prediction import SERIES, series_days
 from molinete.operators import codebook, revisions
 from molinete.operators.joins import BROADCAST_SETTING
+from molinete.operators.reconciliation import reconcile
 from molinete.operators.spelling import similar_names
 from molinete.operators.totals import daily_trips, daily_weather
 from molinete.plans.inputs import Inputs
@@ -204,6 +205,16 @@ def test_reconciling_shuffles_only_reported_counts(spark, busy_dir, no_broadcast
     assert 0 < shuffled_rows(reconciled) < N_ROUTES * N_DAYS / 4
 
 
+def test_reports_meet_the_published_counts_in_one_shuffle(spark, no_broadcasts, written):
+    header = "DIA_TRANSPORTE,NOMBRE_EMPRESA,LINEA,PROVINCIA,MUNICIPIO,CANTIDAD\n"
+    text = header + "".join(f"2024-01-05,BUS,{n},Rio,Villa,7\n" for n in range(1000))
+    deliveries = spark.sql("SELECT 1L AS file_id, timestamp'2024-02-01' AS received_at")
+    deliveries = deliveries.withColumn("csv_text", F.lit(text))
+    reconciled = reconcile(deliveries, one_count_per_route(spark, 1000))
+    assert 0 < sum(map(shuffled_rows, [*written, reconciled])) < 3200
+    assert bag(reconciled.select("reported", "published", "status")) == {(7, 5, "differs"): 1000}
+
+
 def test_repeats_are_quarantined_without_shuffling_names(spark, busy_dir, written):
     run_checked(spark, "quarantine_ridership", busy_dir)
     assert_counts_travel_without_names(*(rows for rows in written if "copies" in rows.columns))
