@@ -1,11 +1,14 @@
 """Forgiving place search: the best gazetteer hit for a partial, abbreviated or misspelt name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molinete.operators.joins import join_null_safe
 from molinete.operators.lookups import OFFICIAL_COLUMNS
 from molinete.operators.places import spelled_places, with_place_keys
+from molinete.operators.sieve import Sieve
 from molinete.operators.spelling import similar_names
 from molinete.schemas import PLACE, PLACE_KEY
 from molinete.sources.scratch import materialize
@@ -99,24 +102,24 @@ def best_hits(typed: DataFrame, known: DataFrame) -> DataFrame:
 def partial_candidates(names: DataFrame, others: DataFrame) -> DataFrame:
     """Each `name` with the `other` names of its `scope` that hold its rarest beginning."""
 
-    def words(rows: DataFrame, column: str) -> DataFrame:
-        # A word travels with a digest, since a copy of the name each would be quadratic in length.
-        word = F.explode(F.array_distinct(F.split(column, " ")))
-        return rows.select("scope", f"{column}_id", word.alias("word"))
-
-    names = names.withColumn("name_id", F.md5("name"))
-    others = others.withColumn("other_id", F.md5("other"))
-    lengths = F.sequence(F.lit(1), F.least(F.length("word"), F.lit(_INDEXED_LETTERS)))
-    postings = (
-        words(others, "other")
-        .withColumn("length", F.explode(lengths))
-        .select("scope", F.left("word", "length").alias("stem"), "other_id")
-    )
-    postings = materialize(postings.distinct())
+    def stems(rows: DataFrame, column: str, of_word: Callable[[Column], Column]) -> DataFrame:
+        # A stem travels with a digest, since a copy of the name each would be quadratic in length.
+        words = F.array_distinct(F.split(column, " "))
+        stem = F.explode(F.array_distinct(F.flatten(F.transform(words, of_word))))
+        return rows.select("scope", f"{column}_id", stem.alias("stem"))
+
+    def beginnings(word: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(F.length(word), F.lit(_INDEXED_LETTERS)))
+        return F.transform(lengths, lambda length: F.left(word, length))
+
+    names = names.withColumn("name_id", F.unhex(F.md5("name")))
+    others = others.withColumn("other_id", F.unhex(F.md5("other")))
+    typed = stems(names, "name", lambda word: F.array(F.left(word, F.lit(_INDEXED_LETTERS))))
+    # A known name has dozens of beginnings, most of which nobody typed.
+    sieve = Sieve.of(typed, ["scope", "stem"])
+    postings = materialize(sieve.candidates(stems(others, "other", beginnings)))
     rarest = (
-        words(names, "name")
-        .select("scope", "name_id", F.left("word", F.lit(_INDEXED_LETTERS)).alias("stem"))
-        .join(postings.groupBy("scope", "stem").count(), ["scope", "stem"], "left")
+        typed.join(postings.groupBy("scope", "stem").count(), ["scope", "stem"], "left")
         .groupBy("scope", "name_id")
         .agg(F.min(F.struct("count", "stem"))["stem"].alias("stem"))
     )

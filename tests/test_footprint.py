@@ -12,6 +12,7 @@ from molinete.models.prediction import SERIES, series_days
 from molinete.operators import codebook, revisions
 from molinete.operators.joins import BROADCAST_SETTING
 from molinete.operators.reconciliation import reconcile
+from molinete.operators.search import partial_candidates
 from molinete.operators.spelling import similar_names
 from molinete.operators.totals import daily_trips, daily_weather
 from molinete.plans.inputs import Inputs
@@ -246,6 +247,15 @@ def test_probes_that_meet_no_known_name_are_not_shuffled(spark, no_broadcasts):
     assert bag(pairs.select("distance")) == {(1,): 5}
 
 
+def test_beginnings_that_nobody_typed_are_not_stored_or_shuffled(spark, no_broadcasts, written):
+    known = spark.range(1000).selectExpr("'*' AS scope", "md5(string(id)) AS other")
+    typed = spark.range(5).selectExpr("'*' AS scope", "left(md5(string(id)), 8) AS name")
+    pairs = partial_candidates(typed, known)
+    assert 0 < sum(rows.count() for rows in written) < 1000
+    assert 0 < sum(map(shuffled_rows, [*written, pairs])) < 2000
+    assert bag(pairs.select(F.startswith("other", "name"))) == {(True,): 5}
+
+
 def test_the_first_day_is_published_compressed(spark, busy_dir, tmp_path):
     run_checked(spark, "enrich_first_day", busy_dir, output_dir=str(tmp_path))
     assert_compressed_csv(tmp_path / "final", "fecha")
