@@ -13,6 +13,7 @@ from molinete.plans import stages
 from molinete.plans.inputs import NO_LIVE_SOURCES, Inputs, LiveSources
 from molinete.plans.run import JobResult, Run, side_by_side
 from molinete.schemas import FALLBACK_NAMES, PUBLISHED_YEAR
+from molinete.session import releasing_shuffles
 from molinete.sources.weather_service import DEFAULT_TIME_ZONE, Period
 
 
@@ -118,17 +119,18 @@ def _enrich(
     excuse_unused: bool = False,
 ) -> JobResult:
     weather = stages.weather_extract_name(period)
-    side_by_side(
-        run,
-        partial(stages.extract_ridership, year=year, excuse_unused=excuse_unused),
-        partial(stages.extract_holidays, year=year),
-        extract_gazetteer,
-    )
-    places = extract_places(run)
-    stages.extract_weather(run, period)
-    published, _ = side_by_side(
-        run,
-        partial(stages.publish_enriched, weather_extract=weather, place_counts=places),
-        partial(stages.report_join_places, weather_extract=weather),
-    )
+    with releasing_shuffles(run.spark):
+        side_by_side(
+            run,
+            partial(stages.extract_ridership, year=year, excuse_unused=excuse_unused),
+            partial(stages.extract_holidays, year=year),
+            extract_gazetteer,
+        )
+        places = extract_places(run)
+        stages.extract_weather(run, period)
+        published, _ = side_by_side(
+            run,
+            partial(stages.publish_enriched, weather_extract=weather, place_counts=places),
+            partial(stages.report_join_places, weather_extract=weather),
+        )
     return run.finish(published)

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same rows."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,8 @@ DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or join a session. The master and the resources are left to `spark-submit`.
@@ -37,6 +40,22 @@ def set_default(spark: SparkSession, name: str, value: str) -> None:
         spark.conf.set(name, value)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In the block, Spark frees an action's shuffle files as it ends, unless the session declines.
+
+    Otherwise they fill the executors' disks until a garbage collection happens to find them. It
+    suits work that stores each result: a plan that is run twice has to shuffle twice.
+    """
+    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    set_default(spark, _SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _local_defaults(spark: SparkSession) -> dict[str, str]:
     """On one machine, more tasks than cores only add overhead, above all to a stream's state."""
     if not spark.sparkContext.master.startswith("local"):

@@ -2,7 +2,9 @@
 
 import gzip
 import re
+import time
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -19,6 +21,7 @@ from molinete.plans.inputs import Inputs
 from molinete.plans.maintenance import EnrichedTable
 from molinete.queries.catalog import all_queries, plain_sql
 from molinete.schemas import RIDERSHIP
+from molinete.session import releasing_shuffles
 from molinete.sources.csv_files import read_tagged, write_tagged
 from molinete.sources.landing import land_ridership
 from molinete.sources.monthly import write_by_month
@@ -109,6 +112,34 @@ def test_a_year_is_enriched_without_shuffling_names(spark, busy_dir, no_broadcas
     assert_counts_travel_without_names(*written)
 
 
+def shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {path for top in disk.localDirsString() for path in Path(top).rglob("shuffle_*.data")}
+
+
+@pytest.mark.parametrize("name", ["enrich_year", "enrich_year_with_fallback"])
+def test_a_yearly_job_leaves_no_shuffle_files(spark, busy_dir, no_broadcasts, name):
+    earlier = shuffle_files(spark)
+    rows = QUERIES[name](spark, busy_dir)
+    # Spark removes them in the background.
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files(spark) - earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    assert_same_table(rows, run_sql(busy_dir, plain_sql(name)))
+
+
+@pytest.mark.parametrize("chosen", [None, "false", "true"])
+def test_releasing_shuffles_leaves_the_session_its_own_choice(spark, chosen):
+    session, name = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if chosen:
+        session.conf.set(name, chosen)
+    with pytest.raises(InterruptedError), releasing_shuffles(session):
+        assert session.conf.get(name) == (chosen or "true")
+        raise InterruptedError
+    assert session.conf.get(name, None) == chosen
+
+
 def test_capitals_stand_in_without_shuffling_names(spark, busy_dir, no_broadcasts, written):
     run_checked(spark, "enrich_year_with_fallback", busy_dir)
     assert_counts_travel_without_names(*written)
