@@ -53,9 +53,11 @@ class RecordedWeather:
     def answer(self, requests: DataFrame) -> DataFrame:
         """Look the requests up. Only the bodies recorded for them are examined."""
         attempts = judged(self.responses.join(requests, REQUEST, "left_semi"))
-        answered = requests.join(best_answers(attempts, REQUEST, "response_id"), REQUEST, "left")
-        error = F.when(F.col("body").isNull(), F.coalesce("error", F.lit("not recorded")))
-        return answered.withColumn("error", error)
+        ranked = attempts.select(*WEATHER_ANSWER.names, F.struct("response_id").alias("rank"))
+        # A bare request ranks below any attempt. Joining it instead would shuffle the bodies again.
+        unanswered = requests.withColumn("error", F.lit("not recorded"))
+        stacked = unanswered.unionByName(ranked, allowMissingColumns=True)
+        return best_answers(stacked, REQUEST, "rank")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """What the jobs shuffle and write stays small. All rows are made up for the tests."""
 
 import gzip
+import json
 import re
 import time
 from datetime import date, timedelta
@@ -25,12 +26,15 @@ from molinete.session import releasing_shuffles
 from molinete.sources.csv_files import read_tagged, write_tagged
 from molinete.sources.landing import land_ridership
 from molinete.sources.monthly import write_by_month
+from molinete.sources.scratch import materialize
+from molinete.sources.weather_service import Period, RecordedWeather
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import bag, session_settings
 from tests.odd_tables import PLACES, odd_tables, ride, write_tables
 
 QUERIES = all_queries()
 N_ROUTES, N_DAYS = 200, 40
+LONG_BODY = json.dumps({"daily": {"time": ["2024-01-01"] * 2000}})
 
 
 @pytest.fixture(scope="module")
@@ -176,7 +180,15 @@ def test_a_write_by_month_leaves_its_setting_for_writes_still_under_way(spark, t
 
 def shuffled_rows(rows):
     """The number of rows that pass through shuffles while the table is computed."""
+    return shuffle_total(rows, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(rows):
+    """The size of the `shuffled_rows`, uncompressed."""
+    return shuffle_total(rows, "dataSize")
+
+
+def shuffle_total(rows, metric):
     def below(node):
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
@@ -186,13 +198,36 @@ def shuffled_rows(rows):
         children = node.children()
         total = sum(below(children.apply(n)) for n in range(children.size()))
         if kind == "ShuffleExchangeExec":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
+            total += node.metrics().apply(metric).value()
         return total
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def recorded_points(spark):
+    """Requests for four points, and a service that answers the first and fails the next two."""
+    attempts = [(1, 1.0, 200, LONG_BODY), (2, 1.0, 500, "{}")]
+    attempts += [(3, 2.0, 500, "{}"), (None, 3.0, 500, "{}")]
+    columns = "response_id long, lat double, http_status int, body string"
+    points = spark.range(1, 5).selectExpr("double(id) AS lat", "-60D AS lon")
+    requests = Period.year(2024).requests(points)
+    responses = materialize(spark.createDataFrame(attempts, columns).join(requests, "lat"))
+    return requests, RecordedWeather(responses)
+
+
+def test_recorded_weather_is_shuffled_only_to_be_found_and_ranked(spark, no_broadcasts):
+    requests, service = recorded_points(spark)
+    answers = service.answer(requests)
+    assert 0 < shuffled_bytes(answers) < 2.5 * len(LONG_BODY)
+    assert bag(answers.select("lat", "body", F.col("error") == "not recorded")) == {
+        (1.0, LONG_BODY, None): 1,
+        (2.0, None, False): 1,
+        (3.0, None, False): 1,
+        (4.0, None, True): 1,
+    }
+
+
 def test_a_merge_does_not_shuffle_the_counts_that_it_leaves_alone(spark, busy_dir, no_broadcasts):
     data = Inputs(spark, busy_dir)
     updates = revisions.clean_updates(data.table("ridership_updates"))
