@@ -30,8 +30,9 @@ def judged(responses: DataFrame) -> DataFrame:
 def best_answers(answers: DataFrame, request: Sequence[str], tie_break: str) -> DataFrame:
     """One answer per request: a success if there is one, then the greatest in `tie_break`."""
     preference = F.struct(F.col("error").isNull(), tie_break)
-    best = F.max_by(F.struct("body", "error"), preference).alias("best")
-    return answers.groupBy(*request).agg(best).select(*request, "best.*")
+    # Chosen apart, so that a reader of the errors alone shuffles no bodies.
+    best = (F.max_by(name, preference).alias(name) for name in ("body", "error"))
+    return answers.groupBy(*request).agg(*best)
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ class StoredAnswers:
     def _fetch(self, requests: DataFrame) -> None:
         for instalment in self._split(requests):
             answers = self.service.answer(instalment).select(*self._schema.names)
-            answers.write.mode("append").parquet(self.folder)
+            answers.write.mode("append").parquet(self.folder, compression="zstd")
 
     def _split(self, requests: DataFrame) -> list[DataFrame]:
         if self.instalments == 1:

@@ -18,6 +18,7 @@ from molinete.operators.reconciliation import reconcile
 from molinete.operators.search import partial_candidates
 from molinete.operators.spelling import similar_names
 from molinete.operators.totals import daily_trips, daily_weather
+from molinete.operators.weather import failed_requests
 from molinete.plans.inputs import Inputs
 from molinete.plans.maintenance import EnrichedTable
 from molinete.queries.catalog import all_queries, plain_sql
@@ -27,7 +28,7 @@ from molinete.sources.csv_files import read_tagged, write_tagged
 from molinete.sources.landing import land_ridership
 from molinete.sources.monthly import write_by_month
 from molinete.sources.scratch import materialize
-from molinete.sources.weather_service import Period, RecordedWeather
+from molinete.sources.weather_service import Period, RecordedWeather, StoredWeather
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import bag, session_settings
 from tests.odd_tables import PLACES, odd_tables, ride, write_tables
@@ -228,6 +229,16 @@ def test_recorded_weather_is_shuffled_only_to_be_found_and_ranked(spark, no_broa
     }
 
 
+def test_a_later_job_lists_its_failures_without_shuffling_weather(spark, no_broadcasts, tmp_path):
+    requests, service = recorded_points(spark)
+    store = StoredWeather(service, str(tmp_path / "answers"))
+    store.answer(requests)
+    places = requests.selectExpr("'RÍO' AS provincia", "'VILLA' AS municipio", "lat", "lon")
+    failures = failed_requests(places, store.answer(requests))
+    assert 0 < shuffled_bytes(failures) < len(LONG_BODY)
+    assert bag(failures.select("lat")) == {(2.0,): 1, (3.0,): 1, (4.0,): 1}
+
+
 def test_a_merge_does_not_shuffle_the_counts_that_it_leaves_alone(spark, busy_dir, no_broadcasts):
     data = Inputs(spark, busy_dir)
     updates = revisions.clean_updates(data.table("ridership_updates"))
