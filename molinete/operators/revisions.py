@@ -17,6 +17,7 @@ from molinete.operators.ridership import clean_ridership
 from molinete.operators.sieve import Sieve
 from molinete.operators.totals import sum_by_folded
 from molinete.schemas import LONG, PLACE, REVISED_RIDERSHIP, ROUTE, TIMESTAMP
+from molinete.sources.scratch import materialize
 
 COUNT_KEY = ["fecha", *ROUTE, *PLACE]
 
@@ -59,13 +60,13 @@ def apply_updates(
     Earlier winners in `current` compete again, so batches may come in any order or twice.
     `complete` gives winners the columns that `current` has beyond the revised ridership table's.
     """
-    keys = updates.select(*COUNT_KEY).distinct()
     sieve = Sieve.of(updates, COUNT_KEY)
     candidates = sieve.candidates(current)
     revised = candidates.where(F.isnotnull("update_id")).select(*REVISED_RIDERSHIP.names)
-    rivals = join_null_safe(revised, keys, COUNT_KEY, "left_semi")
-    latest = winners(updates.unionByName(rivals))
-    spared = join_null_safe(candidates, keys, COUNT_KEY, "left_anti")
+    rivals = updates.withColumn("new", F.lit(True)).unionByName(revised, allowMissingColumns=True)
+    # Stored, the winners also serve as the distinct keys, which need no shuffle of their own.
+    latest = materialize(winners(rivals, updated=F.bool_or("new")).where("updated").drop("updated"))
+    spared = join_null_safe(candidates, latest.select(*COUNT_KEY), COUNT_KEY, "left_anti")
     untouched = sieve.strangers(current).unionByName(spared)
     return untouched.unionByName(complete(latest) if complete else latest)
 

@@ -278,6 +278,21 @@ def test_a_revised_count_and_its_message_are_each_shuffled_once(spark, no_broadc
     assert bag(impact) == {("rio", date(2024, 1, 1), 1000, 0, 5000, 7000): 1}
 
 
+def test_a_merge_groups_its_messages_once(spark, no_broadcasts, written):
+    def counts(n_routes, trips, update_id):
+        message = {
+            "cantidad": F.lit(trips).cast("long"),
+            "dato_preliminar": F.lit("NO"),
+            "update_id": F.lit(update_id).cast("long"),
+            "received_at": F.lit(update_id).cast("timestamp"),
+        }
+        return one_count_per_route(spark, n_routes).withColumns(message)
+
+    merged = revisions.apply_updates(counts(1200, 5, None), counts(1000, 7, 1))
+    assert 0 < sum(map(shuffled_rows, [*written, merged])) < 3400
+    assert bag(merged.select("cantidad", "update_id")) == {(7, 1): 1000, (5, None): 200}
+
+
 def test_reconciling_shuffles_only_reported_counts(spark, busy_dir, no_broadcasts):
     reconciled = run_checked(spark, "reconcile_operator_reports", busy_dir)
     assert 0 < shuffled_rows(reconciled) < N_ROUTES * N_DAYS / 4
